@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.text import as_column, folded, is_blank
+from strata.functions.logic import as_column
+from strata.functions.text import folded, is_blank
 
 # Calling code of the shop's country.
 COUNTRY_CODE = "62"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.text import as_column
+from strata.functions.logic import as_column
 
 TOTAL_TYPE = "decimal(38,2)"
 
@@ -21,7 +21,7 @@ def or_zero(amount: Column | str) -> Column:
 
 def exact_sum(amount: Column | str) -> Column:
     """The sum in which null counts as 0."""
-    return F.coalesce(F.sum(amount).cast(TOTAL_TYPE), F.lit(0).cast(TOTAL_TYPE))
+    return or_zero(F.sum(amount)).cast(TOTAL_TYPE)
 
 
 def strict_sum(amount: Column | str) -> Column:

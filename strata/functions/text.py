@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNKNOWN = "Unknown"
-
+from strata.functions.logic import as_column
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+# What a missing label is called once it is cleaned.
+UNKNOWN = "Unknown"
 
 
 def sentence_case(text: Column | str) -> Column:
@@ -51,7 +50,7 @@ def mentions(text: Column | str, word: str) -> Column:
     return as_column(text).rlike(rf"(?i)\Q{word}\E")
 
 
-def cut_to(text: Column | str, width: int) -> Column:
+def cut_to(text: Column | str, width: Column | int) -> Column:
     """The first ``width`` characters. Spark's own cast to ``varchar(n)`` cuts nothing."""
     return F.substring(text, 1, width)
 

@@ -5,12 +5,13 @@ Source times have no zone and mean UTC. Python datetimes without a zone are read
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
-from strata.functions.text import as_column
+from strata.functions.logic import as_column
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -34,11 +35,22 @@ def utc_wall_time(zoned: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), wall_time(EPOCH))
 
 
+def as_wall_time(time: Column, kind: DataType) -> Column:
+    """A date or a timestamp of either kind as a ``timestamp_ntz``."""
+    return utc_wall_time(time) if isinstance(kind, TimestampType) else time.cast("timestamp_ntz")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The exact seconds from one ``timestamp_ntz`` to another, as a decimal."""
     return (as_column(end) - as_column(start)).cast("interval second").cast("decimal(20,6)")
 
 
+def follows_within(start: Column | str, end: Column | str, limit: timedelta) -> Column:
+    """Whether ``end`` lies after ``start``, by at most ``limit``; null if either is."""
+    gap = seconds_between(start, end)
+    return (gap > 0) & (gap <= limit.total_seconds())
+
+
 def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 

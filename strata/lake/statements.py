@@ -1,29 +1,31 @@
-"""Statements that change a stored table: merge, update, append and summarise.
+"""Statements that change a stored table: merge, update and append.
 
-Each one publishes a single new version, and running it again with the same input changes no row.
+Each one publishes a single new version, so a stopped statement leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import RepeatedKeyError, SchemaError
 from strata.lake.table import Marks, Table, Version
+from strata.operators.constraints import flag_known
 from strata.operators.frames import Keys, as_names
+from strata.operators.latest import latest_per_key
 from strata.operators.merge import (
     SchemaDrift,
     fill_absent_columns,
-    flag_added,
     key_conflicts,
-    key_set,
     matching,
+    narrowed,
+    not_stored,
     set_where,
-    upsert,
+    superseding,
     without,
 )
 from strata.operators.ordered import KeyOrder, row_number
@@ -41,8 +43,9 @@ class MergeResult:
     inserted: int
     updated: int
     deleted: int
-    row_count: int
     drift: SchemaDrift
+    written: DataFrame
+    version: Version
 
 
 def merge_into(
@@ -58,63 +61,76 @@ def merge_into(
 ) -> MergeResult:
     """Overwrite the stored rows that the batch matches on ``keys`` and insert the others.
 
+    Columns are matched by name. Merging the same batch again changes no row.
+
     columns: write only these; a match keeps its other columns and a new row has them null.
     deletes: keys, none of them in the batch, whose rows are removed in the same change.
     allow_drift: add the batch's new columns and treat its absent ones as not listed, instead of
         refusing the merge. A changed type is always refused.
-    unique: the batch is known to have one row per key. Otherwise that is checked first, and
-        several rows for one stored row refuse the merge.
+    unique: the batch is known to have one row per key. Otherwise that is checked before anything
+        is written, and several rows for one stored row refuse the merge.
     """
     keys = as_names(keys)
-    before = table.version()
-    target = table.read(before)
     if columns is not None:
         batch = batch.select(*dict.fromkeys([*keys, *columns]))
-    drift = _accepted_drift(table, target, batch, listed=columns is not None, allowed=allow_drift)
 
-    with Scratch(table.spark) as scratch:
-        batch = scratch.stable(batch)
+    with table.change(marks) as change, Scratch() as scratch:
+        target = table.read(change.base)
+        drift = SchemaDrift.between(target.schema, batch.schema)
+        _check_drift(table, drift if columns is None else replace(drift, absent=()), allow_drift)
+        if drift.absent or not unique:
+            batch = scratch.stable(batch)
         if not unique:
             _refuse_multi_match(table, target, batch, keys)
-        changed_keys, deleted = batch.select(*keys), 0
+
+        written = change.add(fill_absent_columns(target, batch, keys), widen=allow_drift)
+        outdated, deleted = written.select(*keys), 0
         if deletes is not None:
             deletes = scratch.stable(deletes.select(*keys))
-            changed_keys, deleted = changed_keys.unionByName(deletes), matching(target, deletes, keys).count()
+            outdated, deleted = outdated.unionByName(deletes), matching(target, deletes, keys).count()
+        if change.version.added or deleted:
+            change.rewrite(lambda rows: matching(rows, outdated, keys), lambda rows: without(rows, outdated, keys))
 
-        def change(stored: DataFrame) -> DataFrame:
-            remaining = stored if deletes is None else without(stored, deletes, keys)
-            return upsert(remaining, flag_added(fill_absent_columns(stored, batch, keys)), keys)
+    updated = change.version.removed - deleted
+    return MergeResult(change.version.added - updated, updated, deleted, drift, written, change.version)
 
-        after = table.update(change, lambda stored: matching(stored, changed_keys, keys), marks)
 
-    inserted = after.rows - before.rows + deleted
-    return MergeResult(inserted, after.added - inserted, deleted, after.rows, drift)
+def merge_latest(table: Table, changes: DataFrame, key: str, position: str) -> MergeResult:
+    """Merge each key's change of highest ``position``, unless the stored row is as new already.
 
+    Changes may therefore come late, out of order or twice.
+    """
+    with Scratch() as scratch:
+        latest = scratch.stable(latest_per_key(changes, key, position))
+        return merge_into(table, superseding(table.read(), latest, key, position), key, unique=True)
 
-def update_where(table: Table, condition: Column, values: dict[str, Column], key: str, limit: int | None = None) -> int:
-    """Assign ``values`` where the condition holds and return the number of rows updated.
 
-    With ``limit``, only that many are updated: those with the lowest ``key``.
-    """
-    if limit is None:
-        return table.update(lambda stored: set_where(stored, condition, values), lambda stored: stored.where(condition)).changed
+def update_where(table: Table, condition: Column, values: dict[str, Column]) -> int:
+    """Assign ``values`` where the condition holds, and return the number of rows updated."""
+    with table.change() as change:
+        change.rewrite(lambda rows: rows.where(condition), lambda rows: set_where(rows, condition, values))
+    return change.version.changed
 
-    with Scratch(table.spark) as scratch:
-        chosen = scratch.stable(table.read().where(condition).select(key).orderBy(key).limit(limit))
 
-        def change(stored: DataFrame) -> DataFrame:
-            tagged = stored.join(key_set(chosen, key).withColumn("_chosen", F.lit(True)), key, "left")
-            return set_where(tagged.select(*stored.columns, "_chosen"), F.col("_chosen"), values).drop("_chosen")
+def update_keys(table: Table, chosen: DataFrame, key: str, values: dict[str, Column]) -> int:
+    """Assign ``values`` to the rows whose key is among the unique ``chosen`` ones, and return their number."""
 
-        return table.update(change, lambda stored: matching(stored, chosen, key)).changed
+    def edit(rows: DataFrame) -> DataFrame:
+        flagged = flag_known(rows, key, chosen.select(key), row_key=key, flag="_chosen")
+        return set_where(flagged, F.col("_chosen"), values).drop("_chosen")
+
+    with table.change() as change:
+        change.rewrite(lambda rows: matching(rows, chosen, key), edit)
+    return change.version.changed
 
 
 def append_new(table: Table, batch: DataFrame, keys: Keys) -> Version:
-    """Append the rows whose key is not stored yet; rows with the same key are copies."""
-    fresh = batch.dropDuplicates(as_names(keys))
-    if table.exists():
-        fresh = without(fresh, matching(table.read().select(*as_names(keys)), fresh, keys), keys)
-    return table.append(flag_added(fresh))
+    """Append the rows whose key is not stored yet. Rows with the same key are copies, and one is kept."""
+    fresh = batch.distinct()
+    stored = table.version()
+    if stored.rows:
+        fresh = without(fresh, narrowed(table.read(stored).select(*as_names(keys)), batch, keys), keys)
+    return table.append(fresh)
 
 
 def highest_key(table: Table, key: str) -> int:
@@ -127,53 +143,25 @@ def append_with_keys(table: Table, batch: DataFrame, natural_key: str, key: str,
 
     Rows are numbered by ``order``, nulls first, and then by their natural key, which is unique.
     """
-    if table.version().rows:
-        batch = without(batch, matching(table.read().select(natural_key), batch, natural_key), natural_key)
     sort_columns = {f"_order_{i}": column for i, column in enumerate(order)}
-    with Scratch(table.spark) as scratch:
-        fresh = scratch.stable(batch).withColumns(sort_columns)
+    with Scratch() as scratch:
+        fresh = scratch.stable(batch)
+        if table.version().rows:
+            fresh = scratch.stage(not_stored(table.read(), fresh, natural_key))
+        fresh = fresh.withColumns(sort_columns)
         numbered = KeyOrder(fresh, [], [*sort_columns, natural_key]).annotate(fresh, _number=row_number())
-        keyed = numbered.select(*batch.columns, (F.col("_number") + highest_key(table, key)).alias(key))
-        return table.append(flag_added(keyed))
-
+        return table.append(numbered.select(*batch.columns, (F.col("_number") + highest_key(table, key)).alias(key)))
 
-def refresh_sums(summary: Table, detail: Table, groups: Sequence[str], count: str, sums: dict[str, str]) -> Version:
-    """Bring a table of counts and sums per group up to date with the table that it summarises.
 
-    Only the files that came and went since the last refresh are read: the former are added and
-    the latter taken back. ``sums`` maps each sum's name to its non-null column of ``detail``.
-    """
-    current, stored = detail.version(), summary.version()
-    if stored.marks.get("summarises") == current.bookmark:
-        return stored
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        amounts = (F.expr(f"{'-' if sign < 0 else ''}`{column}`").alias(name) for name, column in sums.items())
-        return rows.select(*groups, F.lit(sign).alias(count), *amounts)
-
-    changes = detail.changes_since(stored.marks.get("summarises"), current)
-    if changes is None:
-        parts = signed(detail.read(current), 1)
-    else:
-        came, went = changes
-        parts = summary.read(stored).unionByName(signed(came, 1)).unionByName(signed(went, -1))
-    totals = parts.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in (count, *sums)))
-    return summary.replace(totals.where(F.col(count) > 0), marks={"summarises": current.bookmark})
-
-
-def _accepted_drift(table: Table, target: DataFrame, batch: DataFrame, listed: bool, allowed: bool) -> SchemaDrift:
-    drift = SchemaDrift.between(target, batch)
-    if listed:
-        drift = SchemaDrift(added=drift.added, retyped=drift.retyped)
+def _check_drift(table: Table, drift: SchemaDrift, allowed: bool) -> None:
     if drift.retyped or (drift and not allowed):
         raise SchemaError(f"the batch does not fit {table.path}: {drift}")
     if drift:
         log.warning("merging into %s with %s", table.path, drift)
-    return drift
 
 
 def _refuse_multi_match(table: Table, target: DataFrame, batch: DataFrame, keys: list[str]) -> None:
     conflicts = key_conflicts(target, batch, keys).where("conflict = 'multi_match'")
     if examples := conflicts.orderBy(*keys).select(*keys).take(KEYS_NAMED_IN_ERRORS):
-        named = ", ".join(str(example.asDict()) for example in examples)
-        raise RepeatedKeyError(f"several batch rows match one row of {table.path}, for example at {named}")
+        listed = ", ".join(str(example.asDict()) for example in examples)
+        raise RepeatedKeyError(f"several batch rows match one row of {table.path}, for example at {listed}")

@@ -1,22 +1,21 @@
 """Parquet tables that readers see in their old or their new state, never in between.
 
-Spark cannot overwrite a Parquet folder atomically, nor while reading it. So every write goes to
-a new folder and is then published by one small file that lists the table's data files::
+Spark can neither overwrite a Parquet folder atomically nor while reading it. So every write goes
+to a new folder, and is then published by one small file that lists what the table consists of::
 
     <table>/data/<write id>/part-*.parquet
     <table>/versions/00000001.json
 
-Data files are never changed, so a change only has to rewrite those that hold changed rows. A
-table takes one writer at a time and any number of readers.
+Data files never change, so a change rewrites only those that hold a row it affects. A table takes
+one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
-import re
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
@@ -24,41 +23,42 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.errors import ConcurrentWriteError, ConfigurationError, MissingTableError, SchemaError
-from strata.runtime.files import Folder
-from strata.runtime.scratch import new_shared_path
-from strata.operators.frames import ADDED, CHANGED, empty_frame
-from strata.runtime.session import SMALL_INPUT_BYTES
+from strata.errors import ConcurrentWriteError, MissingTableError, SchemaError
+from strata.operators.frames import CHANGED, empty_frame
+from strata.operators.merge import SchemaDrift
+from strata.runtime.files import Folder, OwnFolder
+from strata.runtime.sizing import is_small
 
 Transform = Callable[[DataFrame], DataFrame]
 Marks = Mapping[str, Any]
 
+SMALL_FILE_BYTES = 32 * 1024 * 1024
 
-@dataclass(frozen=True)
+
+@dataclass
 class Version:
     """One published state of a table.
 
-    ``added`` and ``changed`` count the written rows that carried the flag of that name.
-    ``marks`` is a job's note of its progress; it is published together with the rows it
-    describes and carried forward until it is overwritten.
+    lineage: the same in all versions since the table was last replaced as a whole.
+    parts: the table's folders and files, each with the newest version that added or edited a row in it.
+    added, removed, changed: the rows that this version wrote anew, took out, and edited in place.
+    marks: a job's notes of its progress. They are published together with the rows that they
+        describe, and carried forward until they are overwritten or the table is replaced.
     """
 
-    number: int
-    id: str
-    schema: dict | None
-    files: dict[str, int] = field(default_factory=dict)
+    number: int = 0
+    lineage: str = ""
+    schema: dict | None = None
+    parts: dict[str, int] = field(default_factory=dict)
     rows: int = 0
     added: int = 0
+    removed: int = 0
     changed: int = 0
     marks: dict[str, Any] = field(default_factory=dict)
 
     @property
-    def bookmark(self) -> list:
-        """What a consumer stores to ask for :meth:`Table.changes_since` later."""
-        return [self.number, self.id]
-
-
-UNWRITTEN = Version(number=0, id="", schema=None)
+    def exists(self) -> bool:
+        return self.schema is not None
 
 
 class Table:
@@ -66,196 +66,159 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
 
     def version(self, number: int | None = None) -> Version:
         """The given or else the newest version; number 0 is the state before the first write."""
         number = self._newest_number() if number is None else number
-        if number == 0:
-            return UNWRITTEN
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
 
-    def versions(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self.version(number) for number in range(1, self._newest_number() + 1)]
+    def versions(self) -> Iterator[Version]:
+        """All versions, newest first."""
+        return map(self.version, range(self._newest_number(), 0, -1))
 
     def exists(self) -> bool:
-        return self.version().schema is not None
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned frame."""
-        version = self._existing(version or self.version())
-        return self._scan(version, version.files)
+        return self.version().exists
 
-    def changes_since(self, bookmark: list | None, version: Version) -> tuple[DataFrame, DataFrame] | None:
-        """The rows of the files that came and of those that went between a bookmark and ``version``.
+    def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the newest, or of some of its parts. Later writes don't affect them."""
+        version = version or self.version()
+        if not version.exists:
+            raise MissingTableError(f"there is no table at {self.path}")
+        schema = StructType.fromJson(version.schema)
+        paths = [self.folder.join(name) for name in sorted(version.parts if parts is None else parts)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
-        An unchanged row of a rewritten file is on both sides. None if the bookmark is not one
-        of this table's, in which case the consumer has to start over.
-        """
-        if not bookmark or bookmark[0] > version.number:
-            return None
-        earlier = self.version(bookmark[0])
-        if earlier.bookmark != list(bookmark) or earlier.schema != version.schema:
-            return None
-        came, went = version.files.keys() - earlier.files, earlier.files.keys() - version.files
-        return self._scan(version, came), self._scan(earlier, went)
+    def change(self, marks: Marks | None = None) -> Change:
+        """A ``with`` block whose writes are published together at its end, or not at all."""
+        return Change(self, self.version(), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Replace the whole table, schema included."""
-        return self._write(self.version(), rows, kept_files={}, kept_rows=0, marks=marks)
+        with Change(self, Version(self._newest_number()), marks) as change:
+            change.add(rows)
+        return change.version
 
-    def create(self, schema: StructType) -> Version:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
+        """Add rows, matched to the table's columns by name. A missing table is created."""
+        with self.change(marks) as change:
+            change.add(rows)
+        return change.version
+
+    def create(self, schema: StructType) -> None:
         """Start an empty table, in place of any earlier one."""
-        return self._publish(Version(self._newest_number() + 1, uuid4().hex, schema.jsonValue()))
+        self.publish(Version(self._newest_number() + 1, uuid4().hex, schema.toNullable().jsonValue()))
 
     def drop(self) -> None:
-        """Make the table missing. Its files stay for readers that are still at work."""
+        """Make the table missing, if it isn't. Its files stay for readers that are still at work."""
         if self.exists():
-            self._publish(Version(self._newest_number() + 1, uuid4().hex, schema=None))
+            self.publish(Version(self._newest_number() + 1))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
-        """Add rows, matched to the table's columns by name. A missing table is created."""
-        base = self.version()
-        if base.schema is not None:
-            columns = StructType.fromJson(base.schema).names
-            if set(rows.columns) - {ADDED, CHANGED} != set(columns):
-                raise SchemaError(f"cannot append columns {rows.columns} to {self.path}, which has {columns}")
-            rows = rows.select(*columns, *(flag for flag in (ADDED, CHANGED) if flag in rows.columns))
-        return self._write(base, rows, base.files, base.rows, marks)
-
-    def update(self, change: Transform, affected: Transform, marks: Marks | None = None) -> Version:
-        """Rewrite the files in which ``affected`` finds a row, by passing their rows to ``change``.
-
-        ``affected`` filters the stored rows to those that ``change`` needs to see. ``change``
-        returns all that is to replace its input, and may add columns.
-        """
-        base = self._existing(self.version())
-        touched = self._files_with(base, affected)
-        stored = self._scan(base, touched)
-        kept_files = {name: size for name, size in base.files.items() if name not in touched}
-        kept_rows = base.rows - stored.count() if kept_files else 0
-        return self._write(base, change(stored), kept_files, kept_rows, marks)
-
-    def compact(self, below_bytes: int = 32 * 1024 * 1024) -> Version:
+    def compact(self, below_bytes: int = SMALL_FILE_BYTES) -> Version:
         """Gather the small files that frequent appends and merges leave behind."""
-        base = self._existing(self.version())
-        kept_files = {name: size for name, size in base.files.items() if size >= below_bytes}
-        small = self._scan(base, base.files.keys() - kept_files)
-        return self._write(base, small.hint("rebalance"), kept_files, base.rows - small.count(), None)
-
-    def obsolete_files(self, keep_versions: int) -> list[str]:
-        """Files that only older versions than the last ``keep_versions`` use, for a retention job."""
-        versions = self.versions()
-        boundary = max(len(versions) - max(keep_versions, 1), 0)
-        needed = {name for version in versions[boundary:] for name in version.files}
-        older = {name for version in versions[:boundary] for name in version.files}
-        return sorted(self._folder.join(name) for name in older - needed)
+        is_small_file = F.col("_file.file_size") < below_bytes
+        with self.change() as change:
+            change.rewrite(lambda rows: rows.where(is_small_file), lambda rows: rows.hint("rebalance"))
+        return change.version
+
+    def publish(self, version: Version) -> None:
+        if not self.folder.publish_text(_version_file(version.number), json.dumps(asdict(version))):
+            raise ConcurrentWriteError(f"version {version.number} of {self.path} was written by another job")
 
     def _newest_number(self) -> int:
         """Versions are numbered without gaps, so a binary search spares listing them."""
         present, absent = 0, 1
-        while self._folder.has(_version_file(absent)):
+        while self.folder.has(_version_file(absent)):
             present, absent = absent, absent * 2
         while absent - present > 1:
             middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._folder.has(_version_file(middle)) else (present, middle)
+            present, absent = (middle, absent) if self.folder.has(_version_file(middle)) else (present, middle)
         return present
 
-    def _existing(self, version: Version) -> Version:
-        if version.schema is None:
-            raise MissingTableError(f"there is no table at {self.path}")
-        return version
 
-    def _scan(self, version: Version, files: Iterable[str]) -> DataFrame:
+class Change:
+    """The writes that lead from the version ``base`` to the next one, ``version``."""
+
+    def __init__(self, table: Table, base: Version, marks: Marks | None):
+        self.table, self.base = table, base
+        self.version = replace(
+            base,
+            number=base.number + 1,
+            lineage=base.lineage or uuid4().hex,
+            parts=dict(base.parts),
+            added=0,
+            removed=0,
+            changed=0,
+            marks={**base.marks, **(marks or {})},
+        )
+        self._written: list[OwnFolder] = []
+
+    def __enter__(self) -> Change:
+        return self
+
+    def __exit__(self, error: type[BaseException] | None, *_details: object) -> None:
+        if error is None:
+            self.table.publish(self.version)
+        else:
+            for folder in self._written:
+                folder.remove()
+
+    def add(self, rows: DataFrame, widen: bool = False) -> DataFrame:
+        """Write new rows and return them as stored. With ``widen``, their extra columns become the table's."""
+        if self.version.exists:
+            rows = self._in_stored_order(rows, self.version, widen)
+        self.version.schema = rows.schema.toNullable().jsonValue()
+        parts, count, _ = self._write(rows)
+        self.version.parts |= dict.fromkeys(parts, self.version.number)
+        self.version.rows += count
+        self.version.added += count
+        return self.table.read(self.version, parts)
+
+    def rewrite(self, affected: Transform, edit: Transform) -> None:
+        """Pass the stored files in which ``affected`` finds a row through ``edit``; once per change.
+
+        ``edit`` may leave rows out, and may alter those that it flags as changed.
+        """
+        touched = self._take_parts_with(affected)
+        if not touched:
+            return
+        stored = self.table.read(self.base, touched)
+        before = self.base.rows if touched == self.base.parts else stored.count()
+        parts, after, changed = self._write(self._in_stored_order(edit(stored), self.base))
+        self.version.parts |= dict.fromkeys(parts, self.version.number if changed else max(touched.values()))
+        self.version.rows -= before - after
+        self.version.removed, self.version.changed = before - after, changed
+
+    def _take_parts_with(self, affected: Transform) -> dict[str, int]:
+        """Take the affected files out of the new version. Searching a small table would cost more than it saves."""
+        stored, parts = self.table.read(self.base), self.version.parts
+        if is_small(stored):
+            return {name: parts.pop(name) for name in self.base.parts}
+        found = affected(stored.withColumn("_file", F.col("_metadata"))).select("_file.file_path").distinct()
+        files = {"/".join(path.split("/")[-3:]) for (path,) in found.collect()}
+        for folder in {dirname(name) for name in files} & parts.keys():
+            parts |= dict.fromkeys(self.table.folder.parquet_files(folder), parts.pop(folder))
+        return {name: parts.pop(name) for name in files}
+
+    def _in_stored_order(self, rows: DataFrame, version: Version, widen: bool = False) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        paths = [self._folder.join(name) for name in sorted(files)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
-
-    def _files_with(self, version: Version, affected: Transform) -> set[str]:
-        if sum(version.files.values()) <= SMALL_INPUT_BYTES.of(self.spark):
-            return set(version.files)
-        located = self._scan(version, version.files).withColumn("_file", F.col("_metadata.file_name"))
-        found = {row[0] for row in affected(located).select("_file").distinct().collect()}
-        return {name for name in version.files if posixpath.basename(name) in found}
-
-    def _write(
-        self, base: Version, rows: DataFrame, kept_files: dict[str, int], kept_rows: int, marks: Marks | None
-    ) -> Version:
-        flags = [flag for flag in (ADDED, CHANGED) if flag in rows.columns]
+        drift = SchemaDrift.between(schema, rows.drop(CHANGED).schema)
+        if drift.absent or drift.retyped or (drift.added and not widen):
+            raise SchemaError(f"the rows do not fit {self.table.path}: {drift}")
+        return rows.select(*dict.fromkeys([*schema.names, *rows.columns]))
+
+    def _write(self, rows: DataFrame) -> tuple[list[str], int, int]:
+        """The parts that the rows went to, their number, and how many were flagged as changed."""
+        folder = self.table.folder.new_subfolder("data/")
+        self._written.append(folder)
         # Counted in the writing stage, where a retried task is counted only once.
-        observation = Observation()
-        counts = [F.count("*").alias("rows"), *(F.count_if(flag).alias(flag) for flag in flags)]
-        stored = rows.observe(observation, *counts).drop(*flags)
-        schema = stored.schema.toNullable()
-        if kept_files:
-            self._check_readable_as(base, schema)
-
-        destination = self._folder.new_subfolder("data/")
-        try:
-            stored.write.parquet(destination.path)
-            counted = observation.get
-        except Exception:
-            destination.remove()
-            raise
-        written = self._folder.parquet_files(destination.name) if counted["rows"] else {}
-        return self._publish(
-            Version(
-                number=base.number + 1,
-                id=uuid4().hex,
-                schema=schema.jsonValue(),
-                files={**kept_files, **written},
-                rows=kept_rows + counted["rows"],
-                added=counted.get(ADDED, 0),
-                changed=counted.get(CHANGED, 0),
-                marks={**base.marks, **(marks or {})},
-            )
-        )
-
-    def _check_readable_as(self, base: Version, schema: StructType) -> None:
-        types = {column.name: column.dataType for column in schema}
-        lost = [old.name for old in StructType.fromJson(base.schema) if types.get(old.name) != old.dataType]
-        if lost:
-            raise SchemaError(f"columns {lost} of {self.path} would be dropped or change their type")
-
-    def _publish(self, version: Version) -> Version:
-        if not self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version))):
-            raise ConcurrentWriteError(f"version {version.number} of {self.path} was written by another job")
-        return version
-
-
-class Lake:
-    """A folder of tables, arranged in layers."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the shared folder."""
-        return cls(spark, new_shared_path(spark, "lake"))
-
-    def table(self, layer: str, name: str) -> Table:
-        for part in (layer, name):
-            if not re.fullmatch(r"\w+", part):
-                raise ConfigurationError(f"{part!r} is not a name: use letters, digits and underscores")
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
-
-    def bronze(self, name: str) -> Table:
-        return self.table("bronze", name)
-
-    def silver(self, name: str) -> Table:
-        return self.table("silver", name)
-
-    def set_aside(self, name: str) -> Table:
-        """The rows that could not go into the table called ``name``."""
-        return self.table("set_aside", name)
-
-    def stream_progress(self, job: str) -> str:
-        """The checkpoint location of a streaming job."""
-        return f"{self.root}/streams/{job}"
+        counts = Observation()
+        flag = CHANGED if CHANGED in rows.columns else "false"
+        counted = rows.observe(counts, F.expr("count(*) AS rows"), F.expr(f"count_if({flag}) AS changed"))
+        counted.drop(CHANGED).write.parquet(folder.path)
+        found = counts.get
+        return [folder.name] if found["rows"] else [], found["rows"], found["changed"]
 
 
 def _version_file(number: int) -> str:

@@ -34,12 +34,12 @@ def linked_groups(rows: DataFrame, key: str, links: list[Column]) -> DataFrame:
 
 def connected_stars(edges: DataFrame) -> DataFrame:
     """Turn edges from ``high`` to ``low`` into one edge from each node to the lowest it can reach."""
-    with Scratch(edges.sparkSession) as scratch:
+    with Scratch() as scratch:
         edges = scratch.stage(edges)
         while True:
             progress = Observation()
-            hooked = _large_star(edges)
-            edges = scratch.stage(_small_star(hooked).observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
+            closer = _small_star(_large_star(edges)).observe(progress, F.count_if("moved").alias("moved"))
+            edges = scratch.stage(closer.drop("moved"))
             if not progress.get["moved"]:
                 return stage(edges)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.frames import Keys, as_names
-from strata.operators.skew import HotKeys, lookup
+from strata.operators.skew import lookup, with_group_stats
 
 
 def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
@@ -17,19 +21,30 @@ def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def orphans(children: DataFrame, column: str, parent_keys: DataFrame, row_key: Keys) -> DataFrame:
     """The children whose non-null ``column`` is not among the unique ``parent_keys``."""
-    filled = children.where(F.col(column).isNotNull())
-    return lookup(filled, parent_keys.toDF(column), column, row_key, "left_anti").select(*children.columns)
+    return lookup(children.dropna(subset=[column]), parent_keys.toDF(column), column, row_key, "left_anti")
 
 
 def flag_known(
-    rows: DataFrame, column: str, known_keys: DataFrame, row_key: Keys, flag: str, hot: HotKeys | None = None
+    rows: DataFrame, column: str, known_keys: DataFrame, row_key: Keys, flag: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """The rows with a boolean ``flag``: whether ``column`` is among the unique ``known_keys``."""
     known = known_keys.toDF(column).withColumn(flag, F.lit(True))
-    return lookup(rows, known, column, row_key, hot=hot).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return lookup(rows, known, column, row_key, keys_like=keys_like).withColumn(flag, F.isnotnull(flag))
+
+
+def flag_copies(rows: DataFrame, row_key: str, owner: str, content: Keys = ()) -> DataFrame:
+    """Mark the rows that were stored more than once under different values of ``row_key``.
+
+    Copies have the same ``owner`` and the same ``content``, in which null equals null. A row whose
+    owner is null is nobody's copy. Adds the size of the row's group (``copies``), the group's
+    lowest key (``first_key``) and whether the row is another than that one (``is_repeat``).
+    """
+    apart = rows.withColumn("_unowned", F.when(F.isnull(owner), F.col(row_key)))
+    group = [owner, *as_names(content), "_unowned"]
+    counted = with_group_stats(apart, group, copies=F.count("*"), first_key=F.min(row_key))
+    return counted.drop("_unowned").withColumn("is_repeat", F.col(row_key) != F.col("first_key"))
 
 
-def exceeds_lengths(max_lengths: dict[str, int]) -> Column:
+def exceeds_lengths(max_lengths: Mapping[str, int]) -> Column:
     """Whether any of the text columns is longer than it may be."""
-    too_long = [F.length(name) > limit for name, limit in max_lengths.items()]
-    return F.coalesce(F.greatest(F.lit(False), F.lit(False), *too_long), F.lit(False))
+    return reduce(or_, (F.length(name) > limit for name, limit in max_lengths.items()), F.lit(False))

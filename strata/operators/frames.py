@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Boolean columns by which an operator tells a table what it did to a row. Counted, not stored.
-ADDED = "_added"
+# The boolean column by which an operator tells a table that it edited a row. Counted, not stored.
 CHANGED = "_changed"
 
 Keys = str | Sequence[str]
@@ -22,8 +21,9 @@ def as_names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return from_rows(spark, [], schema)
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under the names that they have in the mapping."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -33,21 +33,14 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def labels_where(conditions: dict[str, Column]) -> Column:
-    """An array of the labels whose condition holds, in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return from_rows(spark, [], schema)
 
 
-def first_label(conditions: dict[str, Column], otherwise: str | None = None) -> Column:
-    """The first label whose condition holds."""
-    labels = (F.when(holds, label) for label, holds in conditions.items())
-    return F.coalesce(*labels, F.lit(otherwise))
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
-def differs(left: Column, right: Column) -> Column:
-    """Inequality in which null equals null and differs from every value."""
-    return ~left.eqNullSafe(right)
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows with constant columns in front, to tell them apart in a union."""
+    return rows.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")

@@ -6,31 +6,40 @@ exclusively, ``valid_to``; the open version has no end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.logic import differs, first_label, labels_where
 from strata.functions.times import wall_time
-from strata.operators.frames import CHANGED, differs, first_label
+from strata.operators.frames import CHANGED
 from strata.operators.latest import latest_per_key
-from strata.operators.merge import flag_added, without
+from strata.operators.merge import narrowed, without
 from strata.operators.ordered import KeyOrder, following, previous, row_number
 from strata.operators.skew import lookup
 
-REPLACED = "replaced"
-DELETED = "deleted"
+# The values of ``end_reason``.
+REPLACED, DELETED = "replaced", "deleted"
 
 
 def open_versions(history: DataFrame) -> DataFrame:
     return history.where("valid_to IS NULL")
 
 
-def valid_at(moment: datetime) -> Column:
-    """Whether a version held at the moment; one that starts exactly then did."""
+def valid_at(moment: datetime | None) -> Column:
+    """Whether a version held at the moment, or for None, is open. One that starts exactly then held."""
+    if moment is None:
+        return F.isnull("valid_to")
     time = wall_time(moment)
-    return (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
+    return (F.col("valid_from") <= time) & (F.isnull("valid_to") | (F.col("valid_to") > time))
+
+
+def views_at(history: DataFrame, moments: Mapping[str, datetime | None]) -> DataFrame:
+    """The versions that held at each of the named moments, under that ``view_name``, in one scan."""
+    names = labels_where({name: valid_at(moment) for name, moment in moments.items()})
+    return history.select(F.explode(names).alias("view_name"), "*")
 
 
 def version_id(key: str) -> Column:
@@ -38,9 +47,14 @@ def version_id(key: str) -> Column:
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col("valid_from").cast("string")))
 
 
+def timed(states: DataFrame, change_column: str) -> DataFrame:
+    """The states that have a change time, starting at that time."""
+    return states.withColumn("valid_from", F.col(change_column)).where("valid_from IS NOT NULL")
+
+
 def first_versions(rows: DataFrame, key: str, change_column: str) -> DataFrame:
     """An open version for each row that has a change time."""
-    return _opened(rows.withColumn("valid_from", F.col(change_column)).where("valid_from IS NOT NULL"), key)
+    return _opened(timed(rows, change_column), key)
 
 
 def next_versions(
@@ -51,16 +65,15 @@ def next_versions(
     Any other difference is ignored. Give ``seen_at`` for a history that closes deleted keys: a
     key that comes back then starts no earlier than that moment and its deletion.
     """
-    time = F.col(change_column)
     newest = open_versions(history).select(key, "valid_from", "valid_to")
-    start = time
+    start = F.col("valid_from")
     if seen_at is not None:
-        ended = history.where(F.col("end_reason") == DELETED).select(*newest.columns)
-        newest = latest_per_key(newest.unionByName(ended), key, "valid_from")
-        start = F.when(F.col("_to").isNull(), time).otherwise(F.greatest(time, "_to", wall_time(seen_at)))
+        deleted = history.where(F.col("end_reason") == DELETED).select(*newest.columns)
+        newest = latest_per_key(newest.unionByName(deleted), key, "valid_from")
+        start = F.when(F.isnull("_to"), start).otherwise(F.greatest(start, "_to", wall_time(seen_at)))
     opening = (
-        rows.where(time.isNotNull())
-        .join(newest.toDF(key, "_from", "_to"), key, "left")
+        timed(rows, change_column)
+        .join(narrowed(newest, rows, key).toDF(key, "_from", "_to"), key, "left")
         .withColumn("valid_from", start)
         .where("_from IS NULL OR valid_from > _from")
     )
@@ -78,23 +91,15 @@ def deletions(history: DataFrame, present: DataFrame, key: str, at: datetime) ->
     return gone.select(key, F.greatest("valid_from", wall_time(at)).alias("_ends_at"), F.lit(DELETED).alias("_reason"))
 
 
-def advance(history: DataFrame, opened: DataFrame, endings: DataFrame, key: str) -> DataFrame:
-    """The history with ``endings`` applied to its open versions and ``opened`` added.
+def close_versions(history: DataFrame, endings: DataFrame, key: str) -> DataFrame:
+    """The history with ``endings`` applied to its open versions, which are flagged as changed.
 
     Closed versions take no part in the join, so a key's many old versions cause no skew.
     """
-    ended = (
-        lookup(open_versions(history), endings, key, row_key=key)
-        .withColumns(
-            {"valid_to": F.col("_ends_at"), "end_reason": F.col("_reason"), CHANGED: F.col("_reason").isNotNull()}
-        )
-        .select(*history.columns, CHANGED)
-    )
-    return (
-        history.where("valid_to IS NOT NULL")
-        .unionByName(ended, allowMissingColumns=True)
-        .unionByName(flag_added(opened), allowMissingColumns=True)
-    )
+    ending = {"valid_to": F.col("_ends_at"), "end_reason": F.col("_reason"), CHANGED: F.isnotnull("_reason")}
+    ended = lookup(open_versions(history), endings, key, row_key=key).withColumns(ending)
+    closed_before = history.where("valid_to IS NOT NULL").withColumn(CHANGED, F.lit(False))
+    return closed_before.unionByName(ended.select(*closed_before.columns))
 
 
 def versions_by_time(states: DataFrame, key: str, change_column: str, position: str) -> DataFrame:
@@ -103,9 +108,9 @@ def versions_by_time(states: DataFrame, key: str, change_column: str, position:
     Of states with the same time the one with the highest ``position`` wins, null being lowest.
     States without a time are left out. Adds ``valid_from``, ``valid_to`` and ``version_no``.
     """
-    timed = states.withColumn("valid_from", F.col(change_column)).where("valid_from IS NOT NULL")
-    order = KeyOrder(timed, key, "valid_from")
-    winners = order.one_per_position(timed, prefer=position)
+    states = timed(states, change_column)
+    order = KeyOrder(states, key, "valid_from")
+    winners = order.one_per_position(states, prefer=position)
     return order.annotate(winners, valid_to=following("valid_from"), version_no=row_number())
 
 
@@ -115,41 +120,43 @@ def versions_by_content(states: DataFrame, key: str, position: str, content: Seq
     States are ordered by ``position``; those equal in it are copies. ``time`` dates a version.
     """
     order = KeyOrder(states, key, position)
-    starts = run_starts(order, order.one_per_position(states), F.struct(*content))
-    return order.annotate(starts.withColumn("valid_from", F.col(time)), valid_to=following(time), version_no=row_number())
+    starts = run_starts(order, order.one_per_position(states), F.struct(*content)).withColumn("valid_from", F.col(time))
+    return order.annotate(starts, valid_to=following("valid_from"), version_no=row_number())
 
 
 def run_starts(order: KeyOrder, rows: DataFrame, value: Column) -> DataFrame:
     """The first row of each run of consecutive rows with the same non-null ``value``."""
-    return order.annotate(rows, _before=previous(value)).where(differs(value, F.col("_before"))).drop("_before")
+    return order.annotate(rows, _before=previous(value)).where(differs(value, "_before")).drop("_before")
 
 
-def fold_in(history: DataFrame, late: DataFrame, key: str, position: str) -> DataFrame:
-    """The history as if the ``late`` states, which have a ``valid_from``, had always been known.
+def repairs(history: DataFrame, late: DataFrame, key: str, position: str) -> DataFrame:
+    """The versions that have to be written for the ``late`` states to be where they belong.
 
-    ``effect`` tells how a version differs from the stored one: ``insert`` if it is new,
-    ``replace`` if another state now wins, ``reclose`` if only its end moved, else null.
+    Late states have a ``valid_from``; at equal times the highest ``position`` wins. Only the versions
+    of their keys are sorted again. ``effect`` tells how a version differs from the stored one:
+    ``insert`` if it is new, ``replace`` if another state now wins, ``reclose`` if only its end moved.
     """
-    columns = [name for name in history.columns if name != "valid_to"]
-    stored = history.select(*columns, F.struct(position, "valid_to").alias("_stored"))
-    states = stored.unionByName(late.select(*columns), allowMissingColumns=True).where("valid_from IS NOT NULL")
-    order = KeyOrder(states, key, "valid_from")
+    stored = history.select(*late.columns, F.struct(position, "valid_to").alias("_stored"))
+    order = KeyOrder(stored.unionByName(late, allowMissingColumns=True), key, "valid_from")
+    affected = lookup(stored, late.select(key).distinct(), key, row_key="valid_from", how="left_semi")
+    states = affected.unionByName(late, allowMissingColumns=True)
     winners = order.one_per_position(states, prefer=position, _was=F.max("_stored"))
     effect = first_label(
         {
-            "insert": F.col("_was").isNull(),
-            "replace": differs(F.col(position), F.col("_was")[position]),
-            "reclose": differs(F.col("valid_to"), F.col("_was.valid_to")),
+            "insert": F.isnull("_was"),
+            "replace": differs(position, F.col("_was")[position]),
+            "reclose": differs("valid_to", "_was.valid_to"),
         }
     )
-    return order.annotate(winners, valid_to=following("valid_from")).select(*history.columns, effect.alias("effect"))
+    repaired = order.annotate(winners, valid_to=following("valid_from"))
+    return repaired.select(*late.columns, "valid_to", effect.alias("effect")).where("effect IS NOT NULL")
 
 
 def _opened(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumns(
         {
+            "scd_id": version_id(key),
             "valid_to": F.lit(None).cast(rows.schema["valid_from"].dataType),
             "end_reason": F.lit(None).cast("string"),
-            "scd_id": version_id(key),
         }
     )

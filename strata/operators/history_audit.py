@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.frames import differs, first_label
+from strata.functions.logic import differs, first_label
 from strata.operators.ordered import KeyOrder, following, max_before, previous
+from strata.operators.profile import per_column
 
 
 def history_faults(history: DataFrame, key: str) -> DataFrame:
@@ -49,7 +50,8 @@ def history_faults(history: DataFrame, key: str) -> DataFrame:
 
 def faulty_keys(history: DataFrame, key: str) -> DataFrame:
     """The rows of :func:`history_faults` for keys that lack exactly one open version or have a fault."""
-    return history_faults(history, key).where("open_versions != 1 OR null_starts + empty_versions + overlapping_versions > 0")
+    is_faulty = "open_versions != 1 OR null_starts + empty_versions + overlapping_versions > 0"
+    return history_faults(history, key).where(is_faulty)
 
 
 def ignored_writes(
@@ -72,7 +74,7 @@ def ignored_writes(
         }
     )
     return (
-        judged.withColumns({"reason": reason, "content_changed": differs(values, F.col("_before"))})
+        judged.withColumns({"reason": reason, "content_changed": differs(values, "_before")})
         .where(F.col(position).isNotNull() & F.col("reason").isNotNull())
         .drop("_before")
     )
@@ -82,15 +84,11 @@ def column_changes(states: DataFrame, key: str, position: str, columns: Sequence
     """Per column, how many updates there were and how many changed, emptied or filled it."""
     order = KeyOrder(states, key, position)
     updates = order.annotate(order.one_per_position(states), _before=previous(F.struct(*columns)))
-    per_column = [
-        F.expr(
-            f"""named_struct(
-                'column_name', '{name}',
-                'updates', count(*),
-                'changed', count_if(NOT `{name}` <=> _before.`{name}`),
-                'became_null', count_if(`{name}` IS NULL AND _before.`{name}` IS NOT NULL),
-                'became_filled', count_if(`{name}` IS NOT NULL AND _before.`{name}` IS NULL))"""
-        )
-        for name in columns
-    ]
-    return updates.where("_before IS NOT NULL").agg(F.array(*per_column).alias("counts")).select(F.inline("counts"))
+    return per_column(
+        updates.where("_before IS NOT NULL"),
+        columns,
+        updates="count(*)",
+        changed="count_if(NOT {column} <=> _before.{column})",
+        became_null="count_if({column} IS NULL AND _before.{column} IS NOT NULL)",
+        became_filled="count_if({column} IS NOT NULL AND _before.{column} IS NULL)",
+    )

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.frames import Keys, as_names
+from strata.operators.frames import Keys, as_names, named
 
 
 def latest_per_key(rows: DataFrame, keys: Keys, order: Keys, **stats: Column) -> DataFrame:
@@ -26,5 +26,5 @@ def _choose(
     values = [name for name in rows.columns if name not in keys]
     # Ordered by a struct, because max_by and min_by skip rows whose ordering value is null.
     chosen = pick(F.struct(*values), F.struct(*order)).alias("_chosen")
-    grouped = rows.groupBy(*keys).agg(chosen, *(aggregate.alias(name) for name, aggregate in stats.items()))
+    grouped = rows.groupBy(*keys).agg(chosen, *named(stats))
     return grouped.select(*(name if name in keys else f"_chosen.`{name}`" for name in rows.columns), *stats)

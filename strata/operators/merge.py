@@ -1,82 +1,72 @@
 """The row logic of keyed merges. Keys compare by plain equality, so a null key matches nothing.
 
 A target is far larger than a batch. These functions therefore only ask of the target whether a
-key is in the batch, which needs no shuffle of the target while the batch can be broadcast.
+key is in the batch, which needs no shuffle of the target while the batch can be broadcast. Most
+read the batch more than once, so a batch that is costly to compute should be staged first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import gt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.operators.frames import ADDED, CHANGED, Keys, as_names, differs, first_label
+from strata.functions.logic import differs, first_label, labels_where
+from strata.operators.frames import CHANGED, Keys, as_names, named
 from strata.runtime.sizing import fits_broadcast, is_small
 
 
-def key_set(rows: DataFrame, keys: Keys) -> DataFrame:
-    """The key columns as the right side of a semi or anti join, broadcast if they are few."""
-    selected = rows.select(*as_names(keys))
-    return F.broadcast(selected) if fits_broadcast(rows) else selected
-
-
 def matching(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target's rows whose key is in the batch.
-
-    A large target is first limited to the batch's key range, so that Parquet statistics can skip
-    old data when keys grow with time.
-    """
-    keys = as_names(keys)
-    if not is_small(target) and is_small(batch):
-        lowest, highest = (batch.agg(bound(keys[0])).scalar() for bound in (F.min, F.max))
-        target = target.where(F.col(keys[0]).between(lowest, highest))
-    return target.join(key_set(batch, keys), keys, "left_semi").select(*target.columns)
+    """The target's rows whose key is in the batch."""
+    return _filter_by_keys(_within_key_range(target, batch, keys), batch, keys, "left_semi")
 
 
 def without(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The target's rows whose key is not in the batch."""
-    return target.join(key_set(batch, keys), as_names(keys), "left_anti").select(*target.columns)
+    return _filter_by_keys(target, batch, keys, "left_anti")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target with each batch row put in place of the rows of its key, or added.
+def narrowed(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """A large target without the rows that can be ruled out as matches before any shuffle."""
+    if is_small(target):
+        return target
+    return matching(target, batch, keys) if fits_broadcast(batch) else _within_key_range(target, batch, keys)
 
-    Columns are matched by name; one that a side lacks is null in that side's rows.
-    """
-    return without(target, batch, keys).unionByName(batch, allowMissingColumns=True)
+
+def not_stored(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """The batch's rows whose key is not in the target."""
+    return without(batch, narrowed(target.select(*as_names(keys)), batch, keys), keys)
 
 
-def flag_added(batch: DataFrame) -> DataFrame:
-    return batch.withColumn(ADDED, F.lit(True))
+def upsert(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """The target with each batch row put in place of the rows of its key, or added."""
+    return without(target, batch, keys).unionByName(batch)
 
 
 def fill_absent_columns(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The batch, with the columns it lacks taken from the matching target row, or else null."""
     keys = as_names(keys)
     absent = [name for name in target.columns if name not in batch.columns]
-    if not absent:
-        return batch
-    stored = matching(target.select(*keys, *absent), batch, keys)
-    return batch.join(stored, keys, "left").select(*batch.columns, *absent)
+    return batch.join(narrowed(target.select(*keys, *absent), batch, keys), keys, "left") if absent else batch
 
 
 def superseding(
-    target: DataFrame, batch: DataFrame, keys: Keys, position: str, wins: Callable[[Column, Column], Column]
+    target: DataFrame, batch: DataFrame, keys: Keys, position: str, wins: Callable[[Column, Column], Column] = gt
 ) -> DataFrame:
-    """The batch rows of new keys, and those for which ``wins(own position, stored position)``."""
+    """The batch rows of new keys, and those for which ``wins(own position, stored position)``.
+
+    By default a later position wins. A null position is the earliest.
+    """
     keys = as_names(keys)
-    stored = matching(target.select(*keys, F.struct(position).alias("_stored")), batch, keys)
-    accepted = F.col("_stored").isNull() | wins(F.col(position), F.col("_stored")[position])
+    stored = narrowed(target.select(*keys, F.struct(position).alias("_stored")), batch, keys)
+    accepted = F.isnull("_stored") | wins(F.struct(position), F.col("_stored"))
     return batch.join(stored, keys, "left").where(accepted).select(*batch.columns)
 
 
-def newer_than_stored(target: DataFrame, batch: DataFrame, keys: Keys, position: str) -> DataFrame:
-    """The batch rows that come after the stored row of their key; a null position is the first."""
-    return superseding(target, batch, keys, position, lambda own, stored: stored.isNull() | (own > stored))
-
-
 def set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
     """SQL's UPDATE: assign ``values`` where the condition holds, and flag those rows as changed."""
     assigned = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
@@ -84,50 +74,44 @@ def set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) ->
 
 
 def key_conflicts(target: DataFrame, batch: DataFrame, keys: Keys, **stats: Column) -> DataFrame:
-    """The keys with several batch rows: ``multi_match`` if stored already, else ``double_insert``."""
+    """The keys with several batch rows, with ``batch_rows`` and any other aggregates of these rows.
+
+    ``conflict`` is ``multi_match`` if the target has the key, else ``double_insert``.
+    """
     keys = as_names(keys)
-    repeated = (
-        batch.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("batch_rows"), *(aggregate.alias(name) for name, aggregate in stats.items()))
-        .where("batch_rows > 1")
-    )
-    stored = matching(target.select(*keys), repeated, keys).distinct().withColumn("conflict", F.lit("multi_match"))
-    return repeated.join(stored, keys, "left").fillna("double_insert", "conflict")
+    counted = batch.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("batch_rows"), *named(stats))
+    stored = narrowed(target.select(*keys), batch, keys).distinct().withColumn("conflict", F.lit("multi_match"))
+    return counted.where("batch_rows > 1").join(stored, keys, "left").fillna("double_insert", "conflict")
 
 
-def compare_rows(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+def compare_rows(old: DataFrame, new: DataFrame, keys: Keys) -> DataFrame:
     """One row per key of either side, with each side's row as a struct, or null if it has none.
 
-    ``differing_columns`` names, alphabetically, the shared columns whose values differ, and
-    ``comparison`` is ``left_only``, ``right_only``, ``different`` or ``identical``.
+    ``comparison`` is ``old_only``, ``new_only``, ``different`` or ``identical``, judged by the columns
+    that both sides have. ``differing_columns`` names, alphabetically, those whose values differ.
     """
     keys = as_names(keys)
-    shared = sorted(name for name in left.columns if name in right.columns and name not in keys)
-    paired = left.select(*keys, F.struct("*").alias("left")).join(
-        right.select(*keys, F.struct("*").alias("right")), keys, "full"
+    shared = sorted(set(old.columns) & set(new.columns))
+    paired = old.select(*keys, F.struct(*shared).alias("old")).join(
+        new.select(*keys, F.struct(*shared).alias("new")), keys, "full"
     )
-    in_both = F.col("left").isNotNull() & F.col("right").isNotNull()
-    names = [F.when(in_both & differs(F.col("left")[name], F.col("right")[name]), name) for name in shared]
-    comparison = first_label(
-        {
-            "left_only": F.col("right").isNull(),
-            "right_only": F.col("left").isNull(),
-            "different": F.size("differing_columns") > 0,
-        },
-        otherwise="identical",
+    is_different = F.col("old") != F.col("new")
+    comparisons = {"old_only": F.isnull("new"), "new_only": F.isnull("old"), "different": is_different}
+    differences = {name: is_different & differs(f"old.`{name}`", f"new.`{name}`") for name in shared}
+    return paired.withColumns(
+        {"comparison": first_label(comparisons, otherwise="identical"), "differing_columns": labels_where(differences)}
     )
-    differing = F.array_compact(F.array(*names)).cast("array<string>")
-    return paired.withColumn("differing_columns", differing).withColumn("comparison", comparison)
 
 
 def preview_merge(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """One row counting what a merge would insert, really change, rewrite unchanged and leave alone."""
-    compared = compare_rows(matching(target, batch, keys), batch, keys).select("comparison")
+    compared = compare_rows(narrowed(target, batch, keys), batch, keys).select("comparison")
     stored = target.select(F.lit("stored").alias("comparison"))
-    kinds = {"inserted": "right_only", "changed": "different", "identical": "identical", "stored": "stored"}
-    counts = compared.unionByName(stored).agg(
-        *(F.count_if(F.col("comparison") == kind).alias(name) for name, kind in kinds.items())
+    counts = compared.unionByName(stored).selectExpr(
+        "count_if(comparison = 'new_only') AS inserted",
+        "count_if(comparison = 'different') AS changed",
+        "count_if(comparison = 'identical') AS identical",
+        "count_if(comparison = 'stored') AS stored",
     )
     return counts.selectExpr("inserted", "changed", "identical", "stored - changed - identical AS untouched")
 
@@ -141,12 +125,12 @@ class SchemaDrift:
     retyped: tuple[str, ...] = ()
 
     @classmethod
-    def between(cls, target: DataFrame, batch: DataFrame) -> SchemaDrift:
-        stored, given = dict(target.dtypes), dict(batch.dtypes)
+    def between(cls, target: StructType, batch: StructType) -> SchemaDrift:
+        stored, given = ({column.name: column.dataType.simpleString() for column in side} for side in (target, batch))
         return cls(
             added=tuple(name for name in given if name not in stored),
             absent=tuple(name for name in stored if name not in given),
-            retyped=tuple(name for name in stored if given.get(name, stored[name]) != stored[name]),
+            retyped=tuple(name for name in stored if name in given and given[name] != stored[name]),
         )
 
     def __bool__(self) -> bool:
@@ -154,3 +138,17 @@ class SchemaDrift:
 
     def __str__(self) -> str:
         return "; ".join(f"{kind} columns: {', '.join(names)}" for kind, names in vars(self).items() if names)
+
+
+def _filter_by_keys(target: DataFrame, batch: DataFrame, keys: Keys, how: str) -> DataFrame:
+    keys = as_names(keys)
+    batch_keys = F.broadcast(batch.select(*keys)) if fits_broadcast(batch) else batch.select(*keys)
+    return target.join(batch_keys, keys, how).select(*target.columns)
+
+
+def _within_key_range(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """Lets Parquet statistics skip the old data of a large target when keys grow with time."""
+    if is_small(target):
+        return target
+    key = as_names(keys)[0]
+    return target.where(F.col(key).between(batch.agg(F.min(key)).scalar(), batch.agg(F.max(key)).scalar()))

@@ -1,85 +1,65 @@
-"""Profiles of a table's columns. Each reads the table once and aggregates before it shuffles."""
+"""Exact profiles of a table's columns. Each reads the table once and aggregates before it shuffles."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import as_column, clean_text, cut_to, sentence_case
-from strata.operators.frames import Keys, as_names, differs, first_label
-from strata.operators.ordered import KeyOrder, running_sum
-from strata.operators.skew import lookup
-
-TEXT_CLASSES = ("null", "blank", "padded", "recased", "clean")
-
-# 2^14 registers: a standard error of 0.8% in 8 KB per column and task.
-HLL_LOG_REGISTERS = 14
-# Counters of the frequent-items sketch: counts are off by less than 0.2% of the rows.
-TRACKED_ITEMS = 1500
-# Quantiles are off by at most one 2000th of their group's rows.
-QUANTILE_ACCURACY = 2000
+from strata.functions.logic import as_column, differs, first_label
+from strata.functions.text import clean_text, cut_to, sentence_case
+from strata.operators.frames import Keys, as_names
 
 
 def long_form(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
     """One row per row and column: the ``column_name`` and its ``value`` as text."""
-    values = [as_column(value).cast("string").alias(f"_{i}") for i, value in enumerate(columns.values())]
-    pairs = ", ".join(f"'{name}', _{i}" for i, name in enumerate(columns))
-    return rows.select(*values).selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    values = [as_column(value).cast("string").alias(name) for name, value in columns.items()]
+    return rows.select(*values).unpivot([], None, "column_name", "value")
+
 
+def per_column(rows: DataFrame, columns: Iterable[str], **aggregates: str) -> DataFrame:
+    """One row per ``column_name``, also for an empty table; an aggregate is SQL that mentions ``{column}``."""
 
-def per_column(rows: DataFrame, stats: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per ``column_name`` with its aggregates, also for an empty table."""
-    structs = [
-        F.struct(F.lit(column).alias("column_name"), *(value.alias(name) for name, value in aggregates.items()))
-        for column, aggregates in stats.items()
-    ]
-    return rows.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))
+    def row_of(name: str) -> str:
+        values = (f"{sql.format(column=f'`{name}`')} AS {label}" for label, sql in aggregates.items())
+        return f"struct('{name}' AS column_name, {', '.join(values)})"
+
+    return rows.selectExpr(f"array({', '.join(map(row_of, columns))}) AS columns").select(F.inline("columns"))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Rows, nulls and their share for every column."""
-    counted = rows.selectExpr(
-        "inline(array({}))".format(
-            ", ".join(
-                f"named_struct('column_name', '{name}', 'row_count', count(*), 'null_count', count(*) - count(`{name}`))"
-                for name in rows.columns
-            )
-        )
-    )
+    counted = per_column(rows, rows.columns, row_count="count(*)", null_count="count(*) - count({column})")
     return counted.withColumn("null_share", F.try_divide("null_count", "row_count"))
 
 
 def clean_value_counts(values: DataFrame) -> DataFrame:
     """From :func:`long_form`, the clean values with the rows and the spellings that fall into each."""
     spellings = values.groupBy("column_name", "value").count().withColumn("clean_value", clean_text("value"))
-    rewritten = F.when(differs(F.col("value"), F.col("clean_value")), F.col("count")).otherwise(0)
     return spellings.groupBy("column_name", "clean_value").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("spellings"), F.sum(rewritten).alias("rewritten_rows")
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("spellings"),
+        _rows_where(differs("value", "clean_value")).alias("rewritten_rows"),
     )
 
 
 def dirt_counts(values: DataFrame) -> DataFrame:
-    """From :func:`long_form`, each column's rows by the first of ``TEXT_CLASSES`` that applies.
+    """From :func:`long_form`, each column's rows by the first that applies: null, blank, padded, recased, clean.
 
     ``dirty_rows`` counts the non-null values that cleaning would alter.
     """
     value, trimmed = F.col("value"), F.trim("value")
-    text_class = first_label(
-        {
-            "null": value.isNull(),
-            "blank": trimmed == "",
-            "padded": trimmed != value,
-            "recased": sentence_case(value) != value,
-        },
-        otherwise="clean",
-    )
-    spellings = values.groupBy("column_name", "value").count().withColumn("text_class", text_class)
-    conditions = {f"{name}_rows": F.col("text_class") == name for name in TEXT_CLASSES}
-    conditions["dirty_rows"] = sentence_case(trimmed) != value
+    defects = {
+        "null": value.isNull(),
+        "blank": trimmed == "",
+        "padded": trimmed != value,
+        "recased": sentence_case(value) != value,
+    }
+    spellings = values.groupBy("column_name", "value").count().withColumn("defect", first_label(defects, "clean"))
     return spellings.groupBy("column_name").agg(
-        *(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items())
+        *(_rows_where(F.col("defect") == name).alias(f"{name}_rows") for name in (*defects, "clean")),
+        _rows_where(sentence_case(trimmed) != value).alias("dirty_rows"),
     )
 
 
@@ -91,71 +71,23 @@ def narrowing_losses(values: DataFrame, groups: Keys) -> DataFrame:
         values.where("value IS NOT NULL")
         .groupBy(*groups, "value")
         .count()
-        .groupBy(*groups, cut_to("value", F.col("width")))
+        # A value shorter than its width collides with none, so all those are counted in one group.
+        .groupBy(*groups, F.when(length >= F.col("width"), cut_to("value", F.col("width"))).alias("cut"))
         .agg(
             F.max(length).alias("longest"),
-            F.sum(F.when(length > F.col("width"), F.col("count")).otherwise(0)).alias("cut"),
+            _rows_where(length > F.col("width")).alias("rows_cut"),
             F.count("*").alias("whole_values"),
         )
     )
     return by_cut.groupBy(*groups).agg(
         F.max("longest").alias("max_length"),
-        F.sum("cut").alias("rows_cut"),
+        F.sum("rows_cut").alias("rows_cut"),
         F.sum("whole_values").alias("distinct_values"),
-        F.count("*").alias("distinct_after_cut"),
-        F.sum(F.expr("if(whole_values > 1, whole_values, 0)")).alias("colliding_values"),
+        F.expr("sum(if(cut IS NULL, whole_values, 1))").alias("distinct_after_cut"),
+        F.expr("sum(if(cut IS NOT NULL AND whole_values > 1, whole_values, 0))").alias("colliding_values"),
     )
 
 
-def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's ``filled_rows`` and an estimate of its distinct non-null values."""
-
-    def estimate(name: str) -> Column:
-        # Hashed first, because the sketch takes few types and would skip empty text.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS))
-
-    return per_column(rows, {name: {"filled_rows": F.count(name), "approx_distinct": estimate(name)} for name in columns})
-
-
-def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The non-null values whose estimated count is at least ``min_share`` of the filled rows."""
-    most = int(2 / min_share)
-    sketched = rows.where(F.col(column).isNotNull()).agg(
-        F.count("*").alias("filled_rows"),
-        F.expr(f"approx_top_k(CAST(`{column}` AS STRING), {most}, {max(TRACKED_ITEMS, 8 * most)})").alias("top"),
-    )
-    return (
-        sketched.select("filled_rows", F.inline("top"))
-        .where(F.col("count") >= min_share * F.col("filled_rows"))
-        .select(F.col("item").alias("key_value"), "filled_rows", F.col("count").alias("approx_rows"))
-    )
-
-
-def approximate_percentiles(rows: DataFrame, groups: Keys, value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and percent (``pct``), the ``row_count`` and a value of the group near that rank."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*as_names(groups))
-        .agg(F.count("*").alias("row_count"), F.percentile_approx(value, fractions, QUANTILE_ACCURACY).alias(value))
-    )
-    pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), value)
-    return sketched.select(*as_names(groups), "row_count", F.inline(pairs))
-
-
-def exact_percentile(rows: DataFrame, groups: Keys, value: str, percent: int) -> DataFrame:
-    """Per group, the value at position ``ceil(n * percent / 100)`` of its n non-null values.
-
-    Spark's exact percentile keeps a whole group in one task's memory; here a large group is
-    counted off in slices.
-    """
-    groups = as_names(groups)
-    filled = rows.where(F.col(value).isNotNull()).select(*groups, value)
-    order = KeyOrder(filled, groups, value)
-    ranked = order.annotate(order.per_position(filled, _rows=F.count("*")), _upto=running_sum("_rows"))
-    totals = filled.groupBy(*groups).agg(F.count("*").alias("_total"))
-    reached = lookup(ranked, totals, groups, row_key=value, how="inner").where(
-        F.col("_upto") * 100 >= F.col("_total") * percent
-    )
-    return reached.groupBy(*groups).agg(F.min(value).alias(value))
+def _rows_where(condition: Column) -> Column:
+    """The number of source rows behind the counted values that meet the condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

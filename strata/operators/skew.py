@@ -12,15 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.frames import Keys, as_names
-from strata.runtime.sizing import fits_broadcast, is_small
+from strata.operators.frames import Keys, as_names, named
 from strata.runtime.session import HOT_KEY_ROWS, shuffle_partitions
+from strata.runtime.sizing import fits_broadcast, is_small
 
 # A key outside the largest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-SAMPLED_ROWS_PER_HOT_KEY = 100
+SAMPLED_ROWS_PER_HOT_KEY = 50
 SAMPLE_SEED = 7
 
+# A hot key is cut into more pieces than there are partitions, because hashing deals them out unevenly.
+PIECES_PER_PARTITION = 8
+
 _SALT = "_salt"
 
 
@@ -57,7 +60,14 @@ def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return HotKeys(keys, {key_hash: round(count / fraction) for key_hash, count in largest.collect()})
+    return HotKeys(keys, {key_hash: int(count / fraction) for key_hash, count in largest.collect()})
+
+
+def pieces_for(rows: DataFrame, hot_rows: int) -> int:
+    """Into how many pieces ``hot_rows`` of the rows are cut."""
+    spark = rows.sparkSession
+    tasks = min(hot_rows / HOT_KEY_ROWS.of(spark), shuffle_partitions(spark))
+    return math.ceil(PIECES_PER_PARTITION * max(tasks, 1))
 
 
 def lookup(
@@ -66,45 +76,60 @@ def lookup(
     on: Keys,
     row_key: Keys,
     how: str = "left",
-    hot: HotKeys | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row to its parent; ``parents`` has one row, or a bounded few, per key.
 
     Parents within the broadcast limit are broadcast. Otherwise the rows of a hot key are spread
     by ``row_key``, which a retried task computes alike, and only that key's parent is copied.
-    Pass ``hot`` when the hot keys are cheaper to find in a table that ``rows`` derives from.
+
+    how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    keys_like: a stored table with about the same keys as ``rows``, in which the hot ones are
+        cheaper to find.
     """
     on = as_names(on)
     if fits_broadcast(parents):
-        return rows.join(F.broadcast(parents), on, how)
-    hot = find_hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(parents, on, how)
-
-    spark = rows.sparkSession
-    ways = min(math.ceil(4 * max(hot.rows_by_hash.values()) / HOT_KEY_ROWS.of(spark)), 4 * shuffle_partitions(spark))
-    salt = F.pmod(F.xxhash64(*as_names(row_key)), F.lit(ways)).cast("int")
-    salts = F.when(hot.is_hot, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))
+        joined = rows.join(F.broadcast(parents), on, how)
+    elif hot := find_hot_keys(rows if keys_like is None else keys_like, on):
+        joined = _salted_join(rows, parents, hot, as_names(row_key), how)
+    else:
+        joined = rows.join(parents, on, how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def _salted_join(rows: DataFrame, parents: DataFrame, hot: HotKeys, row_key: list[str], how: str) -> DataFrame:
+    pieces = pieces_for(rows, max(hot.rows_by_hash.values()))
+    salt = F.when(hot.is_hot, F.pmod(F.xxhash64(*row_key), F.lit(pieces)).cast("int")).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(hot.is_hot, pieces - 1).otherwise(0))
     # Hashes agree only between equal types.
-    parents = parents.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    salted = rows.withColumn(_SALT, F.when(hot.is_hot, salt).otherwise(0))
-    return salted.join(parents.withColumn(_SALT, F.explode(salts)), [*on, _SALT], how).drop(_SALT)
+    parents = parents.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
+    copied = parents.withColumn(_SALT, F.explode(every_salt))
+    return rows.withColumn(_SALT, salt).join(copied, [*hot.keys, _SALT], how).drop(_SALT)
 
 
-def with_group_stats(rows: DataFrame, keys: Keys, **stats: Column) -> DataFrame:
+def with_group_stats(rows: DataFrame, keys: Keys, keys_like: DataFrame | None = None, **stats: Column) -> DataFrame:
     """Every row with the given aggregates of its group; null equals null in the keys.
 
     Ordinary groups are aggregated by a window. The rows of hot groups are not shuffled at all:
-    they are aggregated where they lie, and the few results are broadcast back.
+    they are aggregated where they lie, and one row for each of at most ``MAX_HOT_KEYS`` groups
+    is broadcast back. ``keys_like`` is as in :func:`lookup`.
     """
     keys = as_names(keys)
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in stats.items()}
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.withColumns(windowed)
 
     hot_rows = rows.where(hot.is_hot).withColumn("_group", F.struct(*keys))
-    totals = hot_rows.groupBy("_group").agg(*(aggregate.alias(name) for name, aggregate in stats.items()))
+    totals = hot_rows.groupBy("_group").agg(*named(stats))
     with_totals = hot_rows.join(F.broadcast(totals), "_group").drop("_group")
     return rows.where(~hot.is_hot).withColumns(windowed).unionByName(with_totals)
+
+
+def gathered_by(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The rows partitioned by key, so that nested aggregations within a key share one shuffle.
+
+    If a key is hot, the rows are left as they are, and each aggregation shrinks it before its own shuffle.
+    """
+    return rows if find_hot_keys(rows, keys) else rows.repartition(*as_names(keys))

@@ -6,21 +6,22 @@ sort the rows of both sides together instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.times import day_of, seconds_between
-from strata.operators.frames import as_names
+from strata.operators.frames import Keys, as_names
 from strata.operators.history import run_starts
 from strata.operators.ordered import KeyOrder, following, last_known, running_sum
 from strata.operators.skew import lookup
-from strata.runtime.scratch import stable
+from strata.runtime.scratch import stable, stage
 
 # An interval is compared with the versions of its key in blocks of this many.
 VERSIONS_PER_BLOCK = 32
+# The most blocks of one interval that a single task lists.
+BLOCKS_PER_TASK = 4096
 
 
 def as_of_join(
@@ -35,64 +36,71 @@ def as_of_join(
     state_marks = states.dropna(subset=[key, change_column]).select(
         key,
         F.col(change_column).alias("_time"),
-        F.lit(False).alias("_is_event"),
         F.col(position).alias("_rank"),
-        F.struct("*").alias("state"),
+        F.struct(*states.drop(key).columns).alias("_state"),
     )
     event_marks = events.select(
         key,
         F.col(time).alias("_time"),
-        F.lit(True).alias("_is_event"),
         F.col(event_id).alias("_event_id"),
-        F.struct("*").alias("_event"),
+        F.struct(*events.drop(key).columns).alias("_event"),
     )
     marks = state_marks.unionByName(event_marks, allowMissingColumns=True)
-    order = KeyOrder(marks, key, ["_time", "_is_event", "_event_id"])
-    swept = order.annotate(order.one_per_position(marks, prefer="_rank"), _valid=last_known("state"))
-    return swept.where("_is_event").select("_event.*", F.col("_valid").alias("state"))
+    # A state has no event id, and so comes before the events of its own time.
+    order = KeyOrder(marks, key, ["_time", "_event_id"])
+    swept = order.annotate(order.one_per_position(marks, prefer="_rank"), state=last_known("_state"))
+    return swept.where("_event IS NOT NULL").select(key, "_event.*", "state").select(*events.columns, "state")
 
 
 def overlap_join(intervals: DataFrame, versions: DataFrame, key: str, interval_key: str) -> DataFrame:
     """Each interval cut into the stretches that it shares with the versions of its ``key``.
 
     Both sides have ``valid_from`` and ``valid_to``. The versions of a key leave no gaps and are
-    counted by ``version_no``; an interval is identified by ``interval_key`` and its start. One
-    sweep finds the numbers of the first and last version that each interval meets, and the
-    interval is then joined to those versions only.
+    counted by ``version_no``; an interval is identified by ``interval_key`` and its start. An
+    interval is joined only to the blocks of versions that it reaches into, so at most two blocks'
+    worth of comparisons are in vain, however long the key's history is.
     """
-    intervals, versions = stable(intervals.dropna(subset=[key])), stable(versions)
-    block = F.expr(f"version_no DIV {VERSIONS_PER_BLOCK}").alias("_block")
-
-    # Only the starts of later blocks matter; a key with few versions has none and needs no sweep.
-    block_starts = versions.where(F.col("version_no") % VERSIONS_PER_BLOCK == 0)
-    spans = _with_blocks(intervals, block_starts.select(key, "valid_from"), key, interval_key)
+    intervals, versions = stage(intervals.dropna(subset=[key])), stage(versions)
+    payload = versions.drop(key, "valid_from", "valid_to", "version_no").columns
+    blocks = versions.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"}).withColumn(
+        "_block", F.expr(f"version_no DIV {VERSIONS_PER_BLOCK}")
+    )
+    later_blocks = blocks.where(f"version_no = _block * {VERSIONS_PER_BLOCK}").select(key, "_from")
 
-    payload = [name for name in versions.columns if name not in (key, "valid_from", "valid_to", "version_no")]
-    blocks = versions.select(key, block, F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *payload)
-    pairs = lookup(spans, blocks, [key, "_block"], row_key=[interval_key, "valid_from"], how="inner")
-    shared = pairs.withColumns({"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")})
-    return shared.where("valid_to IS NULL OR valid_from < valid_to").select(*intervals.columns, *payload)
+    identity = [interval_key, "valid_from"]
+    spans = stable(_with_blocks(intervals, later_blocks, key, identity))
+    pairs = lookup(spans, blocks, [key, "_block"], row_key=identity, how="inner")
+    shared = {"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")}
+    stretches = pairs.withColumns(shared).where("valid_to IS NULL OR valid_from < valid_to")
+    return stretches.select(*intervals.columns, *payload)
 
 
-def _with_blocks(intervals: DataFrame, block_starts: DataFrame, key: str, interval_key: str) -> DataFrame:
-    """One row per interval and block of versions that it may meet."""
-    long_keys = block_starts.select(key).distinct().withColumn("_is_long", F.lit(True))
-    tagged = lookup(intervals, long_keys, key, row_key=[interval_key, "valid_from"])
-    short = tagged.where("_is_long IS NULL").select(*intervals.columns, F.lit(0).cast("bigint").alias("_block"))
+def _with_blocks(intervals: DataFrame, later_blocks: DataFrame, key: str, identity: list[str]) -> DataFrame:
+    """One row per interval and ``_block`` that it may meet, given when each block but a key's first starts."""
+    later_blocks = stable(later_blocks)
+    long_keys = later_blocks.select(key).distinct()
+    short = lookup(intervals, long_keys, key, identity, "left_anti").withColumn("_block", F.lit(0).cast("bigint"))
 
-    identity = F.struct(interval_key, "valid_from").alias("_interval_id")
-    bounds = tagged.where("_is_long").select(
-        key, identity, F.struct(*intervals.columns).alias("_interval"), F.explode(F.array("valid_from", "valid_to")).alias("_time")
+    # The block at a moment is the number of block starts up to it. Both ends of an interval ask for theirs.
+    ends = lookup(intervals, long_keys, key, identity, "left_semi").select(
+        key,
+        F.struct(*identity).alias("_id"),
+        F.struct("*").alias("_interval"),
+        F.explode(F.array("valid_from", "valid_to")).alias("_time"),
+    )
+    marks = ends.unionByName(later_blocks.toDF(key, "_time"), allowMissingColumns=True)
+    marks = marks.withColumn("_is_forever", F.isnull("_time"))
+    order = KeyOrder(marks, key, ["_is_forever", "_time", "_id"])
+    ranges = (
+        order.annotate(marks, _block=running_sum(F.isnull("_id").cast("int")))
+        .where("_id IS NOT NULL")
+        .groupBy("_id")
+        .agg(F.first("_interval").alias("_interval"), F.min("_block").alias("_first"), F.max("_block").alias("_last"))
     )
-    marks = bounds.unionByName(block_starts.toDF(key, "_time"), allowMissingColumns=True)
-    marks = marks.withColumn("_is_forever", F.col("_time").isNull())
-    order = KeyOrder(marks, key, ["_is_forever", "_time", "_interval_id"])
-    swept = order.annotate(marks, _block=running_sum(F.col("_interval_id").isNull().cast("int")))
     long = (
-        swept.where("_interval_id IS NOT NULL")
-        .groupBy("_interval_id")
-        .agg(F.first("_interval").alias("_interval"), F.sequence(F.min("_block"), F.max("_block")).alias("_blocks"))
-        .select("_interval.*", F.explode("_blocks").alias("_block"))
+        ranges.selectExpr("_id", "_interval", "_last", f"explode(sequence(_first, _last, {BLOCKS_PER_TASK})) AS _start")
+        .repartition("_id", "_start")
+        .selectExpr("_interval.*", f"explode(sequence(_start, least(_start + {BLOCKS_PER_TASK} - 1, _last))) AS _block")
     )
     return short.unionByName(long)
 
@@ -114,10 +122,8 @@ def state_transitions(states: DataFrame, key: str, change_column: str, position:
     )
 
 
-def daily_levels(
-    history: DataFrame, groups: str | Sequence[str], first_day: date, last_day: date, **amounts: Column
-) -> DataFrame:
-    """Per day and group, the count (``row_count``) and sums of the versions valid at the day's end.
+def daily_levels(history: DataFrame, groups: Keys, first_day: date, last_day: date, **amounts: Column) -> DataFrame:
+    """Per ``day`` and group, the count (``row_count``) and sums of the versions valid at the day's end.
 
     A version adds itself on its first day and takes itself back on the day it ends, so the history
     is not multiplied by the calendar. The running sums see at most one row per day of a group.
@@ -125,20 +131,16 @@ def daily_levels(
     groups = as_names(groups)
     amounts = {"row_count": F.lit(1), **amounts}
     first, last = F.lit(first_day), F.lit(last_day)
-    steps = F.array(*(
-        F.struct(day_of(bound).alias("day"), F.lit(sign).alias("sign")) for bound, sign in (("valid_from", 1), ("valid_to", -1))
-    ))
+    bounds = F.posexplode(F.array(day_of("valid_from"), day_of("valid_to"))).alias("_bound", "_day")
+    is_start = F.col("_bound") == 0
     changes = (
-        history.withColumn("_step", F.explode(steps))
-        .where(F.col("_step.day") <= last)
-        .groupBy(*groups, F.greatest("_step.day", first).alias("_day"))
-        .agg(*(F.sum(F.when(F.col("_step.sign") > 0, amount).otherwise(-amount)).alias(name) for name, amount in amounts.items()))
-    )
-    days = Window.partitionBy(*groups).orderBy("_day")
-    levels = changes.withColumns(
-        {
-            **{name: F.sum(name).over(days) for name in amounts},
-            "_until": F.coalesce(F.date_sub(F.lead("_day").over(days), 1), last),
-        }
+        history.select("*", bounds)
+        .where(F.col("_day") <= last)
+        .groupBy(*groups, F.greatest("_day", first).alias("_since"))
+        .agg(*(F.sum(F.when(is_start, amount).otherwise(-amount)).alias(name) for name, amount in amounts.items()))
     )
-    return levels.where("row_count > 0").select(F.explode(F.sequence("_day", "_until")).alias("day"), *groups, *amounts)
+    days = Window.partitionBy(*groups).orderBy("_since")
+    until = F.coalesce(F.date_sub(F.lead("_since").over(days), 1), last)
+    levels = changes.withColumns({**{name: F.sum(name).over(days) for name in amounts}, "_until": until})
+    every_day = F.explode(F.sequence("_since", "_until")).alias("day")
+    return levels.where("row_count > 0").select(every_day, *groups, *amounts)

@@ -1,5 +1,6 @@
-"""Ready-made runs of the jobs on an export of the shop, each a function of (spark, data_dir).
+"""Ready-made runs of the jobs on an export of the shop, each a function of ``(spark, data_dir)``.
 
-A run that writes does so in a new lake under the shared folder and returns what it stored.
-Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
+A run that writes does so in a new lake under the shared folder, and returns what it stored. The
+constant ``<NAME>_SQL`` states the result of the run ``<name>`` in DuckDB SQL, without any of the
+library's logic, and the tests compare the two.
 """

@@ -12,7 +12,6 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,11 +21,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self.join(name)))
 
-    def parquet_files(self, subfolder: str) -> dict[str, int]:
-        """Sizes of the Parquet files that match ``subfolder``, by path relative to this folder."""
-        found = self._fs.globStatus(self._to_path(self.join(f"{subfolder}/*.parquet"))) or []
-        depth = subfolder.count("/") + 2
-        return {"/".join(file.getPath().toString().split("/")[-depth:]): file.getLen() for file in found}
+    def parquet_files(self, subfolder: str) -> list[str]:
+        """The Parquet files in ``subfolder``, by their path relative to this folder."""
+        found = self._fs.listStatus(self._to_path(self.join(subfolder)))
+        names = (file.getPath().getName() for file in found)
+        return [f"{subfolder}/{name}" for name in names if name.endswith(".parquet")]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.join(name)))
@@ -49,15 +48,15 @@ class Folder:
         return False
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
-        return OwnFolder(self, f"{prefix}{uuid4().hex}")
+        return OwnFolder(self, prefix)
 
 
 class OwnFolder:
-    """A uniquely named subfolder of this run's own making, and so the only kind that is removed."""
+    """A subfolder whose random name this run has just made up, and so the only kind that is removed."""
 
-    def __init__(self, parent: Folder, name: str):
-        self.name = name
-        self.path = parent.join(name)
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = parent.join(self.name)
         self._parent = parent
 
     def remove(self) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,38 +14,44 @@ from strata.runtime.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach. Only a session on one machine may do without the setting."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="strata-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not named and not context.master.startswith("local"):
+                raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(named or _folder_of_this_process().name)
     return named or context.getCheckpointDir()
 
 
-def new_shared_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return Folder(spark, shared_folder(spark)).new_subfolder(f"strata-{label}-").path
+def new_shared_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused place in the shared folder."""
+    return Folder(spark, shared_folder(spark)).new_subfolder(f"strata-{label}-")
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from the shared folder, where they stay."""
-    return _write_and_read(rows, new_shared_path(rows.sparkSession, "staged"))
+    return _write_and_read(rows, new_shared_folder(rows.sparkSession, "staged"))
 
 
 def stable(rows: DataFrame) -> DataFrame:
-    """Rows that are about to be read more than once: staged, unless they come from small files."""
+    """Rows that are about to be read more than once: staged, unless they come from small files.
+
+    Staging also gives a filtered or aggregated frame its true size, so that it can be broadcast
+    if it is small. A database table has no known size and is therefore always staged.
+    """
     return rows if is_small(rows) else stage(rows)
 
 
 class Scratch:
-    """Staging for one job; what was staged is removed when the ``with`` block ends."""
+    """Staging for a job that returns no lazy result; what it staged is removed when the ``with`` block ends."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self) -> None:
         self._made: list[OwnFolder] = []
 
     def __enter__(self) -> Scratch:
@@ -55,15 +62,19 @@ class Scratch:
             folder.remove()
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        folder = Folder(self._spark, shared_folder(self._spark)).new_subfolder("strata-scratch-")
+        folder = new_shared_folder(rows.sparkSession, "scratch")
         self._made.append(folder)
-        return _write_and_read(rows, folder.path)
+        return _write_and_read(rows, folder)
 
     def stable(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`stable`. A database table has no known size, so it is always read only once."""
         return rows if is_small(rows) else self.stage(rows)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="strata-", ignore_cleanup_errors=True)
+
+
+def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

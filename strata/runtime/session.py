@@ -14,11 +14,14 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
 
+# These only make the jobs faster. Their results are the same in any session.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join is hashed instead of sorted once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,10 +40,10 @@ class Setting:
 
 
 # Input up to this size fits one task whatever its skew, and is cheaper to read again than to stage.
-SMALL_INPUT_BYTES = Setting("spark.strata.smallInputBytes", 32 * 1024 * 1024)
+SMALL_INPUT_BYTES = Setting("spark.strata.smallInputBytes", 16 * 1024 * 1024)
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.strata.hotKeyRows", 100_000)
+HOT_KEY_ROWS = Setting("spark.strata.hotKeyRows", 50_000)
 
 
 def build_session(

@@ -3,32 +3,41 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-from strata.errors import SchemaError
-from strata.sources.shop import SHOP_TABLES, SourceTable
+from strata.errors import MissingTableError, SchemaError
+from strata.sources.shop import SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
 
 class Source(ABC):
-    """A set of named tables. Declared tables are read with their declared types, others as found."""
+    """A set of named tables. Declared ``tables`` are read with their declared types, others as found.
 
-    def __init__(self, spark: SparkSession, tables: Iterable[SourceTable] = SHOP_TABLES):
+    ``system`` is the name that loaded rows carry in ``_source_system``.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Iterable[SourceTable] = SHOP_TABLES, system: str = SHOP_SYSTEM):
         self.spark = spark
         self.tables = {table.name: table for table in tables}
+        self.system = system
 
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
 
+    def __getitem__(self, table: SourceTable) -> DataFrame:
+        return self.read(table.name)
+
     def found_schema(self, name: str) -> StructType:
         """The columns that the table really has."""
         return self.read(name).schema
 
-    def __getitem__(self, table: SourceTable) -> DataFrame:
-        return self.read(table.name)
+    def known_keys(self, table: SourceTable) -> DataFrame:
+        """The distinct keys to which another table may refer."""
+        return self[table].select(table.key)
 
     def check(self, name: str) -> None:
         """Refuse a table that lacks a declared column, or has one of another kind.
@@ -37,16 +46,42 @@ class Source(ABC):
         """
         if name not in self.tables:
             return
-        found = {column.name: column.dataType for column in self.found_schema(name)}
-        problems = [
-            f"{column} is {found[column].simpleString() if column in found else 'missing'}, not {declared.simpleString()}"
-            for column, declared in self.tables[name].columns.items()
-            if column not in found or not _same_kind(found[column], declared)
-        ]
+        found = {column.name.lower(): column.dataType for column in self.found_schema(name)}
+        problems = []
+        for column, declared in self.tables[name].columns.items():
+            actual = found.get(column.lower())
+            if actual is None:
+                problems.append(f"{column} is missing")
+            elif not _same_kind(actual, declared):
+                problems.append(f"{column} is {actual.simpleString()}, not {declared.simpleString()}")
         if problems:
             raise SchemaError(f"source table {name} differs from its declaration: {'; '.join(problems)}")
 
 
+class Frames(Source):
+    """DataFrames given by name, for tables in any other format or catalog that Spark can read."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        frames: Mapping[str, DataFrame],
+        tables: Iterable[SourceTable] = SHOP_TABLES,
+        system: str = SHOP_SYSTEM,
+    ):
+        super().__init__(spark, tables, system)
+        self._frames = dict(frames)
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            raise MissingTableError(f"the source has no table {name}")
+        return self._frames[name]
+
+
+def as_declared(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """The declared columns of the rows, in their declared order and types."""
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
+
+
 def _same_kind(found: DataType, declared: DataType) -> bool:
-    kinds = (IntegralType, DecimalType, (TimestampNTZType, TimestampType))
+    kinds = (IntegralType, DecimalType)
     return found == declared or any(isinstance(found, kind) and isinstance(declared, kind) for kind in kinds)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from strata.errors import ConfigurationError
-from strata.sources.base import Source
+from strata.sources.base import Source, as_declared
 from strata.sources.export import Export
-from strata.sources.shop import SHOP_TABLES, SourceTable
+from strata.sources.shop import SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
 DEFAULT_CONNECTIONS = 8
 
@@ -22,26 +22,28 @@ JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 class Database(Source):
     """Tables of a relational database.
 
-    A declared table is divided into key ranges that hold equally many rows, as counted by the
-    database, so gaps and clusters in the keys don't unbalance the read and text keys work too.
+    A table is divided into ranges of its key that hold equally many rows, found by one walk along
+    the key's index. Gaps and clusters in the keys therefore don't unbalance the read, and text keys
+    work too. Filters on the change time are passed on to the database.
 
     options: JDBC properties, such as ``user`` and ``password``.
-    table_names: the database's name for a table, where it differs from the declared one.
-    split_columns: a never-updated column by which to divide a table that is not declared.
+    table_names: the database's name for a table, where it differs from the lake's.
+    split_columns: a never-updated integer or text column by which to divide a table that is not declared.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         url: str,
-        options: Mapping[str, str] | None = None,
+        tables: Iterable[SourceTable] = SHOP_TABLES,
+        system: str = SHOP_SYSTEM,
         *,
+        options: Mapping[str, str] | None = None,
         connections: int = DEFAULT_CONNECTIONS,
-        tables: Iterable[SourceTable] = SHOP_TABLES,
         table_names: Mapping[str, str] | None = None,
         split_columns: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, tables)
+        super().__init__(spark, tables, system)
         if connections < 1:
             raise ConfigurationError("a database is read by at least one connection")
         self.url = url
@@ -55,10 +57,10 @@ class Database(Source):
         table = self.tables.get(name)
         if table is None:
             return self._scan(self._relation(name), self._key_ranges(name))
-        # A decimal column declared without a scale has none that Spark could infer.
-        money = [f"{column} {kind.simpleString()}" for column, kind in table.columns.items() if isinstance(kind, DecimalType)]
-        rows = self._scan(self._relation(name), self._key_ranges(name), {"customSchema": ", ".join(money)} if money else {})
-        return rows.select(*(F.col(column).cast(kind) for column, kind in table.columns.items()))
+        # A decimal column created without a scale has none that Spark could infer.
+        money = (f"{c} {kind.simpleString()}" for c, kind in table.columns.items() if isinstance(kind, DecimalType))
+        rows = self._scan(self._relation(name), self._key_ranges(name), customSchema=", ".join(money))
+        return as_declared(rows, table)
 
     def found_schema(self, name: str) -> StructType:
         return self._scan(self._relation(name)).schema
@@ -68,24 +70,39 @@ class Database(Source):
 
     def _key_ranges(self, name: str) -> list[str] | None:
         column = self._split_columns.get(name)
-        if column is None or self.connections == 1:
+        if column is None:
             return None
         if name not in self._ranges:
-            tiles = (
-                f"SELECT {column}, NTILE({self.connections}) OVER (ORDER BY {column}) AS tile "
-                f"FROM {self._relation(name)} WHERE {column} IS NOT NULL"
-            )
-            ends = self._scan(f"(SELECT tile, MAX({column}) AS tile_end FROM ({tiles}) tiles GROUP BY tile) tile_ends")
-            self._ranges[name] = range_predicates(column, [end for _, end in sorted(ends.collect())[:-1]])
+            self._ranges[name] = range_predicates(column, self._boundaries(self._relation(name), column))
         return self._ranges[name]
 
-    def _scan(self, relation: str, predicates: list[str] | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties={**self._options, **(options or {})})
+    def _boundaries(self, relation: str, column: str) -> list[int | str]:
+        """The last key of every range but the last."""
+        rows_per_range = math.ceil(self._ask(f"SELECT COUNT(*) AS answer FROM {relation}") / self.connections)
+        boundaries: list[int | str] = []
+        while rows_per_range and len(boundaries) < self.connections - 1:
+            remaining = f"{column} > {_sql_literal(boundaries[-1])}" if boundaries else f"{column} IS NOT NULL"
+            boundary = self._ask(
+                f"SELECT {column} FROM {relation} WHERE {remaining} "
+                f"ORDER BY {column} OFFSET {rows_per_range - 1} ROWS FETCH FIRST 1 ROW ONLY"
+            )
+            if boundary is None:
+                break
+            boundaries.append(boundary)
+        return boundaries
+
+    def _ask(self, query: str) -> int | str | None:
+        """The value of a query that gives one column and at most one row."""
+        answer = self._scan(f"({query}) asked").collect()
+        return answer[0][0] if answer else None
+
+    def _scan(self, relation: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=self._options | options)
 
 
 def range_predicates(column: str, boundaries: Sequence[int | str]) -> list[str]:
     """Conditions of which every row meets exactly one, also a row written after they were chosen."""
-    literals = [_sql_literal(boundary) for boundary in dict.fromkeys(boundaries)]
+    literals = [_sql_literal(boundary) for boundary in boundaries]
     if not literals:
         return ["1 = 1"]
     between = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(literals, literals[1:])]
@@ -93,11 +110,17 @@ def range_predicates(column: str, boundaries: Sequence[int | str]) -> list[str]:
 
 
 def _sql_literal(value: int | str) -> str:
-    return str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
 
-def open_source(spark: SparkSession, location: str, options: Mapping[str, str] | None = None, **settings) -> Source:
-    """The :class:`Database` at a ``jdbc:`` URL, or else the :class:`Export` in a folder."""
+def open_source(
+    spark: SparkSession,
+    location: str,
+    tables: Iterable[SourceTable] = SHOP_TABLES,
+    system: str = SHOP_SYSTEM,
+    **connection: object,
+) -> Source:
+    """The :class:`Database` at a ``jdbc:`` URL, with its ``connection`` settings, or else an :class:`Export`."""
     if str(location).startswith("jdbc:"):
-        return Database(spark, location, options, **settings)
-    return Export(spark, location, settings.get("tables", SHOP_TABLES))
+        return Database(spark, location, tables, system, **connection)
+    return Export(spark, location, tables, system)

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.times import wall_time
-from strata.operators.latest import latest_per_key
+from strata.operators.latest import earliest_per_key, latest_per_key
 from strata.operators.merge import upsert, without
 from strata.operators.skew import lookup
 from strata.sources.base import Source
-from strata.sources.shop import CHANGE_ID, COMMITTED_AT, FOREIGN_KEYS, SHOP_TABLES, SourceTable
+from strata.sources.shop import CHANGE_ID, COMMITTED_AT, FOREIGN_KEYS, SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
 
 class Export(Source):
     """The tables as exported, one ``<name>.parquet`` file or folder each."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Iterable[SourceTable] = SHOP_TABLES):
-        super().__init__(spark, tables)
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: Iterable[SourceTable] = SHOP_TABLES, system: str = SHOP_SYSTEM
+    ):
+        super().__init__(spark, tables, system)
         self.folder = str(folder).rstrip("/")
         self._declared = {table.name: table.schema for table in self.tables.values()}
         self._declared |= {table.log: table.log_schema for table in self.tables.values() if table.log}
@@ -55,9 +57,17 @@ class Export(Source):
         """Every known state of every row: the log rows, and the exported ones with null ``change_id``."""
         return self[table].unionByName(self.log(table, before=before), allowMissingColumns=True)
 
+    def first_changes(self, table: SourceTable) -> DataFrame:
+        """Each logged key's first log row."""
+        return earliest_per_key(self.log(table).drop(COMMITTED_AT), table.key, CHANGE_ID)
+
+    def last_changes(self, table: SourceTable, before: datetime | None = None) -> DataFrame:
+        """Each logged key's last log row, optionally among those committed before a moment."""
+        return latest_per_key(self.log(table, before=before).drop(COMMITTED_AT), table.key, CHANGE_ID)
+
     def known_keys(self, table: SourceTable) -> DataFrame:
         """The distinct keys that the export or the log has."""
-        return self.states(table).select(table.key).distinct() if table.log else self[table].select(table.key)
+        return self.states(table).select(table.key).distinct() if table.log else super().known_keys(table)
 
     def replayed(self, before: datetime | None = None) -> Source:
         """The database as it was just before a moment, or else at the end of the logs."""
@@ -74,7 +84,7 @@ class Export(Source):
 
 class _ExportView(Source):
     def __init__(self, export: Export):
-        super().__init__(export.spark, export.tables.values())
+        super().__init__(export.spark, export.tables.values(), export.system)
         self.export = export
 
     def found_schema(self, name: str) -> StructType:
@@ -90,8 +100,7 @@ class _Replayed(_ExportView):
         table, exported = self.tables.get(name), self.export.read(name)
         if table is None or table.log is None:
             return exported
-        changes = self.export.log(table, before=self.before).drop(COMMITTED_AT)
-        return upsert(exported, latest_per_key(changes, table.key, CHANGE_ID).drop(CHANGE_ID), table.key)
+        return upsert(exported, self.export.last_changes(table, self.before).drop(CHANGE_ID), table.key)
 
 
 class _AtStart(_ExportView):
@@ -101,5 +110,5 @@ class _AtStart(_ExportView):
             if link.table.name == name and link.parent.log and not link.table.log:
                 logged = self.export.log(link.parent).select(link.column).distinct()
                 unborn = without(logged, self.export[link.parent], link.column)
-                rows = lookup(rows, unborn, link.column, link.table.key, "left_anti").select(*rows.columns)
+                rows = lookup(rows, unborn, link.column, link.table.key, "left_anti")
         return rows

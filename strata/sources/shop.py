@@ -21,8 +21,19 @@ ID, TEXT, COUNT, MONEY, TIME = LongType(), StringType(), IntegerType(), DecimalT
 # The columns that a change log has in front of its table's: place in the log, and commit time.
 CHANGE_ID, COMMITTED_AT = "change_id", "committed_at"
 
+# The time of a row's last change, as set by the application, in the tables that have one.
+UPDATED_AT = "updated_at"
 
-@dataclass(frozen=True)
+# The name under which the lake knows this database.
+SHOP_SYSTEM = "postgres_oltp"
+
+# The regular statuses of orders, shipments and payments. The source spells them in many ways.
+COMPLETED, PENDING, CANCELLED = "Completed", "Pending", "Cancelled"
+DELIVERED, PACKED = "Delivered", "Packed"
+SUCCESS = "Success"
+
+
+@dataclass(frozen=True, eq=False)
 class SourceTable:
     """A table whose first column is its primary key; ``log`` names its change log, if any."""
 
@@ -141,3 +152,12 @@ FOREIGN_KEYS = (
     ForeignKey(PAYMENTS, ORDERS),
     ForeignKey(SHIPPING, ORDERS),
 )
+
+# Free-text columns that hold one of a few labels.
+LABEL_COLUMNS = {
+    ORDERS.name: ("order_status",),
+    SHIPPING.name: ("courier_name", "shipping_status"),
+    PAYMENTS.name: ("payment_method",),
+    ADDRESSES.name: ("province", "city"),
+    CATEGORIES.name: ("category_name",),
+}
