@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import exact_sum
 from strata.lake.table import Marks, Table, Version
-from strata.operators.merge import matching
 
 FOLLOWS = "follows"
 
@@ -23,8 +22,7 @@ FOLLOWS = "follows"
 class Unseen:
     """What a follower has yet to process.
 
-    rows: the origin's rows that were added or edited since ``seen``, and perhaps some unchanged
-        ones from the same files. Removed rows don't show.
+    rows: the origin's rows that were inserted or updated since ``seen``. Deleted rows don't show.
     seen: the version of the origin that the follower reflects. None if the follower is new or the
         origin was replaced since, in which case ``rows`` is the whole origin.
     marks: what the follower publishes once it has processed the rows.
@@ -41,18 +39,18 @@ def unseen(origin: Table, follower: Table) -> Unseen:
     lineage, number = follower.version().marks.get(FOLLOWS, (None, 0))
     if lineage != current.lineage:
         return Unseen(origin.read(current), None, marks)
-    newer = [name for name, written_in in current.parts.items() if written_in > number]
-    return Unseen(origin.read(current, newer), origin.version(number), marks)
+    return Unseen(origin.written_since(number, current), origin.version(number), marks)
 
 
 def refresh_sums(
-    summary: Table, detail: Table, key: str, groups: Sequence[str], count: str, sums: Mapping[str, str]
+    summary: Table, detail: Table, key: str | None, groups: Sequence[str], count: str, sums: Mapping[str, str]
 ) -> Version:
     """Bring the row counts and money sums per group up to date with a table whose rows are added or replaced.
 
     A new row is added to its group, and the row that it replaced is taken back from the group
     that had counted it. Groups left without rows vanish.
 
+    key: the key on which rows of ``detail`` are replaced; None if they are only ever added.
     count: the name of the summary's row count.
     sums: for each sum of the summary, the column of ``detail`` that it adds up; null counts as 0.
     """
@@ -64,7 +62,9 @@ def refresh_sums(
     new = unseen(detail, summary)
     terms = signed(new.rows, 1)
     if new.seen:
-        replaced = matching(detail.read(new.seen), new.rows, key)
-        terms = summary.read().unionByName(terms).unionByName(signed(replaced, -1))
+        terms = summary.read().unionByName(terms)
+    if new.seen and key:
+        replaced = detail.candidates(new.rows, key, new.seen).join(new.rows.select(key), key, "left_semi")
+        terms = terms.unionByName(signed(replaced, -1))
     totals = terms.groupBy(*groups).agg(F.sum(count).alias(count), *(exact_sum(name).alias(name) for name in sums))
     return summary.replace(totals.where(F.col(count) > 0), new.marks)

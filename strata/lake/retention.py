@@ -1,4 +1,4 @@
-"""Finding the files that a table no longer needs. Deleting them is left to the lake's owner."""
+"""Finding the data that a table no longer needs. Deleting it is left to the lake's owner."""
 
 from __future__ import annotations
 
@@ -8,20 +8,17 @@ from strata.errors import ConfigurationError
 from strata.lake.table import Table, Version
 
 
-def obsolete_files(table: Table, keep_versions: int) -> list[str]:
-    """The data files that only versions before the newest ``keep_versions`` use.
+def obsolete_folders(table: Table, keep_versions: int) -> list[str]:
+    """The data folders that only versions before the newest ``keep_versions`` use.
 
     Keep enough versions to outlast the longest reader and the least frequent follower.
     """
     if keep_versions < 1:
         raise ConfigurationError("at least the newest version has to be kept")
     versions = list(table.versions())
-    unused = _files_of(table, versions[keep_versions:]) - _files_of(table, versions[:keep_versions])
-    return sorted(table.folder.join(name) for name in unused)
+    unused = _folders_of(versions[keep_versions:]) - _folders_of(versions[:keep_versions])
+    return sorted(table.folder.join(name) for name in unused if table.folder.has(name))
 
 
-def _files_of(table: Table, versions: Iterable[Version]) -> set[str]:
-    files: set[str] = set()
-    for part in filter(table.folder.has, {part for version in versions for part in version.parts}):
-        files.update([part] if part.endswith(".parquet") else table.folder.parquet_files(part))
-    return files
+def _folders_of(versions: Iterable[Version]) -> set[str]:
+    return {part.folder for version in versions for part in version.parts}

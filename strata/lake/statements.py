@@ -8,27 +8,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import gt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import RepeatedKeyError, SchemaError
 from strata.lake.table import Marks, Table, Version
-from strata.operators.constraints import flag_known
 from strata.operators.frames import Keys, as_names
 from strata.operators.latest import latest_per_key
-from strata.operators.merge import (
-    SchemaDrift,
-    fill_absent_columns,
-    key_conflicts,
-    matching,
-    narrowed,
-    not_stored,
-    set_where,
-    superseding,
-    without,
-)
-from strata.operators.ordered import KeyOrder, row_number
+from strata.operators.membership import unmatched, within_key_range
+from strata.operators.merge import ACTION, UPDATE, Precedence, SchemaDrift, deletes, inserts_and_updates, key_conflicts
+from strata.operators.ordered import in_order, row_number
 from strata.runtime.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -38,14 +29,10 @@ KEYS_NAMED_IN_ERRORS = 5
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What a merge did. ``updated`` counts the matched rows, whether or not a value changed."""
+    """The version that a merge published, which counts a matched row as updated whether or not a value changed."""
 
-    inserted: int
-    updated: int
-    deleted: int
-    drift: SchemaDrift
-    written: DataFrame
     version: Version
+    drift: SchemaDrift
 
 
 def merge_into(
@@ -54,7 +41,7 @@ def merge_into(
     keys: Keys,
     *,
     columns: Sequence[str] | None = None,
-    deletes: DataFrame | None = None,
+    source_keys: DataFrame | None = None,
     allow_drift: bool = False,
     unique: bool = False,
     marks: Marks | None = None,
@@ -64,73 +51,78 @@ def merge_into(
     Columns are matched by name. Merging the same batch again changes no row.
 
     columns: write only these; a match keeps its other columns and a new row has them null.
-    deletes: keys, none of them in the batch, whose rows are removed in the same change.
+    source_keys: all keys that the source still has. Rows with any other are deleted in the same change.
     allow_drift: add the batch's new columns and treat its absent ones as not listed, instead of
         refusing the merge. A changed type is always refused.
     unique: the batch is known to have one row per key. Otherwise that is checked before anything
         is written, and several rows for one stored row refuse the merge.
     """
-    keys = as_names(keys)
+    base, keys = table.version(), as_names(keys)
     if columns is not None:
         batch = batch.select(*dict.fromkeys([*keys, *columns]))
+    drift = SchemaDrift.between(table.schema(base), batch.schema)
+    _check_drift(table, drift if columns is None else replace(drift, absent=()), allow_drift)
 
-    with table.change(marks) as change, Scratch() as scratch:
-        target = table.read(change.base)
-        drift = SchemaDrift.between(target.schema, batch.schema)
-        _check_drift(table, drift if columns is None else replace(drift, absent=()), allow_drift)
-        if drift.absent or not unique:
-            batch = scratch.stable(batch)
+    with Scratch() as scratch:
+        batch = scratch.stable(batch)
+        target = table.candidates(batch, keys, base)
         if not unique:
             _refuse_multi_match(table, target, batch, keys)
+        changes = inserts_and_updates(target, batch, keys)
+        if source_keys is not None:
+            # A row that vanished after the batch was read is left to the next merge.
+            present = source_keys.select(*keys).unionByName(batch.select(*keys))
+            changes = changes.unionByName(deletes(table.read(base), present, keys), allowMissingColumns=True)
+        return MergeResult(table.apply(base, changes, keys, marks, widen=allow_drift), drift)
 
-        written = change.add(fill_absent_columns(target, batch, keys), widen=allow_drift)
-        outdated, deleted = written.select(*keys), 0
-        if deletes is not None:
-            deletes = scratch.stable(deletes.select(*keys))
-            outdated, deleted = outdated.unionByName(deletes), matching(target, deletes, keys).count()
-        if change.version.added or deleted:
-            change.rewrite(lambda rows: matching(rows, outdated, keys), lambda rows: without(rows, outdated, keys))
 
-    updated = change.version.removed - deleted
-    return MergeResult(change.version.added - updated, updated, deleted, drift, written, change.version)
+def merge_unique(
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    position: str | None = None,
+    wins: Precedence = gt,
+    keys_like: DataFrame | None = None,
+) -> Version:
+    """:func:`merge_into` without its checks and staging, for a batch of one row per key that can be read twice.
+
+    position, wins: overwrite a stored row only if ``wins(position of the batch row, stored position)``.
+    keys_like: rows that have all the batch's keys and are cheaper to read.
+    """
+    base = table.version()
+    target = table.candidates(batch if keys_like is None else keys_like, key, base)
+    return table.apply(base, inserts_and_updates(target, batch, key, position, wins), key)
 
 
-def merge_latest(table: Table, changes: DataFrame, key: str, position: str) -> MergeResult:
+def merge_latest(table: Table, changes: DataFrame, key: str, position: str) -> Version:
     """Merge each key's change of highest ``position``, unless the stored row is as new already.
 
     Changes may therefore come late, out of order or twice.
     """
-    with Scratch() as scratch:
-        latest = scratch.stable(latest_per_key(changes, key, position))
-        return merge_into(table, superseding(table.read(), latest, key, position), key, unique=True)
-
-
-def update_where(table: Table, condition: Column, values: dict[str, Column]) -> int:
-    """Assign ``values`` where the condition holds, and return the number of rows updated."""
-    with table.change() as change:
-        change.rewrite(lambda rows: rows.where(condition), lambda rows: set_where(rows, condition, values))
-    return change.version.changed
+    return merge_unique(table, latest_per_key(changes, key, position), key, position, keys_like=changes)
 
 
-def update_keys(table: Table, chosen: DataFrame, key: str, values: dict[str, Column]) -> int:
-    """Assign ``values`` to the rows whose key is among the unique ``chosen`` ones, and return their number."""
+def update_where(
+    table: Table, key: str, condition: Column, values: dict[str, Column], limit: int | None = None
+) -> Version:
+    """Assign ``values`` where the condition holds, or in the first ``limit`` such rows by the primary ``key``."""
+    base = table.version()
+    chosen = table.read(base).where(condition)
+    if limit is not None:
+        chosen = chosen.orderBy(key).limit(limit)
+    return table.apply(base, chosen.withColumns({**values, ACTION: F.lit(UPDATE)}), key)
 
-    def edit(rows: DataFrame) -> DataFrame:
-        flagged = flag_known(rows, key, chosen.select(key), row_key=key, flag="_chosen")
-        return set_where(flagged, F.col("_chosen"), values).drop("_chosen")
 
-    with table.change() as change:
-        change.rewrite(lambda rows: matching(rows, chosen, key), edit)
-    return change.version.changed
+def append_new(table: Table, batch: DataFrame, key: str) -> Version:
+    """Append the rows whose key is not stored yet. Rows with the same key are copies, and one is kept.
 
-
-def append_new(table: Table, batch: DataFrame, keys: Keys) -> Version:
-    """Append the rows whose key is not stored yet. Rows with the same key are copies, and one is kept."""
-    fresh = batch.distinct()
-    stored = table.version()
-    if stored.rows:
-        fresh = without(fresh, narrowed(table.read(stored).select(*as_names(keys)), batch, keys), keys)
-    return table.append(fresh)
+    A missing table is created. Of a key that grows with time, only the recent values are looked at.
+    """
+    base, fresh = table.version(), batch.distinct()
+    if not base.rows:
+        return table.append(fresh)
+    stored = within_key_range(table.candidates(batch, key, base).select(key), batch, key)
+    return table.apply(base, unmatched(fresh, stored, key), base.keys)
 
 
 def highest_key(table: Table, key: str) -> int:
@@ -147,9 +139,10 @@ def append_with_keys(table: Table, batch: DataFrame, natural_key: str, key: str,
     with Scratch() as scratch:
         fresh = scratch.stable(batch)
         if table.version().rows:
-            fresh = scratch.stage(not_stored(table.read(), fresh, natural_key))
-        fresh = fresh.withColumns(sort_columns)
-        numbered = KeyOrder(fresh, [], [*sort_columns, natural_key]).annotate(fresh, _number=row_number())
+            stored = table.candidates(fresh, natural_key).select(natural_key)
+            fresh = scratch.stage(unmatched(fresh, stored, natural_key))
+        ordered = in_order(fresh.withColumns(sort_columns), [], [*sort_columns, natural_key])
+        numbered = ordered.annotate(_number=row_number()).rows
         return table.append(numbered.select(*batch.columns, (F.col("_number") + highest_key(table, key)).alias(key)))
 
 

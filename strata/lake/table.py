@@ -1,47 +1,63 @@
 """Parquet tables that readers see in their old or their new state, never in between.
 
 Spark can neither overwrite a Parquet folder atomically nor while reading it. So every write goes
-to a new folder, and is then published by one small file that lists what the table consists of::
+to a new folder, and is then published by one small file that lists the table's folders::
 
     <table>/data/<write id>/part-*.parquet
     <table>/versions/00000001.json
 
-Data files never change, so a change rewrites only those that hold a row it affects. A table takes
-one writer at a time and any number of readers.
+A day's changes touch old and new rows alike, so rewriting their files would mean rewriting the
+table. A change therefore writes only the rows that it affects. Reading leaves out the rows that
+these supersede, until a compaction drops them. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
-from strata.errors import ConcurrentWriteError, MissingTableError, SchemaError
-from strata.operators.frames import CHANGED, empty_frame
-from strata.operators.merge import SchemaDrift
-from strata.runtime.files import Folder, OwnFolder
-from strata.runtime.sizing import is_small
+from strata.errors import ConcurrentWriteError, ConfigurationError, MissingTableError, SchemaError
+from strata.operators.frames import Keys, as_names, empty_frame
+from strata.operators.membership import narrowed, unmatched, without
+from strata.operators.merge import ACTION, DELETE, UPDATE, SchemaDrift
+from strata.runtime.files import Folder
+from strata.runtime.session import COMPACT_AT_PERCENT
 
-Transform = Callable[[DataFrame], DataFrame]
 Marks = Mapping[str, Any]
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
+# Beyond this many folders, the smaller half of them is gathered into one.
+MAX_PARTS = 24
 
+# The version that wrote a row. Rows that were there when the table was last replaced have none.
+_WRITTEN_IN = "_written_in"
+_IS_NEWER = f"batch.{_WRITTEN_IN} > coalesce(target.{_WRITTEN_IN}, 0)"
 
-@dataclass
+
+@dataclass(frozen=True)
+class Part:
+    """One data folder: its rows, how many of them update or delete older ones, and their newest version."""
+
+    folder: str
+    rows: int
+    updates: int
+    deletes: int
+    written_in: int
+
+
+@dataclass(frozen=True)
 class Version:
     """One published state of a table.
 
     lineage: the same in all versions since the table was last replaced as a whole.
-    parts: the table's folders and files, each with the newest version that added or edited a row in it.
-    added, removed, changed: the rows that this version wrote anew, took out, and edited in place.
+    keys: the columns by which the updates and deletes in ``parts`` name the rows that they supersede.
+    inserted, updated, deleted: what this version did.
     marks: a job's notes of its progress. They are published together with the rows that they
         describe, and carried forward until they are overwritten or the table is replaced.
     """
@@ -49,17 +65,26 @@ class Version:
     number: int = 0
     lineage: str = ""
     schema: dict | None = None
-    parts: dict[str, int] = field(default_factory=dict)
-    rows: int = 0
-    added: int = 0
-    removed: int = 0
-    changed: int = 0
+    keys: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
     marks: dict[str, Any] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
         return self.schema is not None
 
+    @property
+    def superseded_rows(self) -> int:
+        """The rows that are still stored, but no longer part of the table."""
+        return sum(part.updates + part.deletes for part in self.parts)
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows - part.deletes for part in self.parts) - self.superseded_rows
+
 
 class Table:
     """A versioned table in one folder."""
@@ -72,7 +97,10 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given or else the newest version; number 0 is the state before the first write."""
         number = self._newest_number() if number is None else number
-        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
+        if not number:
+            return Version()
+        stored = json.loads(self.folder.read_text(_version_file(number)))
+        return Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
 
     def versions(self) -> Iterator[Version]:
         """All versions, newest first."""
@@ -81,50 +109,149 @@ class Table:
     def exists(self) -> bool:
         return self.version().exists
 
-    def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the newest, or of some of its parts. Later writes don't affect them."""
-        version = version or self.version()
+    def schema(self, version: Version) -> StructType:
         if not version.exists:
             raise MissingTableError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [self.folder.join(name) for name in sorted(version.parts if parts is None else parts)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+        return StructType.fromJson(version.schema)
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Later writes don't affect them."""
+        return self._live_rows(version or self.version()).drop(_WRITTEN_IN)
 
-    def change(self, marks: Marks | None = None) -> Change:
-        """A ``with`` block whose writes are published together at its end, or not at all."""
-        return Change(self, self.version(), marks)
+    def written_since(self, number: int, version: Version | None = None) -> DataFrame:
+        """The rows that were inserted or updated after an earlier version of the same lineage."""
+        version = version or self.version()
+        newer = replace(version, parts=[part for part in version.parts if part.written_in > number])
+        return self._live_rows(newer).where(f"{_WRITTEN_IN} > {number}").drop(_WRITTEN_IN)
+
+    def candidates(self, batch: DataFrame, keys: Keys, version: Version | None = None) -> DataFrame:
+        """The rows that have a key of the batch, and perhaps others. The rest is ruled out before any shuffle."""
+        version = version or self.version()
+        rows = narrowed(self._stored_rows(version), batch, keys)
+        if version.superseded_rows:
+            rows = unmatched(rows, self._superseding_keys(version), version.keys, _IS_NEWER)
+        return rows.drop(_WRITTEN_IN)
+
+    def create(self, schema: StructType) -> Version:
+        """Start an empty table, in place of any earlier one."""
+        return self._publish(self._first_of_lineage(schema))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Replace the whole table, schema included."""
-        with Change(self, Version(self._newest_number()), marks) as change:
-            change.add(rows)
-        return change.version
+        empty = self._first_of_lineage(rows.schema)
+        part = self._write(rows, empty.number)
+        return self._publish(replace(empty, parts=[part], inserted=part.rows, marks=dict(marks or {})))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Add rows, matched to the table's columns by name. A missing table is created."""
-        with self.change(marks) as change:
-            change.add(rows)
-        return change.version
+        base = self.version()
+        return self.apply(base, rows, base.keys, marks) if base.exists else self.replace(rows, marks)
 
-    def create(self, schema: StructType) -> None:
-        """Start an empty table, in place of any earlier one."""
-        self.publish(Version(self._newest_number() + 1, uuid4().hex, schema.toNullable().jsonValue()))
+    def apply(
+        self, base: Version, changes: DataFrame, keys: Keys, marks: Marks | None = None, widen: bool = False
+    ) -> Version:
+        """Publish the inserts, updates and deletes that were worked out from the version ``base``.
+
+        ``changes`` has one row for every stored row that it updates or deletes, and tells which in
+        ``ACTION``; without that column, all are inserts. With ``widen``, its extra columns become the table's.
+        """
+        if base.superseded_rows and as_names(keys) != base.keys:
+            raise ConfigurationError(f"{self.path} is merged on {base.keys}; compact it before using other keys")
+        schema = self._schema_taking(base, changes.drop(ACTION).schema, widen)
+        number = base.number + 1
+        part = self._write(changes.withColumn(_WRITTEN_IN, F.lit(number)), number)
+        changed = Version(
+            number,
+            base.lineage,
+            schema.toNullable().jsonValue(),
+            as_names(keys),
+            parts=[*base.parts, part],
+            inserted=part.rows - part.updates - part.deletes,
+            updated=part.updates,
+            deleted=part.deletes,
+            marks={**base.marks, **(marks or {})},
+        )
+        version = self._publish(changed)
+        self._tidy(version)
+        return version
+
+    def compact(self) -> Version:
+        """Rewrite the table without its superseded rows, so that reading it is a plain scan again."""
+        base = self.version()
+        return self._exchange_parts(base, base.parts, self._live_rows(base)) if len(base.parts) > 1 else base
 
     def drop(self) -> None:
         """Make the table missing, if it isn't. Its files stay for readers that are still at work."""
-        if self.exists():
-            self.publish(Version(self._newest_number() + 1))
+        base = self.version()
+        if base.exists:
+            self._publish(Version(base.number + 1))
+
+    def _tidy(self, version: Version) -> None:
+        if version.superseded_rows * 100 > version.rows * COMPACT_AT_PERCENT.of(self.spark):
+            self.compact()
+        elif len(version.parts) > MAX_PARTS:
+            smallest = sorted(version.parts, key=lambda part: part.rows)[: MAX_PARTS // 2]
+            self._exchange_parts(version, smallest, self._scan(version, smallest).hint("rebalance"))
+
+    def _exchange_parts(self, base: Version, old: list[Part], rows: DataFrame) -> Version:
+        new = self._write(rows, max(part.written_in for part in old))
+        parts = [*(part for part in base.parts if part not in old), new]
+        return self._publish(replace(base, number=base.number + 1, parts=parts, inserted=0, updated=0, deleted=0))
+
+    def _live_rows(self, version: Version) -> DataFrame:
+        rows = self._stored_rows(version)
+        if version.superseded_rows:
+            rows = without(rows, self._superseding_keys(version), version.keys, _IS_NEWER)
+        return rows
+
+    def _stored_rows(self, version: Version) -> DataFrame:
+        rows = self._scan(version, version.parts)
+        if any(part.deletes for part in version.parts):
+            rows = rows.where(f"{ACTION} IS DISTINCT FROM '{DELETE}'")
+        return rows.drop(ACTION)
+
+    def _superseding_keys(self, version: Version) -> DataFrame:
+        changes = self._scan(version, (part for part in version.parts if part.updates or part.deletes))
+        return changes.where(f"{ACTION} IN ('{UPDATE}', '{DELETE}')").select(*version.keys, _WRITTEN_IN)
+
+    def _scan(self, version: Version, parts: Iterable[Part]) -> DataFrame:
+        schema = self.schema(version).add(ACTION, StringType()).add(_WRITTEN_IN, IntegerType())
+        paths = [self.folder.join(part.folder) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
-    def compact(self, below_bytes: int = SMALL_FILE_BYTES) -> Version:
-        """Gather the small files that frequent appends and merges leave behind."""
-        is_small_file = F.col("_file.file_size") < below_bytes
-        with self.change() as change:
-            change.rewrite(lambda rows: rows.where(is_small_file), lambda rows: rows.hint("rebalance"))
-        return change.version
+    def _schema_taking(self, base: Version, given: StructType, widen: bool) -> StructType:
+        stored = self.schema(base)
+        drift = SchemaDrift.between(stored, given)
+        if drift.absent or drift.retyped or (drift.added and not widen):
+            raise SchemaError(f"the rows do not fit {self.path}: {drift}")
+        return StructType([*stored, *(given[name] for name in drift.added)])
+
+    def _first_of_lineage(self, schema: StructType) -> Version:
+        if reserved := {ACTION, _WRITTEN_IN} & set(schema.names):
+            raise SchemaError(f"a table cannot have a column called {', '.join(sorted(reserved))}")
+        return Version(self._newest_number() + 1, uuid4().hex, schema.toNullable().jsonValue())
 
-    def publish(self, version: Version) -> None:
+    def _write(self, rows: DataFrame, written_in: int) -> Part:
+        action = ACTION if ACTION in rows.columns else "''"
+        # Counted in the writing stage, where a retried task is counted only once.
+        counts = (
+            "count(*) AS rows",
+            f"count_if({action} = '{UPDATE}') AS updates",
+            f"count_if({action} = '{DELETE}') AS deletes",
+        )
+        observed, folder = Observation(), self.folder.new_subfolder("data/")
+        try:
+            rows.observe(observed, *map(F.expr, counts)).write.parquet(folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        return Part(folder.name, written_in=written_in, **observed.get)
+
+    def _publish(self, version: Version) -> Version:
+        version = replace(version, parts=[part for part in version.parts if part.rows])
         if not self.folder.publish_text(_version_file(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"version {version.number} of {self.path} was written by another job")
+        return version
 
     def _newest_number(self) -> int:
         """Versions are numbered without gaps, so a binary search spares listing them."""
@@ -137,89 +264,5 @@ class Table:
         return present
 
 
-class Change:
-    """The writes that lead from the version ``base`` to the next one, ``version``."""
-
-    def __init__(self, table: Table, base: Version, marks: Marks | None):
-        self.table, self.base = table, base
-        self.version = replace(
-            base,
-            number=base.number + 1,
-            lineage=base.lineage or uuid4().hex,
-            parts=dict(base.parts),
-            added=0,
-            removed=0,
-            changed=0,
-            marks={**base.marks, **(marks or {})},
-        )
-        self._written: list[OwnFolder] = []
-
-    def __enter__(self) -> Change:
-        return self
-
-    def __exit__(self, error: type[BaseException] | None, *_details: object) -> None:
-        if error is None:
-            self.table.publish(self.version)
-        else:
-            for folder in self._written:
-                folder.remove()
-
-    def add(self, rows: DataFrame, widen: bool = False) -> DataFrame:
-        """Write new rows and return them as stored. With ``widen``, their extra columns become the table's."""
-        if self.version.exists:
-            rows = self._in_stored_order(rows, self.version, widen)
-        self.version.schema = rows.schema.toNullable().jsonValue()
-        parts, count, _ = self._write(rows)
-        self.version.parts |= dict.fromkeys(parts, self.version.number)
-        self.version.rows += count
-        self.version.added += count
-        return self.table.read(self.version, parts)
-
-    def rewrite(self, affected: Transform, edit: Transform) -> None:
-        """Pass the stored files in which ``affected`` finds a row through ``edit``; once per change.
-
-        ``edit`` may leave rows out, and may alter those that it flags as changed.
-        """
-        touched = self._take_parts_with(affected)
-        if not touched:
-            return
-        stored = self.table.read(self.base, touched)
-        before = self.base.rows if touched == self.base.parts else stored.count()
-        parts, after, changed = self._write(self._in_stored_order(edit(stored), self.base))
-        self.version.parts |= dict.fromkeys(parts, self.version.number if changed else max(touched.values()))
-        self.version.rows -= before - after
-        self.version.removed, self.version.changed = before - after, changed
-
-    def _take_parts_with(self, affected: Transform) -> dict[str, int]:
-        """Take the affected files out of the new version. Searching a small table would cost more than it saves."""
-        stored, parts = self.table.read(self.base), self.version.parts
-        if is_small(stored):
-            return {name: parts.pop(name) for name in self.base.parts}
-        found = affected(stored.withColumn("_file", F.col("_metadata"))).select("_file.file_path").distinct()
-        files = {"/".join(path.split("/")[-3:]) for (path,) in found.collect()}
-        for folder in {dirname(name) for name in files} & parts.keys():
-            parts |= dict.fromkeys(self.table.folder.parquet_files(folder), parts.pop(folder))
-        return {name: parts.pop(name) for name in files}
-
-    def _in_stored_order(self, rows: DataFrame, version: Version, widen: bool = False) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        drift = SchemaDrift.between(schema, rows.drop(CHANGED).schema)
-        if drift.absent or drift.retyped or (drift.added and not widen):
-            raise SchemaError(f"the rows do not fit {self.table.path}: {drift}")
-        return rows.select(*dict.fromkeys([*schema.names, *rows.columns]))
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int, int]:
-        """The parts that the rows went to, their number, and how many were flagged as changed."""
-        folder = self.table.folder.new_subfolder("data/")
-        self._written.append(folder)
-        # Counted in the writing stage, where a retried task is counted only once.
-        counts = Observation()
-        flag = CHANGED if CHANGED in rows.columns else "false"
-        counted = rows.observe(counts, F.expr("count(*) AS rows"), F.expr(f"count_if({flag}) AS changed"))
-        counted.drop(CHANGED).write.parquet(folder.path)
-        found = counts.get
-        return [folder.name] if found["rows"] else [], found["rows"], found["changed"]
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The boolean column by which an operator tells a table that it edited a row. Counted, not stored.
-CHANGED = "_changed"
-
 Keys = str | Sequence[str]
 
 
@@ -21,6 +18,18 @@ def as_names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def hash_of(keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the key columns."""
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def with_key_types(rows: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with their keys in the types that these have in ``like``; hashes agree only between equal types."""
+    types = {key: like.schema[key].dataType for key in keys}
+    casts = {key: F.col(key).try_cast(kind) for key, kind in types.items() if rows.schema[key].dataType != kind}
+    return rows.withColumns(casts) if casts else rows
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under the names that they have in the mapping."""
     return [column.alias(name) for name, column in columns.items()]

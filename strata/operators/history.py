@@ -11,14 +11,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from strata.functions.logic import differs, first_label, labels_where
 from strata.functions.times import wall_time
-from strata.operators.frames import CHANGED
+from strata.operators.frames import named
 from strata.operators.latest import latest_per_key
-from strata.operators.merge import narrowed, without
-from strata.operators.ordered import KeyOrder, following, previous, row_number
-from strata.operators.skew import lookup
+from strata.operators.merge import ACTION, INSERT, UPDATE
+from strata.operators.ordered import following, in_order, row_number
 
 # The values of ``end_reason``.
 REPLACED, DELETED = "replaced", "deleted"
@@ -42,9 +42,9 @@ def views_at(history: DataFrame, moments: Mapping[str, datetime | None]) -> Data
     return history.select(F.explode(names).alias("view_name"), "*")
 
 
-def version_id(key: str) -> Column:
+def version_id(key: str, start: Column) -> Column:
     """A repeatable id of a version, made from its key and its start."""
-    return F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col("valid_from").cast("string")))
+    return F.md5(F.concat_ws("|", F.col(key).cast("string"), start.cast("string")))
 
 
 def timed(states: DataFrame, change_column: str) -> DataFrame:
@@ -54,52 +54,47 @@ def timed(states: DataFrame, change_column: str) -> DataFrame:
 
 def first_versions(rows: DataFrame, key: str, change_column: str) -> DataFrame:
     """An open version for each row that has a change time."""
-    return _opened(timed(rows, change_column), key)
+    opened = _opened(key, F.col(change_column), rows.schema[change_column].dataType)
+    return rows.where(F.isnotnull(change_column)).withColumns(opened)
 
 
-def next_versions(
-    history: DataFrame, rows: DataFrame, key: str, change_column: str, seen_at: datetime | None = None
+def snapshot_changes(
+    history: DataFrame, rows: DataFrame, key: str, change_column: str, close_missing_at: datetime | None = None
 ) -> DataFrame:
-    """The versions that ``rows``, one per key, open: for new keys and for later change times.
-
-    Any other difference is ignored. Give ``seen_at`` for a history that closes deleted keys: a
-    key that comes back then starts no earlier than that moment and its deletion.
-    """
-    newest = open_versions(history).select(key, "valid_from", "valid_to")
-    start = F.col("valid_from")
-    if seen_at is not None:
-        deleted = history.where(F.col("end_reason") == DELETED).select(*newest.columns)
-        newest = latest_per_key(newest.unionByName(deleted), key, "valid_from")
-        start = F.when(F.isnull("_to"), start).otherwise(F.greatest(start, "_to", wall_time(seen_at)))
-    opening = (
-        timed(rows, change_column)
-        .join(narrowed(newest, rows, key).toDF(key, "_from", "_to"), key, "left")
-        .withColumn("valid_from", start)
-        .where("_from IS NULL OR valid_from > _from")
-    )
-    return _opened(opening.select(*rows.columns, "valid_from"), key)
-
-
-def replacements(opened: DataFrame, key: str) -> DataFrame:
-    """The endings that new versions bring to the open versions before them."""
-    return opened.select(key, F.col("valid_from").alias("_ends_at"), F.lit(REPLACED).alias("_reason"))
-
-
-def deletions(history: DataFrame, present: DataFrame, key: str, at: datetime) -> DataFrame:
-    """The endings of open versions whose key is no longer present; none ends before its start."""
-    gone = without(open_versions(history).select(key, "valid_from"), present, key)
-    return gone.select(key, F.greatest("valid_from", wall_time(at)).alias("_ends_at"), F.lit(DELETED).alias("_reason"))
+    """The versions that ``rows``, one per key, open (inserts) and close (updates), from a single join.
 
+    A new key or a later change time opens a version; any other difference is ignored. Old versions
+    take no part in the join, so a key with a long history causes no skew.
 
-def close_versions(history: DataFrame, endings: DataFrame, key: str) -> DataFrame:
-    """The history with ``endings`` applied to its open versions, which are flagged as changed.
-
-    Closed versions take no part in the join, so a key's many old versions cause no skew.
+    With ``close_missing_at``, the keys that ``rows`` lacks end at that moment, or at their start if
+    that is later. A key that comes back starts no earlier than that moment and its deletion.
     """
-    ending = {"valid_to": F.col("_ends_at"), "end_reason": F.col("_reason"), CHANGED: F.isnotnull("_reason")}
-    ended = lookup(open_versions(history), endings, key, row_key=key).withColumns(ending)
-    closed_before = history.where("valid_to IS NOT NULL").withColumn(CHANGED, F.lit(False))
-    return closed_before.unionByName(ended.select(*closed_before.columns))
+    time, start_before, end_before = F.col(change_column), F.col("_old.valid_from"), F.col("_old.valid_to")
+    newest, how = open_versions(history), "left"
+    start, deleted_at, is_missing = time, F.lit(None), F.isnull("_is_present")
+    if close_missing_at:
+        now = wall_time(close_missing_at)
+        last_versions = history.where(F.isnull("valid_to") | (F.col("end_reason") == DELETED))
+        newest, how = latest_per_key(last_versions.repartition(key), key, "valid_from"), "full"
+        start = F.when(end_before.isNull() | time.isNull(), time).otherwise(F.greatest(time, end_before, now))
+        deleted_at = F.greatest(start_before, now)
+
+    old = newest.select(key, F.struct(*newest.drop(key).columns).alias("_old"))
+    paired = rows.withColumn("_is_present", F.lit(True)).join(old, key, how)
+    opens = (start > start_before) | (start.isNotNull() & start_before.isNull())
+    closes = start_before.isNotNull() & end_before.isNull() & (opens | is_missing)
+
+    opened = {name: F.col(name) for name in rows.columns} | _opened(key, start, rows.schema[change_column].dataType)
+    closed = {name: F.col("_old")[name] for name in opened} | {
+        key: F.col(key),
+        "valid_to": F.when(is_missing, deleted_at).otherwise(start),
+        "end_reason": F.when(is_missing, DELETED).otherwise(REPLACED),
+    }
+    changes = F.array(
+        F.when(opens, F.struct(*named(opened), F.lit(INSERT).alias(ACTION))),
+        F.when(closes, F.struct(*named(closed), F.lit(UPDATE).alias(ACTION))),
+    )
+    return paired.where(opens | closes).select(F.inline(changes)).where(F.isnotnull(ACTION))
 
 
 def versions_by_time(states: DataFrame, key: str, change_column: str, position: str) -> DataFrame:
@@ -108,10 +103,8 @@ def versions_by_time(states: DataFrame, key: str, change_column: str, position:
     Of states with the same time the one with the highest ``position`` wins, null being lowest.
     States without a time are left out. Adds ``valid_from``, ``valid_to`` and ``version_no``.
     """
-    states = timed(states, change_column)
-    order = KeyOrder(states, key, "valid_from")
-    winners = order.one_per_position(states, prefer=position)
-    return order.annotate(winners, valid_to=following("valid_from"), version_no=row_number())
+    winners = in_order(timed(states, change_column), key, "valid_from").one_per_position(prefer=position)
+    return winners.annotate(valid_to=following("valid_from"), version_no=row_number()).rows
 
 
 def versions_by_content(states: DataFrame, key: str, position: str, content: Sequence[str], time: str) -> DataFrame:
@@ -119,44 +112,36 @@ def versions_by_content(states: DataFrame, key: str, position: str, content: Seq
 
     States are ordered by ``position``; those equal in it are copies. ``time`` dates a version.
     """
-    order = KeyOrder(states, key, position)
-    starts = run_starts(order, order.one_per_position(states), F.struct(*content)).withColumn("valid_from", F.col(time))
-    return order.annotate(starts, valid_to=following("valid_from"), version_no=row_number())
-
-
-def run_starts(order: KeyOrder, rows: DataFrame, value: Column) -> DataFrame:
-    """The first row of each run of consecutive rows with the same non-null ``value``."""
-    return order.annotate(rows, _before=previous(value)).where(differs(value, "_before")).drop("_before")
+    starts = in_order(states, key, position).one_per_position().run_starts(F.struct(*content))
+    return starts.annotate(valid_to=following(time), version_no=row_number()).rows.withColumn("valid_from", F.col(time))
 
 
 def repairs(history: DataFrame, late: DataFrame, key: str, position: str) -> DataFrame:
     """The versions that have to be written for the ``late`` states to be where they belong.
 
-    Late states have a ``valid_from``; at equal times the highest ``position`` wins. Only the versions
-    of their keys are sorted again. ``effect`` tells how a version differs from the stored one:
+    Late states have a ``valid_from``; at equal times the highest ``position`` wins. ``history`` needs
+    only the versions of their keys. ``effect`` tells how a version differs from the stored one:
     ``insert`` if it is new, ``replace`` if another state now wins, ``reclose`` if only its end moved.
     """
     stored = history.select(*late.columns, F.struct(position, "valid_to").alias("_stored"))
-    order = KeyOrder(stored.unionByName(late, allowMissingColumns=True), key, "valid_from")
-    affected = lookup(stored, late.select(key).distinct(), key, row_key="valid_from", how="left_semi")
-    states = affected.unionByName(late, allowMissingColumns=True)
-    winners = order.one_per_position(states, prefer=position, _was=F.max("_stored"))
-    effect = first_label(
-        {
-            "insert": F.isnull("_was"),
-            "replace": differs(position, F.col("_was")[position]),
-            "reclose": differs("valid_to", "_was.valid_to"),
-        }
-    )
-    repaired = order.annotate(winners, valid_to=following("valid_from"))
-    return repaired.select(*late.columns, "valid_to", effect.alias("effect")).where("effect IS NOT NULL")
-
-
-def _opened(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumns(
-        {
-            "scd_id": version_id(key),
-            "valid_to": F.lit(None).cast(rows.schema["valid_from"].dataType),
-            "end_reason": F.lit(None).cast("string"),
-        }
+    repaired = (
+        in_order(stored.unionByName(late, allowMissingColumns=True), key, "valid_from")
+        .one_per_position(prefer=position, _was=F.max("_stored"))
+        .annotate(valid_to=following("valid_from"))
     )
+    effects = {
+        INSERT: F.isnull("_was"),
+        "replace": differs(position, F.col("_was")[position]),
+        "reclose": differs("valid_to", "_was.valid_to"),
+    }
+    return repaired.rows.withColumn("effect", first_label(effects)).where("effect IS NOT NULL").drop("_stored", "_was")
+
+
+def _opened(key: str, start: Column, time_type: DataType) -> dict[str, Column]:
+    """The columns that make a row an open version."""
+    return {
+        "scd_id": version_id(key, start),
+        "valid_from": start,
+        "valid_to": F.lit(None).cast(time_type),
+        "end_reason": F.lit(None).cast("string"),
+    }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.logic import differs, first_label
-from strata.operators.ordered import KeyOrder, following, max_before, previous
+from strata.operators.ordered import following, in_order, max_before, previous
 from strata.operators.profile import per_column
 
 
@@ -25,16 +25,14 @@ def history_faults(history: DataFrame, key: str) -> DataFrame:
 
     # All improper versions of a key share the null start, which sorts first and reaches nowhere.
     starts = history.withColumn("_start", F.when(is_proper, start))
-    order = KeyOrder(starts, key, "_start")
-    per_start = order.per_position(
-        starts,
+    per_start = in_order(starts, key, "_start").per_position(
         versions=F.count("*"),
         open_versions=F.count_if(end.isNull()),
         null_starts=F.count_if(start.isNull()),
         empty_versions=F.count_if(end <= start),
         _reach=F.max(F.when(is_proper, reach)),
     )
-    neighboured = order.annotate(per_start, _earlier_reach=max_before("_reach"), _next_start=following("_start"))
+    neighboured = per_start.annotate(_earlier_reach=max_before("_reach"), _next_start=following("_start")).rows
     overlaps = F.expr(
         """_start IS NOT NULL AND (
             versions > 1
@@ -64,8 +62,8 @@ def ignored_writes(
     key's initial one and is not judged.
     """
     time, values = F.col(change_column), F.struct(*content)
-    order = KeyOrder(states, key, position)
-    judged = order.annotate(order.one_per_position(states), newest_before=max_before(time), _before=previous(values))
+    writes = in_order(states, key, position).one_per_position()
+    judged = writes.annotate(newest_before=max_before(time), _before=previous(values)).rows
     reason = first_label(
         {
             "null_time": time.isNull(),
@@ -82,8 +80,7 @@ def ignored_writes(
 
 def column_changes(states: DataFrame, key: str, position: str, columns: Sequence[str]) -> DataFrame:
     """Per column, how many updates there were and how many changed, emptied or filled it."""
-    order = KeyOrder(states, key, position)
-    updates = order.annotate(order.one_per_position(states), _before=previous(F.struct(*columns)))
+    updates = in_order(states, key, position).one_per_position().annotate(_before=previous(F.struct(*columns))).rows
     return per_column(
         updates.where("_before IS NOT NULL"),
         columns,

@@ -1,9 +1,4 @@
-"""The row logic of keyed merges. Keys compare by plain equality, so a null key matches nothing.
-
-A target is far larger than a batch. These functions therefore only ask of the target whether a
-key is in the batch, which needs no shuffle of the target while the batch can be broadcast. Most
-read the batch more than once, so a batch that is costly to compute should be staged first.
-"""
+"""The row logic of keyed merges. Keys compare by plain equality, so a null key matches nothing."""
 
 from __future__ import annotations
 
@@ -16,61 +11,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.logic import differs, first_label, labels_where
-from strata.operators.frames import CHANGED, Keys, as_names, named
-from strata.runtime.sizing import fits_broadcast, is_small
-
-
-def matching(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target's rows whose key is in the batch."""
-    return _filter_by_keys(_within_key_range(target, batch, keys), batch, keys, "left_semi")
-
-
-def without(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target's rows whose key is not in the batch."""
-    return _filter_by_keys(target, batch, keys, "left_anti")
+from strata.operators.frames import Keys, as_names, named
+from strata.operators.membership import narrowed, unmatched, without
 
+# The column that tells what a row of changes does to a table, and its values.
+ACTION = "_action"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-def narrowed(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """A large target without the rows that can be ruled out as matches before any shuffle."""
-    if is_small(target):
-        return target
-    return matching(target, batch, keys) if fits_broadcast(batch) else _within_key_range(target, batch, keys)
-
-
-def not_stored(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The batch's rows whose key is not in the target."""
-    return without(batch, narrowed(target.select(*as_names(keys)), batch, keys), keys)
+Precedence = Callable[[Column, Column], Column]
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The target with each batch row put in place of the rows of its key, or added."""
-    return without(target, batch, keys).unionByName(batch)
-
-
-def fill_absent_columns(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The batch, with the columns it lacks taken from the matching target row, or else null."""
-    keys = as_names(keys)
-    absent = [name for name in target.columns if name not in batch.columns]
-    return batch.join(narrowed(target.select(*keys, *absent), batch, keys), keys, "left") if absent else batch
+    return without(target, batch.select(*as_names(keys)), keys).unionByName(batch)
 
 
-def superseding(
-    target: DataFrame, batch: DataFrame, keys: Keys, position: str, wins: Callable[[Column, Column], Column] = gt
+def inserts_and_updates(
+    target: DataFrame, batch: DataFrame, keys: Keys, position: str | None = None, wins: Precedence = gt
 ) -> DataFrame:
-    """The batch rows of new keys, and those for which ``wins(own position, stored position)``.
+    """The batch's rows with their ``ACTION``. Columns that it lacks come from the matched row, or else are null.
 
-    By default a later position wins. A null position is the earliest.
+    With ``position``, a row that matches is left out unless ``wins(own position, stored position)``.
+    A null position is the earliest.
     """
     keys = as_names(keys)
-    stored = narrowed(target.select(*keys, F.struct(position).alias("_stored")), batch, keys)
-    accepted = F.isnull("_stored") | wins(F.struct(position), F.col("_stored"))
-    return batch.join(stored, keys, "left").where(accepted).select(*batch.columns)
+    absent = [name for name in target.columns if name not in batch.columns]
+    own = F.struct(position) if position else F.lit(True)
+    paired = batch.join(target.select(*keys, *absent, own.alias("_stored")), keys, "left")
+    if position:
+        paired = paired.where(F.isnull("_stored") | wins(own, F.col("_stored")))
+    return paired.withColumn(ACTION, F.expr(f"if(_stored IS NULL, '{INSERT}', '{UPDATE}')")).drop("_stored")
 
 
-def set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
-    """SQL's UPDATE: assign ``values`` where the condition holds, and flag those rows as changed."""
-    assigned = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-    return rows.withColumns({**assigned, CHANGED: condition})
+def deletes(target: DataFrame, present: DataFrame, keys: Keys) -> DataFrame:
+    """The keys of the target's rows that are not ``present`` any more, with their ``ACTION``."""
+    keys = as_names(keys)
+    return unmatched(target.select(*keys).dropna(), present.select(*keys), keys).withColumn(ACTION, F.lit(DELETE))
 
 
 def key_conflicts(target: DataFrame, batch: DataFrame, keys: Keys, **stats: Column) -> DataFrame:
@@ -80,7 +56,7 @@ def key_conflicts(target: DataFrame, batch: DataFrame, keys: Keys, **stats: Colu
     """
     keys = as_names(keys)
     counted = batch.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("batch_rows"), *named(stats))
-    stored = narrowed(target.select(*keys), batch, keys).distinct().withColumn("conflict", F.lit("multi_match"))
+    stored = target.select(*keys).distinct().withColumn("conflict", F.lit("multi_match"))
     return counted.where("batch_rows > 1").join(stored, keys, "left").fillna("double_insert", "conflict")
 
 
@@ -91,7 +67,7 @@ def compare_rows(old: DataFrame, new: DataFrame, keys: Keys) -> DataFrame:
     that both sides have. ``differing_columns`` names, alphabetically, those whose values differ.
     """
     keys = as_names(keys)
-    shared = sorted(set(old.columns) & set(new.columns))
+    shared = sorted(set(old.columns) & set(new.columns) - set(keys)) or keys
     paired = old.select(*keys, F.struct(*shared).alias("old")).join(
         new.select(*keys, F.struct(*shared).alias("new")), keys, "full"
     )
@@ -138,17 +114,3 @@ class SchemaDrift:
 
     def __str__(self) -> str:
         return "; ".join(f"{kind} columns: {', '.join(names)}" for kind, names in vars(self).items() if names)
-
-
-def _filter_by_keys(target: DataFrame, batch: DataFrame, keys: Keys, how: str) -> DataFrame:
-    keys = as_names(keys)
-    batch_keys = F.broadcast(batch.select(*keys)) if fits_broadcast(batch) else batch.select(*keys)
-    return target.join(batch_keys, keys, how).select(*target.columns)
-
-
-def _within_key_range(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """Lets Parquet statistics skip the old data of a large target when keys grow with time."""
-    if is_small(target):
-        return target
-    key = as_names(keys)[0]
-    return target.where(F.col(key).between(batch.agg(F.min(key)).scalar(), batch.agg(F.max(key)).scalar()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.frames import Keys, as_names
-from strata.operators.ordered import KeyOrder, running_sum
+from strata.operators.ordered import in_order, running_sum
 from strata.operators.profile import per_column
 from strata.operators.skew import lookup
 from strata.runtime.scratch import stable
@@ -83,5 +83,5 @@ def exact_percentile(rows: DataFrame, groups: Keys, value: str, percent: int, ro
 
     enclosed = F.greatest(F.col("_bounds")[0], F.least(value, F.col("_bounds")[1])).alias(value)
     counts = stable(lookup(filled, bounds, groups, row_key, "inner").groupBy(*groups, "_total", enclosed).count())
-    ranked = KeyOrder(counts, groups, value).annotate(counts, _rank=running_sum("count"))
+    ranked = in_order(counts, groups, value).annotate(_rank=running_sum("count")).rows
     return ranked.where(f"_rank * 100 >= _total * {percent}").groupBy(*groups).agg(F.min(value).alias(value))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.frames import Keys, as_names, named
+from strata.operators.frames import Keys, as_names, hash_of, named, with_key_types
 from strata.runtime.session import HOT_KEY_ROWS, shuffle_partitions
 from strata.runtime.sizing import fits_broadcast, is_small
 
@@ -40,27 +40,30 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.rows_by_hash)
-        names = ", ".join(f"`{key}`" for key in self.keys)
-        return F.expr(f"xxhash64({names}) IN ({hashes})")
+        return F.expr(f"{hash_of(self.keys)} IN ({hashes})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
-    """The keys that have too many rows for one task. Null is a key like any other."""
-    keys = as_names(keys)
+    """The large keys that would alone fill over half of a shuffle partition. Null is a key like any other."""
+    spark, keys = rows.sparkSession, as_names(keys)
     if is_small(rows):
         return HotKeys(keys, {})
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    limit = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
     largest = (
         rows.select(*keys)
         .sample(fraction, SAMPLE_SEED)
-        .groupBy(F.xxhash64(*keys))
+        .selectExpr(f"{hash_of(keys)} AS key_hash")
+        .rollup("key_hash")
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return HotKeys(keys, {key_hash: int(count / fraction) for key_hash, count in largest.collect()})
+    estimates = {key_hash: int(count / fraction) for key_hash, count in largest.collect()}
+    # The rollup's total is the row without a hash.
+    per_partition = estimates.pop(None, 0) / shuffle_partitions(spark)
+    return HotKeys(keys, {key_hash: count for key_hash, count in estimates.items() if count > per_partition / 2})
 
 
 def pieces_for(rows: DataFrame, hot_rows: int) -> int:
@@ -101,9 +104,7 @@ def _salted_join(rows: DataFrame, parents: DataFrame, hot: HotKeys, row_key: lis
     pieces = pieces_for(rows, max(hot.rows_by_hash.values()))
     salt = F.when(hot.is_hot, F.pmod(F.xxhash64(*row_key), F.lit(pieces)).cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot.is_hot, pieces - 1).otherwise(0))
-    # Hashes agree only between equal types.
-    parents = parents.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
-    copied = parents.withColumn(_SALT, F.explode(every_salt))
+    copied = with_key_types(parents, rows, hot.keys).withColumn(_SALT, F.explode(every_salt))
     return rows.withColumn(_SALT, salt).join(copied, [*hot.keys, _SALT], how).drop(_SALT)
 
 

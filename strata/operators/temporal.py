@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import day_of, seconds_between
 from strata.operators.frames import Keys, as_names
-from strata.operators.history import run_starts
-from strata.operators.ordered import KeyOrder, following, last_known, running_sum
+from strata.operators.ordered import following, in_order, last_known, running_sum
 from strata.operators.skew import lookup
 from strata.runtime.scratch import stable, stage
 
@@ -47,8 +46,8 @@ def as_of_join(
     )
     marks = state_marks.unionByName(event_marks, allowMissingColumns=True)
     # A state has no event id, and so comes before the events of its own time.
-    order = KeyOrder(marks, key, ["_time", "_event_id"])
-    swept = order.annotate(order.one_per_position(marks, prefer="_rank"), state=last_known("_state"))
+    ordered = in_order(marks, key, ["_time", "_event_id"]).one_per_position(prefer="_rank")
+    swept = ordered.annotate(state=last_known("_state")).rows
     return swept.where("_event IS NOT NULL").select(key, "_event.*", "state").select(*events.columns, "state")
 
 
@@ -90,10 +89,10 @@ def _with_blocks(intervals: DataFrame, later_blocks: DataFrame, key: str, identi
     )
     marks = ends.unionByName(later_blocks.toDF(key, "_time"), allowMissingColumns=True)
     marks = marks.withColumn("_is_forever", F.isnull("_time"))
-    order = KeyOrder(marks, key, ["_is_forever", "_time", "_id"])
     ranges = (
-        order.annotate(marks, _block=running_sum(F.isnull("_id").cast("int")))
-        .where("_id IS NOT NULL")
+        in_order(marks, key, ["_is_forever", "_time", "_id"])
+        .annotate(_block=running_sum(F.isnull("_id").cast("int")))
+        .rows.where("_id IS NOT NULL")
         .groupBy("_id")
         .agg(F.first("_interval").alias("_interval"), F.min("_block").alias("_first"), F.max("_block").alias("_last"))
     )
@@ -111,9 +110,8 @@ def state_transitions(states: DataFrame, key: str, change_column: str, position:
     Of states with the same change time the highest ``position`` counts; those without are left out.
     """
     timed = states.dropna(subset=[change_column]).select(key, change_column, position, label)
-    order = KeyOrder(timed, key, change_column)
-    spells = run_starts(order, order.one_per_position(timed, prefer=position), F.col(label))
-    moves = order.annotate(spells, _next=following(F.struct(label, change_column))).where("_next IS NOT NULL")
+    spells = in_order(timed, key, change_column).one_per_position(prefer=position).run_starts(F.col(label))
+    moves = spells.annotate(_next=following(F.struct(label, change_column))).rows.where("_next IS NOT NULL")
     return moves.select(
         key,
         F.col(label).alias("from_label"),

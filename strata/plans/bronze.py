@@ -13,8 +13,6 @@ from strata.functions.times import as_wall_time
 from strata.lake.layout import Lake
 from strata.lake.statements import MergeResult, merge_into
 from strata.lake.table import Table, Version
-from strata.operators.frames import as_names
-from strata.operators.merge import without
 from strata.plans.entries import SHOP_ENTRIES, Entry
 from strata.plans.extract import extract_all, extract_changed, extract_children
 from strata.plans.runs import MERGE, REBUILD, LoadReport, last_load_time, load_marks, write_once
@@ -99,16 +97,13 @@ def merge_changes(
     """
     entry.check(source)
     start = since.start(table, entry.change_column) if isinstance(since, Lookback) else since
-    vanished = None
-    if entry.track_deletes:
-        vanished = without(table.read().select(*as_names(entry.key)), source.read(entry.name), entry.key)
     with Scratch() as scratch:
         return merge_into(
             table,
             extract_changed(source, entry, load_time, start, pin=scratch.stable),
             entry.key,
             columns=columns,
-            deletes=vanished,
+            source_keys=source.read(entry.name) if entry.track_deletes else None,
             allow_drift=entry.allow_drift,
             unique=entry.has_unique_key(source),
             marks=load_marks(load_time, MERGE, INCREMENTAL),

@@ -65,7 +65,7 @@ class Entry:
 
 def _columns_of(source: Source, name: str) -> list[str]:
     source.check(name)
-    return list(source.tables[name].columns) if name in source.tables else source.found_schema(name).names
+    return source.schema(name).names
 
 
 def _require(table: str, wanted: Sequence[str], present: Sequence[str]) -> None:

@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, StructField, TimestampType
 
 from strata.functions.times import day_of, instant, wall_time
+from strata.operators.membership import narrowed
 from strata.operators.skew import lookup
 from strata.plans.entries import Entry
 from strata.runtime.scratch import stable
+from strata.runtime.sizing import fits_broadcast
 from strata.sources.base import Source
 
 INGESTED_AT, SOURCE_SYSTEM = "_ingested_at", "_source_system"
@@ -20,9 +22,10 @@ INGESTED_AT, SOURCE_SYSTEM = "_ingested_at", "_source_system"
 
 def extract_all(source: Source, entry: Entry, load_time: datetime) -> DataFrame:
     """Every row of the table. One whose parent is missing has null in the borrowed columns."""
+    rows = source.read(entry.name)
     if entry.parent:
-        return extract_children(source, entry, source.read(entry.parent.name), load_time, how="left")
-    return _as_bronze(source.read(entry.name), source, entry, load_time)
+        rows = _with_parent(rows, source.read(entry.parent.name), entry, "left")
+    return _as_bronze(rows, source, entry, load_time)
 
 
 def extract_changed(
@@ -35,35 +38,39 @@ def extract_changed(
 ) -> DataFrame:
     """The rows whose change time lies in ``[since, before)``; a null time never does.
 
-    Changed parents are read first and staged by ``pin``. If they turn out to be few, they are
-    broadcast, and the large child table is filtered without being shuffled.
+    Changed parents are read first and staged by ``pin``, which tells how few they are.
     """
+    name = entry.parent.name if entry.parent else entry.name
+    changed = source.read_where(name, _is_within(source.schema(name)[entry.change_column], since, before))
     if entry.parent:
-        parents = source.read(entry.parent.name).select(entry.parent.key, *entry.parent.columns)
-        return extract_children(source, entry, pin(_changed(parents, entry.change_column, since, before)), load_time)
-    return _as_bronze(_changed(source.read(entry.name), entry.change_column, since, before), source, entry, load_time)
+        return extract_children(source, entry, pin(changed.select(entry.parent.key, *entry.parent.columns)), load_time)
+    return _as_bronze(changed, source, entry, load_time)
 
 
-def extract_children(
-    source: Source, entry: Entry, parents: DataFrame, load_time: datetime, how: str = "inner"
-) -> DataFrame:
-    """The rows that belong to the given parents."""
-    rows = source.read(entry.name)
+def extract_children(source: Source, entry: Entry, parents: DataFrame, load_time: datetime) -> DataFrame:
+    """The rows that belong to some of the parents. The others are ruled out before any shuffle."""
+    rows, parents = source.read(entry.name), parents.select(entry.parent.key, *entry.parent.columns)
+    if not fits_broadcast(parents):
+        rows = narrowed(rows, parents, entry.parent.key)
+    return _as_bronze(_with_parent(rows, parents, entry, "inner"), source, entry, load_time)
+
+
+def _with_parent(rows: DataFrame, parents: DataFrame, entry: Entry, how: str) -> DataFrame:
+    own = rows.select(*entry.columns) if entry.columns else rows
     borrowed = parents.select(entry.parent.key, *entry.parent.columns)
-    own = rows.select(*(entry.columns or rows.columns))
-    return _as_bronze(lookup(own, borrowed, entry.parent.key, entry.key or own.columns, how), source, entry, load_time)
+    return lookup(own, borrowed, entry.parent.key, entry.key or own.columns, how)
 
 
-def _changed(rows: DataFrame, column: str, since: datetime, before: datetime | None) -> DataFrame:
-    kind = rows.schema[column].dataType
+def _is_within(column: StructField, since: datetime, before: datetime | None) -> Column:
+    """Compared in the column's own type, so that the source can apply the condition."""
 
     def bound(moment: datetime) -> Column:
-        if isinstance(kind, TimestampType):
+        if isinstance(column.dataType, TimestampType):
             return instant(moment)
-        return day_of(wall_time(moment)) if isinstance(kind, DateType) else wall_time(moment)
+        return day_of(wall_time(moment)) if isinstance(column.dataType, DateType) else wall_time(moment)
 
-    rows = rows.where(F.col(column) >= bound(since))
-    return rows if before is None else rows.where(F.col(column) < bound(before))
+    time = F.col(column.name)
+    return time >= bound(since) if before is None else (time >= bound(since)) & (time < bound(before))
 
 
 def _as_bronze(rows: DataFrame, source: Source, entry: Entry, load_time: datetime) -> DataFrame:

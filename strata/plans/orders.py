@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from strata.functions.logic import first_label, labels_where
 from strata.functions.text import is_blank, mentions
 from strata.functions.times import wall_time
-from strata.lake.statements import append_with_keys, update_keys
+from strata.lake.statements import append_with_keys, update_where
 from strata.lake.table import Table, Version
 from strata.operators.constraints import exceeds_lengths, flag_known
-from strata.operators.merge import narrowed
 from strata.plans.silver import clean_orders
 from strata.runtime.scratch import Scratch, stable, stage
 from strata.runtime.session import run_together
@@ -35,16 +34,15 @@ class Validation:
     rejected: int
 
 
-def complete_pending(table: Table, now: datetime, limit: int = COMPLETED_PER_RUN) -> tuple[int, DataFrame]:
-    """Set the first ``limit`` pending orders, by id, to Completed; returns their number and their ids.
+def complete_pending(table: Table, now: datetime, limit: int = COMPLETED_PER_RUN) -> Version:
+    """Set the first ``limit`` pending orders, by id, to Completed.
 
     An order is pending if its status mentions the word, in whatever spelling.
     """
-    pending = table.read().where(mentions("order_status", PENDING))
-    chosen = stable(pending.select(ORDERS.key).orderBy(ORDERS.key).limit(limit))
-    updated = update_keys(table, chosen, ORDERS.key, {"order_status": F.lit(COMPLETED), UPDATED_AT: wall_time(now)})
-    log.info("completed %d pending orders in %s", updated, table.path)
-    return updated, chosen
+    completed = {"order_status": F.lit(COMPLETED), UPDATED_AT: wall_time(now)}
+    version = update_where(table, ORDERS.key, mentions("order_status", PENDING), completed, limit)
+    log.info("completed %d pending orders in %s", version.updated, table.path)
+    return version
 
 
 def append_checked(table: Table, refused: Table, batch: DataFrame, parents: Source) -> DataFrame:
@@ -55,7 +53,7 @@ def append_checked(table: Table, refused: Table, batch: DataFrame, parents: Sour
     """
     with Scratch() as scratch:
         batch = scratch.stable(batch)
-        stored_ids = narrowed(table.read().select(ORDERS.key), batch, ORDERS.key)
+        stored_ids = table.candidates(batch, ORDERS.key).select(ORDERS.key)
         flagged = flag_known(_flag_parents(batch, parents), ORDERS.key, stored_ids, ORDERS.key, "_is_stored", batch)
         broken = {
             "duplicate_key": F.col("_is_stored"),
@@ -67,7 +65,7 @@ def append_checked(table: Table, refused: Table, batch: DataFrame, parents: Sour
     # Refusals first: after a stop between the two writes, the same batch is judged alike.
     refusals = refused.replace(judged.where(F.col("outcome") != APPENDED))
     appended = table.append(judged.where(F.col("outcome") == APPENDED).select(*ORDERS.columns))
-    log.info("appended %d orders to %s and refused %d", appended.added, table.path, refusals.rows)
+    log.info("appended %d orders to %s and refused %d", appended.inserted, table.path, refusals.rows)
     return judged
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import datetime
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,32 +23,32 @@ log = logging.getLogger(__name__)
 
 REBUILD, MERGE, SNAPSHOT = "rebuild", "merge", "snapshot"
 
-REPORT_COLUMNS = (
-    "table_name string, load_mode string, reason string, rows_written bigint, rows_superseded bigint, row_count bigint"
-)
+_REPORT_COLUMNS = {
+    **dict.fromkeys(("table_name", "load_mode", "reason"), "string"),
+    **dict.fromkeys(("inserted", "updated", "deleted", "rows_written", "row_count"), "bigint"),
+}
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """One table's part in a load.
+    """One table's part in a load. In a history, versions are ``inserted`` to open and ``updated`` to close them.
 
     reason: why this ``load_mode`` was chosen.
-    rows_written: rows rebuilt, rows merged (changed or not), or versions opened.
-    rows_superseded: stored rows that a merge overwrote or deleted, or versions closed.
     row_count: rows stored afterwards.
     """
 
     table_name: str
     load_mode: str
     reason: str
-    rows_written: int
-    rows_superseded: int
+    inserted: int
+    updated: int
+    deleted: int
     row_count: int
 
     @property
-    def rows_new(self) -> int:
-        """How many more keys, or open versions, there are than before."""
-        return self.rows_written - self.rows_superseded
+    def rows_written(self) -> int:
+        """Rows rebuilt, rows merged (changed or not), or versions opened."""
+        return self.inserted if self.load_mode == SNAPSHOT else self.inserted + self.updated
 
 
 def load_marks(load_time: datetime, load_mode: str, reason: str) -> Marks:
@@ -63,15 +64,16 @@ def write_once(table: Table, name: str, load_time: datetime, write: Callable[[],
     """Call ``write`` unless this load has written the table before. The report is the same either way."""
     version = _version_written_by(table, naive_utc(load_time)) or write()
     mode, reason = version.marks["load_mode"], version.marks["reason"]
-    report = LoadReport(name, mode, reason, version.added, version.removed + version.changed, version.rows)
+    report = LoadReport(name, mode, reason, version.inserted, version.updated, version.deleted, version.rows)
     log.info("load of %s into %s: %s", load_time, table.path, report)
     return report
 
 
 def report_frame(spark: SparkSession, run_column: str, reports: Mapping[object, Iterable[LoadReport]]) -> DataFrame:
     """The reports of several runs as a table; ``run_column`` is the name and type of the mapping's keys."""
-    rows = [(run, *astuple(report)) for run, of_run in reports.items() for report in of_run]
-    return from_rows(spark, rows, f"{run_column}, {REPORT_COLUMNS}")
+    values_of = attrgetter(*_REPORT_COLUMNS)
+    rows = [(run, *values_of(report)) for run, of_run in reports.items() for report in of_run]
+    return from_rows(spark, rows, ", ".join([run_column, *map(" ".join, _REPORT_COLUMNS.items())]))
 
 
 def _version_written_by(table: Table, load_time: datetime) -> Version | None:

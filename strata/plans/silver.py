@@ -21,7 +21,7 @@ from strata.lake.derived import unseen
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
 from strata.lake.table import Version
-from strata.operators.merge import not_stored
+from strata.operators.membership import unmatched
 from strata.plans import entries
 from strata.plans.entries import Entry
 from strata.plans.extract import INGESTED_AT, SOURCE_SYSTEM
@@ -124,5 +124,6 @@ def _set_aside_untimed(lake: Lake, fact: Fact) -> None:
     new = unseen(lake.bronze(entry.name), waiting)
     untimed = new.rows.where(F.isnull(entry.change_column))
     if new.seen:
-        untimed = not_stored(new.rows, waiting.read(), entry.key).unionByName(untimed, allowMissingColumns=True)
+        still_waiting = unmatched(waiting.read(), new.rows.select(entry.key), entry.key)
+        untimed = still_waiting.unionByName(untimed, allowMissingColumns=True)
     waiting.replace(untimed, new.marks)

@@ -88,13 +88,11 @@ SNAPSHOT_IGNORED_CHANGES_SQL = f"""
 def history_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order history as known at midweek, fold in the rest of the log, and list the versions written."""
     export, history = Export(spark, data_dir), Lake.temporary(spark).silver("order_history")
-
-    def fold(states: DataFrame) -> DataFrame:
-        tracked = states.select(ORDERS.key, "order_status", UPDATED_AT, CHANGE_ID)
-        return fold_in(history, tracked, ORDERS.key, UPDATED_AT, CHANGE_ID)
-
-    fold(export.states(ORDERS, before=MIDWEEK))
-    repaired = fold(export.log(ORDERS, since=MIDWEEK))
+    tracked = (ORDERS.key, "order_status", UPDATED_AT, CHANGE_ID)
+    known, late = export.states(ORDERS, before=MIDWEEK), export.log(ORDERS, since=MIDWEEK)
+    first = fold_in(history, known.select(*tracked), ORDERS.key, UPDATED_AT, CHANGE_ID)
+    fold_in(history, late.select(*tracked), ORDERS.key, UPDATED_AT, CHANGE_ID)
+    repaired = history.written_since(first.number)
     return repaired.select(ORDERS.key, "valid_from", "valid_to", CHANGE_ID, "order_status", "effect")
 
 

@@ -26,7 +26,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
         1: run_daily_load(export, lake, EXPORTED_AT, load_time=EXPORTED_AT),
         2: run_daily_load(export.replayed(), lake, EXPORTED_AT, load_time=WEEK_END),
     }
-    return report_frame(spark, "run_no int", reports).drop("reason", "rows_superseded")
+    return report_frame(spark, "run_no int", reports).drop("reason", "inserted", "updated", "deleted")
 
 
 def two_loads_sql(table: shop.SourceTable, in_first: str = "true") -> str:
@@ -67,7 +67,7 @@ def daily_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         facts=[silver.FACT_ORDERS],
     )
     days = [
-        (day, load.rows_new, load.rows_superseded, load.row_count, snapshot.rows_written, snapshot.rows_superseded)
+        (day, load.inserted, load.updated, load.row_count, snapshot.inserted, snapshot.updated)
         for day, (load, snapshot) in reports.items()
     ]
     counts = ("inserted", "updated", "bronze_rows", "versions_opened", "versions_closed")
@@ -210,9 +210,7 @@ def _silver_after_three_loads(spark: SparkSession, data_dir: str, fact: silver.F
         (export.replayed(), MIDWEEK, WEEK_END),
     ):
         run_daily_load(source, lake, interval_start, load_time, entries=[fact.bronze], facts=[fact])
-    history = lake.silver(fact.name).read()
-    bookkeeping = ["scd_id", "valid_from", "valid_to"]
-    return history.select(*history.drop(*bookkeeping, "end_reason").columns, *bookkeeping)
+    return lake.silver(fact.name).read().drop("end_reason")
 
 
 def _silver_sql(table: shop.SourceTable, columns: str) -> str:

@@ -49,9 +49,10 @@ _UNKNOWN_ADDRESS = "address_id IS NOT NULL AND address_id NOT IN (SELECT address
 def complete_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the first hundred pending ones were completed; ``was_updated`` marks those."""
     table = Lake.temporary(spark).table("shop", ORDERS.name)
-    table.replace(Export(spark, data_dir)[ORDERS])
-    _, chosen = orders.complete_pending(table, COMPLETION_TIME)
-    return flag_known(table.read(), ORDERS.key, chosen, ORDERS.key, "was_updated")
+    before = table.replace(Export(spark, data_dir)[ORDERS])
+    orders.complete_pending(table, COMPLETION_TIME)
+    updated = table.written_since(before.number).select(ORDERS.key)
+    return flag_known(table.read(), ORDERS.key, updated, ORDERS.key, "was_updated")
 
 
 COMPLETE_PENDING_ORDERS_SQL = f"""
@@ -76,14 +77,14 @@ def append_orders_checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_ORDERS_CHECKED_SQL = f"""
-    SELECT order_id, change_id,
-        CASE WHEN order_id IN (SELECT order_id FROM shop_orders) THEN 'duplicate_key'
-            WHEN length(order_id) > 50 OR length(order_status) > 50 THEN 'too_long'
-            WHEN {_UNKNOWN_USER} THEN 'unknown_user'
-            WHEN {_UNKNOWN_ADDRESS} THEN 'unknown_address'
-            ELSE 'appended' END AS outcome,
-        outcome IN ('duplicate_key', 'appended') AS in_target
-    FROM {sql.first_rows("order_changes", "order_id", "change_id")}"""
+    SELECT *, outcome IN ('duplicate_key', 'appended') AS in_target FROM (
+        SELECT order_id, change_id,
+            CASE WHEN order_id IN (SELECT order_id FROM shop_orders) THEN 'duplicate_key'
+                WHEN length(order_id) > 50 OR length(order_status) > 50 THEN 'too_long'
+                WHEN {_UNKNOWN_USER} THEN 'unknown_user'
+                WHEN {_UNKNOWN_ADDRESS} THEN 'unknown_address'
+                ELSE 'appended' END AS outcome
+        FROM {sql.first_rows("order_changes", "order_id", "change_id")})"""
 
 
 def assign_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,12 +156,13 @@ MERGE_LISTED_COLUMNS_SQL = f"""
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to merge the order log as delivered, and list the orders that it has more than one row for."""
     export, table = Export(spark, data_dir), Lake.temporary(spark).table("shop", ORDERS.name)
-    target = table.read(table.replace(export[ORDERS]))
+    before = table.replace(export[ORDERS])
     batch = export.log(ORDERS).where(F.col(UPDATED_AT) >= wall_time(EXPORTED_AT))
     try:
         merge_into(table, batch.select(*ORDERS.columns), ORDERS.key)
     except RepeatedKeyError as refusal:
         logging.getLogger(__name__).info("the merge was refused: %s", refusal)
+    target = table.candidates(batch, ORDERS.key, before)
     return key_conflicts(target, batch, ORDERS.key, distinct_changes=F.count_distinct(CHANGE_ID))
 
 

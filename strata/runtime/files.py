@@ -21,12 +21,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self.join(name)))
 
-    def parquet_files(self, subfolder: str) -> list[str]:
-        """The Parquet files in ``subfolder``, by their path relative to this folder."""
-        found = self._fs.listStatus(self._to_path(self.join(subfolder)))
-        names = (file.getPath().getName() for file in found)
-        return [f"{subfolder}/{name}" for name in names if name.endswith(".parquet")]
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.join(name)))
         try:

@@ -42,9 +42,12 @@ class Setting:
 # Input up to this size fits one task whatever its skew, and is cheaper to read again than to stage.
 SMALL_INPUT_BYTES = Setting("spark.strata.smallInputBytes", 16 * 1024 * 1024)
 
-# A key with more rows than this is spread over several tasks.
+# A key with up to this many rows is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.strata.hotKeyRows", 50_000)
 
+# A table is compacted once its superseded rows come to this share of its rows; 0 favours readers.
+COMPACT_AT_PERCENT = Setting("spark.strata.compactAtPercent", 50)
+
 
 def build_session(
     app_name: str = "strata",

@@ -6,6 +6,7 @@ and not those that multiply rows. A source of unknown size counts as large.
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from strata.runtime.session import SMALL_INPUT_BYTES
@@ -13,7 +14,7 @@ from strata.runtime.session import SMALL_INPUT_BYTES
 
 def input_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(_bytes_of(leaves.apply(i)) for i in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -22,6 +23,10 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the files, or the columns read from them, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= limit or _bytes_of(rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

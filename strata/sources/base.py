@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
@@ -31,6 +31,14 @@ class Source(ABC):
     def __getitem__(self, table: SourceTable) -> DataFrame:
         return self.read(table.name)
 
+    def read_where(self, name: str, condition: Column) -> DataFrame:
+        """The table's rows that meet a condition."""
+        return self.read(name).where(condition)
+
+    def schema(self, name: str) -> StructType:
+        """The columns that reading the table gives."""
+        return self.tables[name].schema if name in self.tables else self.found_schema(name)
+
     def found_schema(self, name: str) -> StructType:
         """The columns that the table really has."""
         return self.read(name).schema

@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.times import wall_time
 from strata.operators.latest import earliest_per_key, latest_per_key
-from strata.operators.merge import upsert, without
+from strata.operators.membership import narrowed, unmatched
+from strata.operators.merge import upsert
 from strata.operators.skew import lookup
+from strata.runtime.scratch import stable
 from strata.sources.base import Source
 from strata.sources.shop import CHANGE_ID, COMMITTED_AT, FOREIGN_KEYS, SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
@@ -102,13 +104,22 @@ class _Replayed(_ExportView):
             return exported
         return upsert(exported, self.export.last_changes(table, self.before).drop(CHANGE_ID), table.key)
 
+    def read_where(self, name: str, condition: Column) -> DataFrame:
+        """An exported row that fails the condition cannot be in the result, so only the others meet the log."""
+        table = self.tables.get(name)
+        if table is None or table.log is None:
+            return super().read_where(name, condition)
+        states = self.export.states(table, self.before).drop(COMMITTED_AT).where(F.isnotnull(CHANGE_ID) | condition)
+        return latest_per_key(states, table.key, CHANGE_ID).drop(CHANGE_ID).where(condition)
+
 
 class _AtStart(_ExportView):
     def read(self, name: str) -> DataFrame:
         rows = self.export.read(name)
         for link in FOREIGN_KEYS:
             if link.table.name == name and link.parent.log and not link.table.log:
-                logged = self.export.log(link.parent).select(link.column).distinct()
-                unborn = without(logged, self.export[link.parent], link.column)
+                logged = self.export.log(link.parent).select(link.column)
+                exported = narrowed(self.export[link.parent].select(link.column), logged, link.column)
+                unborn = stable(unmatched(logged.distinct(), exported, link.column))
                 rows = lookup(rows, unborn, link.column, link.table.key, "left_anti")
         return rows

@@ -12,11 +12,12 @@ from strata.functions.money import or_zero
 from strata.functions.text import is_label
 from strata.functions.times import follows_within
 from strata.lake.layout import Lake
-from strata.lake.statements import append_new, merge_into
+from strata.lake.statements import append_new, merge_unique
 from strata.lake.table import Table
 from strata.operators.frames import labelled, union_all
 from strata.operators.latest import earliest_per_key
-from strata.operators.merge import matching, narrowed, not_stored, superseding
+from strata.operators.membership import narrowed, unmatched
+from strata.operators.merge import ACTION, INSERT, UPDATE
 from strata.operators.skew import lookup
 from strata.plans.rules import PAYMENT_WINDOW
 from strata.runtime.scratch import Scratch
@@ -50,23 +51,35 @@ class PaymentMatch(StreamJob):
         paid = payments.where(is_label("payment_status", SUCCESS)).select(PAYMENTS.key, ORDERS.key, "payment_date")
         append_new(self._paid, paid.dropna(), PAYMENTS.key)
 
-        order = [ORDERS.key, "order_date"]
+        base = self.matches.version()
+        arrived_ids = shop_orders.select(ORDERS.key).union(paid.select(ORDERS.key))
+        stored = self.matches.candidates(arrived_ids, ORDERS.key, base)
         with Scratch() as scratch:
-            paid_ids = scratch.stable(paid.select(ORDERS.key).distinct())
-            newly_paid = matching(self.matches.read().select(*order), paid_ids, ORDERS.key)
-            orders = scratch.stable(newly_paid.unionByName(shop_orders.select(*order)).distinct())
-            merge_into(self.matches, match_payments(orders, self._paid.read()), ORDERS.key, unique=True)
+            orders = scratch.stable(_orders_to_match(shop_orders, stored, paid))
+            their_payments = self._paid.candidates(orders, ORDERS.key)
+            self.matches.apply(base, match_payments(orders, their_payments), ORDERS.key)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("order_date")
 
-    @property
-    def growing_tables(self) -> list[Table]:
-        return [self.matches, self._paid]
+
+def _orders_to_match(arrived: DataFrame, stored: DataFrame, paid: DataFrame) -> DataFrame:
+    """The orders that have just arrived and the stored ones that have just been paid, once each, with their action."""
+    mentions = union_all(
+        [
+            arrived.selectExpr(ORDERS.key, "order_date", "'arrived' AS kind"),
+            stored.selectExpr(ORDERS.key, "order_date", "'stored' AS kind"),
+            paid.selectExpr(ORDERS.key, "NULL AS order_date", "'paid' AS kind"),
+        ]
+    )
+    kinds = (F.bool_or(F.col("kind") == kind).alias(kind) for kind in ("arrived", "stored", "paid"))
+    orders = mentions.groupBy(ORDERS.key).agg(F.max("order_date").alias("order_date"), *kinds)
+    action = F.when(F.col("stored"), UPDATE).otherwise(INSERT).alias(ACTION)
+    return orders.where("arrived OR (stored AND paid)").select(ORDERS.key, "order_date", action)
 
 
 def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The orders with the number of payments within ``PAYMENT_WINDOW`` and the earliest, ties going to the lowest id."""
+    """The orders with their number of payments within ``PAYMENT_WINDOW``, and the first by time and then id."""
     timely = lookup(payments, orders, ORDERS.key, PAYMENTS.key, "inner").where(
         follows_within("order_date", "payment_date", PAYMENT_WINDOW)
     )
@@ -107,34 +120,30 @@ class LineEnrichment(StreamJob):
         _create_if_missing(self._arrived, f"order_id string, {parent}, change_id bigint")
 
     def apply(self, order_items: DataFrame, order_changes: DataFrame) -> None:
+        news = self._record_first_states(order_changes)
+        # An earlier change of an order may come after lines have taken a later one for its first.
+        provisional = self.enriched.read().where("parent_state = 'arrived'")
+        outdated = lookup(provisional, news.select(ORDERS.key), ORDERS.key, ORDER_ITEMS.key, "left_semi")
+        lines = union_all(part.select(*self._LINE) for part in (order_items, self.held_back.read(), outdated))
         with Scratch() as scratch:
-            news = self._record_first_states(order_changes, scratch)
-            # An earlier change of an order may come after lines have taken a later one for its first.
-            provisional = self.enriched.read().where("parent_state = 'arrived'")
-            outdated = lookup(provisional, news.select(ORDERS.key), ORDERS.key, ORDER_ITEMS.key, "left_semi")
-            candidates = union_all(part.select(*self._LINE) for part in (order_items, self.held_back.read(), outdated))
-            lines = scratch.stable(candidates.distinct())
-
+            lines = scratch.stable(lines.distinct())
             parents = narrowed(self._parents(), lines, ORDERS.key)
             tried = scratch.stage(lookup(lines, parents, ORDERS.key, ORDER_ITEMS.key))
             # Lines are released only once they are stored as enriched, so that a stop in between loses none.
-            merge_into(self.enriched, tried.where("parent_state IS NOT NULL"), ORDER_ITEMS.key, unique=True)
+            merge_unique(self.enriched, tried.where("parent_state IS NOT NULL"), ORDER_ITEMS.key)
             self.held_back.replace(tried.where("parent_state IS NULL").select(*self._LINE))
 
     def result(self) -> DataFrame:
         orphans = labelled(self.held_back.read(), parent_state="orphan")
         return self.enriched.read().unionByName(orphans, allowMissingColumns=True)
 
-    @property
-    def growing_tables(self) -> list[Table]:
-        return [self.enriched, self._arrived]
-
-    def _record_first_states(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
+    def _record_first_states(self, changes: DataFrame) -> DataFrame:
         """Store and return the changes that are their new order's first so far; a replay returns them again."""
-        firsts = scratch.stable(earliest_per_key(changes.select(*self._PARENT, CHANGE_ID), ORDERS.key, CHANGE_ID))
-        of_new_orders = scratch.stable(not_stored(self.source[ORDERS], firsts, ORDERS.key))
-        earliest = superseding(self._arrived.read(), of_new_orders, ORDERS.key, CHANGE_ID, wins=le)
-        return merge_into(self._arrived, earliest, ORDERS.key, unique=True).written
+        firsts = earliest_per_key(changes.select(*self._PARENT, CHANGE_ID), ORDERS.key, CHANGE_ID)
+        known = narrowed(self.source[ORDERS].select(ORDERS.key), changes, ORDERS.key)
+        of_new_orders = unmatched(firsts, known, ORDERS.key)
+        version = merge_unique(self._arrived, of_new_orders, ORDERS.key, CHANGE_ID, wins=le, keys_like=changes)
+        return self._arrived.written_since(version.number - 1, version)
 
     def _parents(self) -> DataFrame:
         states = {"known": self.source[ORDERS], "arrived": self._arrived.read()}
