@@ -9,11 +9,13 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, DateType, TimestampType
 
 from strata.functions.logic import as_column
 
 EPOCH = datetime(1970, 1, 1)
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
 def naive_utc(moment: datetime) -> datetime:
@@ -30,6 +32,13 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_LTZ '{naive_utc(moment).isoformat(' ')}Z'")
 
 
+def literal_like(moment: datetime, kind: DataType) -> Column:
+    """The moment as a date or a timestamp of either kind."""
+    if isinstance(kind, TimestampType):
+        return instant(moment)
+    return day_of(wall_time(moment)) if isinstance(kind, DateType) else wall_time(moment)
+
+
 def utc_wall_time(zoned: Column | str) -> Column:
     """A zoned timestamp as the ``timestamp_ntz`` that a UTC clock shows."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), wall_time(EPOCH))

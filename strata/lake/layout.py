@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from strata.errors import ConfigurationError
 from strata.lake.table import Table
+from strata.runtime.files import Folder
 from strata.runtime.scratch import new_shared_folder
 
 
@@ -50,6 +51,17 @@ class Lake:
         """The rows that could not go into the table called ``name``."""
         return self.table("set_aside", name)
 
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """The existing tables by layer and name."""
+        found = Folder(self.spark, self.root).find("*/*/versions")
+        tables = {(layer, name): self.table(layer, name) for layer, name, _ in found}
+        return {place: table for place, table in tables.items() if table.exists()}
+
+    def create_views(self) -> None:
+        """Offer every table, as it is now, to ``spark.sql`` as the view ``<layer>_<name>``."""
+        for (layer, name), table in self.tables().items():
+            table.read().createOrReplaceTempView(f"{layer}_{name}")
+
     def stream_progress(self, job: str) -> str:
         """The checkpoint location of a streaming job."""
         return f"{self.root}/streams/{job}"

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from strata.functions.logic import differs, first_label, labels_where
-from strata.functions.times import wall_time
+from strata.functions.times import literal_like, wall_time
 from strata.operators.frames import named
 from strata.operators.latest import latest_per_key
 from strata.operators.merge import ACTION, INSERT, UPDATE
 from strata.operators.ordered import following, in_order, row_number
 
+# The columns that a snapshot adds to the rows.
+VERSION_COLUMNS = ("scd_id", "valid_from", "valid_to", "end_reason")
+
 # The values of ``end_reason``.
 REPLACED, DELETED = "replaced", "deleted"
 
@@ -69,11 +72,12 @@ def snapshot_changes(
     With ``close_missing_at``, the keys that ``rows`` lacks end at that moment, or at their start if
     that is later. A key that comes back starts no earlier than that moment and its deletion.
     """
-    time, start_before, end_before = F.col(change_column), F.col("_old.valid_from"), F.col("_old.valid_to")
+    time, time_type = F.col(change_column), rows.schema[change_column].dataType
+    start_before, end_before = F.col("_old.valid_from"), F.col("_old.valid_to")
     newest, how = open_versions(history), "left"
     start, deleted_at, is_missing = time, F.lit(None), F.isnull("_is_present")
     if close_missing_at:
-        now = wall_time(close_missing_at)
+        now = literal_like(close_missing_at, time_type)
         last_versions = history.where(F.isnull("valid_to") | (F.col("end_reason") == DELETED))
         newest, how = latest_per_key(last_versions.repartition(key), key, "valid_from"), "full"
         start = F.when(end_before.isNull() | time.isNull(), time).otherwise(F.greatest(time, end_before, now))
@@ -84,7 +88,7 @@ def snapshot_changes(
     opens = (start > start_before) | (start.isNotNull() & start_before.isNull())
     closes = start_before.isNotNull() & end_before.isNull() & (opens | is_missing)
 
-    opened = {name: F.col(name) for name in rows.columns} | _opened(key, start, rows.schema[change_column].dataType)
+    opened = {name: F.col(name) for name in rows.columns} | _opened(key, start, time_type)
     closed = {name: F.col("_old")[name] for name in opened} | {
         key: F.col(key),
         "valid_to": F.when(is_missing, deleted_at).otherwise(start),

@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from strata.operators.frames import Keys, as_names, hash_of, with_key_types
 from strata.runtime.sizing import fits_broadcast, input_bytes, is_small
 
+# A small target is narrowed only if it is this many times the size of the batch.
+WORTH_NARROWING = 8
+
 # The filter is a table of 64-bit words, one for about ten batch rows. The largest holds 32 MB of bits.
 BATCH_BYTES_PER_WORD = 256
 MIN_FILTER_WORDS, MAX_FILTER_WORDS = 2**18, 2**22
 
 
 def narrowed(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target's rows whose key is in the batch, and those that cannot be ruled out before a shuffle."""
-    words = _filter_words(target, batch)
-    return target.join(*_bloom_filter(target, batch, as_names(keys), words), "left_semi") if words else target
-
-
-def matching(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target's rows whose key is in the batch."""
+    """The target's rows whose key is in the batch, and any that cannot cheaply be ruled out before a shuffle."""
+    if is_small(target) and input_bytes(target) < WORTH_NARROWING * input_bytes(batch):
+        return target
     batch = batch.select(*as_names(keys))
-    return _join_on_keys(target if fits_broadcast(batch) else narrowed(target, batch, keys), batch, keys, "left_semi")
+    if fits_broadcast(batch):
+        return _join_on_keys(target, batch, keys, "left_semi")
+    words = _filter_words(batch)
+    return target.join(*_bloom_filter(target, batch, as_names(keys), words), "left_semi") if words else target
 
 
 def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys, condition: str = "true") -> DataFrame:
@@ -39,8 +41,7 @@ def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys, condition: str = "t
 
 def without(target: DataFrame, batch: DataFrame, keys: Keys, condition: str = "true") -> DataFrame:
     """:func:`unmatched` for a stored target most of which stays, and is cheaper to scan twice than to shuffle."""
-    words = _filter_words(target, batch)
-    if not words or fits_broadcast(batch):
+    if is_small(target) or fits_broadcast(batch) or not (words := _filter_words(batch)):
         return unmatched(target, batch, keys, condition)
     bloom_filter = _bloom_filter(target, batch, as_names(keys), words)
     ruled_out, in_doubt = target.join(*bloom_filter, "left_anti"), target.join(*bloom_filter, "left_semi")
@@ -59,10 +60,8 @@ def _join_on_keys(target: DataFrame, batch: DataFrame, keys: Keys, how: str, con
     return target.alias("target").join(batch.alias("batch"), F.expr(f"{same_key} AND ({condition})"), how)
 
 
-def _filter_words(target: DataFrame, batch: DataFrame) -> int:
-    """The size of the filter; 0 if the target is too small to need one, or the batch too large to fit one."""
-    if is_small(target):
-        return 0
+def _filter_words(batch: DataFrame) -> int:
+    """The size of the batch's filter; 0 if even the largest would let too much pass."""
     words = max(input_bytes(batch) // BATCH_BYTES_PER_WORD, MIN_FILTER_WORDS)
     return words if words <= MAX_FILTER_WORDS else 0
 

@@ -49,6 +49,16 @@ def deletes(target: DataFrame, present: DataFrame, keys: Keys) -> DataFrame:
     return unmatched(target.select(*keys).dropna(), present.select(*keys), keys).withColumn(ACTION, F.lit(DELETE))
 
 
+def corrections(target: DataFrame, wanted: DataFrame, keys: Keys, ignored: Keys = ()) -> DataFrame:
+    """The inserts, updates and deletes that make the target equal to ``wanted`` in all but the ``ignored`` columns."""
+    keys = as_names(keys)
+    values = F.struct(*(wanted.drop(*keys, *as_names(ignored)).columns or keys))
+    stored = target.dropna(subset=keys).select(*keys, values.alias("_stored"))
+    paired = wanted.dropna(subset=keys).withColumn("_is_wanted", F.lit(True)).join(stored, keys, "full")
+    actions = {DELETE: F.isnull("_is_wanted"), INSERT: F.isnull("_stored"), UPDATE: values != F.col("_stored")}
+    return paired.select(*wanted.columns, first_label(actions).alias(ACTION)).where(F.isnotnull(ACTION))
+
+
 def key_conflicts(target: DataFrame, batch: DataFrame, keys: Keys, **stats: Column) -> DataFrame:
     """The keys with several batch rows, with ``batch_rows`` and any other aggregates of these rows.
 

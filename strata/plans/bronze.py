@@ -13,12 +13,13 @@ from strata.functions.times import as_wall_time
 from strata.lake.layout import Lake
 from strata.lake.statements import MergeResult, merge_into
 from strata.lake.table import Table, Version
+from strata.operators.merge import corrections
 from strata.plans.entries import SHOP_ENTRIES, Entry
-from strata.plans.extract import extract_all, extract_changed, extract_children
+from strata.plans.extract import AUDIT_COLUMNS, extract_all, extract_changed, extract_children
 from strata.plans.runs import MERGE, REBUILD, LoadReport, last_load_time, load_marks, write_once
 from strata.runtime.scratch import Scratch
 from strata.runtime.session import run_together
-from strata.sources.base import Source
+from strata.sources.base import ChangeWindow, Source
 
 INCREMENTAL = "incremental"
 
@@ -105,7 +106,7 @@ def merge_changes(
             columns=columns,
             source_keys=source.read(entry.name) if entry.track_deletes else None,
             allow_drift=entry.allow_drift,
-            unique=entry.has_unique_key(source),
+            unique=entry.unique,
             marks=load_marks(load_time, MERGE, INCREMENTAL),
         )
 
@@ -117,6 +118,18 @@ def merge_own_columns(
     return merge_changes(source, table, entry, since, load_time, entry.columns or source.read(entry.name).columns)
 
 
+def repair(source: Source, table: Table, entry: Entry, load_time: datetime) -> Version:
+    """Make a merged table equal its source again, whatever the change times say.
+
+    Unlike a rebuild, this writes only the rows that are missing, stale or deleted, so the others keep
+    their load time and silver has only these to look at. The entry's key has to be unique.
+    """
+    entry.check(source)
+    base = table.version()
+    changes = corrections(table.read(base), extract_all(source, entry, load_time), entry.key, ignored=AUDIT_COLUMNS)
+    return table.apply(base, changes, entry.key, load_marks(load_time, MERGE, "repair"))
+
+
 def extract_cut(
     source: Source, lake: Lake, parent: Entry, children: Sequence[Entry], since: datetime, cut: datetime
 ) -> dict[str, Table]:
@@ -128,11 +141,11 @@ def extract_cut(
     tables = {entry.name: lake.table("extracts", entry.name) for entry in (parent, *children)}
     parent.check(source)
     tables[parent.name].replace(extract_changed(source, parent, cut, since, before=cut))
-    parents = tables[parent.name].read()
+    window, parents = ChangeWindow(parent.name, parent.change_column, since, cut), tables[parent.name].read()
 
     def write_children(entry: Entry) -> None:
         entry.check(source)
-        tables[entry.name].replace(extract_children(source, entry, parents, cut))
+        tables[entry.name].replace(extract_children(source, entry, window, parents, cut))
 
     run_together(lake.spark, (partial(write_children, entry) for entry in children))
     return tables

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from strata.errors import ConfigurationError
 from strata.operators.frames import Keys, as_names
 from strata.sources import shop
 from strata.sources.base import Source
-from strata.sources.shop import UPDATED_AT
+from strata.sources.shop import UPDATED_AT, SourceTable
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class Entry:
     change_column: the time of a row's last change, its own or its parent's. A table without one
         is rebuilt by every load.
     columns: the source columns to copy, in this order; by default all.
+    unique: the source keeps ``key`` unique, so loads need not check that.
     exact_money: keep decimals instead of turning them into doubles.
     track_deletes: also remove the rows that have vanished, at the cost of reading all source keys.
     allow_drift: let a merge add columns that are new in the source, and keep those that it lost.
@@ -39,10 +41,20 @@ class Entry:
     change_column: str | None = None
     parent: Parent | None = None
     columns: Sequence[str] | None = None
+    unique: bool = False
     exact_money: bool = False
     track_deletes: bool = False
     allow_drift: bool = False
 
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> Entry:
+        """An entry from its fields by name, such as one item of a JSON list."""
+        try:
+            parent = Parent(**settings["parent"]) if settings.get("parent") else None
+            return cls(**{**settings, "parent": parent})
+        except TypeError as error:
+            raise ConfigurationError(f"{dict(settings)} is not an entry: {error}") from error
+
     def check(self, source: Source) -> None:
         """Refuse the entry if the source lacks a column that it names, or differs from its declaration."""
         if self.change_column and not self.key:
@@ -58,10 +70,6 @@ class Entry:
         if self.change_column:
             _require(self.name, [self.change_column], self.parent.columns if self.parent else own)
 
-    def has_unique_key(self, source: Source) -> bool:
-        """Whether the merge key is the table's declared primary key, which the source itself keeps unique."""
-        return self.name in source.tables and as_names(self.key) == [source.tables[self.name].key]
-
 
 def _columns_of(source: Source, name: str) -> list[str]:
     source.check(name)
@@ -73,24 +81,27 @@ def _require(table: str, wanted: Sequence[str], present: Sequence[str]) -> None:
         raise ConfigurationError(f"{table} has no column {', '.join(missing)}; there are {', '.join(present)}")
 
 
+def _by_primary_key(table: SourceTable, **settings: Any) -> Entry:
+    return Entry(table.name, table.key, unique=True, **settings)
+
+
 _OF_USER = Parent(shop.USERS.name, shop.USERS.key, ("created_at", UPDATED_AT))
 _OF_ORDER = Parent(shop.ORDERS.name, shop.ORDERS.key, (UPDATED_AT,))
 
-USERS = Entry(shop.USERS.name, shop.USERS.key, UPDATED_AT)
-ADDRESSES = Entry(shop.ADDRESSES.name, shop.ADDRESSES.key, UPDATED_AT, _OF_USER)
-ORDERS = Entry(
-    shop.ORDERS.name,
-    shop.ORDERS.key,
-    UPDATED_AT,
+USERS = _by_primary_key(shop.USERS, change_column=UPDATED_AT)
+ADDRESSES = _by_primary_key(shop.ADDRESSES, change_column=UPDATED_AT, parent=_OF_USER)
+ORDERS = _by_primary_key(
+    shop.ORDERS,
+    change_column=UPDATED_AT,
     columns=("user_id", "order_id", "total_amount", "address_id", "order_date", "order_status", UPDATED_AT),
 )
-ORDER_ITEMS = Entry(shop.ORDER_ITEMS.name, shop.ORDER_ITEMS.key, UPDATED_AT, _OF_ORDER)
-PAYMENTS = Entry(shop.PAYMENTS.name, shop.PAYMENTS.key, UPDATED_AT, _OF_ORDER)
-SHIPPING = Entry(shop.SHIPPING.name, shop.SHIPPING.key, UPDATED_AT, _OF_ORDER)
+ORDER_ITEMS = _by_primary_key(shop.ORDER_ITEMS, change_column=UPDATED_AT, parent=_OF_ORDER)
+PAYMENTS = _by_primary_key(shop.PAYMENTS, change_column=UPDATED_AT, parent=_OF_ORDER)
+SHIPPING = _by_primary_key(shop.SHIPPING, change_column=UPDATED_AT, parent=_OF_ORDER)
 
 # The catalogue is small, and rebuilding it also takes out what was deleted.
-BRANDS = Entry(shop.BRANDS.name, shop.BRANDS.key)
-CATEGORIES = Entry(shop.CATEGORIES.name, shop.CATEGORIES.key)
-PRODUCTS = Entry(shop.PRODUCTS.name, shop.PRODUCTS.key)
+BRANDS = _by_primary_key(shop.BRANDS)
+CATEGORIES = _by_primary_key(shop.CATEGORIES)
+PRODUCTS = _by_primary_key(shop.PRODUCTS)
 
 SHOP_ENTRIES = (USERS, ADDRESSES, BRANDS, CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, SHIPPING)

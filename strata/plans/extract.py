@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StructField, TimestampType
+from pyspark.sql.types import DecimalType
 
-from strata.functions.times import day_of, instant, wall_time
+from strata.functions.times import instant
 from strata.operators.membership import narrowed
 from strata.operators.skew import lookup
 from strata.plans.entries import Entry
 from strata.runtime.scratch import stable
 from strata.runtime.sizing import fits_broadcast
-from strata.sources.base import Source
+from strata.sources.base import ChangeWindow, Source
 
 INGESTED_AT, SOURCE_SYSTEM = "_ingested_at", "_source_system"
+AUDIT_COLUMNS = (INGESTED_AT, SOURCE_SYSTEM)
 
 
 def extract_all(source: Source, entry: Entry, load_time: datetime) -> DataFrame:
@@ -40,16 +41,20 @@ def extract_changed(
 
     Changed parents are read first and staged by ``pin``, which tells how few they are.
     """
-    name = entry.parent.name if entry.parent else entry.name
-    changed = source.read_where(name, _is_within(source.schema(name)[entry.change_column], since, before))
-    if entry.parent:
-        return extract_children(source, entry, pin(changed.select(entry.parent.key, *entry.parent.columns)), load_time)
-    return _as_bronze(changed, source, entry, load_time)
+    if not entry.parent:
+        changed = source.changed(ChangeWindow(entry.name, entry.change_column, since, before))
+        return _as_bronze(changed, source, entry, load_time)
+    window = ChangeWindow(entry.parent.name, entry.change_column, since, before)
+    parents = pin(source.changed(window).select(entry.parent.key, *entry.parent.columns))
+    return extract_children(source, entry, window, parents, load_time)
 
 
-def extract_children(source: Source, entry: Entry, parents: DataFrame, load_time: datetime) -> DataFrame:
-    """The rows that belong to some of the parents. The others are ruled out before any shuffle."""
-    rows, parents = source.read(entry.name), parents.select(entry.parent.key, *entry.parent.columns)
+def extract_children(
+    source: Source, entry: Entry, window: ChangeWindow, parents: DataFrame, load_time: datetime
+) -> DataFrame:
+    """The rows that belong to the ``parents`` found in a window. The others are ruled out before any shuffle."""
+    rows = source.children_of_changed(entry.name, entry.parent.key, window)
+    parents = parents.select(entry.parent.key, *entry.parent.columns)
     if not fits_broadcast(parents):
         rows = narrowed(rows, parents, entry.parent.key)
     return _as_bronze(_with_parent(rows, parents, entry, "inner"), source, entry, load_time)
@@ -61,18 +66,6 @@ def _with_parent(rows: DataFrame, parents: DataFrame, entry: Entry, how: str) ->
     return lookup(own, borrowed, entry.parent.key, entry.key or own.columns, how)
 
 
-def _is_within(column: StructField, since: datetime, before: datetime | None) -> Column:
-    """Compared in the column's own type, so that the source can apply the condition."""
-
-    def bound(moment: datetime) -> Column:
-        if isinstance(column.dataType, TimestampType):
-            return instant(moment)
-        return day_of(wall_time(moment)) if isinstance(column.dataType, DateType) else wall_time(moment)
-
-    time = F.col(column.name)
-    return time >= bound(since) if before is None else (time >= bound(since)) & (time < bound(before))
-
-
 def _as_bronze(rows: DataFrame, source: Source, entry: Entry, load_time: datetime) -> DataFrame:
     if entry.columns:
         rows = rows.select(*entry.columns, *(entry.parent.columns if entry.parent else ()))

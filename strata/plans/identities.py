@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.identifiers import canonical_email, is_valid_phone, normalise_phone, parse_order_id, phone_form
+from strata.functions.text import folded
 from strata.operators.components import linked_groups
 from strata.operators.constraints import flag_copies
 from strata.operators.skew import lookup, with_group_stats
@@ -47,6 +48,14 @@ def address_lists(source: Source) -> DataFrame:
     return owned.groupBy(USERS.key).agg(ids.alias("address_ids"), F.count("*").alias("address_count"))
 
 
+def repeated_addresses(source: Source) -> DataFrame:
+    """Each address with the first one of its user that reads the same, whatever the case and padding."""
+    text = ("province", "city", "postal_code", "full_address")
+    comparable = source[ADDRESSES].withColumns({name: folded(name) for name in text})
+    flagged = flag_copies(comparable, ADDRESSES.key, USERS.key, text)
+    return flagged.drop(*text).withColumnRenamed("first_key", "first_address_id")
+
+
 def parsed_order_ids(source: Source) -> DataFrame:
     """Every known order id with its parts, if it is well formed, and how many ids use the same counter."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from strata.functions.times import day_of, month_of
 from strata.lake.derived import refresh_sums
 from strata.lake.layout import Lake
 from strata.lake.statements import merge_latest
+from strata.operators.history import valid_at
 from strata.operators.skew import lookup
+from strata.plans.silver import SHOP_FACTS
 from strata.runtime.scratch import stable
 from strata.sources.base import Source
 from strata.sources.shop import (
@@ -21,6 +25,7 @@ from strata.sources.shop import (
     CATEGORIES,
     CHANGE_ID,
     COMPLETED,
+    DELIVERED,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
@@ -101,6 +106,17 @@ def customer_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def order_book(lake: Lake, moment: datetime) -> DataFrame:
+    """Every order as silver shows it at a moment, with the lines and shipments that it had then."""
+    orders, lines, shipments = (lake.silver(fact.name).read().where(valid_at(moment)) for fact in SHOP_FACTS)
+    goods = lines.groupBy(ORDERS.key).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    parcels = shipments.groupBy(ORDERS.key).agg(
+        F.count("*").alias("shipments"), F.count_if(F.col("shipping_status") == DELIVERED).alias("delivered")
+    )
+    states = orders.select(ORDERS.key, "order_status", "total_amount")
+    return states.join(goods, ORDERS.key, "left").join(parcels, ORDERS.key, "left").fillna(0)
+
+
 class DailyRevenue:
     """A stored summary of orders per day and cleaned status, kept current from batches of changes.
 

@@ -7,23 +7,22 @@ large tables are read once to train and once to score.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.logic import first_label
 from strata.functions.money import line_amount, or_zero
 from strata.functions.text import folded, is_label
-from strata.functions.times import seconds_between, wall_time
+from strata.functions.times import SECONDS_PER_DAY, seconds_between, wall_time
 from strata.lake.table import Table
 from strata.operators.skew import lookup
 from strata.plans.totals import distinct_lines
@@ -38,7 +37,6 @@ TRAIN, TEST = "train", "test"
 # The commonest traits get a coefficient each; a rarer one adds nothing to an estimate.
 MAX_TRAITS = 1000
 REGULARISATION = 0.001
-SECONDS_PER_DAY = 86_400
 
 
 @dataclass(frozen=True)
@@ -57,17 +55,14 @@ def estimate_shipping_costs(source: Source, estimates: Table, test_from: datetim
     """
     with Scratch() as scratch:
         shipments = scratch.stage(_shipment_features(source, test_from))
-        cases = scratch.stage(_training_cases(shipments))
-        median_cost = cases.agg(F.percentile("label", 0.5, "weight")).first()[0]
+        median_cost = shipments.where(F.col("data_role") == TRAIN).agg(F.percentile_approx("label", 0.5)).first()[0]
         if median_cost is None:
-            scored = shipments.withColumn("estimated_cost", F.lit(None).cast("double"))
+            cost = F.lit(None).cast("double")
         else:
             regression = LinearRegression(weightCol="weight", regParam=REGULARISATION, solver="normal")
-            predicted = _fit_and_score(regression, cases, shipments)
-            scored = predicted.withColumn("estimated_cost", F.greatest("prediction", F.lit(0.0)))
-        stored = estimates.replace(
-            scored.select(SHIPPING.key, "data_role", "estimated_cost", F.col("label").alias("shipping_cost"))
-        )
+            cost = F.greatest(_fitted_formula(regression, scratch.stage(_training_cases(shipments))), F.lit(0.0))
+        columns = (SHIPPING.key, "data_role", cost.alias("estimated_cost"), F.col("label").alias("shipping_cost"))
+        stored = estimates.replace(shipments.select(*columns))
 
     def error_of(guess: Column) -> Column:
         return F.avg(F.abs(F.col("shipping_cost") - guess))
@@ -87,14 +82,13 @@ def score_cancel_risk(source: Source, scores: Table, test_from: datetime) -> Ass
         cases = scratch.stage(_training_cases(orders))
         outcomes = dict(cases.groupBy("label").sum("weight").collect())
         if len(outcomes) == 2:
-            classifier = LogisticRegression(weightCol="weight", regParam=REGULARISATION)
-            predicted = _fit_and_score(classifier, cases, orders)
-            scored = predicted.withColumn("cancel_risk", vector_to_array("probability")[1])
+            classifier = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=REGULARISATION)
+            risk = 1 / (1 + F.exp(-_fitted_formula(classifier, cases)))
         else:
             # Nothing tells orders apart, so all get the rate seen, drawn towards a half while few were seen.
-            rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
-            scored = orders.withColumn("cancel_risk", F.lit(rate))
-        stored = scores.replace(scored.select(ORDERS.key, "data_role", "cancel_risk", F.col("label").alias("cancelled")))
+            risk = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
+        columns = (ORDERS.key, "data_role", risk.alias("cancel_risk"), F.col("label").alias("cancelled"))
+        stored = scores.replace(orders.select(*columns))
 
     tested = scores.read(stored).where(F.col("data_role") == TEST).groupBy("cancel_risk", "cancelled").count()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_risk", labelCol="cancelled", weightCol="count")
@@ -163,11 +157,17 @@ def _training_cases(features: DataFrame) -> DataFrame:
     return features.where(F.col("data_role") == TRAIN).groupBy(*case).agg(F.count("*").alias("weight"))
 
 
-def _fit_and_score(estimator: Estimator, cases: DataFrame, rows: DataFrame) -> DataFrame:
+def _fitted_formula(estimator: Estimator, cases: DataFrame) -> Column:
+    """Fit a linear model and return its weighted sum as an expression, which scores rows without building vectors."""
     numbers = cases.drop("traits", "label", "weight").columns
     encoder = CountVectorizer(inputCol="traits", outputCol="encoded", vocabSize=MAX_TRAITS, binary=True)
-    assembler = VectorAssembler(inputCols=["encoded", *numbers], outputCol="features")
-    return Pipeline(stages=[encoder, assembler, estimator]).fit(cases).transform(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, "encoded"], outputCol="features")
+    encoding, _, model = Pipeline(stages=[encoder, assembler, estimator]).fit(cases).stages
+
+    weights = dict(zip([*numbers, *encoding.vocabulary], model.coefficients.toArray().tolist(), strict=True))
+    of_numbers = sum((F.col(name) * weights.pop(name) for name in numbers), F.lit(model.intercept))
+    of_trait = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+    return F.aggregate("traits", of_numbers, lambda total, trait: total + or_zero(of_trait[trait]))
 
 
 def _reported(table: Table, assessment: Assessment) -> Assessment:

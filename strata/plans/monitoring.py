@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.logic import first_label
-from strata.functions.times import EPOCH, day_of, seconds_between
+from strata.functions.times import EPOCH, SECONDS_PER_HOUR, day_of, month_of, seconds_between
 from strata.lake.table import Table, Version
 from strata.operators.frames import as_names, from_rows, labelled, union_all
 from strata.operators.history_audit import column_changes, ignored_writes
 from strata.operators.merge import compare_rows, preview_merge
 from strata.operators.sketches import exact_percentile
 from strata.plans.entries import Entry
-from strata.plans.extract import INGESTED_AT, SOURCE_SYSTEM, extract_all
+from strata.plans.extract import AUDIT_COLUMNS, INGESTED_AT, extract_all
 from strata.runtime.scratch import stable
 from strata.runtime.session import run_together
 from strata.sources.base import Source
@@ -58,12 +58,11 @@ def bronze_drift(source: Source, table: Table, entry: Entry) -> DataFrame:
     ``problem`` is ``missing``, ``stale`` or ``deleted``. ``cause`` tells why the filter on the change
     time let a source row slip: it has no such time, or the time was too old when the row was committed.
     """
-    expected = extract_all(source, entry, load_time=EPOCH).drop(INGESTED_AT, SOURCE_SYSTEM)
     time = F.col("new")[entry.change_column]
     problem = first_label({"missing": F.isnull("old"), "deleted": F.isnull("new")}, otherwise="stale")
     cause = first_label({"late_time": time.isNotNull(), "null_time": F.isnotnull("new")})
     return (
-        compare_rows(table.read(), expected, entry.key)
+        compare_rows(table.read(), _expected_rows(source, entry), entry.key)
         .where("comparison != 'identical'")
         .select(
             *as_names(entry.key),
@@ -75,6 +74,45 @@ def bronze_drift(source: Source, table: Table, entry: Entry) -> DataFrame:
     )
 
 
+def bronze_checksums(source: Source, table: Table, entry: Entry) -> DataFrame:
+    """Per month of the change time, the rows of the source and of bronze, and whether their checksums agree.
+
+    Unlike :func:`bronze_drift` this joins no rows and shuffles only sums, so it can follow every load.
+    """
+    expected = _expected_rows(source, entry)
+    # A null adds nothing to a hash, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns))
+
+    def hashed(rows: DataFrame, in_source: bool) -> DataFrame:
+        month = month_of(entry.change_column).alias("change_month")
+        return rows.select(month, F.lit(in_source).alias("in_source"), row_hash.alias("row_hash"))
+
+    both = hashed(expected, True).unionByName(hashed(table.read(), False))
+    return both.groupBy("change_month").agg(
+        F.count_if("in_source").alias("source_rows"),
+        F.count_if(~F.col("in_source")).alias("bronze_rows"),
+        (F.bit_xor("row_hash") == 0).alias("agrees"),
+    )
+
+
+def lookback_coverage(export: Export, hours: Sequence[int]) -> DataFrame:
+    """Per log and lookback, the changes that the load after their commit day would catch, and those it would miss.
+
+    That load takes the change times from ``lookback_hours`` before the day began. A null time is always missed.
+    """
+    hours_behind = F.ceil(seconds_between(UPDATED_AT, F.col("commit_date").cast("timestamp_ntz")) / SECONDS_PER_HOUR)
+    caught = (F.struct(F.lit(h).alias("lookback_hours"), F.count_if(F.col("behind") <= h).alias("caught")) for h in hours)
+    per_log = (
+        _distinct_changes(export)
+        .withColumn("behind", hours_behind)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("changes"), F.array(*caught).alias("caught"))
+    )
+    return per_log.select("table_name", "changes", F.inline("caught")).selectExpr(
+        "table_name", "lookback_hours", "caught", "changes - caught AS missed"
+    )
+
+
 def writes_lost_to_snapshots(export: Export, table: SourceTable) -> DataFrame:
     """The logged writes whose change time would open no version, and whether a real edit is lost with them."""
     content = [name for name in table.columns if name not in (table.key, UPDATED_AT)]
@@ -95,15 +133,8 @@ def changed_columns(export: Export) -> DataFrame:
 
 def change_lags(export: Export) -> DataFrame:
     """Per log and commit day, how far change times lag behind commits. A safe lookback exceeds the lags."""
-    logs = (table.log for table in _logged_tables(export) if UPDATED_AT in table.columns)
-    times = (labelled(export.read(log).select(CHANGE_ID, COMMITTED_AT, UPDATED_AT), table_name=log) for log in logs)
-    changes = stable(
-        union_all(times)
-        .groupBy("table_name", CHANGE_ID, COMMITTED_AT, UPDATED_AT)
-        .agg(F.count("*").alias("deliveries"))
-        .withColumn("commit_date", day_of(COMMITTED_AT))
-        .withColumn("lag", seconds_between(UPDATED_AT, COMMITTED_AT).cast("double"))
-    )
+    lag = seconds_between(UPDATED_AT, COMMITTED_AT).cast("double")
+    changes = stable(_distinct_changes(export).withColumn("lag", lag))
     day = ["table_name", "commit_date"]
     counts = changes.groupBy(*day).agg(
         F.sum("deliveries").alias("delivered_rows"),
@@ -141,5 +172,21 @@ def volume_anomalies(source: Source, first_day: date, last_day: date) -> DataFra
     return judged.withColumn("verdict", first_label(verdicts, otherwise="normal"))
 
 
+def _expected_rows(source: Source, entry: Entry) -> DataFrame:
+    return extract_all(source, entry, load_time=EPOCH).drop(*AUDIT_COLUMNS)
+
+
+def _distinct_changes(export: Export) -> DataFrame:
+    """The times of each change in the logs that have a change time, and how often it was delivered."""
+    logs = (table.log for table in _logged_tables(export) if UPDATED_AT in table.columns)
+    times = (labelled(export.read(log).select(CHANGE_ID, COMMITTED_AT, UPDATED_AT), table_name=log) for log in logs)
+    return (
+        union_all(times)
+        .groupBy("table_name", CHANGE_ID, COMMITTED_AT, UPDATED_AT)
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("commit_date", day_of(COMMITTED_AT))
+    )
+
+
 def _logged_tables(export: Export) -> list[SourceTable]:
     return [table for table in export.tables.values() if table.log]

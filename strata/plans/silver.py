@@ -6,12 +6,12 @@ Descriptive text is cut to the width of its column.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import or_zero
@@ -27,6 +27,7 @@ from strata.plans.entries import Entry
 from strata.plans.extract import INGESTED_AT, SOURCE_SYSTEM
 from strata.plans.runs import SNAPSHOT, LoadReport, load_marks, write_once
 from strata.runtime.session import run_together
+from strata.sources.shop import ORDER_ITEMS, SHIPPING, UPDATED_AT
 
 # Widths of silver's text columns, in characters.
 LABEL_WIDTH = 15
@@ -38,12 +39,14 @@ SOURCE_SYSTEM_WIDTH = 100
 class Fact:
     """A silver history of a bronze table, versioned by that table's single key column and change time.
 
-    ``conform`` cleans the bronze rows; it keeps the key, the change time and one row per row.
+    conform: cleans the bronze rows; it keeps the key, the change time and one row per row.
+    close_deleted: end the versions of rows that bronze no longer has, at the cost of reading all of it.
     """
 
     name: str
     bronze: Entry
     conform: Callable[[DataFrame], DataFrame]
+    close_deleted: bool = False
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
@@ -71,20 +74,25 @@ def narrow_shipments(shipments: DataFrame) -> DataFrame:
 
 def conform_orders(bronze: DataFrame) -> DataFrame:
     narrow = clean_orders(bronze).withColumn("order_status", cut_to("order_status", LABEL_WIDTH))
-    return narrow.withColumns(_silver_types("user_id", "address_id"))
+    return _as_fact(narrow, entries.ORDERS.columns, integer_ids=("user_id", "address_id"))
 
 
 def conform_order_items(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumns(_silver_types("item_id", "product_id"))
+    return _as_fact(bronze, ORDER_ITEMS.columns, integer_ids=("item_id", "product_id"))
 
 
 def conform_shipping(bronze: DataFrame) -> DataFrame:
-    return narrow_shipments(bronze).withColumns(_silver_types("shipping_id"))
+    return _as_fact(narrow_shipments(bronze), SHIPPING.columns, integer_ids=("shipping_id",))
 
 
-def _silver_types(*integer_ids: str) -> dict[str, Column]:
-    audit = {INGESTED_AT: utc_wall_time(INGESTED_AT), SOURCE_SYSTEM: cut_to(SOURCE_SYSTEM, SOURCE_SYSTEM_WIDTH)}
-    return audit | {name: F.col(name).cast("string") for name in integer_ids}
+def _as_fact(rows: DataFrame, columns: Iterable[str], integer_ids: Sequence[str]) -> DataFrame:
+    """Only the named columns, so that a new one in bronze does not disturb the history."""
+    own = dict.fromkeys([*columns, UPDATED_AT])
+    return rows.select(
+        *(F.col(name).cast("string") if name in integer_ids else name for name in own),
+        utc_wall_time(INGESTED_AT).alias(INGESTED_AT),
+        cut_to(SOURCE_SYSTEM, SOURCE_SYSTEM_WIDTH).alias(SOURCE_SYSTEM),
+    )
 
 
 FACT_ORDERS = Fact("fact_orders", entries.ORDERS, conform_orders)
@@ -108,13 +116,20 @@ def load_silver(lake: Lake, load_time: datetime, facts: Iterable[Fact] = SHOP_FA
 
 def _snapshot_fact(lake: Lake, fact: Fact, load_time: datetime) -> LoadReport:
     history, entry = lake.silver(fact.name), fact.bronze
+    bronze = lake.bronze(entry.name)
 
     def write() -> Version:
-        new = unseen(lake.bronze(entry.name), history)
-        marks = {**new.marks, **load_marks(load_time, SNAPSHOT, "incremental" if new.seen else "whole_table")}
-        # The shop's keys are primary keys of the source; those of other tables are checked.
-        unique = entry in entries.SHOP_ENTRIES
-        return snapshot(history, fact.conform(new.rows), entry.key, entry.change_column, unique=unique, marks=marks)
+        new = unseen(bronze, history)
+        reason = "incremental" if new.seen and not fact.close_deleted else "whole_table"
+        return snapshot(
+            history,
+            fact.conform(bronze.read() if fact.close_deleted else new.rows),
+            entry.key,
+            entry.change_column,
+            close_missing_at=load_time if fact.close_deleted else None,
+            unique=entry.unique,
+            marks={**new.marks, **load_marks(load_time, SNAPSHOT, reason)},
+        )
 
     return write_once(history, fact.name, load_time, write)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import TOTAL_TYPE, or_zero
 from strata.functions.text import clean_text
-from strata.functions.times import wall_time
+from strata.functions.times import SECONDS_PER_HOUR, wall_time
 from strata.lake.table import Table
 from strata.operators.history import versions_by_content, versions_by_time
 from strata.operators.temporal import as_of_join, daily_levels, overlap_join, state_transitions
@@ -23,8 +23,6 @@ from strata.runtime.session import run_together
 from strata.sources.export import Export
 from strata.sources.shop import CHANGE_ID, COMMITTED_AT, ORDERS, SHIPPING, UPDATED_AT
 
-SECONDS_PER_HOUR = 3600
-
 
 def order_versions(export: Export, *columns: str) -> DataFrame:
     """Every version of every order, with the given columns raw: one per change time, the last write winning."""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.logic import first_label
 from strata.functions.money import TOTAL_TYPE, line_amount, or_zero, strict_sum
-from strata.functions.text import is_label
+from strata.functions.text import clean_text, is_label
 from strata.operators.constraints import flag_copies
 from strata.operators.skew import gathered_by, lookup
 from strata.sources.base import Source
-from strata.sources.shop import CANCELLED, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPPING
+from strata.sources.shop import CANCELLED, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SHIPPING, SUCCESS
 
 # Lines of one order that agree in these columns look like one line inserted twice.
 LINE_CONTENT = ("product_id", "quantity", "unit_price_at_purchase")
@@ -38,6 +38,24 @@ def repeated_lines(source: Source) -> DataFrame:
     return flagged.drop(*LINE_CONTENT).withColumnRenamed("first_key", "first_item_id")
 
 
+def double_charges(source: Source) -> DataFrame:
+    """The orders with more than one successful payment, and the amount charged in excess if each was in full.
+
+    Payments with the same method and time (``distinct_payments`` is 1) are more likely one payment recorded twice.
+    """
+    paid = source[PAYMENTS].where(is_label("payment_status", SUCCESS)).dropna(subset=[ORDERS.key])
+    repeated = (
+        gathered_by(paid, ORDERS.key)
+        .groupBy(ORDERS.key, clean_text("payment_method"), "payment_date")
+        .count()
+        .groupBy(ORDERS.key)
+        .agg(F.sum("count").alias("payments"), F.count("*").alias("distinct_payments"))
+        .where("payments > 1")
+    )
+    excess = ((F.col("payments") - 1) * F.col("total_amount")).cast(TOTAL_TYPE).alias("excess_amount")
+    return repeated.join(source[ORDERS], ORDERS.key).select(*repeated.columns, excess)
+
+
 def distinct_lines(source: Source) -> DataFrame:
     """One row per order and content of a line, with the number of lines that have it (``copies``)."""
     lines = gathered_by(source[ORDER_ITEMS].dropna(subset=[ORDERS.key]), ORDERS.key)

@@ -33,6 +33,19 @@ DUPLICATE_ORDER_LINES_SQL = """
     FROM order_items WINDOW alike AS (PARTITION BY order_id, product_id, quantity, unit_price_at_purchase)"""
 
 
+def double_charged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were paid successfully more than once, and by how much too much."""
+    return totals.double_charges(Export(spark, data_dir))
+
+
+DOUBLE_CHARGED_ORDERS_SQL = f"""
+    SELECT order_id, count(*) AS payments,
+        count(DISTINCT ({sql.clean("payment_method")}, payment_date)) AS distinct_payments,
+        {sql.money("sum(total_amount) - max(total_amount)")} AS excess_amount
+    FROM payments JOIN shop_orders USING (order_id) WHERE {sql.folded("payment_status")} = 'success'
+    GROUP BY order_id HAVING count(*) > 1"""
+
+
 def _sums_sql(rows: str, amount: str) -> str:
     """Per order, the number of rows and their sum, which is null if one of them is."""
     return f"""(

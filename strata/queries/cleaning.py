@@ -124,3 +124,16 @@ def address_book(spark: SparkSession, data_dir: str) -> DataFrame:
 ADDRESS_BOOK_SQL = """
     SELECT user_id, list(address_id ORDER BY address_id) AS address_ids, count(*) AS address_count
     FROM user_addresses JOIN users USING (user_id) GROUP BY user_id"""
+
+
+def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address, with the id to use in its place if its user has saved it before."""
+    return identities.repeated_addresses(Export(spark, data_dir))
+
+
+DUPLICATE_ADDRESSES_SQL = f"""
+    SELECT address_id, user_id, if(user_id IS NULL, 1, count(*) OVER alike) AS copies,
+        if(user_id IS NULL, address_id, min(address_id) OVER alike) AS first_address_id,
+        address_id != first_address_id AS is_repeat
+    FROM user_addresses WINDOW alike AS (
+        PARTITION BY user_id, {", ".join(map(sql.folded, ("province", "city", "postal_code", "full_address")))})"""

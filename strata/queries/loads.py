@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake.layout import Lake
 from strata.operators.frames import from_rows
-from strata.plans import entries, silver
+from strata.plans import entries, marts, silver
 from strata.plans.bronze import load_table
 from strata.plans.daily import catch_up, run_daily_load
 from strata.plans.runs import report_frame
@@ -202,15 +202,19 @@ def bronze_categories_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_CATEGORIES_REBUILD_SQL = f"SELECT * FROM {sql.seen(shop.CATEGORIES, WEEK_END)}"
 
 
-def _silver_after_three_loads(spark: SparkSession, data_dir: str, fact: silver.Fact) -> DataFrame:
+def _lake_after_three_loads(spark: SparkSession, data_dir: str, *facts: silver.Fact) -> Lake:
     export, lake = Export(spark, data_dir), Lake.temporary(spark)
     for source, interval_start, load_time in (
         (export, EXPORTED_AT, EXPORTED_AT),
         (export.replayed(before=MIDWEEK), EXPORTED_AT, MIDWEEK),
         (export.replayed(), MIDWEEK, WEEK_END),
     ):
-        run_daily_load(source, lake, interval_start, load_time, entries=[fact.bronze], facts=[fact])
-    return lake.silver(fact.name).read().drop("end_reason")
+        run_daily_load(source, lake, interval_start, load_time, entries=[fact.bronze for fact in facts], facts=facts)
+    return lake
+
+
+def _silver_after_three_loads(spark: SparkSession, data_dir: str, fact: silver.Fact) -> DataFrame:
+    return _lake_after_three_loads(spark, data_dir, fact).silver(fact.name).read().drop("end_reason")
 
 
 def _silver_sql(table: shop.SourceTable, columns: str) -> str:
@@ -257,3 +261,23 @@ SILVER_SHIPPING_SNAPSHOT_SQL = _silver_sql(
     tracking_number[:15] AS tracking_number, shipping_cost::DOUBLE AS shipping_cost,
     {sql.clean("shipping_status")}[:15] AS shipping_status""",
 )
+
+
+def silver_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its lines and shipments as they stood at midweek, joined from the three silver histories."""
+    return marts.order_book(_lake_after_three_loads(spark, data_dir, *silver.SHOP_FACTS), MIDWEEK)
+
+
+_AT_MIDWEEK = f"valid_from <= '{MIDWEEK}' AND (valid_to IS NULL OR valid_to > '{MIDWEEK}')"
+
+SILVER_ORDER_BOOK_SQL = f"""
+    WITH goods AS (
+        SELECT order_id, count(*) AS n, sum(quantity) AS units
+        FROM ({SILVER_ORDER_ITEMS_SNAPSHOT_SQL}) WHERE {_AT_MIDWEEK} GROUP BY ALL),
+    parcels AS (
+        SELECT order_id, count(*) AS n, count(*) FILTER (shipping_status = 'Delivered') AS delivered
+        FROM ({SILVER_SHIPPING_SNAPSHOT_SQL}) WHERE {_AT_MIDWEEK} GROUP BY ALL)
+    SELECT order_id, order_status, total_amount, coalesce(goods.n, 0) AS line_count,
+        coalesce(units, 0)::BIGINT AS units, coalesce(parcels.n, 0) AS shipments, coalesce(delivered, 0) AS delivered
+    FROM ({SILVER_ORDERS_SNAPSHOT_SQL}) LEFT JOIN goods USING (order_id) LEFT JOIN parcels USING (order_id)
+    WHERE {_AT_MIDWEEK}"""

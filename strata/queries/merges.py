@@ -13,6 +13,7 @@ from strata.errors import RepeatedKeyError
 from strata.functions.times import utc_wall_time, wall_time
 from strata.lake.layout import Lake
 from strata.lake.statements import merge_into
+from strata.lake.table import Table
 from strata.operators.constraints import flag_known
 from strata.operators.frames import labelled, union_all
 from strata.operators.latest import latest_per_key
@@ -37,6 +38,7 @@ from strata.sources.shop import (
 )
 
 COMPLETION_TIME = datetime(2026, 3, 28, 12)
+REPAIR_TIME = WEEK_END + timedelta(days=1)
 LOOKBACK = bronze.Lookback(timedelta(hours=72))
 
 _EXACT_ORDERS = replace(entries.ORDERS, exact_money=True)
@@ -214,25 +216,62 @@ CONSISTENT_CUT_EXTRACT_SQL = sql.union(
 )
 
 
-def bronze_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the week's changed orders into bronze, and list the orders that the change-time filter missed."""
-    export, table = Export(spark, data_dir), Lake.temporary(spark).bronze(ORDERS.name)
+def _orders_after_merge(export: Export) -> Table:
+    table = Lake.temporary(export.spark).bronze(ORDERS.name)
     bronze.rebuild(export, table, _EXACT_ORDERS, EXPORTED_AT)
     bronze.merge_changes(export.replayed(), table, _EXACT_ORDERS, EXPORTED_AT, WEEK_END)
-    return monitoring.bronze_drift(export.replayed(), table, _EXACT_ORDERS)
+    return table
+
 
+def bronze_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the week's changed orders into bronze, and list the orders that the change-time filter missed."""
+    export = Export(spark, data_dir)
+    return monitoring.bronze_drift(export.replayed(), _orders_after_merge(export), _EXACT_ORDERS)
 
+
+_SOURCE_AND_BRONZE = f"""
+    WITH source AS {sql.latest(ORDERS)}, changed AS (FROM source WHERE updated_at >= '{EXPORTED_AT}'),
+    bronze AS {sql.merged("shop_orders", "changed", "order_id")}"""
 _DIFFERENCES = ", ".join(f"if(s.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(ORDERS.columns))
 
-BRONZE_DRIFT_AUDIT_SQL = f"""
-    WITH source AS {sql.latest(ORDERS)}, changed AS (FROM source WHERE updated_at >= '{EXPORTED_AT}')
+BRONZE_DRIFT_AUDIT_SQL = f"""{_SOURCE_AND_BRONZE}
     SELECT s.order_id, if(b.order_id IS NULL, 'missing', 'stale') AS problem,
         [name FOR name IN [{_DIFFERENCES}] IF name IS NOT NULL AND b.order_id IS NOT NULL] AS differing_columns,
         if(s.updated_at IS NULL, 'null_time', 'late_time') AS cause, s.updated_at AS source_updated_at
-    FROM source AS s LEFT JOIN {sql.merged("shop_orders", "changed", "order_id")} AS b ON b.order_id = s.order_id
+    FROM source AS s LEFT JOIN bronze AS b ON b.order_id = s.order_id
     WHERE problem = 'missing' OR len(differing_columns) > 0"""
 
 
+def bronze_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the week's changed orders into bronze, and tell by checksums in which months it differs from the source."""
+    export = Export(spark, data_dir)
+    return monitoring.bronze_checksums(export.replayed(), _orders_after_merge(export), _EXACT_ORDERS)
+
+
+BRONZE_CHECKSUM_AUDIT_SQL = f"""{_SOURCE_AND_BRONZE},
+    sides AS (
+        SELECT * EXCLUDE (side), count(*) FILTER (side = 1) AS in_source, count(*) FILTER (side = 2) AS in_bronze
+        FROM (SELECT *, 1 AS side FROM source UNION ALL BY NAME SELECT *, 2 AS side FROM bronze) GROUP BY ALL)
+    SELECT date_trunc('month', updated_at)::DATE AS change_month, sum(in_source)::BIGINT AS source_rows,
+        sum(in_bronze)::BIGINT AS bronze_rows, bool_and(in_source = in_bronze) AS agrees
+    FROM sides GROUP BY ALL"""
+
+
+def bronze_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze orders after the week's merge and a repair, a day later, of just the rows that the merge missed."""
+    export = Export(spark, data_dir)
+    table = _orders_after_merge(export)
+    bronze.repair(export.replayed(), table, _EXACT_ORDERS, REPAIR_TIME)
+    return table.read().select(*ORDERS.columns, utc_wall_time(INGESTED_AT).alias("loaded_at"))
+
+
+BRONZE_DRIFT_REPAIR_SQL = f"""{_SOURCE_AND_BRONZE}
+    SELECT *, CASE WHEN updated_at >= '{EXPORTED_AT}' THEN TIMESTAMP '{WEEK_END}'
+        WHEN order_id IN (SELECT order_id FROM (FROM source EXCEPT FROM bronze)) THEN TIMESTAMP '{REPAIR_TIME}'
+        ELSE TIMESTAMP '{EXPORTED_AT}' END AS loaded_at
+    FROM source"""
+
+
 def validated_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the latest orders between a clean table and a quarantine, and list both with the reasons."""
     export, lake = Export(spark, data_dir), Lake.temporary(spark)

@@ -13,6 +13,7 @@ from strata.sources.export import Export
 from strata.sources.shop import ORDERS, SHIPPING, SHOP_TABLES, USERS
 
 LAST_EXPORTED_DAY = EXPORTED_AT.date() - timedelta(days=1)
+LOOKBACK_HOURS = (0, 1, 6, 24, 72, 120)
 
 
 def source_table_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,21 @@ CHANGE_LAG_PROFILE_SQL = sql.union(
 )
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged changes a daily load would catch and miss with each of several lookbacks."""
+    return monitoring.lookback_coverage(Export(spark, data_dir), LOOKBACK_HOURS)
+
+
+LOOKBACK_COVERAGE_SQL = sql.union(
+    f"""SELECT '{log}' AS table_name, {hours} AS lookback_hours,
+        count(*) FILTER (updated_at >= committed_at::DATE - INTERVAL {hours} HOUR) AS caught,
+        count(*) - caught AS missed
+    FROM (SELECT DISTINCT * FROM {log}) HAVING count(*) > 0"""
+    for log in (ORDERS.log, USERS.log)
+    for hours in LOOKBACK_HOURS
+)
+
+
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each table received per day, flagged where that is far from usual for the weekday."""
     return monitoring.volume_anomalies(Export(spark, data_dir), SHOP_OPENED, LAST_EXPORTED_DAY)

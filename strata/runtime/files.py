@@ -21,6 +21,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self.join(name)))
 
+    def find(self, pattern: str) -> list[list[str]]:
+        """The paths below this folder that match a glob pattern, each as a list of names."""
+        found = self._fs.globStatus(self._to_path(self.join(pattern))) or ()
+        depth = pattern.count("/") + 1
+        return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.join(name)))
         try:

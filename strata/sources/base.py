@@ -4,15 +4,34 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from strata.errors import MissingTableError, SchemaError
+from strata.functions.times import literal_like
 from strata.sources.shop import SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
 
+@dataclass(frozen=True)
+class ChangeWindow:
+    """The rows of ``table`` whose change time, in ``column``, lies in ``[since, before)``. A null time never does."""
+
+    table: str
+    column: str
+    since: datetime
+    before: datetime | None = None
+
+    def condition(self, schema: StructType) -> Column:
+        """Compared in the column's own type, so that the condition can be pushed down."""
+        time, kind = F.col(self.column), schema[self.column].dataType
+        has_begun = time >= literal_like(self.since, kind)
+        return has_begun if self.before is None else has_begun & (time < literal_like(self.before, kind))
+
+
 class Source(ABC):
     """A set of named tables. Declared ``tables`` are read with their declared types, others as found.
 
@@ -31,9 +50,13 @@ class Source(ABC):
     def __getitem__(self, table: SourceTable) -> DataFrame:
         return self.read(table.name)
 
-    def read_where(self, name: str, condition: Column) -> DataFrame:
-        """The table's rows that meet a condition."""
-        return self.read(name).where(condition)
+    def changed(self, window: ChangeWindow) -> DataFrame:
+        """The rows in the window."""
+        return self.read(window.table).where(window.condition(self.schema(window.table)))
+
+    def children_of_changed(self, name: str, key: str, parents: ChangeWindow) -> DataFrame:
+        """At least those rows of a table whose ``key`` is that of a changed parent; by default all of them."""
+        return self.read(name)
 
     def schema(self, name: str) -> StructType:
         """The columns that reading the table gives."""

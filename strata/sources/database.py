@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
 from strata.errors import ConfigurationError
-from strata.sources.base import Source, as_declared
+from strata.functions.times import naive_utc
+from strata.sources.base import ChangeWindow, Source, as_declared
 from strata.sources.export import Export
 from strata.sources.shop import SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
@@ -18,13 +20,18 @@ DEFAULT_CONNECTIONS = 8
 # Without a fetch size, some databases send a whole result into the executor's memory at once.
 JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+# The database preselects children from this much earlier, since it may read the time in its own zone.
+ZONE_MARGIN = timedelta(hours=14)
+
+ALWAYS = "1 = 1"
+
 
 class Database(Source):
     """Tables of a relational database.
 
     A table is divided into ranges of its key that hold equally many rows, found by one walk along
     the key's index. Gaps and clusters in the keys therefore don't unbalance the read, and text keys
-    work too. Filters on the change time are passed on to the database.
+    work too. The database itself picks out changed rows, and the children of changed parents.
 
     options: JDBC properties, such as ``user`` and ``password``.
     table_names: the database's name for a table, where it differs from the lake's.
@@ -54,24 +61,31 @@ class Database(Source):
         self._ranges: dict[str, list[str]] = {}
 
     def read(self, name: str) -> DataFrame:
-        table = self.tables.get(name)
-        if table is None:
-            return self._scan(self._relation(name), self._key_ranges(name))
-        # A decimal column created without a scale has none that Spark could infer.
-        money = (f"{c} {kind.simpleString()}" for c, kind in table.columns.items() if isinstance(kind, DecimalType))
-        rows = self._scan(self._relation(name), self._key_ranges(name), customSchema=", ".join(money))
-        return as_declared(rows, table)
+        return self._read_where(name, ALWAYS)
+
+    def children_of_changed(self, name: str, key: str, parents: ChangeWindow) -> DataFrame:
+        since = f"{{ts '{naive_utc(parents.since) - ZONE_MARGIN:%Y-%m-%d} 00:00:00'}}"
+        changed_keys = f"SELECT {key} FROM {self._relation(parents.table)} WHERE {parents.column} >= {since}"
+        return self._read_where(name, f"{key} IN ({changed_keys})")
 
     def found_schema(self, name: str) -> StructType:
         return self._scan(self._relation(name)).schema
 
+    def _read_where(self, name: str, condition: str) -> DataFrame:
+        table, predicates = self.tables.get(name), [f"{part} AND {condition}" for part in self._key_ranges(name)]
+        if table is None:
+            return self._scan(self._relation(name), predicates)
+        # A decimal column created without a scale has none that Spark could infer.
+        money = (f"{c} {kind.simpleString()}" for c, kind in table.columns.items() if isinstance(kind, DecimalType))
+        return as_declared(self._scan(self._relation(name), predicates, customSchema=", ".join(money)), table)
+
     def _relation(self, name: str) -> str:
         return self._table_names.get(name, name)
 
-    def _key_ranges(self, name: str) -> list[str] | None:
+    def _key_ranges(self, name: str) -> list[str]:
         column = self._split_columns.get(name)
         if column is None:
-            return None
+            return [ALWAYS]
         if name not in self._ranges:
             self._ranges[name] = range_predicates(column, self._boundaries(self._relation(name), column))
         return self._ranges[name]
@@ -104,7 +118,7 @@ def range_predicates(column: str, boundaries: Sequence[int | str]) -> list[str]:
     """Conditions of which every row meets exactly one, also a row written after they were chosen."""
     literals = [_sql_literal(boundary) for boundary in boundaries]
     if not literals:
-        return ["1 = 1"]
+        return [ALWAYS]
     between = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(literals, literals[1:])]
     return [f"({column} <= {literals[0]} OR {column} IS NULL)", *between, f"{column} > {literals[-1]}"]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from strata.operators.membership import narrowed, unmatched
 from strata.operators.merge import upsert
 from strata.operators.skew import lookup
 from strata.runtime.scratch import stable
-from strata.sources.base import Source
+from strata.sources.base import ChangeWindow, Source
 from strata.sources.shop import CHANGE_ID, COMMITTED_AT, FOREIGN_KEYS, SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
 
@@ -104,13 +104,14 @@ class _Replayed(_ExportView):
             return exported
         return upsert(exported, self.export.last_changes(table, self.before).drop(CHANGE_ID), table.key)
 
-    def read_where(self, name: str, condition: Column) -> DataFrame:
-        """An exported row that fails the condition cannot be in the result, so only the others meet the log."""
-        table = self.tables.get(name)
+    def changed(self, window: ChangeWindow) -> DataFrame:
+        """An exported row outside the window cannot be in the result, so only the others meet the log."""
+        table = self.tables.get(window.table)
         if table is None or table.log is None:
-            return super().read_where(name, condition)
-        states = self.export.states(table, self.before).drop(COMMITTED_AT).where(F.isnotnull(CHANGE_ID) | condition)
-        return latest_per_key(states, table.key, CHANGE_ID).drop(CHANGE_ID).where(condition)
+            return super().changed(window)
+        is_within = window.condition(table.schema)
+        states = self.export.states(table, self.before).drop(COMMITTED_AT).where(F.isnotnull(CHANGE_ID) | is_within)
+        return latest_per_key(states, table.key, CHANGE_ID).drop(CHANGE_ID).where(is_within)
 
 
 class _AtStart(_ExportView):
