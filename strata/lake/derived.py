@@ -22,15 +22,17 @@ FOLLOWS = "follows"
 class Unseen:
     """What a follower has yet to process.
 
-    rows: the origin's rows that were inserted or updated since ``seen``. Deleted rows don't show.
+    rows: the origin's rows that were inserted or updated since ``seen``.
     seen: the version of the origin that the follower reflects. None if the follower is new or the
         origin was replaced since, in which case ``rows`` is the whole origin.
     marks: what the follower publishes once it has processed the rows.
+    deleted: how many rows were deleted since ``seen``.
     """
 
     rows: DataFrame
     seen: Version | None
     marks: Marks
+    deleted: int = 0
 
 
 def unseen(origin: Table, follower: Table) -> Unseen:
@@ -39,7 +41,8 @@ def unseen(origin: Table, follower: Table) -> Unseen:
     lineage, number = follower.version().marks.get(FOLLOWS, (None, 0))
     if lineage != current.lineage:
         return Unseen(origin.read(current), None, marks)
-    return Unseen(origin.written_since(number, current), origin.version(number), marks)
+    deleted = sum(origin.version(later).deleted for later in range(number + 1, current.number + 1))
+    return Unseen(origin.written_since(number, current), origin.version(number), marks, deleted)
 
 
 def refresh_sums(

@@ -105,9 +105,14 @@ def merge_latest(table: Table, changes: DataFrame, key: str, position: str) -> V
 def update_where(
     table: Table, key: str, condition: Column, values: dict[str, Column], limit: int | None = None
 ) -> Version:
-    """Assign ``values`` where the condition holds, or in the first ``limit`` such rows by the primary ``key``."""
+    """Assign ``values`` where the condition holds, or in the first ``limit`` such rows by the primary ``key``.
+
+    The key names the row to update, so it cannot be assigned, and a row without one is left alone.
+    """
+    if key in values:
+        raise SchemaError(f"{key} is the key of {table.path} and cannot be updated")
     base = table.version()
-    chosen = table.read(base).where(condition)
+    chosen = table.read(base).where(condition & F.isnotnull(key))
     if limit is not None:
         chosen = chosen.orderBy(key).limit(limit)
     return table.apply(base, chosen.withColumns({**values, ACTION: F.lit(UPDATE)}), key)

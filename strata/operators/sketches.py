@@ -40,14 +40,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     """Each column's non-null values, as text, whose estimated count is at least ``min_share`` of its filled rows."""
     most = math.ceil(2 / min_share)
     tracked = max(TRACKED_ITEMS, 8 * most)
-    sketched = per_column(
-        _partial_sketches(rows, columns, f"approx_top_k_accumulate(CAST({{column}} AS STRING), {tracked})"),
-        columns,
-        filled_rows="sum({column}.filled)",
-        top=f"approx_top_k_estimate(approx_top_k_combine({{column}}.sketch, {tracked}), {most})",
-    )
+    sketches = _partial_sketches(rows, columns, f"approx_top_k_accumulate(CAST({{column}} AS STRING), {tracked})")
+    top = f"approx_top_k_estimate(approx_top_k_combine(part.sketch, {tracked}), {most})"
     return (
-        sketched.select("column_name", "filled_rows", F.inline("top"))
+        sketches.unpivot([], list(columns), "column_name", "part")
+        .groupBy("column_name")
+        .agg(F.sum("part.filled").alias("filled_rows"), F.expr(top).alias("top"))
+        .select("column_name", "filled_rows", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= min_share * F.col("filled_rows")))
         .selectExpr("column_name", "item AS key_value", "filled_rows", "count AS approx_rows")
     )

@@ -83,15 +83,15 @@ def bronze_checksums(source: Source, table: Table, entry: Entry) -> DataFrame:
     # A null adds nothing to a hash, so which columns are null is hashed as well.
     row_hash = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns))
 
-    def hashed(rows: DataFrame, in_source: bool) -> DataFrame:
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
         month = month_of(entry.change_column).alias("change_month")
-        return rows.select(month, F.lit(in_source).alias("in_source"), row_hash.alias("row_hash"))
+        return rows.select(month, F.lit(sign).alias("sign"), row_hash.cast("decimal(19,0)").alias("row_hash"))
 
-    both = hashed(expected, True).unionByName(hashed(table.read(), False))
+    both = hashed(expected, 1).unionByName(hashed(table.read(), -1))
     return both.groupBy("change_month").agg(
-        F.count_if("in_source").alias("source_rows"),
-        F.count_if(~F.col("in_source")).alias("bronze_rows"),
-        (F.bit_xor("row_hash") == 0).alias("agrees"),
+        F.expr("count_if(sign = 1) AS source_rows"),
+        F.expr("count_if(sign = -1) AS bronze_rows"),
+        F.expr("sum(sign * row_hash) = 0 AS agrees"),
     )
 
 

@@ -136,9 +136,11 @@ def _snapshot_fact(lake: Lake, fact: Fact, load_time: datetime) -> LoadReport:
 
 def _set_aside_untimed(lake: Lake, fact: Fact) -> None:
     waiting, entry = lake.set_aside(fact.name), fact.bronze
-    new = unseen(lake.bronze(entry.name), waiting)
-    untimed = new.rows.where(F.isnull(entry.change_column))
-    if new.seen:
+    bronze = lake.bronze(entry.name)
+    new = unseen(bronze, waiting)
+    if new.seen and not new.deleted:
         still_waiting = unmatched(waiting.read(), new.rows.select(entry.key), entry.key)
-        untimed = still_waiting.unionByName(untimed, allowMissingColumns=True)
-    waiting.replace(untimed, new.marks)
+        rows = still_waiting.unionByName(new.rows, allowMissingColumns=True)
+    else:
+        rows = bronze.read()
+    waiting.replace(rows.where(F.isnull(entry.change_column)), new.marks)
