@@ -142,11 +142,11 @@ def append_with_keys(table: Table, batch: DataFrame, natural_key: str, key: str,
     """
     sort_columns = {f"_order_{i}": column for i, column in enumerate(order)}
     with Scratch() as scratch:
-        fresh = scratch.stable(batch)
         if table.version().rows:
-            stored = table.candidates(fresh, natural_key).select(natural_key)
-            fresh = scratch.stage(unmatched(fresh, stored, natural_key))
-        ordered = in_order(fresh.withColumns(sort_columns), [], [*sort_columns, natural_key])
+            batch = scratch.stable(batch)
+            stored = table.candidates(batch, natural_key).select(natural_key)
+            batch = scratch.stage(unmatched(batch, stored, natural_key))
+        ordered = in_order(batch.withColumns(sort_columns), [], [*sort_columns, natural_key], scratch.stage)
         numbered = ordered.annotate(_number=row_number()).rows
         return table.append(numbered.select(*batch.columns, (F.col("_number") + highest_key(table, key)).alias(key)))
 

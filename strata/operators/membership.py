@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from strata.operators.frames import Keys, as_names, hash_of, with_key_types
 from strata.runtime.sizing import fits_broadcast, input_bytes, is_small
 
-# A small target is narrowed only if it is this many times the size of the batch.
-WORTH_NARROWING = 8
+# Ruling out rows pays only in a target that is at least this many times the size of the batch.
+WORTH_NARROWING = 3
 
 # The filter is a table of 64-bit words, one for about ten batch rows. The largest holds 32 MB of bits.
 BATCH_BYTES_PER_WORD = 256
@@ -25,7 +25,7 @@ MIN_FILTER_WORDS, MAX_FILTER_WORDS = 2**18, 2**22
 
 def narrowed(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The target's rows whose key is in the batch, and any that cannot cheaply be ruled out before a shuffle."""
-    if is_small(target) and input_bytes(target) < WORTH_NARROWING * input_bytes(batch):
+    if not _is_far_larger(target, batch):
         return target
     batch = batch.select(*as_names(keys))
     if fits_broadcast(batch):
@@ -41,7 +41,8 @@ def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys, condition: str = "t
 
 def without(target: DataFrame, batch: DataFrame, keys: Keys, condition: str = "true") -> DataFrame:
     """:func:`unmatched` for a stored target most of which stays, and is cheaper to scan twice than to shuffle."""
-    if is_small(target) or fits_broadcast(batch) or not (words := _filter_words(batch)):
+    needs_filter = not is_small(target) and _is_far_larger(target, batch) and not fits_broadcast(batch)
+    if not (needs_filter and (words := _filter_words(batch))):
         return unmatched(target, batch, keys, condition)
     bloom_filter = _bloom_filter(target, batch, as_names(keys), words)
     ruled_out, in_doubt = target.join(*bloom_filter, "left_anti"), target.join(*bloom_filter, "left_semi")
@@ -60,6 +61,10 @@ def _join_on_keys(target: DataFrame, batch: DataFrame, keys: Keys, how: str, con
     return target.alias("target").join(batch.alias("batch"), F.expr(f"{same_key} AND ({condition})"), how)
 
 
+def _is_far_larger(target: DataFrame, batch: DataFrame) -> bool:
+    return input_bytes(target) >= WORTH_NARROWING * input_bytes(batch)
+
+
 def _filter_words(batch: DataFrame) -> int:
     """The size of the batch's filter; 0 if even the largest would let too much pass."""
     words = max(input_bytes(batch) // BATCH_BYTES_PER_WORD, MIN_FILTER_WORDS)

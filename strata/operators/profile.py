@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.logic import as_column, differs, first_label
+from strata.functions.logic import differs, first_label
 from strata.functions.text import clean_text, cut_to, sentence_case
-from strata.operators.frames import Keys, as_names
 
 
-def long_form(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
-    """One row per row and column: the ``column_name`` and its ``value`` as text."""
-    values = [as_column(value).cast("string").alias(name) for name, value in columns.items()]
-    return rows.select(*values).unpivot([], None, "column_name", "value")
+def long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per row and text column: the ``column_name`` and its ``value``."""
+    return rows.unpivot([], list(columns), "column_name", "value")
 
 
 def per_column(rows: DataFrame, columns: Iterable[str], **aggregates: str) -> DataFrame:
@@ -63,23 +61,22 @@ def dirt_counts(values: DataFrame) -> DataFrame:
     )
 
 
-def narrowing_losses(values: DataFrame, groups: Keys) -> DataFrame:
-    """Per group, what cutting each ``value`` to its ``width`` would shorten and make collide."""
-    groups = [*as_names(groups), "width"]
-    length = F.length("value")
+def narrowing_losses(values: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Per ``column_no``, an index into ``widths``, what cutting each ``value`` would shorten and make collide."""
+    length, width = F.length("value"), F.lit(list(widths))[F.col("column_no")]
     by_cut = (
         values.where("value IS NOT NULL")
-        .groupBy(*groups, "value")
+        .groupBy("column_no", "value")
         .count()
         # A value shorter than its width collides with none, so all those are counted in one group.
-        .groupBy(*groups, F.when(length >= F.col("width"), cut_to("value", F.col("width"))).alias("cut"))
+        .groupBy("column_no", F.when(length >= width, cut_to("value", width)).alias("cut"))
         .agg(
             F.max(length).alias("longest"),
-            _rows_where(length > F.col("width")).alias("rows_cut"),
+            _rows_where(length > width).alias("rows_cut"),
             F.count("*").alias("whole_values"),
         )
     )
-    return by_cut.groupBy(*groups).agg(
+    return by_cut.groupBy("column_no").agg(
         F.max("longest").alias("max_length"),
         F.sum("rows_cut").alias("rows_cut"),
         F.sum("whole_values").alias("distinct_values"),

@@ -84,7 +84,7 @@ def lookup(
     """Join each row to its parent; ``parents`` has one row, or a bounded few, per key.
 
     Parents within the broadcast limit are broadcast. Otherwise the rows of a hot key are spread
-    by ``row_key``, which a retried task computes alike, and only that key's parent is copied.
+    by their own ``row_key``, which a retried task computes alike, and only that key's parent is copied.
 
     how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     keys_like: a stored table with about the same keys as ``rows``, in which the hot ones are
@@ -93,7 +93,7 @@ def lookup(
     on = as_names(on)
     if fits_broadcast(parents):
         joined = rows.join(F.broadcast(parents), on, how)
-    elif hot := find_hot_keys(rows if keys_like is None else keys_like, on):
+    elif on != as_names(row_key) and (hot := find_hot_keys(rows if keys_like is None else keys_like, on)):
         joined = _salted_join(rows, parents, hot, as_names(row_key), how)
     else:
         joined = rows.join(parents, on, how)

@@ -31,7 +31,7 @@ class Entry:
         is rebuilt by every load.
     columns: the source columns to copy, in this order; by default all.
     unique: the source keeps ``key`` unique, so loads need not check that.
-    exact_money: keep decimals instead of turning them into doubles.
+    money_as_double: turn decimals into doubles.
     track_deletes: also remove the rows that have vanished, at the cost of reading all source keys.
     allow_drift: let a merge add columns that are new in the source, and keep those that it lost.
     """
@@ -42,7 +42,7 @@ class Entry:
     parent: Parent | None = None
     columns: Sequence[str] | None = None
     unique: bool = False
-    exact_money: bool = False
+    money_as_double: bool = False
     track_deletes: bool = False
     allow_drift: bool = False
 
@@ -82,7 +82,7 @@ def _require(table: str, wanted: Sequence[str], present: Sequence[str]) -> None:
 
 
 def _by_primary_key(table: SourceTable, **settings: Any) -> Entry:
-    return Entry(table.name, table.key, unique=True, **settings)
+    return Entry(table.name, table.key, unique=True, money_as_double=True, **settings)
 
 
 _OF_USER = Parent(shop.USERS.name, shop.USERS.key, ("created_at", UPDATED_AT))

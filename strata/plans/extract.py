@@ -70,5 +70,5 @@ def _as_bronze(rows: DataFrame, source: Source, entry: Entry, load_time: datetim
     if entry.columns:
         rows = rows.select(*entry.columns, *(entry.parent.columns if entry.parent else ()))
     money = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
-    doubles = {} if entry.exact_money else {name: F.col(name).cast("double") for name in money}
+    doubles = {name: F.col(name).cast("double") for name in money if entry.money_as_double}
     return rows.withColumns({**doubles, INGESTED_AT: instant(load_time), SOURCE_SYSTEM: F.lit(source.system)})

@@ -68,7 +68,7 @@ def parsed_order_ids(source: Source) -> DataFrame:
     counted = with_group_stats(
         parsed(source.known_keys(ORDERS)),
         ["load_kind", "counter", "malformed"],
-        keys_like=parsed(source[ORDERS]),
+        keys_like=parsed(source.keys_like(ORDERS)),
         counter_uses=F.count("*"),
     )
     return counted.drop("malformed").withColumn("counter_uses", F.when(F.col("is_valid"), F.col("counter_uses")))

@@ -17,7 +17,6 @@ from strata.lake.statements import merge_latest
 from strata.operators.history import valid_at
 from strata.operators.skew import lookup
 from strata.plans.silver import SHOP_FACTS
-from strata.runtime.scratch import stable
 from strata.sources.base import Source
 from strata.sources.shop import (
     ADDRESSES,
@@ -35,10 +34,9 @@ from strata.sources.shop import (
 
 def wide_lines(source: Source) -> DataFrame:
     """Every order line with its order, delivery province, product, brand and category."""
-    lines = source[ORDER_ITEMS]
-    orders = stable(source[ORDERS].select(ORDERS.key, USERS.key, ADDRESSES.key, "order_date", "order_status"))
-    placed = lookup(orders, source[ADDRESSES].select(ADDRESSES.key, "province"), ADDRESSES.key, ORDERS.key)
-    return _with_catalogue(lookup(lines, placed, ORDERS.key, ORDER_ITEMS.key), source).select(
+    provinces = source[ADDRESSES].select(ADDRESSES.key, "province")
+    orders = lookup(source[ORDERS], provinces, ADDRESSES.key, ORDERS.key, keys_like=source.keys_like(ORDERS))
+    return _with_catalogue(lookup(source[ORDER_ITEMS], orders, ORDERS.key, ORDER_ITEMS.key), source).select(
         ORDER_ITEMS.key,
         ORDERS.key,
         USERS.key,

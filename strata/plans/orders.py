@@ -17,7 +17,7 @@ from strata.lake.statements import append_with_keys, update_where
 from strata.lake.table import Table, Version
 from strata.operators.constraints import exceeds_lengths, flag_known
 from strata.plans.silver import clean_orders
-from strata.runtime.scratch import Scratch, stable, stage
+from strata.runtime.scratch import Scratch, stage
 from strata.runtime.session import run_together
 from strata.sources.base import Source
 from strata.sources.shop import ADDRESSES, COMPLETED, ORDERS, PENDING, UPDATED_AT, USERS
@@ -54,7 +54,7 @@ def append_checked(table: Table, refused: Table, batch: DataFrame, parents: Sour
     with Scratch() as scratch:
         batch = scratch.stable(batch)
         stored_ids = table.candidates(batch, ORDERS.key).select(ORDERS.key)
-        flagged = flag_known(_flag_parents(batch, parents), ORDERS.key, stored_ids, ORDERS.key, "_is_stored", batch)
+        flagged = _flag_parents(flag_known(batch, ORDERS.key, stored_ids, ORDERS.key, "_is_stored"), parents, batch)
         broken = {
             "duplicate_key": F.col("_is_stored"),
             "too_long": exceeds_lengths(ORDERS.max_lengths),
@@ -75,7 +75,7 @@ def assign_keys(table: Table, orders: DataFrame, batch_no: int) -> Version:
     return append_with_keys(table, batch, ORDERS.key, "order_key", [F.isnull("order_date"), F.col("order_date")])
 
 
-def load_validated(orders: DataFrame, parents: Source, clean: Table, quarantine: Table) -> Validation:
+def load_validated(source: Source, clean: Table, quarantine: Table) -> Validation:
     """Divide the orders between two tables: the valid ones cleaned, the others raw with all their ``reasons``."""
     faults = {
         "null_change_time": F.isnull(UPDATED_AT),
@@ -83,9 +83,9 @@ def load_validated(orders: DataFrame, parents: Source, clean: Table, quarantine:
         **_dangling_references(),
         "missing_status": is_blank("order_status"),
     }
+    flagged = _flag_parents(source[ORDERS], source, source.keys_like(ORDERS))
     with Scratch() as scratch:
-        flagged = _flag_parents(scratch.stable(orders), parents)
-        judged = scratch.stage(flagged.select(*orders.columns, labels_where(faults).alias("reasons")))
+        judged = scratch.stage(flagged.select(*ORDERS.columns, labels_where(faults).alias("reasons")))
         writes = (
             partial(clean.replace, clean_orders(judged.where("size(reasons) = 0").drop("reasons"))),
             partial(quarantine.replace, judged.where("size(reasons) > 0")),
@@ -95,9 +95,10 @@ def load_validated(orders: DataFrame, parents: Source, clean: Table, quarantine:
     return result
 
 
-def _flag_parents(orders: DataFrame, parents: Source) -> DataFrame:
-    with_user = flag_known(orders, USERS.key, parents.known_keys(USERS), ORDERS.key, "_has_user")
-    return flag_known(with_user, ADDRESSES.key, parents.known_keys(ADDRESSES), ORDERS.key, "_has_address", orders)
+def _flag_parents(orders: DataFrame, parents: Source, keys_like: DataFrame) -> DataFrame:
+    for parent, flag in ((USERS, "_has_user"), (ADDRESSES, "_has_address")):
+        orders = flag_known(orders, parent.key, parents.known_keys(parent), ORDERS.key, flag, keys_like)
+    return orders
 
 
 def _dangling_references() -> dict[str, Column]:

@@ -12,7 +12,6 @@ from strata.functions.text import clean_text
 from strata.functions.times import month_of
 from strata.operators import profile, sketches
 from strata.operators.frames import from_rows, labelled, union_all
-from strata.operators.skew import lookup
 from strata.plans.silver import LABEL_WIDTH, TRACKING_NUMBER_WIDTH
 from strata.sources.base import Source
 from strata.sources.shop import LABEL_COLUMNS, ORDER_ITEMS, ORDERS, PAYMENTS, SHIPPING, UPDATED_AT, USERS, SourceTable
@@ -90,19 +89,23 @@ def dirty_labels(source: Source) -> DataFrame:
 
 def narrowing(source: Source, widths: Mapping[SourceTable, Mapping[str, int]] = DECLARED_WIDTHS) -> DataFrame:
     """For each column, how many values its width would cut, and how many would then collide."""
+    columns = [(table.name, name, width) for table in widths for name, width in widths[table].items()]
 
     def values_of(table: SourceTable) -> DataFrame:
         labels = LABEL_COLUMNS.get(table.name, ())
-        columns = {name: clean_text(name) if name in labels else name for name in widths[table]}
-        return labelled(profile.long_form(source[table], columns), table_name=table.name)
-
-    column = ["table_name", "column_name"]
-    listed = [(table.name, name, width) for table in widths for name, width in widths[table].items()]
-    declared = from_rows(source.spark, listed, "table_name string, column_name string, width int")
-    values = lookup(union_all(map(values_of, widths)), declared, column, row_key="value")
-    losses = profile.narrowing_losses(values, column)
+        texts = {
+            number: clean_text(name) if name in labels else F.col(name).cast("string")
+            for number, (table_name, name, _) in enumerate(columns)
+            if table_name == table.name
+        }
+        values = (F.struct(F.lit(number).alias("column_no"), text.alias("value")) for number, text in texts.items())
+        return source[table].select(F.inline(F.array(*values)))
+
+    losses = profile.narrowing_losses(union_all(map(values_of, widths)), [width for _, _, width in columns])
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    declared = from_rows(source.spark, numbered, "column_no int, table_name string, column_name string, width int")
     counts = ["rows_cut", "distinct_values", "distinct_after_cut", "colliding_values"]
-    return declared.join(losses, [*column, "width"], "left").fillna(0, counts)
+    return declared.join(losses, "column_no", "left").drop("column_no").fillna(0, counts)
 
 
 def distinct_counts(source: Source) -> DataFrame:
@@ -123,7 +126,7 @@ def monthly_amount_percentiles(source: Source) -> DataFrame:
 
 
 def _label_values(source: Source) -> DataFrame:
-    return _across_tables(source, LABEL_COLUMNS, lambda rows, names: profile.long_form(rows, dict(zip(names, names))))
+    return _across_tables(source, LABEL_COLUMNS, profile.long_form)
 
 
 def _across_tables(

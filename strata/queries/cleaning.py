@@ -103,7 +103,7 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order id checked against its format, and split into load kind, counter and suffix."""
-    return identities.parsed_order_ids(Export(spark, data_dir))
+    return identities.parsed_order_ids(Export(spark, data_dir).replayed())
 
 
 ORDER_ID_PARTS_SQL = """

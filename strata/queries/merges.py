@@ -41,7 +41,7 @@ COMPLETION_TIME = datetime(2026, 3, 28, 12)
 REPAIR_TIME = WEEK_END + timedelta(days=1)
 LOOKBACK = bronze.Lookback(timedelta(hours=72))
 
-_EXACT_ORDERS = replace(entries.ORDERS, exact_money=True)
+_EXACT_ORDERS = replace(entries.ORDERS, money_as_double=False)
 
 _UNKNOWN_USER = """user_id IS NOT NULL
     AND user_id NOT IN (SELECT user_id FROM users UNION SELECT user_id FROM user_changes)"""
@@ -73,7 +73,7 @@ def append_orders_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table("shop", ORDERS.name)
     table.create(ORDERS.schema)
     table.append(export[ORDERS])
-    judged = orders.append_checked(table, lake.set_aside(ORDERS.name), export.first_changes(ORDERS), export)
+    judged = orders.append_checked(table, lake.set_aside(ORDERS.name), export.first_changes(ORDERS), export.replayed())
     outcomes = judged.select(ORDERS.key, CHANGE_ID, "outcome")
     return flag_known(outcomes, ORDERS.key, table.read().select(ORDERS.key), ORDERS.key, "in_target")
 
@@ -276,7 +276,7 @@ def validated_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the latest orders between a clean table and a quarantine, and list both with the reasons."""
     export, lake = Export(spark, data_dir), Lake.temporary(spark)
     clean, quarantine = lake.silver("valid_orders"), lake.set_aside("valid_orders")
-    orders.load_validated(export.replayed()[ORDERS], export, clean, quarantine)
+    orders.load_validated(export.replayed(), clean, quarantine)
     accepted = clean.read().withColumn("reasons", F.array().cast("array<string>"))
     both = accepted.unionByName(clean_orders(quarantine.read()))
     return both.selectExpr(ORDERS.key, "size(reasons) = 0 AS accepted", "reasons", "order_status", "total_amount")

@@ -58,6 +58,10 @@ class Source(ABC):
         """At least those rows of a table whose ``key`` is that of a changed parent; by default all of them."""
         return self.read(name)
 
+    def keys_like(self, table: SourceTable) -> DataFrame:
+        """Rows with about the table's values that are cheap to read, in which to look for hot keys."""
+        return self[table]
+
     def schema(self, name: str) -> StructType:
         """The columns that reading the table gives."""
         return self.tables[name].schema if name in self.tables else self.found_schema(name)

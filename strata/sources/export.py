@@ -67,10 +67,6 @@ class Export(Source):
         """Each logged key's last log row, optionally among those committed before a moment."""
         return latest_per_key(self.log(table, before=before).drop(COMMITTED_AT), table.key, CHANGE_ID)
 
-    def known_keys(self, table: SourceTable) -> DataFrame:
-        """The distinct keys that the export or the log has."""
-        return self.states(table).select(table.key).distinct() if table.log else super().known_keys(table)
-
     def replayed(self, before: datetime | None = None) -> Source:
         """The database as it was just before a moment, or else at the end of the logs."""
         return _Replayed(self, before)
@@ -104,6 +100,12 @@ class _Replayed(_ExportView):
             return exported
         return upsert(exported, self.export.last_changes(table, self.before).drop(CHANGE_ID), table.key)
 
+    def keys_like(self, table: SourceTable) -> DataFrame:
+        return self.export.states(table, self.before) if table.log else self[table]
+
+    def known_keys(self, table: SourceTable) -> DataFrame:
+        return self.keys_like(table).select(table.key).distinct() if table.log else super().known_keys(table)
+
     def changed(self, window: ChangeWindow) -> DataFrame:
         """An exported row outside the window cannot be in the result, so only the others meet the log."""
         table = self.tables.get(window.table)

@@ -124,11 +124,11 @@ class LineEnrichment(StreamJob):
         # An earlier change of an order may come after lines have taken a later one for its first.
         provisional = self.enriched.read().where("parent_state = 'arrived'")
         outdated = lookup(provisional, news.select(ORDERS.key), ORDERS.key, ORDER_ITEMS.key, "left_semi")
-        lines = union_all(part.select(*self._LINE) for part in (order_items, self.held_back.read(), outdated))
+        waiting = order_items.select(*self._LINE).unionByName(self.held_back.read())
+        lines = waiting.unionByName(outdated.select(*self._LINE))
+        parents = narrowed(self._parents(), union_all(part.select(ORDERS.key) for part in (waiting, news)), ORDERS.key)
         with Scratch() as scratch:
-            lines = scratch.stable(lines.distinct())
-            parents = narrowed(self._parents(), lines, ORDERS.key)
-            tried = scratch.stage(lookup(lines, parents, ORDERS.key, ORDER_ITEMS.key))
+            tried = scratch.stage(lookup(lines.distinct(), parents, ORDERS.key, ORDER_ITEMS.key, keys_like=lines))
             # Lines are released only once they are stored as enriched, so that a stop in between loses none.
             merge_unique(self.enriched, tried.where("parent_state IS NOT NULL"), ORDER_ITEMS.key)
             self.held_back.replace(tried.where("parent_state IS NULL").select(*self._LINE))

@@ -99,12 +99,12 @@ def test_a_whole_row_is_chosen_per_key_and_null_is_lowest(spark):
 
 
 def test_the_key_filter_keeps_every_match_and_little_else(cluster):
-    target = cluster.range(2_000_000)
-    batch = cluster.range(0, 2_000_000, 2).selectExpr("int(id) AS id")
-    passed = dict(narrowed(target, batch, "id").groupBy(F.col("id") % 2).count().collect())
-    assert passed[0] == 1_000_000
-    assert 0 < passed[1] < 20_000
-    assert without(target, batch, "id").agg(F.count("*"), F.min(F.col("id") % 2)).first() == (1_000_000, 1)
+    target, is_match = cluster.range(4_000_000), F.col("id") % 4 == 0
+    batch = cluster.range(0, 4_000_000, 4).selectExpr("int(id) AS id")
+    passed = dict(narrowed(target, batch, "id").groupBy(is_match).count().collect())
+    assert passed[True] == 1_000_000
+    assert 0 < passed[False] < 0.02 * 3_000_000
+    assert without(target, batch, "id").agg(F.count("*"), F.count_if(is_match)).first() == (3_000_000, 0)
 
 
 def test_a_batch_too_large_for_a_key_filter_is_not_broadcast(cluster):
