@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from strata.errors import StrataError
+from strata.lake import catalog
 from strata.lake.layout import Lake
 from strata.lake.retention import obsolete_folders
 from strata.plans.bronze import Lookback
@@ -91,6 +92,12 @@ def compact(lake: Lake, options: Namespace) -> None:
             print(folder)
 
 
+def register(lake: Lake, _options: Namespace) -> None:
+    """Compact every table, and enter it in the session's catalog as <layer>.<name>."""
+    for (layer, name), table in lake.tables().items():
+        catalog.register(table, layer, name)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="strata", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -111,7 +118,7 @@ def _parser() -> ArgumentParser:
     start.add_argument("--lookback", type=_hours, help="start this many hours before the newest stored change")
     tables = loading.add_mutually_exclusive_group()
     tables.add_argument("--entries", type=_json_file, help="JSON file that lists your own tables, for bronze only")
-    tables.add_argument("--gate", type=_json_file, nargs="?", const={}, help="check quality; a JSON file may set limits")
+    tables.add_argument("--gate", type=_json_file, nargs="?", const={}, help="check quality; takes a limits file")
 
     replaying = command(replay)
     replaying.add_argument("--source", required=True, help="the folder of a Parquet export with change logs")
@@ -127,6 +134,7 @@ def _parser() -> ArgumentParser:
 
     command(sql).add_argument("statement")
     command(status)
+    command(register)
     command(compact).add_argument("--keep-versions", type=int, default=10)
     return parser
 

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from itertools import islice
 
 from strata.errors import ConfigurationError
-from strata.lake.table import Table, Version
+from strata.lake.table import Table
 
 
 def obsolete_folders(table: Table, keep_versions: int) -> list[str]:
-    """The data folders that only versions before the newest ``keep_versions`` use.
+    """The data folders that none of the newest ``keep_versions`` uses, including those of killed writers.
 
-    Keep enough versions to outlast the longest reader and the least frequent follower.
+    Ask while nothing writes to the table, and keep enough versions to outlast the longest reader,
+    the least frequent follower and the table's entry in the catalog.
     """
     if keep_versions < 1:
         raise ConfigurationError("at least the newest version has to be kept")
-    versions = list(table.versions())
-    unused = _folders_of(versions[keep_versions:]) - _folders_of(versions[:keep_versions])
-    return sorted(table.folder.join(name) for name in unused if table.folder.has(name))
-
-
-def _folders_of(versions: Iterable[Version]) -> set[str]:
-    return {part.folder for version in versions for part in version.parts}
+    stored = {"/".join(path) for path in table.folder.find("data/*")}
+    used = {part.folder for version in islice(table.versions(), keep_versions) for part in version.parts}
+    return sorted(table.folder.join(name) for name in stored - used)

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.logic import first_label
 from strata.functions.times import EPOCH, SECONDS_PER_HOUR, day_of, month_of, seconds_between
 from strata.lake.table import Table, Version
-from strata.operators.frames import as_names, from_rows, labelled, union_all
+from strata.operators.frames import as_names, from_rows, labelled, named, union_all
 from strata.operators.history_audit import column_changes, ignored_writes
 from strata.operators.merge import compare_rows, preview_merge
 from strata.operators.sketches import exact_percentile
@@ -100,17 +100,14 @@ def lookback_coverage(export: Export, hours: Sequence[int]) -> DataFrame:
 
     That load takes the change times from ``lookback_hours`` before the day began. A null time is always missed.
     """
-    hours_behind = F.ceil(seconds_between(UPDATED_AT, F.col("commit_date").cast("timestamp_ntz")) / SECONDS_PER_HOUR)
-    caught = (F.struct(F.lit(h).alias("lookback_hours"), F.count_if(F.col("behind") <= h).alias("caught")) for h in hours)
-    per_log = (
-        _distinct_changes(export)
-        .withColumn("behind", hours_behind)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("changes"), F.array(*caught).alias("caught"))
-    )
-    return per_log.select("table_name", "changes", F.inline("caught")).selectExpr(
-        "table_name", "lookback_hours", "caught", "changes - caught AS missed"
-    )
+    behind = seconds_between(UPDATED_AT, F.col("commit_date").cast("timestamp_ntz"))
+
+    def coverage(lookback: int) -> Column:
+        caught = F.count_if(behind <= lookback * SECONDS_PER_HOUR)
+        return F.struct(*named({"lookback_hours": F.lit(lookback), "caught": caught, "missed": F.count("*") - caught}))
+
+    per_log = _distinct_changes(export).groupBy("table_name").agg(F.array(*map(coverage, hours)).alias("lookbacks"))
+    return per_log.select("table_name", F.inline("lookbacks"))
 
 
 def writes_lost_to_snapshots(export: Export, table: SourceTable) -> DataFrame:

@@ -42,7 +42,9 @@ DEFAULT_LIMITS = {
     "rule": 0.15,
 }
 
-_RESULT_COLUMNS = "table_name string, check_name string, category string, checked bigint, failed bigint, max_share double"
+_RESULT_COLUMNS = (
+    "table_name string, check_name string, category string, checked bigint, failed bigint, max_share double"
+)
 
 
 @dataclass(frozen=True)

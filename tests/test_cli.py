@@ -27,14 +27,15 @@ def test_replay_then_query_and_compact(run, lake, exports):
     assert run("compact", "--keep-versions", 1).count("/bronze/shop_orders/data/") == 2
 
 
-def test_own_tables_need_only_a_list_of_entries(run, lake, exports, tmp_path):
+def test_own_tables_need_only_a_list_of_entries(spark, run, lake, exports, tmp_path):
     listed = tmp_path / "entries.json"
     listed.write_text(json.dumps([{"name": "orders", "key": "o_orderkey", "change_column": "o_orderdate"}]))
     load = ["load", "--source", exports / "sf0.001", "--entries", listed, "--system", "erp", "--lookback", 48]
     assert "missing" in run(*load, "--load-time", "2026-01-01")
     assert "incremental" in run(*load, "--load-time", "2026-01-02")
     assert list(lake.tables()) == [("bronze", "orders")]
-    assert lake.bronze("orders").read().first()["_source_system"] == "erp"
+    run("register")
+    assert spark.table("bronze.orders").first()["_source_system"] == "erp"
 
 
 def test_a_refused_load_says_why_and_fails(run, odd_export):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.errors import SchemaError
 from strata.plans import entries
 from strata.plans.bronze import load_table
-from strata.plans.extract import extract_changed
+from strata.plans.extract import AUDIT_COLUMNS, extract_changed
 from strata.queries.loads import source_database_extract
 from strata.sources.base import ChangeWindow
 from strata.sources.database import Database
@@ -96,7 +96,7 @@ def test_a_second_load_merges_from_the_database(spark, lake):
 
 def test_an_empty_table_keeps_its_columns(spark, lake):
     assert load_table(Database(spark, URL), lake, entries.CATEGORIES, day(1), day(1)).row_count == 0
-    assert lake.bronze("categories").read().columns == ["category_id", "category_name", "_ingested_at", "_source_system"]
+    assert lake.bronze("categories").read().columns == ["category_id", "category_name", *AUDIT_COLUMNS]
 
 
 def test_a_table_that_differs_from_its_declaration_is_refused(spark, lake):

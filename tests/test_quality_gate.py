@@ -32,7 +32,7 @@ def test_the_suite_counts_what_sql_counts(large, odd_export):
     results = run_suite(Export(large, odd_export)).collect()
     failed = {(row.table_name, row.check_name): row.failed for row in results}
     with connect(odd_export) as connection:
-        expected = {(table, name): count for sql in FAILURES for table, name, count in connection.execute(sql).fetchall()}
+        expected = {(table, name): n for sql in FAILURES for table, name, n in connection.execute(sql).fetchall()}
     assert {check: failed[check] for check in expected} == expected
     assert {row.category for row in results} == DEFAULT_LIMITS.keys()
     assert len(failed) == len(results)

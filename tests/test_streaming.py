@@ -35,11 +35,10 @@ def latest_orders():
 
 def user_versions():
     emails = {(row["user_id"], row["updated_at"]): row["email"] for row in SHOP["users"] + log("user_changes")}
-    return [
-        (user, start, min((time for other, time in emails if other == user and time and time > start), default=None), email)
-        for (user, start), email in emails.items()
-        if start
-    ]
+    for (user, start), email in emails.items():
+        if start:
+            later = (time for other, time in emails if other == user and time and time > start)
+            yield user, start, min(later, default=None), email
 
 
 def shipping_changes():

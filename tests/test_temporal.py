@@ -57,13 +57,13 @@ def test_intervals_are_cut_by_histories_of_many_blocks(session, monkeypatch):
         for key, number, start, end in intervals
         if key == version.key
     )
-    expected = ((n, start, None if end == FOREVER else end, position) for n, start, end, position in shared if start < end)
+    expected = ((n, start, None if end == FOREVER else end, state) for n, start, end, state in shared if start < end)
     assert bag(stretches.drop("key")) == bag(expected)
 
 
 def test_faults_of_a_history_are_counted_as_by_comparing_pairs(session):
-    random, times = Random(6), [None, *map(day, range(1, 25))]
-    versions = [(random.choice([0] * 15 + [*range(30)]), random.choice(times), random.choice(times)) for _ in range(150)]
+    random, keys, times = Random(6), [*[0] * 15, *range(30)], [None, *map(day, range(1, 25))]
+    versions = [(random.choice(keys), random.choice(times), random.choice(times)) for _ in range(150)]
     history = from_rows(session, versions, "key int, valid_from timestamp_ntz, valid_to timestamp_ntz")
 
     def faults(key):
