@@ -127,7 +127,7 @@ def append_new(table: Table, batch: DataFrame, key: str) -> Version:
     if not base.rows:
         return table.append(fresh)
     stored = within_key_range(table.candidates(batch, key, base).select(key), batch, key)
-    return table.apply(base, unmatched(fresh, stored, key), base.keys)
+    return table.apply(base, unmatched(fresh, stored, key))
 
 
 def highest_key(table: Table, key: str) -> int:

@@ -7,8 +7,8 @@ to a new folder, and is then published by one small file that lists the table's
     <table>/versions/00000001.json
 
 A day's changes touch old and new rows alike, so rewriting their files would mean rewriting the
-table. A change therefore writes only the rows that it affects. Reading leaves out the rows that
-these supersede, until a compaction drops them. A table takes one writer at a time.
+table. A change therefore writes only the rows that it affects. Reading joins them to the older
+ones, until a compaction does so for good. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from strata.errors import ConcurrentWriteError, ConfigurationError, MissingTableError, SchemaError
 from strata.operators.frames import Keys, as_names, empty_frame
-from strata.operators.membership import narrowed, unmatched, without
-from strata.operators.merge import ACTION, DELETE, UPDATE, SchemaDrift
+from strata.operators.latest import latest_per_key
+from strata.operators.membership import edit_matches, narrowed, unmatched
+from strata.operators.merge import ACTION, DELETE, UPDATE, SchemaDrift, with_updates
 from strata.runtime.files import Folder
 from strata.runtime.session import COMPACT_AT_PERCENT
 
@@ -37,7 +38,6 @@ MAX_PARTS = 24
 
 # The version that wrote a row. Rows that were there when the table was last replaced have none.
 _WRITTEN_IN = "_written_in"
-_IS_NEWER = f"batch.{_WRITTEN_IN} > coalesce(target.{_WRITTEN_IN}, 0)"
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class Version:
 
     lineage: the same in all versions since the table was last replaced as a whole.
     keys: the columns by which the updates and deletes in ``parts`` name the rows that they supersede.
+    update_columns: the only columns that those updates set; none if they are whole rows.
     inserted, updated, deleted: what this version did.
     marks: a job's notes of its progress. They are published together with the rows that they
         describe, and carried forward until they are overwritten or the table is replaced.
@@ -66,6 +67,7 @@ class Version:
     lineage: str = ""
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
+    update_columns: list[str] = field(default_factory=list)
     parts: list[Part] = field(default_factory=list)
     inserted: int = 0
     updated: int = 0
@@ -78,7 +80,7 @@ class Version:
 
     @property
     def superseded_rows(self) -> int:
-        """The rows that are still stored, but no longer part of the table."""
+        """The stored rows that a later update or delete has outdated."""
         return sum(part.updates + part.deletes for part in self.parts)
 
     @property
@@ -121,15 +123,16 @@ class Table:
     def written_since(self, number: int, version: Version | None = None) -> DataFrame:
         """The rows that were inserted or updated after an earlier version of the same lineage."""
         version = version or self.version()
-        newer = replace(version, parts=[part for part in version.parts if part.written_in > number])
-        return self._live_rows(newer).where(f"{_WRITTEN_IN} > {number}").drop(_WRITTEN_IN)
+        if not version.update_columns:
+            version = replace(version, parts=[part for part in version.parts if part.written_in > number])
+        return self._live_rows(version).where(f"{_WRITTEN_IN} > {number}").drop(_WRITTEN_IN)
 
     def candidates(self, batch: DataFrame, keys: Keys, version: Version | None = None) -> DataFrame:
         """The rows that have a key of the batch, and perhaps others. The rest is ruled out before any shuffle."""
         version = version or self.version()
         rows = narrowed(self._stored_rows(version), batch, keys)
         if version.superseded_rows:
-            rows = unmatched(rows, self._superseding_keys(version), version.keys, _IS_NEWER)
+            rows = _brought_up_to_date(rows, self._superseding(version), version)
         return rows.drop(_WRITTEN_IN)
 
     def create(self, schema: StructType) -> Version:
@@ -145,18 +148,30 @@ class Table:
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Add rows, matched to the table's columns by name. A missing table is created."""
         base = self.version()
-        return self.apply(base, rows, base.keys, marks) if base.exists else self.replace(rows, marks)
+        return self.apply(base, rows, marks=marks) if base.exists else self.replace(rows, marks)
 
     def apply(
-        self, base: Version, changes: DataFrame, keys: Keys, marks: Marks | None = None, widen: bool = False
+        self,
+        base: Version,
+        changes: DataFrame,
+        keys: Keys = (),
+        marks: Marks | None = None,
+        *,
+        update_columns: Keys = (),
+        widen: bool = False,
     ) -> Version:
         """Publish the inserts, updates and deletes that were worked out from the version ``base``.
 
         ``changes`` has one row for every stored row that it updates or deletes, and tells which in
-        ``ACTION``; without that column, all are inserts. With ``widen``, its extra columns become the table's.
+        ``ACTION``; without that column, all are inserts and need no ``keys``.
+
+        update_columns: the updates set only these, so the other values need not be looked up. Such a
+            change needs unique keys, and cannot delete.
+        widen: extra columns of ``changes`` become the table's.
         """
-        if base.superseded_rows and as_names(keys) != base.keys:
-            raise ConfigurationError(f"{self.path} is merged on {base.keys}; compact it before using other keys")
+        matching = (as_names(keys), as_names(update_columns)) if keys else (base.keys, base.update_columns)
+        if base.superseded_rows and matching != (base.keys, base.update_columns):
+            raise ConfigurationError(f"compact {self.path} before changing it by other keys or columns")
         schema = self._schema_taking(base, changes.drop(ACTION).schema, widen)
         number = base.number + 1
         part = self._write(changes.withColumn(_WRITTEN_IN, F.lit(number)), number)
@@ -164,7 +179,7 @@ class Table:
             number,
             base.lineage,
             schema.toNullable().jsonValue(),
-            as_names(keys),
+            *matching,
             parts=[*base.parts, part],
             inserted=part.rows - part.updates - part.deletes,
             updated=part.updates,
@@ -199,20 +214,23 @@ class Table:
         return self._publish(replace(base, number=base.number + 1, parts=parts, inserted=0, updated=0, deleted=0))
 
     def _live_rows(self, version: Version) -> DataFrame:
-        rows = self._stored_rows(version)
-        if version.superseded_rows:
-            rows = without(rows, self._superseding_keys(version), version.keys, _IS_NEWER)
-        return rows
+        stored = self._stored_rows(version)
+        if not version.superseded_rows:
+            return stored
+        changes = self._superseding(version)
+        return edit_matches(stored, changes, version.keys, lambda rows: _brought_up_to_date(rows, changes, version))
 
     def _stored_rows(self, version: Version) -> DataFrame:
+        """All whole rows, outdated or not."""
         rows = self._scan(version, version.parts)
-        if any(part.deletes for part in version.parts):
-            rows = rows.where(f"{ACTION} IS DISTINCT FROM '{DELETE}'")
+        if version.update_columns or any(part.deletes for part in version.parts):
+            rows = rows.where(f"{ACTION} IS DISTINCT FROM '{UPDATE if version.update_columns else DELETE}'")
         return rows.drop(ACTION)
 
-    def _superseding_keys(self, version: Version) -> DataFrame:
+    def _superseding(self, version: Version) -> DataFrame:
         changes = self._scan(version, (part for part in version.parts if part.updates or part.deletes))
-        return changes.where(f"{ACTION} IN ('{UPDATE}', '{DELETE}')").select(*version.keys, _WRITTEN_IN)
+        superseding = changes.where(f"{ACTION} IN ('{UPDATE}', '{DELETE}')")
+        return superseding.select(*version.keys, *version.update_columns, _WRITTEN_IN)
 
     def _scan(self, version: Version, parts: Iterable[Part]) -> DataFrame:
         schema = self.schema(version).add(ACTION, StringType()).add(_WRITTEN_IN, IntegerType())
@@ -264,5 +282,11 @@ class Table:
         return present
 
 
+def _brought_up_to_date(rows: DataFrame, superseding: DataFrame, version: Version) -> DataFrame:
+    if version.update_columns:
+        return with_updates(rows, latest_per_key(superseding, version.keys, _WRITTEN_IN), version.keys)
+    return unmatched(rows, superseding, version.keys, f"batch.{_WRITTEN_IN} > coalesce(target.{_WRITTEN_IN}, 0)")
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Keys = str | Sequence[str]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def as_names(keys: Keys) -> list[str]:
@@ -53,3 +54,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """The rows with constant columns in front, to tell them apart in a union."""
     return rows.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
+
+
+def per_label(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that holds, with the condition's label in the column ``name``."""
+    labels = F.array(*(F.when(holds, label) for label, holds in conditions.items()))
+    return rows.select(F.explode(labels).alias(name), "*").where(F.isnotnull(name))

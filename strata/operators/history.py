@@ -13,24 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from strata.functions.logic import differs, first_label, labels_where
+from strata.functions.logic import differs, first_label
 from strata.functions.times import literal_like, wall_time
-from strata.operators.frames import named
+from strata.operators.frames import named, per_label
 from strata.operators.latest import latest_per_key
 from strata.operators.merge import ACTION, INSERT, UPDATE
 from strata.operators.ordered import following, in_order, row_number
 
-# The columns that a snapshot adds to the rows.
-VERSION_COLUMNS = ("scd_id", "valid_from", "valid_to", "end_reason")
+# The columns that a snapshot sets to close a version, and all that it adds to the rows.
+END_COLUMNS = ("valid_to", "end_reason")
+VERSION_COLUMNS = ("scd_id", "valid_from", *END_COLUMNS)
 
 # The values of ``end_reason``.
 REPLACED, DELETED = "replaced", "deleted"
 
 
-def open_versions(history: DataFrame) -> DataFrame:
-    return history.where("valid_to IS NULL")
-
-
 def valid_at(moment: datetime | None) -> Column:
     """Whether a version held at the moment, or for None, is open. One that starts exactly then held."""
     if moment is None:
@@ -41,8 +38,7 @@ def valid_at(moment: datetime | None) -> Column:
 
 def views_at(history: DataFrame, moments: Mapping[str, datetime | None]) -> DataFrame:
     """The versions that held at each of the named moments, under that ``view_name``, in one scan."""
-    names = labels_where({name: valid_at(moment) for name, moment in moments.items()})
-    return history.select(F.explode(names).alias("view_name"), "*")
+    return per_label(history, "view_name", {name: valid_at(moment) for name, moment in moments.items()})
 
 
 def version_id(key: str, start: Column) -> Column:
@@ -66,39 +62,31 @@ def snapshot_changes(
 ) -> DataFrame:
     """The versions that ``rows``, one per key, open (inserts) and close (updates), from a single join.
 
-    A new key or a later change time opens a version; any other difference is ignored. Old versions
-    take no part in the join, so a key with a long history causes no skew.
+    A new key or a later change time opens a version; any other difference is ignored. An update has
+    only the version's key, start and ``END_COLUMNS``, so the history's other columns are never read.
 
     With ``close_missing_at``, the keys that ``rows`` lacks end at that moment, or at their start if
     that is later. A key that comes back starts no earlier than that moment and its deletion.
     """
     time, time_type = F.col(change_column), rows.schema[change_column].dataType
-    start_before, end_before = F.col("_old.valid_from"), F.col("_old.valid_to")
-    newest, how = open_versions(history), "left"
-    start, deleted_at, is_missing = time, F.lit(None), F.isnull("_is_present")
     if close_missing_at:
-        now = literal_like(close_missing_at, time_type)
-        last_versions = history.where(F.isnull("valid_to") | (F.col("end_reason") == DELETED))
-        newest, how = latest_per_key(last_versions.repartition(key), key, "valid_from"), "full"
-        start = F.when(end_before.isNull() | time.isNull(), time).otherwise(F.greatest(time, end_before, now))
-        deleted_at = F.greatest(start_before, now)
-
-    old = newest.select(key, F.struct(*newest.drop(key).columns).alias("_old"))
-    paired = rows.withColumn("_is_present", F.lit(True)).join(old, key, how)
-    opens = (start > start_before) | (start.isNotNull() & start_before.isNull())
-    closes = start_before.isNotNull() & end_before.isNull() & (opens | is_missing)
-
+        now, is_missing = literal_like(close_missing_at, time_type), F.isnull("_is_present")
+        last = latest_per_key(history.select(key, "valid_from", "valid_to").toDF(key, "_from", "_to"), key, "_from")
+        paired = rows.withColumn("_is_present", F.lit(True)).join(last, key, "full")
+        start = F.when(F.isnull("_to") | time.isNull(), time).otherwise(F.greatest(time, "_to", now))
+        closes = F.isnull("_to") & (is_missing | (start > F.col("_from")))
+        end = F.when(is_missing, F.greatest("_from", now)).otherwise(start)
+        reason = F.when(is_missing, DELETED).otherwise(REPLACED)
+    else:
+        paired = rows.join(history.groupBy(key).agg(F.max("valid_from").alias("_from")), key, "left")
+        start, closes, end, reason = time, time > F.col("_from"), time, F.lit(REPLACED)
+
+    opens = (start > F.col("_from")) | (start.isNotNull() & F.isnull("_from"))
     opened = {name: F.col(name) for name in rows.columns} | _opened(key, start, time_type)
-    closed = {name: F.col("_old")[name] for name in opened} | {
-        key: F.col(key),
-        "valid_to": F.when(is_missing, deleted_at).otherwise(start),
-        "end_reason": F.when(is_missing, DELETED).otherwise(REPLACED),
-    }
-    changes = F.array(
-        F.when(opens, F.struct(*named(opened), F.lit(INSERT).alias(ACTION))),
-        F.when(closes, F.struct(*named(closed), F.lit(UPDATE).alias(ACTION))),
-    )
-    return paired.where(opens | closes).select(F.inline(changes)).where(F.isnotnull(ACTION))
+    closed = {key: F.col(key), "valid_from": F.col("_from"), "valid_to": end, "end_reason": reason}
+    is_opening = F.col(ACTION) == INSERT
+    columns = {name: F.when(is_opening, value).otherwise(closed.get(name)) for name, value in opened.items()}
+    return per_label(paired, ACTION, {INSERT: opens, UPDATE: closes}).select(*named(columns), ACTION)
 
 
 def versions_by_time(states: DataFrame, key: str, change_column: str, position: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.frames import Keys, as_names, hash_of, with_key_types
+from strata.operators.frames import Keys, Transform, as_names, hash_of, with_key_types
 from strata.runtime.sizing import fits_broadcast, input_bytes, is_small
 
 # Ruling out rows pays only in a target that is at least this many times the size of the batch.
@@ -39,14 +39,16 @@ def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys, condition: str = "t
     return _join_on_keys(rows, batch, keys, "left_anti", condition)
 
 
-def without(target: DataFrame, batch: DataFrame, keys: Keys, condition: str = "true") -> DataFrame:
-    """:func:`unmatched` for a stored target most of which stays, and is cheaper to scan twice than to shuffle."""
+def edit_matches(target: DataFrame, batch: DataFrame, keys: Keys, edit: Transform) -> DataFrame:
+    """The result of ``edit(target)``, for an edit that leaves alone the rows whose key is not in the batch.
+
+    Most of those rows bypass it: a stored target is cheaper to scan twice than to shuffle.
+    """
     needs_filter = not is_small(target) and _is_far_larger(target, batch) and not fits_broadcast(batch)
     if not (needs_filter and (words := _filter_words(batch))):
-        return unmatched(target, batch, keys, condition)
+        return edit(target)
     bloom_filter = _bloom_filter(target, batch, as_names(keys), words)
-    ruled_out, in_doubt = target.join(*bloom_filter, "left_anti"), target.join(*bloom_filter, "left_semi")
-    return ruled_out.unionByName(unmatched(in_doubt, batch, keys, condition))
+    return target.join(*bloom_filter, "left_anti").unionByName(edit(target.join(*bloom_filter, "left_semi")))
 
 
 def within_key_range(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:

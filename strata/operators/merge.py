@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.logic import differs, first_label, labels_where
 from strata.operators.frames import Keys, as_names, named
-from strata.operators.membership import narrowed, unmatched, without
+from strata.operators.membership import edit_matches, narrowed, unmatched
 
 # The column that tells what a row of changes does to a table, and its values.
 ACTION = "_action"
@@ -23,7 +23,17 @@ Precedence = Callable[[Column, Column], Column]
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The target with each batch row put in place of the rows of its key, or added."""
-    return without(target, batch.select(*as_names(keys)), keys).unionByName(batch)
+    batch_keys = batch.select(*as_names(keys))
+    return edit_matches(target, batch_keys, keys, lambda rows: unmatched(rows, batch_keys, keys)).unionByName(batch)
+
+
+def with_updates(target: DataFrame, updates: DataFrame, keys: Keys) -> DataFrame:
+    """The target with the columns that ``updates``, one row per key, has for some of its rows."""
+    keys = as_names(keys)
+    columns = [name for name in updates.columns if name not in keys]
+    paired = target.join(updates.select(*keys, F.struct(*columns).alias("_update")), keys, "left")
+    updated = {name: f"if(_update IS NULL, `{name}`, _update.`{name}`) AS `{name}`" for name in columns}
+    return paired.selectExpr(*(updated.get(name, f"`{name}`") for name in target.columns))
 
 
 def inserts_and_updates(

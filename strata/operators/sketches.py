@@ -59,7 +59,10 @@ def _partial_sketches(rows: DataFrame, columns: Sequence[str], sketch: str) -> D
 
 
 def approximate_percentiles(rows: DataFrame, groups: Keys, value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and percent (``pct``), the ``row_count`` and a value of the group near that rank."""
+    """Per group and percent (``pct``), the ``row_count`` and a value of the group near that rank.
+
+    The sketch holds doubles, so a value is given to 15 significant digits.
+    """
     groups = as_names(groups)
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     sketched = rows.dropna(subset=[value]).groupBy(*groups).agg(F.count("*").alias("row_count"), estimates.alias(value))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from strata.functions.times import instant
+from strata.operators.frames import Transform
 from strata.operators.membership import narrowed
 from strata.operators.skew import lookup
 from strata.plans.entries import Entry
@@ -35,7 +35,7 @@ def extract_changed(
     load_time: datetime,
     since: datetime,
     before: datetime | None = None,
-    pin: Callable[[DataFrame], DataFrame] = stable,
+    pin: Transform = stable,
 ) -> DataFrame:
     """The rows whose change time lies in ``[since, before)``; a null time never does.
 

@@ -12,11 +12,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.logic import differs, first_label, labels_where
+from strata.functions.logic import differs, first_label
 from strata.functions.text import folded, is_blank, is_label
 from strata.functions.times import seconds_between
 from strata.lake.table import Table
-from strata.operators.frames import labelled, union_all
+from strata.operators.frames import labelled, per_label, union_all
 from strata.operators.skew import lookup
 from strata.plans.totals import distinct_lines
 from strata.sources.base import Source
@@ -62,7 +62,7 @@ def fulfilment_breaches(source: Source) -> DataFrame:
         "missing_payment": ~cancelled & ~paid,
         "missing_shipment": ~cancelled & ~shipped,
     }
-    return orders.select(ORDERS.key, _each_broken_rule(broken), "payment_count", "shipment_count")
+    return per_label(orders, "rule_name", broken).select(ORDERS.key, "rule_name", "payment_count", "shipment_count")
 
 
 def shipping_breaches(source: Source) -> DataFrame:
@@ -82,7 +82,7 @@ def shipping_breaches(source: Source) -> DataFrame:
         "early_tracking": ~should_be_delivered & ~untracked,
     }
     shipments = lookup(source[SHIPPING], orders, ORDERS.key, SHIPPING.key, "inner")
-    return shipments.select(SHIPPING.key, _each_broken_rule(broken), ORDERS.key, "expected_status")
+    return per_label(shipments, "rule_name", broken).select(SHIPPING.key, "rule_name", ORDERS.key, "expected_status")
 
 
 def untimely_changes(source: Source) -> DataFrame:
@@ -175,10 +175,6 @@ def check_values(source: Source, offenders: Table) -> DataFrame:
     return union_all(map(scope_of, VALUE_RULES)).join(violations, "rule_name", "left").fillna(0, "violations")
 
 
-def _each_broken_rule(conditions: dict[str, Column]) -> Column:
-    return F.explode(labels_where(conditions)).alias("rule_name")
-
-
 def _untimely(rows: DataFrame, table: SourceTable, time: str, window: timedelta) -> DataFrame:
     gap = seconds_between("order_date", time)
     problems = {"missing_time": gap.isNull(), "not_after": gap <= 0, "too_late": gap > window.total_seconds()}

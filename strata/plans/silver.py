@@ -6,7 +6,7 @@ Descriptive text is cut to the width of its column.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -21,6 +21,7 @@ from strata.lake.derived import unseen
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
 from strata.lake.table import Version
+from strata.operators.frames import Transform
 from strata.operators.membership import unmatched
 from strata.plans import entries
 from strata.plans.entries import Entry
@@ -45,7 +46,7 @@ class Fact:
 
     name: str
     bronze: Entry
-    conform: Callable[[DataFrame], DataFrame]
+    conform: Transform
     close_deleted: bool = False
 
 

@@ -1,5 +1,6 @@
 """Stored histories: snapshots, deletions and late changes."""
 
+import re
 from random import Random
 
 import pytest
@@ -7,9 +8,9 @@ import pytest
 from strata.errors import RepeatedKeyError, SchemaError
 from strata.lake.histories import fold_in, snapshot
 from strata.operators.frames import from_rows
-from strata.operators.history import views_at
+from strata.operators.history import snapshot_changes, views_at
 from strata.operators.history_audit import faulty_keys
-from tests.support import bag, day
+from tests.support import bag, day, plan_of
 
 COLUMNS = "id string, state string, changed timestamp_ntz"
 
@@ -76,6 +77,24 @@ def test_a_vanished_key_is_closed_once_and_may_come_back(table):
     )
 
 
+def test_a_snapshot_reads_only_the_keys_and_starts_of_the_history(table):
+    take(table, *((key, "placed", day(1)) for key in "abc"))
+    take(table, ("a", "paid", day(2)))
+    rows = from_rows(table.spark, [("a", "sent", day(3))], COLUMNS)
+    plan = plan_of(snapshot_changes(table.candidates(rows, "id"), rows, "id", "changed"))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<id:string,valid_from:timestamp_ntz,_action:string>"]
+
+
+def test_closed_versions_count_as_written_and_survive_compaction(table):
+    take(table, *((key, "placed", day(1)) for key in "abc"))
+    take(table, ("a", "paid", day(2)))
+    before = versions(table)
+    for _ in range(2):
+        assert bag(table.written_since(1).select("state", "valid_to")) == bag([("placed", day(2)), ("paid", None)])
+        table.compact()
+    assert versions(table) == before
+
+
 def test_a_version_holds_from_its_start_until_just_before_its_end(lake):
     table = lake.silver("history")
     take(table, ("a", "first", day(2)))

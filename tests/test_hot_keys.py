@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.latest import earliest_per_key, latest_per_key
-from strata.operators.membership import narrowed, without
+from strata.operators.membership import narrowed
+from strata.operators.merge import upsert
 from strata.operators.ordered import following, in_order, last_known, max_before, previous, row_number, running_sum
 from strata.operators.skew import find_hot_keys, lookup, with_group_stats
 from tests.support import AS_IF_LARGE, bag, largest_partition_share, plan_of, session_with
@@ -104,9 +105,9 @@ def test_the_key_filter_keeps_every_match_and_little_else(cluster):
     passed = dict(narrowed(target, batch, "id").groupBy(is_match).count().collect())
     assert passed[True] == 1_000_000
     assert 0 < passed[False] < 0.02 * 3_000_000
-    assert without(target, batch, "id").agg(F.count("*"), F.count_if(is_match)).first() == (3_000_000, 0)
+    assert upsert(target, batch, "id").agg(F.count("*"), F.count_if(is_match)).first() == (4_000_000, 1_000_000)
 
 
 def test_a_batch_too_large_for_a_key_filter_is_not_broadcast(cluster):
     target, batch = cluster.range(10**13), cluster.range(10**11)
-    assert "Broadcast" not in plan_of(without(target, batch, "id")) + plan_of(narrowed(target, batch, "id"))
+    assert "Broadcast" not in plan_of(upsert(target, batch, "id")) + plan_of(narrowed(target, batch, "id"))
