@@ -9,10 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from strata.errors import MissingTableError, SchemaError
-from strata.functions.times import literal_like
+from strata.functions.times import literal_like, utc_wall_time
 from strata.sources.shop import SHOP_SYSTEM, SHOP_TABLES, SourceTable
 
 
@@ -107,16 +107,27 @@ class Frames(Source):
         self._frames = dict(frames)
 
     def read(self, name: str) -> DataFrame:
+        return as_declared(self._given(name), self.tables[name]) if name in self.tables else self._given(name)
+
+    def found_schema(self, name: str) -> StructType:
+        return self._given(name).schema
+
+    def _given(self, name: str) -> DataFrame:
         if name not in self._frames:
             raise MissingTableError(f"the source has no table {name}")
         return self._frames[name]
 
 
 def as_declared(rows: DataFrame, table: SourceTable) -> DataFrame:
-    """The declared columns of the rows, in their declared order and types."""
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
+    """The declared columns of the rows, in their declared order and types. A time that loses its zone shows UTC."""
+    zoned = {column.name.lower() for column in rows.schema if column.dataType == TimestampType()}
+
+    def converted(name: str, kind: DataType) -> Column:
+        return utc_wall_time(name) if name.lower() in zoned and kind == TimestampNTZType() else F.col(name).cast(kind)
+
+    return rows.select(*(converted(name, kind).alias(name) for name, kind in table.columns.items()))
 
 
 def _same_kind(found: DataType, declared: DataType) -> bool:
-    kinds = (IntegralType, DecimalType)
+    kinds = (IntegralType, DecimalType, TimestampType | TimestampNTZType)
     return found == declared or any(isinstance(found, kind) and isinstance(declared, kind) for kind in kinds)

@@ -14,10 +14,11 @@ from strata.functions.times import follows_within
 from strata.lake.layout import Lake
 from strata.lake.statements import append_new, merge_unique
 from strata.lake.table import Table
+from strata.operators.constraints import flag_known
 from strata.operators.frames import labelled, union_all
 from strata.operators.latest import earliest_per_key
 from strata.operators.membership import narrowed, unmatched
-from strata.operators.merge import ACTION, INSERT, UPDATE
+from strata.operators.merge import ACTION, DELETE, INSERT, UPDATE
 from strata.operators.skew import lookup
 from strata.plans.rules import PAYMENT_WINDOW
 from strata.runtime.scratch import Scratch
@@ -96,9 +97,9 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 class LineEnrichment(StreamJob):
     """Gives each order line the user and change time of its order's first state.
 
-    A line whose order has not come is held back and tried again with every batch. ``parent_state``
-    is ``known`` for an order of the source, ``arrived`` for one that only the log has, and
-    ``orphan`` for a line that is still held back.
+    A line whose order has not come is held back until it does. ``parent_state`` is ``known`` for an
+    order of the source, ``arrived`` for one that only the log has, and ``orphan`` for a line that is
+    still held back.
     """
 
     name = "line_enrichment"
@@ -120,18 +121,17 @@ class LineEnrichment(StreamJob):
         _create_if_missing(self._arrived, f"order_id string, {parent}, change_id bigint")
 
     def apply(self, order_items: DataFrame, order_changes: DataFrame) -> None:
-        news = self._record_first_states(order_changes)
+        news = self._record_first_states(order_changes).select(ORDERS.key)
         # An earlier change of an order may come after lines have taken a later one for its first.
-        provisional = self.enriched.read().where("parent_state = 'arrived'")
-        outdated = lookup(provisional, news.select(ORDERS.key), ORDERS.key, ORDER_ITEMS.key, "left_semi")
-        waiting = order_items.select(*self._LINE).unionByName(self.held_back.read())
-        lines = waiting.unionByName(outdated.select(*self._LINE))
-        parents = narrowed(self._parents(), union_all(part.select(ORDERS.key) for part in (waiting, news)), ORDERS.key)
+        provisional = self.enriched.read().where("parent_state = 'arrived'").select(*self._LINE)
+        affected = lookup(provisional.union(self.held_back.read()), news, ORDERS.key, ORDER_ITEMS.key, "left_semi")
+        lines = order_items.select(*self._LINE).unionByName(affected)
+        parents = narrowed(self._parents(), order_items.select(ORDERS.key).union(news), ORDERS.key)
         with Scratch() as scratch:
             tried = scratch.stage(lookup(lines.distinct(), parents, ORDERS.key, ORDER_ITEMS.key, keys_like=lines))
             # Lines are released only once they are stored as enriched, so that a stop in between loses none.
             merge_unique(self.enriched, tried.where("parent_state IS NOT NULL"), ORDER_ITEMS.key)
-            self.held_back.replace(tried.where("parent_state IS NULL").select(*self._LINE))
+            self._hold_back_or_release(tried)
 
     def result(self) -> DataFrame:
         orphans = labelled(self.held_back.read(), parent_state="orphan")
@@ -145,6 +145,13 @@ class LineEnrichment(StreamJob):
         version = merge_unique(self._arrived, of_new_orders, ORDERS.key, CHANGE_ID, wins=le, keys_like=changes)
         return self._arrived.written_since(version.number - 1, version)
 
+    def _hold_back_or_release(self, tried: DataFrame) -> None:
+        base, key = self.held_back.version(), ORDER_ITEMS.key
+        lines = flag_known(tried, key, self.held_back.candidates(tried, key, base).select(key), key, "is_held")
+        moving = lines.where("is_held = (parent_state IS NOT NULL)")
+        action = F.when(F.col("is_held"), DELETE).otherwise(INSERT).alias(ACTION)
+        self.held_back.apply(base, moving.select(*self._LINE, action), key)
+
     def _parents(self) -> DataFrame:
         states = {"known": self.source[ORDERS], "arrived": self._arrived.read()}
         return union_all(labelled(orders.select(*self._PARENT), parent_state=state) for state, orders in states.items())

@@ -8,18 +8,22 @@ import pytest
 from strata.queries import histories, loads, merges
 from tests.support import assert_equals_sql
 
-SECONDS_BETWEEN_LOSSES = 0.7
-MAX_LOSSES = 15
+SECONDS_BETWEEN_LOSSES = 0.02
+STAGES_TO_RETRY = 20
 
 
 @contextmanager
 def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output now and then, so that stages fail and are computed again."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+    """Make Spark forget all shuffle output while a stage is on its first attempt, until enough were retried."""
+    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    done, retried = Event(), set()
 
     def lose():
-        for _ in range(MAX_LOSSES):
-            if not done.wait(SECONDS_BETWEEN_LOSSES):
+        while len(retried) < STAGES_TO_RETRY and not done.wait(SECONDS_BETWEEN_LOSSES):
+            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+            attempts = {stage.stageId: stage.currentAttemptId for stage in stages}
+            retried.update(stage for stage, attempt in attempts.items() if attempt)
+            if attempts and not any(attempts.values()):
                 environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     saboteur = Thread(target=lose)
@@ -29,6 +33,7 @@ def losing_shuffle_output(spark):
     finally:
         done.set()
         saboteur.join()
+    assert retried
 
 
 @pytest.mark.parametrize(

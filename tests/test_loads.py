@@ -105,6 +105,19 @@ def test_a_source_that_lost_a_declared_column_is_refused(spark, lake, tmp_path):
         load_table(Export(spark, tmp_path), lake, entries.BRANDS, day(1), day(1))
 
 
+@pytest.mark.parametrize("stored_as", ["INT96", "TIMESTAMP_MICROS"])
+def test_narrower_numbers_and_zoned_times_are_read_as_declared(large, tmp_path, stored_as):
+    writer = session_with(large, {"spark.sql.parquet.outputTimestampType": stored_as})
+    columns = "order_id string, user_id int, address_id int, order_date timestamp, total_amount decimal(9,2)"
+    row = ("a", 1, 2, day(8, 2).replace(tzinfo=timezone.utc), Decimal("1.25"), "x", None)
+    rows = from_rows(writer, [row], f"{columns}, order_status string, updated_at timestamp")
+    rows.write.parquet(f"{tmp_path}/shop_orders.parquet")
+
+    for source in (Export(large, tmp_path), Frames(large, {ORDERS.name: from_rows(large, [row], rows.schema)})):
+        source.check(ORDERS.name)
+        assert bag(source[ORDERS]) == bag([("a", 1, 2, day(8, 2), Decimal("1.25"), "x", None)])
+
+
 def test_a_key_that_is_not_known_to_be_unique_is_checked(spark, lake):
     load_table(notes(spark, (1, "a", day(1))), lake, NOTES, day(1), day(1))
     with pytest.raises(RepeatedKeyError):
