@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import exact_sum
-from strata.lake.table import Marks, Table, Version
+from strata.lake.table import Table
+from strata.lake.versions import Marks, Version
 
 FOLLOWS = "follows"
 

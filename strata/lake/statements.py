@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import RepeatedKeyError, SchemaError
-from strata.lake.table import Marks, Table, Version
+from strata.lake.table import Table
+from strata.lake.versions import Marks, Version
 from strata.operators.frames import Keys, as_names
 from strata.operators.latest import latest_per_key
 from strata.operators.membership import unmatched, within_key_range

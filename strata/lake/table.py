@@ -13,17 +13,16 @@ ones, until a compaction does so for good. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from strata.errors import ConcurrentWriteError, ConfigurationError, MissingTableError, SchemaError
+from strata.errors import ConfigurationError, MissingTableError, SchemaError
+from strata.lake.versions import Marks, Part, Version, newest_number, read_version, write_version
 from strata.operators.frames import Keys, as_names, empty_frame
 from strata.operators.latest import latest_per_key
 from strata.operators.membership import edit_matches, narrowed, unmatched
@@ -31,8 +30,6 @@ from strata.operators.merge import ACTION, DELETE, UPDATE, SchemaDrift, with_upd
 from strata.runtime.files import Folder
 from strata.runtime.session import COMPACT_AT_PERCENT
 
-Marks = Mapping[str, Any]
-
 # Beyond this many folders, the smaller half of them is gathered into one.
 MAX_PARTS = 24
 
@@ -40,54 +37,6 @@ MAX_PARTS = 24
 _WRITTEN_IN = "_written_in"
 
 
-@dataclass(frozen=True)
-class Part:
-    """One data folder: its rows, how many of them update or delete older ones, and their newest version."""
-
-    folder: str
-    rows: int
-    updates: int
-    deletes: int
-    written_in: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table.
-
-    lineage: the same in all versions since the table was last replaced as a whole.
-    keys: the columns by which the updates and deletes in ``parts`` name the rows that they supersede.
-    update_columns: the only columns that those updates set; none if they are whole rows.
-    inserted, updated, deleted: what this version did.
-    marks: a job's notes of its progress. They are published together with the rows that they
-        describe, and carried forward until they are overwritten or the table is replaced.
-    """
-
-    number: int = 0
-    lineage: str = ""
-    schema: dict | None = None
-    keys: list[str] = field(default_factory=list)
-    update_columns: list[str] = field(default_factory=list)
-    parts: list[Part] = field(default_factory=list)
-    inserted: int = 0
-    updated: int = 0
-    deleted: int = 0
-    marks: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def exists(self) -> bool:
-        return self.schema is not None
-
-    @property
-    def superseded_rows(self) -> int:
-        """The stored rows that a later update or delete has outdated."""
-        return sum(part.updates + part.deletes for part in self.parts)
-
-    @property
-    def rows(self) -> int:
-        return sum(part.rows - part.deletes for part in self.parts) - self.superseded_rows
-
-
 class Table:
     """A versioned table in one folder."""
 
@@ -97,16 +46,12 @@ class Table:
         self.path = self.folder.path
 
     def version(self, number: int | None = None) -> Version:
-        """The given or else the newest version; number 0 is the state before the first write."""
-        number = self._newest_number() if number is None else number
-        if not number:
-            return Version()
-        stored = json.loads(self.folder.read_text(_version_file(number)))
-        return Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
+        """The given or else the newest version."""
+        return read_version(self.folder, newest_number(self.folder) if number is None else number)
 
     def versions(self) -> Iterator[Version]:
         """All versions, newest first."""
-        return map(self.version, range(self._newest_number(), 0, -1))
+        return map(self.version, range(newest_number(self.folder), 0, -1))
 
     def exists(self) -> bool:
         return self.version().exists
@@ -163,7 +108,7 @@ class Table:
         """Publish the inserts, updates and deletes that were worked out from the version ``base``.
 
         ``changes`` has one row for every stored row that it updates or deletes, and tells which in
-        ``ACTION``; without that column, all are inserts and need no ``keys``.
+        ``ACTION``. Without ``keys`` there is no such column, and all rows are inserts.
 
         update_columns: the updates set only these, so the other values need not be looked up. Such a
             change needs unique keys, and cannot delete.
@@ -172,7 +117,7 @@ class Table:
         matching = (as_names(keys), as_names(update_columns)) if keys else (base.keys, base.update_columns)
         if base.superseded_rows and matching != (base.keys, base.update_columns):
             raise ConfigurationError(f"compact {self.path} before changing it by other keys or columns")
-        schema = self._schema_taking(base, changes.drop(ACTION).schema, widen)
+        schema = self._schema_taking(base, (changes.drop(ACTION) if keys else changes).schema, widen)
         number = base.number + 1
         part = self._write(changes.withColumn(_WRITTEN_IN, F.lit(number)), number)
         changed = Version(
@@ -247,7 +192,7 @@ class Table:
     def _first_of_lineage(self, schema: StructType) -> Version:
         if reserved := {ACTION, _WRITTEN_IN} & set(schema.names):
             raise SchemaError(f"a table cannot have a column called {', '.join(sorted(reserved))}")
-        return Version(self._newest_number() + 1, uuid4().hex, schema.toNullable().jsonValue())
+        return Version(newest_number(self.folder) + 1, uuid4().hex, schema.toNullable().jsonValue())
 
     def _write(self, rows: DataFrame, written_in: int) -> Part:
         action = ACTION if ACTION in rows.columns else "''"
@@ -267,26 +212,11 @@ class Table:
 
     def _publish(self, version: Version) -> Version:
         version = replace(version, parts=[part for part in version.parts if part.rows])
-        if not self.folder.publish_text(_version_file(version.number), json.dumps(asdict(version))):
-            raise ConcurrentWriteError(f"version {version.number} of {self.path} was written by another job")
+        write_version(self.folder, version)
         return version
 
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a binary search spares listing them."""
-        present, absent = 0, 1
-        while self.folder.has(_version_file(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self.folder.has(_version_file(middle)) else (present, middle)
-        return present
-
 
 def _brought_up_to_date(rows: DataFrame, superseding: DataFrame, version: Version) -> DataFrame:
     if version.update_columns:
         return with_updates(rows, latest_per_key(superseding, version.keys, _WRITTEN_IN), version.keys)
     return unmatched(rows, superseding, version.keys, f"batch.{_WRITTEN_IN} > coalesce(target.{_WRITTEN_IN}, 0)")
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:08d}.json"

@@ -11,10 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, TimestampType
 
 from strata.functions.logic import differs, first_label
-from strata.functions.times import literal_like, wall_time
+from strata.functions.times import literal_like, utc_wall_time, wall_time
 from strata.operators.frames import named, per_label
 from strata.operators.latest import latest_per_key
 from strata.operators.merge import ACTION, INSERT, UPDATE
@@ -41,9 +41,10 @@ def views_at(history: DataFrame, moments: Mapping[str, datetime | None]) -> Data
     return per_label(history, "view_name", {name: valid_at(moment) for name, moment in moments.items()})
 
 
-def version_id(key: str, start: Column) -> Column:
+def version_id(key: str, start: Column, time_type: DataType) -> Column:
     """A repeatable id of a version, made from its key and its start."""
-    return F.md5(F.concat_ws("|", F.col(key).cast("string"), start.cast("string")))
+    in_utc = utc_wall_time(start) if isinstance(time_type, TimestampType) else start
+    return F.md5(F.concat_ws("|", F.col(key).cast("string"), in_utc.cast("string")))
 
 
 def timed(states: DataFrame, change_column: str) -> DataFrame:
@@ -132,7 +133,7 @@ def repairs(history: DataFrame, late: DataFrame, key: str, position: str) -> Dat
 def _opened(key: str, start: Column, time_type: DataType) -> dict[str, Column]:
     """The columns that make a row an open version."""
     return {
-        "scd_id": version_id(key, start),
+        "scd_id": version_id(key, start, time_type),
         "valid_from": start,
         "valid_to": F.lit(None).cast(time_type),
         "end_reason": F.lit(None).cast("string"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -9,10 +10,11 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from strata.functions.times import as_wall_time
+from strata.functions.times import as_wall_time, naive_utc
 from strata.lake.layout import Lake
 from strata.lake.statements import MergeResult, merge_into
-from strata.lake.table import Table, Version
+from strata.lake.table import Table
+from strata.lake.versions import Version
 from strata.operators.merge import corrections
 from strata.plans.entries import SHOP_ENTRIES, Entry
 from strata.plans.extract import AUDIT_COLUMNS, extract_all, extract_changed, extract_children
@@ -21,6 +23,8 @@ from strata.runtime.scratch import Scratch
 from strata.runtime.session import run_together
 from strata.sources.base import ChangeWindow, Source
 
+log = logging.getLogger(__name__)
+
 INCREMENTAL = "incremental"
 
 
@@ -98,6 +102,9 @@ def merge_changes(
     """
     entry.check(source)
     start = since.start(table, entry.change_column) if isinstance(since, Lookback) else since
+    last_load = last_load_time(table.version())
+    if last_load and last_load < naive_utc(start):
+        log.warning("%s misses the changes from its last load, %s, until %s", table.path, last_load, start)
     with Scratch() as scratch:
         return merge_into(
             table,

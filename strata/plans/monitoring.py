@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.logic import first_label
 from strata.functions.times import EPOCH, SECONDS_PER_HOUR, day_of, month_of, seconds_between
-from strata.lake.table import Table, Version
+from strata.lake.table import Table
+from strata.lake.versions import Version
 from strata.operators.frames import as_names, from_rows, labelled, named, union_all
 from strata.operators.history_audit import column_changes, ignored_writes
 from strata.operators.merge import compare_rows, preview_merge

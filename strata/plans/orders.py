@@ -14,7 +14,8 @@ from strata.functions.logic import first_label, labels_where
 from strata.functions.text import is_blank, mentions
 from strata.functions.times import wall_time
 from strata.lake.statements import append_with_keys, update_where
-from strata.lake.table import Table, Version
+from strata.lake.table import Table
+from strata.lake.versions import Version
 from strata.operators.constraints import exceeds_lengths, flag_known
 from strata.plans.silver import clean_orders
 from strata.runtime.scratch import Scratch, stage

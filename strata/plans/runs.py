@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.errors import ConfigurationError
 from strata.functions.times import naive_utc
-from strata.lake.table import Marks, Table, Version
+from strata.lake.table import Table
+from strata.lake.versions import Marks, Version
 from strata.operators.frames import from_rows
 
 log = logging.getLogger(__name__)

@@ -20,7 +20,7 @@ from strata.functions.times import utc_wall_time
 from strata.lake.derived import unseen
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
-from strata.lake.table import Version
+from strata.lake.versions import Version
 from strata.operators.frames import Transform
 from strata.operators.membership import unmatched
 from strata.plans import entries

@@ -8,7 +8,7 @@ import pytest
 from strata.errors import RepeatedKeyError, SchemaError
 from strata.lake.histories import fold_in, snapshot
 from strata.operators.frames import from_rows
-from strata.operators.history import snapshot_changes, views_at
+from strata.operators.history import first_versions, snapshot_changes, views_at
 from strata.operators.history_audit import faulty_keys
 from tests.support import bag, day, plan_of
 
@@ -95,6 +95,11 @@ def test_closed_versions_count_as_written_and_survive_compaction(table):
     assert versions(table) == before
 
 
+def test_a_version_id_is_the_same_in_every_session_zone(spark, large):
+    rows = "SELECT 1 AS id, TIMESTAMP_LTZ '2026-03-01 00:00:00Z' AS changed"
+    assert len({first_versions(session.sql(rows), "id", "changed").first().scd_id for session in (spark, large)}) == 1
+
+
 def test_a_version_holds_from_its_start_until_just_before_its_end(lake):
     table = lake.silver("history")
     take(table, ("a", "first", day(2)))

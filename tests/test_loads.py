@@ -124,6 +124,14 @@ def test_a_key_that_is_not_known_to_be_unique_is_checked(spark, lake):
         load_table(notes(spark, (1, "b", day(2)), (1, "c", day(2))), lake, NOTES, day(1), day(2))
 
 
+def test_a_skipped_day_is_warned_of(spark, lake, caplog):
+    for start, load_time in ((day(1), day(2)), (day(2), day(3)), (day(4), day(5))):
+        load_table(notes(spark, (1, "a", day(1))), lake, NOTES, start, load_time)
+    assert [message.split("misses ")[1] for message in caplog.messages if "misses" in message] == [
+        f"the changes from its last load, {day(3)}, until {day(4)}"
+    ]
+
+
 def test_a_load_cannot_go_back_in_time(spark, lake):
     load_table(notes(spark, (1, "a", day(1))), lake, NOTES, day(1), day(5))
     with pytest.raises(ConfigurationError, match="would undo"):

@@ -80,3 +80,15 @@ def test_hardly_anything_to_learn_from(spark, tmp_path, costs, statuses):
     export = write_export(tmp_path, rows)
     assert all(row.estimated_cost == pytest.approx(20) for row in shipping_cost_estimate(spark, export).collect())
     assert all(0 < row.cancel_risk < 1 for row in order_cancel_risk(spark, export).collect())
+
+
+def test_outcomes_that_the_inputs_tell_apart_perfectly(spark, tmp_path):
+    statuses = ["Cancelled", *["Completed"] * 500]
+    orders = [
+        dict(order_id=str(n), order_status=status, address_id=n or None, total_amount=Decimal(10 + n if n else 10**15))
+        for n, status in enumerate(statuses)
+    ]
+    scored = order_cancel_risk(spark, write_export(tmp_path, {"shop_orders": orders})).collect()
+    risks = {row.order_id: row.cancel_risk for row in scored}
+    highest = risks.pop("0")
+    assert all(0 <= risk < highest <= 1 for risk in risks.values())

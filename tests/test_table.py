@@ -73,9 +73,10 @@ def test_appending_matches_columns_by_name_and_refuses_others(spark, filled):
         filled.append(from_rows(spark, [("1", 1)], "id string, extra int"))
 
 
-def test_a_bookkeeping_column_cannot_be_stored(spark, filled):
+@pytest.mark.parametrize("write", ["replace", "append"])
+def test_a_bookkeeping_column_cannot_be_stored(spark, filled, write):
     with pytest.raises(SchemaError, match="_action"):
-        filled.replace(from_rows(spark, [("delete",)], "_action string"))
+        getattr(filled, write)(from_rows(spark, [(1, "x", "delete")], f"{COLUMNS}, _action string"))
 
 
 def test_dropping_twice_is_harmless_and_the_name_can_be_used_again(lake, filled):
