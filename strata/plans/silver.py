@@ -139,6 +139,8 @@ def _set_aside_untimed(lake: Lake, fact: Fact) -> None:
     waiting, entry = lake.set_aside(fact.name), fact.bronze
     bronze = lake.bronze(entry.name)
     new = unseen(bronze, waiting)
+    if new.seen == bronze.version():
+        return
     if new.seen and not new.deleted:
         still_waiting = unmatched(waiting.read(), new.rows.select(entry.key), entry.key)
         rows = still_waiting.unionByName(new.rows, allowMissingColumns=True)
