@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -22,6 +23,7 @@ from strata.plans.runs import MERGE, REBUILD, LoadReport, last_load_time, load_m
 from strata.runtime.scratch import Scratch
 from strata.runtime.session import run_together
 from strata.sources.base import ChangeWindow, Source
+from strata.sources.shared import SharedChanges
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +53,14 @@ def load_bronze(
     lake: Lake,
     interval_start: datetime | Lookback,
     load_time: datetime,
-    entries: Iterable[Entry] = SHOP_ENTRIES,
+    entries: Sequence[Entry] = SHOP_ENTRIES,
 ) -> list[LoadReport]:
     """Load the tables side by side. If one fails, the others finish, and then the error is raised."""
-    loads = (partial(load_table, source, lake, entry, interval_start, load_time) for entry in entries)
-    return run_together(lake.spark, loads)
+    dependants = Counter(entry.parent.name if entry.parent else entry.name for entry in entries)
+    with Scratch() as scratch:
+        shared = SharedChanges(source, (name for name, count in dependants.items() if count > 1), scratch)
+        loads = (partial(load_table, shared, lake, entry, interval_start, load_time) for entry in entries)
+        return run_together(lake.spark, loads)
 
 
 def load_table(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.constraints import flag_known, orphans, repeated_keys
 from strata.operators.frames import labelled, union_all
+from strata.operators.skew import lookup
 from strata.runtime.scratch import stable
 from strata.runtime.session import run_together
 from strata.sources.base import Source
@@ -46,17 +47,19 @@ def repeated_values(export: Export) -> DataFrame:
     return union_all(of_column(table, column) for table, column in UNIQUE_COLUMNS)
 
 
-def orphans_of(source: Source, link: ForeignKey) -> DataFrame:
-    """The keys of the rows that refer to a parent that isn't there, with the dangling value."""
-    children = source[link.table].select(link.table.key, link.column)
-    return orphans(children, link.column, source[link.parent].select(link.column), link.table.key)
+def with_parent(source: Source, link: ForeignKey) -> DataFrame:
+    """Each child row with its parent's columns, as ``parent_<name>``, and ``has_parent``, which is true or null."""
+    columns = (f"{name} AS parent_{name}" for name in link.parent.columns)
+    parents = source[link.parent].selectExpr(link.column, *columns, "true AS has_parent")
+    return lookup(source[link.table], parents, link.column, link.table.key, keys_like=source.keys_like(link.table))
 
 
 def dangling_references(export: Export) -> DataFrame:
     """The orphans of all foreign keys. ``arrives_later`` tells whether the parent's change log has the value."""
 
     def of_link(link: ForeignKey) -> DataFrame:
-        found = orphans_of(export, link)
+        children = export[link.table].select(link.table.key, link.column)
+        found = orphans(children, link.column, export[link.parent].select(link.column), link.table.key)
         if link.parent.log:
             logged = export.log(link.parent).select(link.column).distinct()
             found = flag_known(stable(found), link.column, logged, link.table.key, "arrives_later")

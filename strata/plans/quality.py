@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConfigurationError, QualityError
+from strata.functions.logic import first_label
 from strata.functions.text import clean_text
 from strata.functions.times import wall_time
 from strata.lake.layout import Lake
@@ -22,12 +23,12 @@ from strata.lake.statements import merge_into
 from strata.operators.constraints import exceeds_lengths, repeated_keys
 from strata.operators.frames import from_rows
 from strata.plans import rules
-from strata.plans.integrity import orphans_of
-from strata.plans.totals import reconciled_totals
+from strata.plans.integrity import with_parent
+from strata.plans.totals import orders_with_sums, total_outcome
 from strata.runtime.session import run_together
 from strata.sources.base import Source
 from strata.sources.bronze import BronzeCopy
-from strata.sources.shop import FOREIGN_KEYS, LABEL_COLUMNS, ORDERS, PAYMENTS, SHIPPING, SHOP_TABLES, SourceTable
+from strata.sources.shop import FOREIGN_KEYS, LABEL_COLUMNS, ORDERS, SHOP_TABLES, ForeignKey, SourceTable
 
 RESULTS_TABLE = "check_results"
 
@@ -106,26 +107,34 @@ def quality_gate(lake: Lake, load_time: datetime, limits: Mapping[str, float] |
 
 
 def _inspections(source: Source) -> Iterator[Inspection]:
-    def offenders(table: SourceTable, category: str, name: str, rows: Callable[[], DataFrame]) -> Inspection:
-        return Inspection(table, rows, [Check(category, name, F.lit(True))])
-
-    mismatch = Check("total", "total_mismatch", F.col("outcome") == "mismatch")
-    yield Inspection(ORDERS, partial(reconciled_totals, source), [mismatch])
-    yield offenders(ORDERS, "rule", "fulfilment", lambda: rules.fulfilment_breaches(source)[[ORDERS.key]].distinct())
-    yield offenders(SHIPPING, "rule", "delivery", lambda: rules.shipping_breaches(source)[[SHIPPING.key]].distinct())
-    yield offenders(ORDERS, "rule", "own_address", partial(rules.address_breaches, source))
-    yield offenders(ORDERS, "rule", "change_window", partial(rules.untimely_changes, source))
-    yield offenders(PAYMENTS, "rule", "payment_window", partial(rules.untimely_payments, source))
-    for rule in rules.VALUE_RULES:
-        if rule.derive:
-            yield Inspection(rule.table, partial(rule.rows, source), [_value_check(rule)])
+    """The checks, grouped so that all that need the same join share it."""
+    yield Inspection(ORDERS, lambda: rules.with_payment_count(orders_with_sums(source), source), list(_sum_checks()))
     for link in FOREIGN_KEYS:
-        yield offenders(link.table, "reference", f"{link.column}_dangling", partial(orphans_of, source, link))
+        yield Inspection(link.table, partial(with_parent, source, link), list(_parent_checks(link)))
     for table in SHOP_TABLES:
-        yield offenders(table, "key", f"{table.key}_repeated", partial(repeated_keys, source[table], table.key))
+        is_repeated = Check("key", f"{table.key}_repeated", F.lit(True))
+        yield Inspection(table, partial(repeated_keys, source[table], table.key), [is_repeated])
         yield Inspection(table, partial(source.read, table.name), list(_row_checks(table)))
 
 
+def _sum_checks() -> Iterator[Check]:
+    """The checks of an order against its lines, shipments and payments."""
+    yield Check("total", "total_mismatch", total_outcome() == "mismatch")
+    yield Check("rule", "fulfilment", first_label(rules.fulfilment_rules()).isNotNull())
+    yield from (_value_check(rule) for rule in rules.VALUE_RULES if rule.derive is orders_with_sums)
+
+
+def _parent_checks(link: ForeignKey) -> Iterator[Check]:
+    """The checks of a row against the one that it refers to."""
+    yield Check("reference", f"{link.column}_dangling", F.isnotnull(link.column) & F.isnull("has_parent"))
+    if link == rules.SHIPMENT_TO_ORDER:
+        yield Check("rule", "delivery", first_label(rules.delivery_rules()).isNotNull())
+    if link == rules.PAYMENT_TO_ORDER:
+        yield Check("rule", "payment_window", F.col("has_parent") & rules.PAYMENT_DEADLINE.problem.isNotNull())
+    if link == rules.ORDER_TO_ADDRESS:
+        yield Check("rule", "own_address", rules.address_problem().isNotNull())
+
+
 def _row_checks(table: SourceTable) -> Iterator[Check]:
     """The checks that need nothing but the row itself."""
     for column in table.columns:
@@ -134,6 +143,8 @@ def _row_checks(table: SourceTable) -> Iterator[Check]:
     for column in LABEL_COLUMNS.get(table.name, ()):
         yield Check("text", f"{column}_blank", F.trim(column) == "")
         yield Check("spelling", f"{column}_irregular", clean_text(column) != F.col(column))
+    if table is ORDERS:
+        yield Check("rule", "change_window", rules.CHANGE_DEADLINE.problem.isNotNull())
     yield from (_value_check(rule) for rule in rules.VALUE_RULES if rule.table is table and not rule.derive)
 
 

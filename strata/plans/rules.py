@@ -1,4 +1,4 @@
-"""The shop's business rules. Each function returns the rows that break one.
+"""The shop's business rules: each as a condition, and as a list of the rows that break it.
 
 Statuses compare ignoring case and padding.
 """
@@ -18,7 +18,8 @@ from strata.functions.times import seconds_between
 from strata.lake.table import Table
 from strata.operators.frames import labelled, per_label, union_all
 from strata.operators.skew import lookup
-from strata.plans.totals import distinct_lines
+from strata.plans.integrity import with_parent
+from strata.plans.totals import orders_with_shipping, orders_with_sums
 from strata.sources.base import Source
 from strata.sources.shop import (
     ADDRESSES,
@@ -34,6 +35,7 @@ from strata.sources.shop import (
     SUCCESS,
     UPDATED_AT,
     USERS,
+    ForeignKey,
     SourceTable,
 )
 
@@ -46,73 +48,117 @@ MIN_SHIPPING_COST, MAX_SHIPPING_COST, SHIPPING_COST_STEP = 15_000, 100_000, 1000
 MAX_QUANTITY = 2
 MAX_LINES_PER_ORDER = 3
 
+SHIPMENT_TO_ORDER = ForeignKey(SHIPPING, ORDERS)
+PAYMENT_TO_ORDER = ForeignKey(PAYMENTS, ORDERS)
+ORDER_TO_ADDRESS = ForeignKey(ORDERS, ADDRESSES)
 
-def fulfilment_breaches(source: Source) -> DataFrame:
-    """A row per order and broken rule: a cancelled order has no payment or shipment, any other has both."""
-    orders = source[ORDERS]
-    for table, name in ((PAYMENTS, "payment_count"), (SHIPPING, "shipment_count")):
-        counts = source[table].groupBy(ORDERS.key).agg(F.count("*").alias(name))
-        orders = orders.join(counts, ORDERS.key, "left").fillna(0, name)
 
+def with_payment_count(orders: DataFrame, source: Source) -> DataFrame:
+    counts = source[PAYMENTS].groupBy(ORDERS.key).agg(F.count("*").alias("payment_count"))
+    return orders.join(counts, ORDERS.key, "left").fillna(0, "payment_count")
+
+
+def fulfilment_rules() -> dict[str, Column]:
+    """How an order's counts can be wrong: if cancelled it has no payment or shipment, else it has both."""
     cancelled = is_label("order_status", CANCELLED)
     paid, shipped = F.col("payment_count") > 0, F.col("shipment_count") > 0
-    broken = {
+    return {
         "cancelled_with_payment": cancelled & paid,
         "cancelled_with_shipment": cancelled & shipped,
         "missing_payment": ~cancelled & ~paid,
         "missing_shipment": ~cancelled & ~shipped,
     }
-    return per_label(orders, "rule_name", broken).select(ORDERS.key, "rule_name", "payment_count", "shipment_count")
 
 
-def shipping_breaches(source: Source) -> DataFrame:
-    """A row per shipment and broken rule, among the shipments of orders that are not cancelled.
+def fulfilment_breaches(source: Source) -> DataFrame:
+    """A row per order and broken rule."""
+    orders = with_payment_count(orders_with_shipping(source), source)
+    breaches = per_label(orders, "rule_name", fulfilment_rules())
+    return breaches.select(ORDERS.key, "rule_name", "payment_count", "shipment_count")
+
+
+def delivery_rules() -> dict[str, Column]:
+    """How a shipment ``with_parent`` can be wrong, unless its order is unknown or cancelled.
 
     A completed order is delivered, with courier and tracking number. Any other is packed, and has
     no tracking number yet.
     """
-    expected = F.when(is_label("order_status", COMPLETED), DELIVERED).otherwise(PACKED).alias("expected_status")
-    orders = source[ORDERS].where(~is_label("order_status", CANCELLED)).select(ORDERS.key, expected)
-
-    should_be_delivered, untracked = F.col("expected_status") == DELIVERED, is_blank("tracking_number")
-    broken = {
-        "wrong_status": differs(folded("shipping_status"), F.lower("expected_status")),
-        "missing_tracking": should_be_delivered & untracked,
-        "missing_courier": should_be_delivered & is_blank("courier_name"),
-        "early_tracking": ~should_be_delivered & ~untracked,
+    expected, untracked = _expected_status(), is_blank("tracking_number")
+    return {
+        "wrong_status": expected.isNotNull() & differs(folded("shipping_status"), F.lower(expected)),
+        "missing_tracking": (expected == DELIVERED) & untracked,
+        "missing_courier": (expected == DELIVERED) & is_blank("courier_name"),
+        "early_tracking": (expected == PACKED) & ~untracked,
     }
-    shipments = lookup(source[SHIPPING], orders, ORDERS.key, SHIPPING.key, "inner")
-    return per_label(shipments, "rule_name", broken).select(SHIPPING.key, "rule_name", ORDERS.key, "expected_status")
 
 
-def untimely_changes(source: Source) -> DataFrame:
-    """The orders whose change time does not follow their order date within ``CHANGE_WINDOW``."""
-    return _untimely(source[ORDERS], ORDERS, UPDATED_AT, CHANGE_WINDOW)
+def shipping_breaches(source: Source) -> DataFrame:
+    """A row per shipment and broken rule."""
+    breaches = per_label(with_parent(source, SHIPMENT_TO_ORDER), "rule_name", delivery_rules())
+    return breaches.select(SHIPPING.key, "rule_name", ORDERS.key, _expected_status().alias("expected_status"))
+
 
+def _expected_status() -> Column:
+    is_checked = F.col("has_parent") & ~is_label("parent_order_status", CANCELLED)
+    return F.when(is_checked, F.when(is_label("parent_order_status", COMPLETED), DELIVERED).otherwise(PACKED))
 
-def untimely_payments(source: Source) -> DataFrame:
-    """The payments of known orders that do not follow the order within ``PAYMENT_WINDOW``."""
-    dated = lookup(source[PAYMENTS], source[ORDERS].select(ORDERS.key, "order_date"), ORDERS.key, PAYMENTS.key, "inner")
-    return _untimely(dated, PAYMENTS, "payment_date", PAYMENT_WINDOW)
 
+@dataclass(frozen=True)
+class Deadline:
+    """A ``time`` has to follow the moment at which the order was ``placed``, by at most ``window``."""
 
-def address_breaches(source: Source) -> DataFrame:
-    """The orders whose address is missing, unknown or not the user's own, with how many the user has."""
-    orders, addresses = source[ORDERS].select(ORDERS.key, USERS.key, ADDRESSES.key), source[ADDRESSES]
-    owners = addresses.select(ADDRESSES.key, F.col(USERS.key).alias("owner_id"), F.lit(True).alias("is_known"))
+    placed: str
+    time: str
+    window: timedelta
+
+    @property
+    def gap(self) -> Column:
+        return seconds_between(self.placed, self.time)
+
+    @property
+    def problem(self) -> Column:
+        gap, limit = self.gap, self.window.total_seconds()
+        return first_label({"missing_time": gap.isNull(), "not_after": gap <= 0, "too_late": gap > limit})
+
+
+CHANGE_DEADLINE = Deadline("order_date", UPDATED_AT, CHANGE_WINDOW)
+PAYMENT_DEADLINE = Deadline("parent_order_date", "payment_date", PAYMENT_WINDOW)
+
+
+def missed_deadlines(source: Source) -> DataFrame:
+    """The orders that were changed, and the payments of known orders that were made, outside their window."""
+
+    def missing(deadline: Deadline, table: SourceTable, rows: DataFrame) -> DataFrame:
+        checked = rows.select(
+            F.col(table.key).cast("string").alias("row_key"),
+            ORDERS.key,
+            deadline.problem.alias("problem"),
+            deadline.gap.cast("double").alias("gap_seconds"),
+        )
+        return labelled(checked.where("problem IS NOT NULL"), table_name=table.name)
+
+    payments = with_parent(source, PAYMENT_TO_ORDER).where("has_parent")
+    return missing(CHANGE_DEADLINE, ORDERS, source[ORDERS]).unionByName(missing(PAYMENT_DEADLINE, PAYMENTS, payments))
+
+
+def address_problem() -> Column:
+    """What is wrong with the address of an order ``with_parent``; null if it is the user's own."""
     problems = {
         "no_address": F.isnull(ADDRESSES.key),
-        "unknown_address": F.isnull("is_known"),
-        "unknown_owner": F.isnull(USERS.key) | F.isnull("owner_id"),
-        "foreign_address": F.col(USERS.key) != F.col("owner_id"),
+        "unknown_address": F.isnull("has_parent"),
+        "unknown_owner": F.isnull(USERS.key) | F.isnull("parent_user_id"),
+        "foreign_address": F.col(USERS.key) != F.col("parent_user_id"),
     }
-    breaches = (
-        lookup(orders, owners, ADDRESSES.key, ORDERS.key)
-        .select(ORDERS.key, first_label(problems).alias("problem"), USERS.key, ADDRESSES.key, "owner_id")
-        .where("problem IS NOT NULL")
-    )
-    counts = addresses.groupBy(USERS.key).agg(F.count("*").alias("own_addresses"))
-    return lookup(breaches, counts, USERS.key, ORDERS.key, keys_like=orders).fillna(0, "own_addresses")
+    return first_label(problems)
+
+
+def address_breaches(source: Source) -> DataFrame:
+    """The orders whose address is missing, unknown or not the user's own, with how many the user has."""
+    problem, owner = address_problem().alias("problem"), F.col("parent_user_id").alias("owner_id")
+    orders = with_parent(source, ORDER_TO_ADDRESS).select(ORDERS.key, problem, USERS.key, ADDRESSES.key, owner)
+    counts = source[ADDRESSES].groupBy(USERS.key).agg(F.count("*").alias("own_addresses"))
+    breaches = lookup(orders.where("problem IS NOT NULL"), counts, USERS.key, ORDERS.key, keys_like=source[ORDERS])
+    return breaches.fillna(0, "own_addresses")
 
 
 @dataclass(frozen=True)
@@ -143,15 +189,10 @@ def _is_one_of(*labels: str) -> Callable[[Column], Column]:
     return lambda status: folded(status).isin(*map(str.lower, labels))
 
 
-def _lines_per_order(source: Source) -> DataFrame:
-    counts = distinct_lines(source).groupBy(ORDERS.key).agg(F.count("*").alias("lines_per_order"))
-    return source[ORDERS].select(ORDERS.key).join(counts, ORDERS.key, "left").fillna(0, "lines_per_order")
-
-
 VALUE_RULES = (
     ValueRule("shipping_cost", SHIPPING, _is_tariff),
     ValueRule("quantity", ORDER_ITEMS, lambda quantity: quantity.between(1, MAX_QUANTITY)),
-    ValueRule("lines_per_order", ORDERS, lambda lines: lines.between(1, MAX_LINES_PER_ORDER), _lines_per_order),
+    ValueRule("lines_per_order", ORDERS, lambda lines: lines.between(1, MAX_LINES_PER_ORDER), orders_with_sums),
     ValueRule("order_status", ORDERS, _is_one_of(COMPLETED, PENDING, CANCELLED)),
     ValueRule("shipping_status", SHIPPING, _is_one_of(DELIVERED, PACKED)),
     ValueRule("payment_status", PAYMENTS, _is_one_of(SUCCESS)),
@@ -173,15 +214,3 @@ def check_values(source: Source, offenders: Table) -> DataFrame:
     written = offenders.read(offenders.replace(union_all(map(offenders_of, VALUE_RULES))))
     violations = written.groupBy("rule_name").agg(F.count("*").alias("violations"))
     return union_all(map(scope_of, VALUE_RULES)).join(violations, "rule_name", "left").fillna(0, "violations")
-
-
-def _untimely(rows: DataFrame, table: SourceTable, time: str, window: timedelta) -> DataFrame:
-    gap = seconds_between("order_date", time)
-    problems = {"missing_time": gap.isNull(), "not_after": gap <= 0, "too_late": gap > window.total_seconds()}
-    judged = rows.select(
-        F.col(table.key).cast("string").alias("row_key"),
-        ORDERS.key,
-        first_label(problems).alias("problem"),
-        gap.cast("double").alias("gap_seconds"),
-    )
-    return labelled(judged.where("problem IS NOT NULL"), table_name=table.name)

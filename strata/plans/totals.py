@@ -67,7 +67,7 @@ def computed_totals(source: Source) -> DataFrame:
     goods = source[ORDER_ITEMS].groupBy(ORDERS.key).agg(
         F.count("*").alias("line_count"), strict_sum(line_amount()).alias("goods_amount")
     )
-    return _with_shipping_amount(source).join(goods, ORDERS.key, "left").select(
+    return orders_with_shipping(source).join(goods, ORDERS.key, "left").select(
         ORDERS.key,
         or_zero("line_count").alias("line_count"),
         "goods_amount",
@@ -76,39 +76,55 @@ def computed_totals(source: Source) -> DataFrame:
     )
 
 
-def reconciled_totals(source: Source) -> DataFrame:
-    """Each stored total beside the computed one, with and without repeated lines, and the ``outcome``.
+def orders_with_sums(source: Source) -> DataFrame:
+    """Each order with what its lines and shipments add up to.
 
-    A cancelled order is charged for a shipment that is never recorded, so it is not called a mismatch.
+    ``lines_per_order`` and ``dedup_total`` count repeated lines once; ``full_total`` counts them all.
     """
     goods = distinct_lines(source).groupBy(ORDERS.key).agg(
-        strict_sum(line_amount() * F.col("copies")).alias("all_goods"), strict_sum(line_amount()).alias("goods_once")
+        F.count("*").alias("lines_per_order"),
+        strict_sum(line_amount() * F.col("copies")).alias("all_goods"),
+        strict_sum(line_amount()).alias("goods_once"),
     )
-    totals = _with_shipping_amount(source).join(goods, ORDERS.key, "left").withColumns(
+    orders = orders_with_shipping(source).join(goods, ORDERS.key, "left").fillna(0, "lines_per_order")
+    return orders.withColumns(
         {"full_total": F.expr("all_goods + shipping_amount"), "dedup_total": F.expr("goods_once + shipping_amount")}
     )
+
+
+def total_outcome() -> Column:
+    """How the stored total of one of the :func:`orders_with_sums` compares with the computed ones.
+
+    A cancelled order is charged for a shipment that is never recorded, so it is not called a mismatch.
+    """
     stored = F.col("total_amount")
     outcomes = {
         "null_total": stored.isNull(),
         "incomplete": F.isnull("full_total"),
         "ok": stored == F.col("full_total"),
         "ok_after_dedup": stored == F.col("dedup_total"),
-        "cancelled": F.isnull("shipments") & is_label("order_status", CANCELLED),
+        "cancelled": (F.col("shipment_count") == 0) & is_label("order_status", CANCELLED),
     }
-    return totals.select(
+    return first_label(outcomes, otherwise="mismatch")
+
+
+def reconciled_totals(source: Source) -> DataFrame:
+    """Each stored total beside the computed one, with and without repeated lines, and the ``outcome``."""
+    return orders_with_sums(source).select(
         ORDERS.key,
-        stored,
+        "total_amount",
         "full_total",
         "dedup_total",
-        (stored - F.col("full_total")).alias("difference"),
-        first_label(outcomes, otherwise="mismatch").alias("outcome"),
+        F.expr("total_amount - full_total AS difference"),
+        total_outcome().alias("outcome"),
     )
 
 
-def _with_shipping_amount(source: Source) -> DataFrame:
-    """The orders with the cost of their ``shipments``, which is 0 if there is none."""
+def orders_with_shipping(source: Source) -> DataFrame:
+    """The orders with their ``shipment_count``, and the cost of their shipments, which is 0 if there is none."""
     costs = source[SHIPPING].groupBy(ORDERS.key).agg(
-        F.count("*").alias("shipments"), strict_sum("shipping_cost").alias("shipping_amount")
+        F.count("*").alias("shipment_count"), strict_sum("shipping_cost").alias("shipping_amount")
     )
-    amount = F.when(F.isnull("shipments"), 0).otherwise(F.col("shipping_amount")).cast(TOTAL_TYPE)
-    return source[ORDERS].join(costs, ORDERS.key, "left").withColumn("shipping_amount", amount)
+    orders = source[ORDERS].join(costs, ORDERS.key, "left").fillna(0, "shipment_count")
+    amount = F.when(F.col("shipment_count") == 0, 0).otherwise(F.col("shipping_amount")).cast(TOTAL_TYPE)
+    return orders.withColumn("shipping_amount", amount)

@@ -105,8 +105,7 @@ SHIPPING_RULE_CHECK_SQL = f"""
 
 def time_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change times and payment times outside their allowed window after the order was placed."""
-    export = Export(spark, data_dir)
-    return rules.untimely_changes(export).unionByName(rules.untimely_payments(export))
+    return rules.missed_deadlines(Export(spark, data_dir))
 
 
 TIME_ORDER_CHECK_SQL = sql.union(

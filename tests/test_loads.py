@@ -154,6 +154,15 @@ def test_a_failed_table_holds_back_silver_and_the_restart_does_only_the_rest(spa
     assert lake.silver("fact_order_items").read().count() == 2
 
 
+def test_an_order_and_its_lines_get_one_change_time_while_the_source_moves_on(spark, lake, monkeypatch):
+    source = shop(spark, ("a", "x", day(1)))
+    run_daily_load(source, lake, day(1), day(2), **WITH_LINES)
+    later_states = [shop(spark, ("a", "x", day(2, hour))) for hour in (2, 1)]
+    monkeypatch.setattr(source, "changed", lambda window: later_states.pop().changed(window))
+    run_daily_load(source, lake, day(2), day(3), **WITH_LINES)
+    assert [lake.bronze(table.name).read().first().updated_at for table in (ORDERS, ORDER_ITEMS)] == [day(2, 1)] * 2
+
+
 def test_catching_up_goes_on_from_the_first_unfinished_day(spark, lake):
     def source_at(midnight):
         return shop(spark, ("a", f"day {midnight.day}", midnight - timedelta(hours=1)))
