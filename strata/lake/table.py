@@ -204,7 +204,7 @@ class Table:
         )
         observed, folder = Observation(), self.folder.new_subfolder("data/")
         try:
-            rows.observe(observed, *map(F.expr, counts)).write.parquet(folder.path)
+            folder.write(rows.observe(observed, *map(F.expr, counts)))
         except BaseException:
             folder.remove()
             raise

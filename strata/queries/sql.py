@@ -36,7 +36,8 @@ def states(table: SourceTable, before: datetime | None = None) -> str:
 
 
 def first_rows(rows: str, key: str, order: str) -> str:
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+    # Not row_number(): DuckDB 2.0 rewrites that into a form that can put a null before a negative number.
+    return f"(FROM {rows} QUALIFY count(*) OVER (PARTITION BY {key} ORDER BY {order} ROWS UNBOUNDED PRECEDING) = 1)"
 
 
 def latest(table: SourceTable, before: datetime | None = None) -> str:

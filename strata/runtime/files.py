@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -59,5 +59,10 @@ class OwnFolder:
         self.path = parent.join(self.name)
         self._parent = parent
 
+    def write(self, rows: DataFrame) -> None:
+        """Write the rows as Parquet. Ids and source times hardly repeat, so no time is spent on their dictionaries."""
+        varied = (name for name, kind in rows.dtypes if name.endswith("_id") or kind == "timestamp_ntz")
+        rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in varied}).parquet(self.path)
+
     def remove(self) -> None:
         self._parent._fs.delete(self._parent._to_path(self.path), True)

@@ -76,5 +76,5 @@ def _folder_of_this_process() -> TemporaryDirectory:
 
 
 def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+    folder.write(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
