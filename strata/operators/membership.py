@@ -42,7 +42,7 @@ def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys, condition: str = "t
 def edit_matches(target: DataFrame, batch: DataFrame, keys: Keys, edit: Transform) -> DataFrame:
     """The result of ``edit(target)``, for an edit that leaves alone the rows whose key is not in the batch.
 
-    Most of those rows bypass it: a stored target is cheaper to scan twice than to shuffle.
+    Most of those rows bypass it and are never shuffled, at the price of a second scan of the target.
     """
     needs_filter = not is_small(target) and _is_far_larger(target, batch) and not fits_broadcast(batch)
     if not (needs_filter and (words := _filter_words(batch))):
