@@ -1,0 +1,96 @@
+"""Finding, among very many hashes per document, the few that another document has as well."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strata.llm.arrays import Ragged, is_in, offsets_of, runs, stable_order
+from strata.llm.hashing import mix
+from strata.llm.tasks import Columns, buffered, map_groups, map_partitions
+from strata.runtime.sizing import input_bytes
+
+BUFFERED_SIGNATURES = 1 << 20
+
+# Stored input of this size has about a million signatures.
+INPUT_BYTES_PER_BUCKET = 8 << 20
+_UNKNOWN_SIZE = 1 << 62
+
+Signer = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
+
+
+def shared_signatures(texts: DataFrame, sign: Signer) -> DataFrame:
+    """``doc_id`` and ``shared``, the tags of its signatures that occur under another id too; see :func:`is_shared`.
+
+    ``sign`` yields, for a batch of texts, arrays of row numbers and of their 64-bit signatures. The high
+    half of a signature chooses a bucket and only the low half, its tag, is shuffled. So a few signatures
+    pass for shared by chance, and none is missed.
+
+    A signature that many documents have loads no bucket: of the holders that a task has seen together,
+    one goes to the signature's bucket, and all meet in another that is chosen anew each time.
+    """
+    buckets = _bucket_count(texts)
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, signatures in sign(batch):
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "signature": signatures})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for seen in buffered(signed(batches), BUFFERED_SIGNATURES):
+            yield _dealt(seen["doc_id"].to_numpy(), seen["signature"].to_numpy(), buckets)
+
+    dealt = map_partitions(texts, deal, "bucket long, doc_ids array<long>, tags array<int>")
+    found = map_groups(dealt, ["bucket"], _shared_in_bucket, "doc_id long, shared array<int>")
+    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
+
+
+def is_shared(shared: pa.Array, rows: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Which signatures of the given rows are listed in those rows of the column ``shared``."""
+    first = rows.min(initial=len(shared))
+    listed = Ragged.of_lists(shared[first : rows.max(initial=0) + 1])
+    known = np.sort((listed.owners + first << 32) + listed.values)
+    return is_in((rows << 32) + signatures.astype(np.int32), known)
+
+
+def _bucket_count(texts: DataFrame) -> int:
+    size = input_bytes(texts)
+    if size >= _UNKNOWN_SIZE:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 + size // INPUT_BYTES_PER_BUCKET
+
+
+def _dealt(doc_ids: np.ndarray, signatures: np.ndarray, buckets: int) -> Columns:
+    is_sample, is_common = _holders(doc_ids, signatures)
+    samples, common = np.flatnonzero(is_sample), np.flatnonzero(is_common)
+    routes = np.concatenate([signatures[samples], mix(signatures[common] ^ mix(doc_ids[:1]))])
+    targets = ((routes >> 32) % buckets).astype(np.int64)
+    order = stable_order(targets)
+    sent = np.concatenate([samples, common])[order]
+    starts, counts = runs(targets[order])
+    lists = Ragged(doc_ids[sent], offsets_of(counts))
+    return targets[order[starts]], lists.as_lists(), lists.holding(signatures[sent].astype(np.int32)).as_lists()
+
+
+def _shared_in_bucket(bucket: pa.RecordBatch) -> Columns:
+    doc_ids, tags = (bucket[name].flatten().to_numpy() for name in ("doc_ids", "tags"))
+    common = np.flatnonzero(_holders(doc_ids, tags)[1])
+    common = common[np.argsort(doc_ids[common])]
+    starts, counts = runs(doc_ids[common])
+    return doc_ids[common[starts]], Ragged(tags[common], offsets_of(counts)).as_lists()
+
+
+def _holders(doc_ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks one entry of each key, and all entries of the keys that come with several ids."""
+    order = np.argsort(keys)
+    starts, counts = runs(keys[order])
+    ordered_ids = doc_ids[order]
+    is_sample, is_common = np.zeros((2, len(keys)), bool)
+    is_sample[order[starts]] = True
+    several = np.minimum.reduceat(ordered_ids, starts) != np.maximum.reduceat(ordered_ids, starts)
+    is_common[order[np.repeat(several, counts)]] = True
+    return is_sample, is_common
