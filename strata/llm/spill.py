@@ -7,7 +7,8 @@ attempt. They have no names, vanish with the attempt, and are made anew if it is
 from __future__ import annotations
 
 import os
-from collections import deque
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from tempfile import SpooledTemporaryFile
@@ -15,6 +16,8 @@ from tempfile import SpooledTemporaryFile
 import numpy as np
 from numpy.typing import DTypeLike
 
+_NO_BLOCK = -1
+
 
 @dataclass(frozen=True)
 class Memory:
@@ -69,11 +72,13 @@ class PagedQueue:
 
     Tuples are the columns of an array whose first row holds the keys. Page ``i`` gathers the keys from
     ``bounds[i]`` up to ``bounds[i + 1]``. Pages are emptied in turn, each in the order of arrival.
+    When memory is full, every page's tuples go to disk as a block, to which its block before points.
     """
 
     def __init__(self, bounds: np.ndarray, width: int, memory: Memory):
         self._bounds, self._width, self._room = bounds, width, memory.share
-        self._pages: list[deque[np.ndarray | tuple[int, int]]] = [deque() for _ in bounds[1:]]
+        self._newest: defaultdict[int, bytearray] = defaultdict(bytearray)
+        self._first_block, self._last_block = np.full((2, len(bounds)), _NO_BLOCK)
         self._file = memory.file()
 
     def close(self) -> None:
@@ -81,26 +86,39 @@ class PagedQueue:
 
     def push(self, tuples: np.ndarray) -> None:
         """Add tuples that are ordered by key."""
-        cuts = np.searchsorted(tuples[0], self._bounds)
+        cuts, rows = np.searchsorted(tuples[0], self._bounds), tuples.T.astype(np.int64, order="C")
         for page in np.flatnonzero(np.diff(cuts)).tolist():
-            run = tuples[:, cuts[page] : cuts[page + 1]].astype(np.int64, order="C")
-            if run.nbytes <= self._room:
-                self._room -= run.nbytes
-                self._pages[page].append(run)
-            else:
-                self._file.rollover()
-                self._pages[page].append((self._file.seek(0, os.SEEK_END), self._file.write(run.data)))
-
-    def pop(self, page: int, enough: float = np.inf) -> np.ndarray:
-        """The oldest tuples of a page: whole pushed runs, until there are ``enough`` or none is left."""
-        waiting, taken = self._pages[page], [np.empty((self._width, 0), np.int64)]
-        while waiting and enough > 0:
-            run = waiting.popleft()
-            if isinstance(run, tuple):
-                self._file.seek(run[0])
-                run = np.frombuffer(self._file.read(run[1]), np.int64).reshape(self._width, -1)
+            self._newest[page] += rows[cuts[page] : cuts[page + 1]].data
+        self._room -= rows.nbytes
+        if self._room < 0:
+            self._spill()
+
+    def pop(self, page: int, enough: int = sys.maxsize) -> np.ndarray:
+        """The oldest tuples of a page, until there are ``enough`` or none is left; a block comes whole."""
+        taken, wanted = bytearray(), enough * self._width * 8
+        while self._first_block[page] != _NO_BLOCK and len(taken) < wanted:
+            self._file.seek(self._first_block[page])
+            self._first_block[page], size = np.frombuffer(self._file.read(16), np.int64)
+            taken += self._file.read(size)
+        if len(taken) < wanted and (newest := self._newest.pop(page, None)):
+            size = min(wanted - len(taken), len(newest))
+            taken += newest[:size]
+            del newest[:size]
+            self._room += size
+            if newest:
+                self._newest[page] = newest
+        return np.frombuffer(taken, np.int64).reshape(-1, self._width).T.copy()
+
+    def _spill(self) -> None:
+        self._file.rollover()
+        for page, content in self._newest.items():
+            place = self._file.seek(0, os.SEEK_END)
+            self._file.writelines([np.int64([_NO_BLOCK, len(content)]).tobytes(), content])
+            if self._first_block[page] == _NO_BLOCK:
+                self._first_block[page] = place
             else:
-                self._room += run.nbytes
-            taken.append(run)
-            enough -= run.shape[1]
-        return np.concatenate(taken, axis=1)
+                self._file.seek(self._last_block[page])
+                self._file.write(np.int64(place).tobytes())
+            self._last_block[page] = place
+            self._room += len(content)
+        self._newest.clear()
