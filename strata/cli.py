@@ -80,7 +80,7 @@ def status(lake: Lake, _options: Namespace) -> None:
     """List the lake's tables."""
     for (layer, name), table in lake.tables().items():
         version = table.version()
-        sizes = f"{version.rows} rows, {version.superseded_rows} superseded"
+        sizes = f"{version.rows} rows, {version.changed_rows} changed since it was compacted"
         print(f"{layer}/{name}: version {version.number}, {sizes}, last load {last_load_time(version) or 'none'}")
 
 

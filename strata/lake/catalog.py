@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from strata.errors import ConfigurationError
+from strata.lake.parts import Part
 from strata.lake.table import Table
 
 # The table property by which a catalog entry is known to be ours. Its value is the lake table's folder.
@@ -12,17 +15,31 @@ ORIGIN_PROPERTY = "strata.table"
 def register(table: Table, database: str, name: str) -> None:
     """Compact the table, and point the external Parquet table ``database.name`` at its present state.
 
-    Call it again after a load: readers then switch from the old state to the new one at once, unless
-    the columns have changed. With a Hive metastore, other engines can read the table too.
-    """
-    spark, version = table.spark, table.compact()
-    schema, qualified = table.schema(version), f"`{database}`.`{name}`"
-    location = table.folder.join(version.parts[0].folder if version.parts else "no_rows")
+    A history made by snapshots becomes a view over two such tables, ``name_newest`` and ``name_closed``.
 
+    Call it again after a load: readers of a table then switch from the old state to the new one at once,
+    unless the columns have changed. With a Hive metastore, other engines can read the tables too.
+    """
+    spark, version = table.spark, table.compact(closed=True)
+    schema = table.schema(version)
+    whole, newest, closed = (f"`{database}`.`{name}{suffix}`" for suffix in ("", "_newest", "_closed"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if spark.catalog.tableExists(qualified):
-        if dict(spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()).get(ORIGIN_PROPERTY) != table.path:
-            raise ConfigurationError(f"{database}.{name} exists and is not the table at {table.path}")
+    if "scd_id" not in schema.names:
+        _point(table, whole, version.base, schema)
+        return
+    _is_entered(table, whole)
+    _point(table, closed, version.closed, schema)
+    _point(table, newest, version.base, schema)
+    origin = table.path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {whole} TBLPROPERTIES ('{ORIGIN_PROPERTY}' = '{origin}')
+        AS SELECT * FROM {newest} UNION ALL SELECT * FROM {closed}"""
+    )
+
+
+def _point(table: Table, qualified: str, parts: list[Part], schema: StructType) -> None:
+    spark, location = table.spark, table.folder.join(parts[0].folder if parts else "no_rows")
+    if _is_entered(table, qualified):
         if spark.table(qualified).schema == schema:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION :location", {"location": location})
             return
@@ -33,3 +50,12 @@ def register(table: Table, database: str, name: str) -> None:
         LOCATION :location TBLPROPERTIES ('{ORIGIN_PROPERTY}' = :origin)""",
         {"location": location, "origin": table.path},
     )
+
+
+def _is_entered(table: Table, qualified: str) -> bool:
+    """Whether the name is in the catalog; refuses one that belongs to anything but this table."""
+    if not table.spark.catalog.tableExists(qualified):
+        return False
+    if dict(table.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()).get(ORIGIN_PROPERTY) != table.path:
+        raise ConfigurationError(f"{qualified.replace('`', '')} exists and is not the table at {table.path}")
+    return True

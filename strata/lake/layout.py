@@ -18,6 +18,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -29,7 +30,7 @@ class Lake:
         for part in (layer, name):
             if not re.fullmatch(r"[A-Za-z]\w*", part):
                 raise ConfigurationError(f"{part!r} is not a name: use a letter, then letters, digits and underscores")
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return self._tables.setdefault((layer, name), Table(self.spark, f"{self.root}/{layer}/{name}"))
 
     def bronze(self, name: str) -> Table:
         """The raw copy of a source table."""

@@ -1,40 +1,37 @@
 """Parquet tables that readers see in their old or their new state, never in between.
 
 Spark can neither overwrite a Parquet folder atomically nor while reading it. So every write goes
-to a new folder, and is then published by one small file that lists the table's folders::
+to a new folder, and is then published by one small file that names the table's folders::
 
     <table>/data/<write id>/part-*.parquet
     <table>/versions/00000001.json
 
 A day's changes touch old and new rows alike, so rewriting their files would mean rewriting the
-table. A change therefore writes only the rows that it affects. Reading joins them to the older
-ones, until a compaction does so for good. A table takes one writer at a time.
+table. A table is therefore a base and the rows changed since, both bucketed by key, and is read as
+``base ANTI JOIN changes UNION changes`` without a shuffle. Compaction, a step of its own, makes that
+the new base. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from strata.errors import ConfigurationError, MissingTableError, SchemaError
-from strata.lake.versions import Marks, Part, Version, newest_number, read_version, write_version
-from strata.operators.frames import Keys, as_names, empty_frame
-from strata.operators.latest import latest_per_key
-from strata.operators.membership import edit_matches, narrowed, unmatched
-from strata.operators.merge import ACTION, DELETE, UPDATE, SchemaDrift, with_updates
-from strata.runtime.files import Folder
-from strata.runtime.session import COMPACT_AT_PERCENT
-
-# Beyond this many folders, the smaller half of them is gathered into one.
-MAX_PARTS = 24
-
-# The version that wrote a row. Rows that were there when the table was last replaced have none.
-_WRITTEN_IN = "_written_in"
+from strata.functions.times import EPOCH, literal_like
+from strata.lake.parts import Part, buckets_for, scan_parts, write_part
+from strata.lake.versions import Marks, Version, newest_number, read_version, write_version
+from strata.operators.frames import Keys, Transform, as_names
+from strata.operators.membership import matched, narrowed, unmatched
+from strata.operators.merge import ACTION, DELETE, INSERT, UPDATE, SchemaDrift
+from strata.runtime.files import Folder, OwnFolder
+from strata.runtime.session import run_together
 
 
 class Table:
@@ -44,6 +41,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
+        self._made: list[OwnFolder] = []
 
     def version(self, number: int | None = None) -> Version:
         """The given or else the newest version."""
@@ -63,160 +61,174 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes don't affect them."""
-        return self._live_rows(version or self.version()).drop(_WRITTEN_IN)
-
-    def written_since(self, number: int, version: Version | None = None) -> DataFrame:
-        """The rows that were inserted or updated after an earlier version of the same lineage."""
         version = version or self.version()
-        if not version.update_columns:
-            version = replace(version, parts=[part for part in version.parts if part.written_in > number])
-        return self._live_rows(version).where(f"{_WRITTEN_IN} > {number}").drop(_WRITTEN_IN)
+        if not version.closed:
+            return self.changeable(version)
+        closed = self._scan(version, version.closed)
+        # This changes no value. It tells Spark that none is null, so that a read of open versions skips these files.
+        end = F.coalesce("valid_to", literal_like(EPOCH, closed.schema["valid_to"].dataType))
+        return self.changeable(version).unionByName(closed.withColumn("valid_to", end))
+
+    def changeable(self, version: Version) -> DataFrame:
+        """All rows but the closed ones."""
+        return _with_changes(self._scan(version, version.base), self._actions(version, version.changes), version.keys)
 
     def candidates(self, batch: DataFrame, keys: Keys, version: Version | None = None) -> DataFrame:
-        """The rows that have a key of the batch, and perhaps others. The rest is ruled out before any shuffle."""
+        """The changeable rows that have a key of the batch, and perhaps others; the rest is not shuffled."""
+        version, keys = version or self.version(), as_names(keys)
+        base = self._scan(version, version.base)
+        base = matched(base, batch, keys) if version.buckets_by(keys) else narrowed(base, batch, keys)
+        return _with_changes(base, self._actions(version, version.changes), version.keys)
+
+    def written_since(self, number: int, version: Version | None = None) -> DataFrame:
+        """The changeable rows that were inserted or updated after an earlier version of the same lineage."""
         version = version or self.version()
-        rows = narrowed(self._stored_rows(version), batch, keys)
-        if version.superseded_rows:
-            rows = _brought_up_to_date(rows, self._superseding(version), version)
-        return rows.drop(_WRITTEN_IN)
+        later = [self.version(later) for later in range(number + 1, version.number + 1)]
+        return reduce(
+            lambda rows, written: _with_changes(rows, self._actions(version, written.batch), written.keys),
+            later,
+            self._scan(version, []),
+        )
 
     def create(self, schema: StructType) -> Version:
         """Start an empty table, in place of any earlier one."""
         return self._publish(self._first_of_lineage(schema))
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> Version:
-        """Replace the whole table, schema included."""
-        empty = self._first_of_lineage(rows.schema)
-        part = self._write(rows, empty.number)
-        return self._publish(replace(empty, parts=[part], inserted=part.rows, marks=dict(marks or {})))
+    def replace(self, rows: DataFrame, marks: Marks | None = None, keys: Keys = ()) -> Version:
+        """Replace the whole table, schema included. Give the ``keys`` of a table that is going to be merged into."""
+        empty, keys = self._first_of_lineage(rows.schema), as_names(keys)
+        base = self._write(rows, keys)
+        count = sum(part.rows for part in base)
+        return self._publish(replace(empty, keys=keys, base=base, rows=count, inserted=count, marks=dict(marks or {})))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Add rows, matched to the table's columns by name. A missing table is created."""
-        base = self.version()
-        return self.apply(base, rows, marks=marks) if base.exists else self.replace(rows, marks)
+        before = self.version()
+        return self.apply(before, rows, marks=marks) if before.exists else self.replace(rows, marks)
 
     def apply(
         self,
-        base: Version,
+        before: Version,
         changes: DataFrame,
         keys: Keys = (),
         marks: Marks | None = None,
         *,
-        update_columns: Keys = (),
+        closed: DataFrame | None = None,
         widen: bool = False,
     ) -> Version:
-        """Publish the inserts, updates and deletes that were worked out from the version ``base``.
+        """Publish the inserts, updates and deletes that were worked out from the version ``before``.
 
         ``changes`` has one row for every stored row that it updates or deletes, and tells which in
         ``ACTION``. Without ``keys`` there is no such column, and all rows are inserts.
 
-        update_columns: the updates set only these, so the other values need not be looked up. Such a
-            change needs unique keys, and cannot delete.
+        closed: versions of a history that have ended for good, to be kept apart.
         widen: extra columns of ``changes`` become the table's.
         """
-        matching = (as_names(keys), as_names(update_columns)) if keys else (base.keys, base.update_columns)
-        if base.superseded_rows and matching != (base.keys, base.update_columns):
-            raise ConfigurationError(f"compact {self.path} before changing it by other keys or columns")
-        schema = self._schema_taking(base, (changes.drop(ACTION) if keys else changes).schema, widen)
-        number = base.number + 1
-        part = self._write(changes.withColumn(_WRITTEN_IN, F.lit(number)), number)
-        changed = Version(
-            number,
-            base.lineage,
-            schema.toNullable().jsonValue(),
-            *matching,
-            parts=[*base.parts, part],
-            inserted=part.rows - part.updates - part.deletes,
-            updated=part.updates,
-            deleted=part.deletes,
-            marks={**base.marks, **(marks or {})},
+        schema = self._schema_taking(before, (changes.drop(ACTION) if keys else changes).schema, widen)
+        changes, keys = (changes, as_names(keys)) if keys else (changes.withColumn(ACTION, F.lit(INSERT)), before.keys)
+        if before.changes and keys != before.keys:
+            raise ConfigurationError(f"compact {self.path} before changing it by other keys")
+        actions = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
+        counted = {name: F.col(ACTION) == action for name, action in actions.items()}
+        write_batch = partial(self._write_counting, changes, keys, before.buckets_by(keys), counted)
+        (batch, counts), ended = run_together(self.spark, [write_batch, partial(self._write, closed)])
+
+        counts["inserted"] += sum(part.rows for part in ended)
+        after = before.followed_by(
+            schema=schema.toNullable().jsonValue(),
+            keys=keys,
+            batch=batch,
+            closed=before.closed + ended,
+            rows=before.rows + counts["inserted"] - counts["deleted"],
+            marks={**before.marks, **(marks or {})},
+            **counts,
         )
-        version = self._publish(changed)
-        self._tidy(version)
-        return version
-
-    def compact(self) -> Version:
-        """Rewrite the table without its superseded rows, so that reading it is a plain scan again."""
-        base = self.version()
-        return self._exchange_parts(base, base.parts, self._live_rows(base)) if len(base.parts) > 1 else base
+        if not (keys and (before.base or before.changes)):
+            return self._publish(replace(after, base=before.base + batch))
+        return self._publish(replace(after, changes=self._joined_changes(after)))
+
+    def compact(self, closed: bool = False) -> Version:
+        """Rewrite the changeable rows, and if asked the ``closed`` ones, as one folder that is read by a plain scan."""
+        before, parts = self.version(), {}
+        if before.changes or len(before.base) > 1:
+            parts |= {"base": self._write(self.changeable(before), before.keys), "changes": []}
+        if closed and len(before.closed) > 1:
+            parts |= {"closed": self._write(self._scan(before, before.closed))}
+        return self._publish(before.followed_by(**parts)) if parts else before
+
+    def rewrite(self, edit: Transform) -> Version:
+        """Replace all rows, closed ones too, by their ``edit``. The keys and the jobs' marks stay."""
+        before = self.version()
+        base = self._write(edit(self.changeable(before)), before.keys)
+        closed = self._write(edit(self._scan(before, before.closed))) if before.closed else []
+        rows = sum(part.rows for part in base + closed)
+        parts = {"base": base, "changes": [], "closed": closed}
+        return self._publish(before.followed_by(lineage=uuid4().hex, rows=rows, deleted=before.rows - rows, **parts))
 
     def drop(self) -> None:
         """Make the table missing, if it isn't. Its files stay for readers that are still at work."""
-        base = self.version()
-        if base.exists:
-            self._publish(Version(base.number + 1))
-
-    def _tidy(self, version: Version) -> None:
-        if version.superseded_rows * 100 > version.rows * COMPACT_AT_PERCENT.of(self.spark):
-            self.compact()
-        elif len(version.parts) > MAX_PARTS:
-            smallest = sorted(version.parts, key=lambda part: part.rows)[: MAX_PARTS // 2]
-            self._exchange_parts(version, smallest, self._scan(version, smallest).hint("rebalance"))
-
-    def _exchange_parts(self, base: Version, old: list[Part], rows: DataFrame) -> Version:
-        new = self._write(rows, max(part.written_in for part in old))
-        parts = [*(part for part in base.parts if part not in old), new]
-        return self._publish(replace(base, number=base.number + 1, parts=parts, inserted=0, updated=0, deleted=0))
-
-    def _live_rows(self, version: Version) -> DataFrame:
-        stored = self._stored_rows(version)
-        if not version.superseded_rows:
-            return stored
-        changes = self._superseding(version)
-        return edit_matches(stored, changes, version.keys, lambda rows: _brought_up_to_date(rows, changes, version))
-
-    def _stored_rows(self, version: Version) -> DataFrame:
-        """All whole rows, outdated or not."""
-        rows = self._scan(version, version.parts)
-        if version.update_columns or any(part.deletes for part in version.parts):
-            rows = rows.where(f"{ACTION} IS DISTINCT FROM '{UPDATE if version.update_columns else DELETE}'")
-        return rows.drop(ACTION)
-
-    def _superseding(self, version: Version) -> DataFrame:
-        changes = self._scan(version, (part for part in version.parts if part.updates or part.deletes))
-        superseding = changes.where(f"{ACTION} IN ('{UPDATE}', '{DELETE}')")
-        return superseding.select(*version.keys, *version.update_columns, _WRITTEN_IN)
-
-    def _scan(self, version: Version, parts: Iterable[Part]) -> DataFrame:
-        schema = self.schema(version).add(ACTION, StringType()).add(_WRITTEN_IN, IntegerType())
-        paths = [self.folder.join(part.folder) for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
-
-    def _schema_taking(self, base: Version, given: StructType, widen: bool) -> StructType:
-        stored = self.schema(base)
+        before = self.version()
+        if before.exists:
+            self._publish(Version(before.number + 1))
+
+    def remove_own(self, paths: Iterable[str]) -> list[str]:
+        """Remove those of the data folders that this very object wrote, and return the others."""
+        others = set(paths)
+        for folder in self._made:
+            if folder.path in others:
+                folder.remove()
+                others.remove(folder.path)
+        return sorted(others)
+
+    def _joined_changes(self, version: Version) -> list[Part]:
+        """The changes so far and those of the version's batch, as one folder."""
+        if not (version.changes and version.batch):
+            return version.changes or version.batch
+        earlier, batch = (self._actions(version, parts) for parts in (version.changes, version.batch))
+        joined = _not_superseded(earlier, batch, version.keys).unionByName(batch)
+        return self._write(joined, version.keys, version.buckets_by(version.keys))
+
+    def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        return scan_parts(self.spark, self.folder, parts, self.schema(version))
+
+    def _actions(self, version: Version, parts: Sequence[Part]) -> DataFrame | None:
+        schema = self.schema(version).add(ACTION, StringType())
+        return scan_parts(self.spark, self.folder, parts, schema) if parts else None
+
+    def _schema_taking(self, before: Version, given: StructType, widen: bool) -> StructType:
+        stored = self.schema(before)
         drift = SchemaDrift.between(stored, given)
         if drift.absent or drift.retyped or (drift.added and not widen):
             raise SchemaError(f"the rows do not fit {self.path}: {drift}")
         return StructType([*stored, *(given[name] for name in drift.added)])
 
     def _first_of_lineage(self, schema: StructType) -> Version:
-        if reserved := {ACTION, _WRITTEN_IN} & set(schema.names):
-            raise SchemaError(f"a table cannot have a column called {', '.join(sorted(reserved))}")
+        if ACTION in schema.names:
+            raise SchemaError(f"a table cannot have a column called {ACTION}")
         return Version(newest_number(self.folder) + 1, uuid4().hex, schema.toNullable().jsonValue())
 
-    def _write(self, rows: DataFrame, written_in: int) -> Part:
-        action = ACTION if ACTION in rows.columns else "''"
-        # Counted in the writing stage, where a retried task is counted only once.
-        counts = (
-            "count(*) AS rows",
-            f"count_if({action} = '{UPDATE}') AS updates",
-            f"count_if({action} = '{DELETE}') AS deletes",
-        )
-        observed, folder = Observation(), self.folder.new_subfolder("data/")
-        try:
-            folder.write(rows.observe(observed, *map(F.expr, counts)))
-        except BaseException:
-            folder.remove()
-            raise
-        return Part(folder.name, written_in=written_in, **observed.get)
+    def _write(self, rows: DataFrame | None, keys: Sequence[str] = (), buckets: int = 0) -> list[Part]:
+        return [] if rows is None else self._write_counting(rows, list(keys), buckets, {})[0]
+
+    def _write_counting(
+        self, rows: DataFrame, keys: list[str], buckets: int, counted: dict[str, Column]
+    ) -> tuple[list[Part], dict[str, int]]:
+        """The new folder, unless it is empty. Without ``buckets``, the size of the rows decides on them."""
+        self._made.append(folder := self.folder.new_subfolder("data/"))
+        part, counts = write_part(folder, rows, keys, (buckets or buckets_for(rows)) if keys else 0, **counted)
+        return [part] if part.rows else [], counts
 
     def _publish(self, version: Version) -> Version:
-        version = replace(version, parts=[part for part in version.parts if part.rows])
         write_version(self.folder, version)
         return version
 
 
-def _brought_up_to_date(rows: DataFrame, superseding: DataFrame, version: Version) -> DataFrame:
-    if version.update_columns:
-        return with_updates(rows, latest_per_key(superseding, version.keys, _WRITTEN_IN), version.keys)
-    return unmatched(rows, superseding, version.keys, f"batch.{_WRITTEN_IN} > coalesce(target.{_WRITTEN_IN}, 0)")
+def _with_changes(rows: DataFrame, changes: DataFrame | None, keys: list[str]) -> DataFrame:
+    if changes is None:
+        return rows
+    written = changes.where(F.col(ACTION) != DELETE).drop(ACTION)
+    return (_not_superseded(rows, changes, keys) if keys else rows).unionByName(written)
+
+
+def _not_superseded(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    return unmatched(rows, changes.where(F.col(ACTION) != INSERT).select(*keys), keys)

@@ -4,24 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from strata.errors import ConcurrentWriteError
+from strata.lake.parts import Part
 from strata.runtime.files import Folder
 
 Marks = Mapping[str, Any]
 
-
-@dataclass(frozen=True)
-class Part:
-    """One data folder: its rows, how many of them update or delete older ones, and their newest version."""
-
-    folder: str
-    rows: int
-    updates: int
-    deletes: int
-    written_in: int
+_FOLDER_LISTS = ("base", "changes", "closed", "batch")
 
 
 @dataclass(frozen=True)
@@ -29,8 +21,11 @@ class Version:
     """One published state of a table.
 
     lineage: the same in all versions since the table was last replaced as a whole.
-    keys: the columns by which the updates and deletes in ``parts`` name the rows that they supersede.
-    update_columns: the only columns that those updates set; none if they are whole rows.
+    keys: the columns by which rows are changed; none in a table that is only added to.
+    base: the rows as last written in full. A table without keys adds a folder with each append.
+    changes: at most one folder, with the rows inserted, updated or deleted since.
+    closed: the versions of a history that can no longer change.
+    batch: at most one folder, with what this version wrote, for the tables that follow this one.
     inserted, updated, deleted: what this version did.
     marks: a job's notes of its progress. They are published together with the rows that they
         describe, and carried forward until they are overwritten or the table is replaced.
@@ -40,8 +35,11 @@ class Version:
     lineage: str = ""
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
-    update_columns: list[str] = field(default_factory=list)
-    parts: list[Part] = field(default_factory=list)
+    base: list[Part] = field(default_factory=list)
+    changes: list[Part] = field(default_factory=list)
+    closed: list[Part] = field(default_factory=list)
+    batch: list[Part] = field(default_factory=list)
+    rows: int = 0
     inserted: int = 0
     updated: int = 0
     deleted: int = 0
@@ -52,13 +50,21 @@ class Version:
         return self.schema is not None
 
     @property
-    def superseded_rows(self) -> int:
-        """The stored rows that a later update or delete has outdated."""
-        return sum(part.updates + part.deletes for part in self.parts)
+    def parts(self) -> list[Part]:
+        return [part for name in _FOLDER_LISTS for part in getattr(self, name)]
 
     @property
-    def rows(self) -> int:
-        return sum(part.rows - part.deletes for part in self.parts) - self.superseded_rows
+    def changed_rows(self) -> int:
+        """The rows that a compaction would fold into the base, and that each merge until then writes again."""
+        return sum(part.rows for part in self.changes)
+
+    def buckets_by(self, keys: list[str]) -> int:
+        """How many buckets the base has by these keys; 0 if it has none."""
+        return self.base[0].buckets if [part.keys for part in self.base] == [keys] else 0
+
+    def followed_by(self, **differences: Any) -> Version:
+        nothing_done = {"number": self.number + 1, "batch": [], "inserted": 0, "updated": 0, "deleted": 0}
+        return replace(self, **nothing_done | differences)
 
 
 def read_version(table: Folder, number: int) -> Version:
@@ -66,7 +72,7 @@ def read_version(table: Folder, number: int) -> Version:
     if not number:
         return Version()
     stored = json.loads(table.read_text(_file_of(number)))
-    return Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
+    return Version(**stored | {name: [Part(**part) for part in stored[name]] for name in _FOLDER_LISTS})
 
 
 def write_version(table: Folder, version: Version) -> None:

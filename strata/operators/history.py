@@ -15,18 +15,25 @@ from pyspark.sql.types import DataType, TimestampType
 
 from strata.functions.logic import differs, first_label
 from strata.functions.times import literal_like, utc_wall_time, wall_time
-from strata.operators.frames import named, per_label
+from strata.operators.frames import Keys, Transform, as_names, named, per_label
 from strata.operators.latest import latest_per_key
-from strata.operators.merge import ACTION, INSERT, UPDATE
+from strata.operators.merge import ACTION, INSERT, UPDATE, with_stored
 from strata.operators.ordered import following, in_order, row_number
+from strata.runtime.scratch import stage
 
-# The columns that a snapshot sets to close a version, and all that it adds to the rows.
-END_COLUMNS = ("valid_to", "end_reason")
-VERSION_COLUMNS = ("scd_id", "valid_from", *END_COLUMNS)
+# The columns that a snapshot adds to the rows.
+VERSION_COLUMNS = ("scd_id", "version_no", "valid_from", "valid_to", "start_reason", "end_reason")
 
-# The values of ``end_reason``.
+# The values of ``start_reason`` and of ``end_reason``.
+FIRST, CHANGED, RETURNED = "first", "changed", "returned"
 REPLACED, DELETED = "replaced", "deleted"
 
+# Marks, among the rows that a snapshot sees, the keys that were deleted.
+IS_GONE = "_is_gone"
+
+# The ``ACTION`` of a version that has got a successor, and so is final.
+FOLLOWED = "followed"
+
 
 def valid_at(moment: datetime | None) -> Column:
     """Whether a version held at the moment, or for None, is open. One that starts exactly then held."""
@@ -41,10 +48,12 @@ def views_at(history: DataFrame, moments: Mapping[str, datetime | None]) -> Data
     return per_label(history, "view_name", {name: valid_at(moment) for name, moment in moments.items()})
 
 
-def version_id(key: str, start: Column, time_type: DataType) -> Column:
-    """A repeatable id of a version, made from its key and its start."""
+def version_id(keys: Keys, start: Column, time_type: DataType, *more: Column) -> Column:
+    """A repeatable id of a version, made from its key, its start and any ``more`` that is not null."""
     in_utc = utc_wall_time(start) if isinstance(time_type, TimestampType) else start
-    return F.md5(F.concat_ws("|", F.col(key).cast("string"), in_utc.cast("string")))
+    keys = as_names(keys)
+    key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), {"timeZone": "UTC"})
+    return F.md5(F.concat_ws("|", *(part.cast("string") for part in (key, in_utc, *more))))
 
 
 def timed(states: DataFrame, change_column: str) -> DataFrame:
@@ -52,51 +61,60 @@ def timed(states: DataFrame, change_column: str) -> DataFrame:
     return states.withColumn("valid_from", F.col(change_column)).where("valid_from IS NOT NULL")
 
 
-def first_versions(rows: DataFrame, key: str, change_column: str) -> DataFrame:
+def first_versions(rows: DataFrame, keys: Keys, change_column: str) -> DataFrame:
     """An open version for each row that has a change time."""
-    opened = _opened(key, F.col(change_column), rows.schema[change_column].dataType)
-    return rows.where(F.isnotnull(change_column)).withColumns(opened)
+    time, time_type = F.col(change_column), rows.schema[change_column].dataType
+    opened = _opened(version_id(keys, time, time_type), F.lit(1), time, time_type, F.lit(FIRST))
+    return rows.where(time.isNotNull()).withColumns(opened)
 
 
 def snapshot_changes(
-    history: DataFrame, rows: DataFrame, key: str, change_column: str, close_missing_at: datetime | None = None
+    newest: DataFrame, seen: DataFrame, keys: Keys, change_column: str, now: datetime | None = None
 ) -> DataFrame:
-    """The versions that ``rows``, one per key, open (inserts) and close (updates), from a single join.
+    """The versions to write, from one join of the ``newest`` version of each key with the row ``seen`` for it.
 
-    A new key or a later change time opens a version; any other difference is ignored. An update has
-    only the version's key, start and ``END_COLUMNS``, so the history's other columns are never read.
+    A new key or a later change time opens a version, and so does a key whose newest version has
+    ended; any other difference is ignored. A row marked ``IS_GONE`` ends the open version at ``now``.
 
-    With ``close_missing_at``, the keys that ``rows`` lacks end at that moment, or at their start if
-    that is later. A key that comes back starts no earlier than that moment and its deletion.
+    ``ACTION`` is ``FOLLOWED`` for a version that is now final. The others are their keys' newest: an
+    insert is a first version, an update has closed one, and ``RETURNED`` comes after one that had ended.
     """
-    time, time_type = F.col(change_column), rows.schema[change_column].dataType
-    if close_missing_at:
-        now, is_missing = literal_like(close_missing_at, time_type), F.isnull("_is_present")
-        last = latest_per_key(history.select(key, "valid_from", "valid_to").toDF(key, "_from", "_to"), key, "_from")
-        paired = rows.withColumn("_is_present", F.lit(True)).join(last, key, "full")
-        start = F.when(F.isnull("_to") | time.isNull(), time).otherwise(F.greatest(time, "_to", now))
-        closes = F.isnull("_to") & (is_missing | (start > F.col("_from")))
-        end = F.when(is_missing, F.greatest("_from", now)).otherwise(start)
-        reason = F.when(is_missing, DELETED).otherwise(REPLACED)
-    else:
-        paired = rows.join(history.groupBy(key).agg(F.max("valid_from").alias("_from")), key, "left")
-        start, closes, end, reason = time, time > F.col("_from"), time, F.lit(REPLACED)
-
-    opens = (start > F.col("_from")) | (start.isNotNull() & F.isnull("_from"))
-    opened = {name: F.col(name) for name in rows.columns} | _opened(key, start, time_type)
-    closed = {key: F.col(key), "valid_from": F.col("_from"), "valid_to": end, "end_reason": reason}
-    is_opening = F.col(ACTION) == INSERT
-    columns = {name: F.when(is_opening, value).otherwise(closed.get(name)) for name, value in opened.items()}
-    return per_label(paired, ACTION, {INSERT: opens, UPDATE: closes}).select(*named(columns), ACTION)
-
-
-def versions_by_time(states: DataFrame, key: str, change_column: str, position: str) -> DataFrame:
+    keys, time, time_type = as_names(keys), F.col(change_column), seen.schema[change_column].dataType
+    last, is_gone, reason, start = map(F.col, ("_last", IS_GONE, "_reason", "_start"))
+    began, ended, now = last["valid_from"], last["valid_to"], literal_like(now, time_type) if now else F.lit(None)
+    reasons = {FIRST: last.isNull(), RETURNED: ended.isNotNull(), CHANGED: time > last[change_column]}
+    paired = with_stored(seen, newest, keys, F.struct("*").alias("_last")).withColumns(
+        {
+            "_reason": F.when(~is_gone & time.isNotNull(), first_label(reasons)),
+            "_start": F.when(time <= ended, F.greatest(now, ended)).otherwise(F.greatest(time, began)),
+        }
+    )
+    actions = {
+        INSERT: reason == FIRST,
+        UPDATE: (reason == CHANGED) | (is_gone & last.isNotNull() & ended.isNull()),
+        RETURNED: reason == RETURNED,
+        FOLLOWED: reason != FIRST,
+    }
+    number = F.coalesce(last["version_no"] + 1, F.lit(1))
+    # A version that starts together with the one before needs its number to have an id of its own.
+    scd_id = version_id(keys, start, time_type, F.when(start == began, number))
+    opening = {name: F.col(name) for name in newest.columns} | _opened(scd_id, number, start, time_type, reason)
+    ending = last.withField(
+        "valid_to", F.coalesce(ended, F.when(is_gone, F.greatest(began, now)).otherwise(start))
+    ).withField("end_reason", F.coalesce(last["end_reason"], F.when(is_gone, DELETED).otherwise(REPLACED)))
+    version = F.when(is_gone | (F.col(ACTION) == FOLLOWED), ending).otherwise(F.struct(*named(opening)))
+    return per_label(paired, ACTION, actions).select(F.inline(F.array(version)), ACTION)
+
+
+def versions_by_time(
+    states: DataFrame, key: str, change_column: str, position: str, pin: Transform = stage
+) -> DataFrame:
     """The whole history from all known states at once: a version per key and change time.
 
     Of states with the same time the one with the highest ``position`` wins, null being lowest.
     States without a time are left out. Adds ``valid_from``, ``valid_to`` and ``version_no``.
     """
-    winners = in_order(timed(states, change_column), key, "valid_from").one_per_position(prefer=position)
+    winners = in_order(timed(states, change_column), key, "valid_from", pin).one_per_position(prefer=position)
     return winners.annotate(valid_to=following("valid_from"), version_no=row_number()).rows
 
 
@@ -109,7 +127,7 @@ def versions_by_content(states: DataFrame, key: str, position: str, content: Seq
     return starts.annotate(valid_to=following(time), version_no=row_number()).rows.withColumn("valid_from", F.col(time))
 
 
-def repairs(history: DataFrame, late: DataFrame, key: str, position: str) -> DataFrame:
+def repairs(history: DataFrame, late: DataFrame, key: str, position: str, pin: Transform = stage) -> DataFrame:
     """The versions that have to be written for the ``late`` states to be where they belong.
 
     Late states have a ``valid_from``; at equal times the highest ``position`` wins. ``history`` needs
@@ -118,7 +136,7 @@ def repairs(history: DataFrame, late: DataFrame, key: str, position: str) -> Dat
     """
     stored = history.select(*late.columns, F.struct(position, "valid_to").alias("_stored"))
     repaired = (
-        in_order(stored.unionByName(late, allowMissingColumns=True), key, "valid_from")
+        in_order(stored.unionByName(late, allowMissingColumns=True), key, "valid_from", pin)
         .one_per_position(prefer=position, _was=F.max("_stored"))
         .annotate(valid_to=following("valid_from"))
     )
@@ -130,11 +148,7 @@ def repairs(history: DataFrame, late: DataFrame, key: str, position: str) -> Dat
     return repaired.rows.withColumn("effect", first_label(effects)).where("effect IS NOT NULL").drop("_stored", "_was")
 
 
-def _opened(key: str, start: Column, time_type: DataType) -> dict[str, Column]:
+def _opened(scd_id: Column, number: Column, start: Column, time_type: DataType, reason: Column) -> dict[str, Column]:
     """The columns that make a row an open version."""
-    return {
-        "scd_id": version_id(key, start, time_type),
-        "valid_from": start,
-        "valid_to": F.lit(None).cast(time_type),
-        "end_reason": F.lit(None).cast("string"),
-    }
+    values = (scd_id, number, start, F.lit(None).cast(time_type), reason, F.lit(None).cast("string"))
+    return dict(zip(VERSION_COLUMNS, values, strict=True))

@@ -1,54 +1,32 @@
-"""Which rows of a large target have a key of a batch, found without shuffling the target where possible.
-
-The keys of a small batch are broadcast. Those of a larger one are condensed into a Bloom filter of
-bounded size, and only the target rows that pass it are shuffled. Beyond that, both sides are.
-Keys compare by plain equality, so a null key matches nothing.
-
-These functions read the batch more than once, so one that is costly to compute should be staged.
-"""
+"""Which rows of a large target have a key of a batch. Keys compare by plain equality, so a null matches nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.frames import Keys, Transform, as_names, hash_of, with_key_types
+from strata.operators.frames import Keys, as_names
 from strata.runtime.sizing import fits_broadcast, input_bytes, is_small
 
 # Ruling out rows pays only in a target that is at least this many times the size of the batch.
 WORTH_NARROWING = 3
 
-# The filter is a table of 64-bit words, one for about ten batch rows. The largest holds 32 MB of bits.
-BATCH_BYTES_PER_WORD = 256
-MIN_FILTER_WORDS, MAX_FILTER_WORDS = 2**18, 2**22
-
-
-def narrowed(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The target's rows whose key is in the batch, and any that cannot cheaply be ruled out before a shuffle."""
-    if not _is_far_larger(target, batch):
-        return target
-    batch = batch.select(*as_names(keys))
-    if fits_broadcast(batch):
-        return _join_on_keys(target, batch, keys, "left_semi")
-    words = _filter_words(batch)
-    return target.join(*_bloom_filter(target, batch, as_names(keys), words), "left_semi") if words else target
 
+def matched(rows: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """The rows whose key is in the batch, however often."""
+    return _join_on_keys(rows, batch.select(*as_names(keys)).distinct(), keys, "left_semi")
 
-def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys, condition: str = "true") -> DataFrame:
-    """The rows whose key is not in the batch. A match must also meet ``condition``, SQL on ``target`` and ``batch``."""
-    return _join_on_keys(rows, batch, keys, "left_anti", condition)
 
+def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """The rows whose key is not in the batch."""
+    return _join_on_keys(rows, batch, keys, "left_anti")
 
-def edit_matches(target: DataFrame, batch: DataFrame, keys: Keys, edit: Transform) -> DataFrame:
-    """The result of ``edit(target)``, for an edit that leaves alone the rows whose key is not in the batch.
 
-    Most of those rows bypass it and are never shuffled, at the price of a second scan of the target.
-    """
-    needs_filter = not is_small(target) and _is_far_larger(target, batch) and not fits_broadcast(batch)
-    if not (needs_filter and (words := _filter_words(batch))):
-        return edit(target)
-    bloom_filter = _bloom_filter(target, batch, as_names(keys), words)
-    return target.join(*bloom_filter, "left_anti").unionByName(edit(target.join(*bloom_filter, "left_semi")))
+def narrowed(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """The target's rows whose key is in the batch if its keys are within the broadcast limit, and else all rows."""
+    batch = batch.select(*as_names(keys))
+    pays = input_bytes(target) >= WORTH_NARROWING * input_bytes(batch) and fits_broadcast(batch)
+    return _join_on_keys(target, batch, keys, "left_semi") if pays else target
 
 
 def within_key_range(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -58,26 +36,6 @@ def within_key_range(target: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return target.where(F.col(key).between(batch.agg(F.min(key)).scalar(), batch.agg(F.max(key)).scalar()))
 
 
-def _join_on_keys(target: DataFrame, batch: DataFrame, keys: Keys, how: str, condition: str = "true") -> DataFrame:
+def _join_on_keys(target: DataFrame, batch: DataFrame, keys: Keys, how: str) -> DataFrame:
     same_key = " AND ".join(f"target.`{key}` = batch.`{key}`" for key in as_names(keys))
-    return target.alias("target").join(batch.alias("batch"), F.expr(f"{same_key} AND ({condition})"), how)
-
-
-def _is_far_larger(target: DataFrame, batch: DataFrame) -> bool:
-    return input_bytes(target) >= WORTH_NARROWING * input_bytes(batch)
-
-
-def _filter_words(batch: DataFrame) -> int:
-    """The size of the batch's filter; 0 if even the largest would let too much pass."""
-    words = max(input_bytes(batch) // BATCH_BYTES_PER_WORD, MIN_FILTER_WORDS)
-    return words if words <= MAX_FILTER_WORDS else 0
-
-
-def _bloom_filter(target: DataFrame, batch: DataFrame, keys: list[str], words: int) -> tuple[DataFrame, Column]:
-    """The filter, in which each key sets three bits of one word, and the join condition of the rows that pass it."""
-    key_hash = hash_of(keys)
-    word = f"pmod({key_hash}, {words})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52))
-    set_bits = with_key_types(batch, target, keys).groupBy(F.expr(f"{word} AS _word"))
-    table = set_bits.agg(F.expr(f"~bit_or({bits}) AS _unset"))
-    return F.broadcast(table), F.expr(f"{word} = _word AND ({bits}) & _unset = 0")
+    return target.alias("target").join(batch.alias("batch"), F.expr(same_key), how)

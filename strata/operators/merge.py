@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.logic import differs, first_label, labels_where
 from strata.operators.frames import Keys, as_names, named
-from strata.operators.membership import edit_matches, narrowed, unmatched
+from strata.operators.membership import narrowed, unmatched
 
 # The column that tells what a row of changes does to a table, and its values.
 ACTION = "_action"
@@ -23,17 +23,15 @@ Precedence = Callable[[Column, Column], Column]
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The target with each batch row put in place of the rows of its key, or added."""
-    batch_keys = batch.select(*as_names(keys))
-    return edit_matches(target, batch_keys, keys, lambda rows: unmatched(rows, batch_keys, keys)).unionByName(batch)
+    return unmatched(target, batch.select(*as_names(keys)), keys).unionByName(batch)
 
 
-def with_updates(target: DataFrame, updates: DataFrame, keys: Keys) -> DataFrame:
-    """The target with the columns that ``updates``, one row per key, has for some of its rows."""
-    keys = as_names(keys)
-    columns = [name for name in updates.columns if name not in keys]
-    paired = target.join(updates.select(*keys, F.struct(*columns).alias("_update")), keys, "left")
-    updated = {name: f"if(_update IS NULL, `{name}`, _update.`{name}`) AS `{name}`" for name in columns}
-    return paired.selectExpr(*(updated.get(name, f"`{name}`") for name in target.columns))
+def with_stored(batch: DataFrame, target: DataFrame, keys: list[str], *columns: Column | str) -> DataFrame:
+    """Each batch row with some columns of the target's row of the same key, or with nulls."""
+    # Under names of their own, Spark still knows the keys of a union of bucketed tables to be bucketed.
+    renamed = {f"_stored_key_{number}": F.col(key) for number, key in enumerate(keys)}
+    same_key = [F.col(name) == key for name, key in renamed.items()]
+    return batch.join(target.select(*named(renamed), *columns), same_key, "left").drop(*renamed)
 
 
 def inserts_and_updates(
@@ -47,7 +45,7 @@ def inserts_and_updates(
     keys = as_names(keys)
     absent = [name for name in target.columns if name not in batch.columns]
     own = F.struct(position) if position else F.lit(True)
-    paired = batch.join(target.select(*keys, *absent, own.alias("_stored")), keys, "left")
+    paired = with_stored(batch, target, keys, *absent, own.alias("_stored"))
     if position:
         paired = paired.where(F.isnull("_stored") | wins(own, F.col("_stored")))
     return paired.withColumn(ACTION, F.expr(f"if(_stored IS NULL, '{INSERT}', '{UPDATE}')")).drop("_stored")

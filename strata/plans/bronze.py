@@ -90,7 +90,8 @@ def load_reason(stored: Version, entry: Entry) -> str:
 def rebuild(source: Source, table: Table, entry: Entry, load_time: datetime, reason: str = "requested") -> Version:
     """Replace the table, schema included, by all rows of the source."""
     entry.check(source)
-    return table.replace(extract_all(source, entry, load_time), load_marks(load_time, REBUILD, reason))
+    keys = entry.key if entry.change_column else ()
+    return table.replace(extract_all(source, entry, load_time), load_marks(load_time, REBUILD, reason), keys)
 
 
 def merge_changes(

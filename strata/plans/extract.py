@@ -10,11 +10,9 @@ from pyspark.sql.types import DecimalType
 
 from strata.functions.times import instant
 from strata.operators.frames import Transform
-from strata.operators.membership import narrowed
 from strata.operators.skew import lookup
 from strata.plans.entries import Entry
 from strata.runtime.scratch import stable
-from strata.runtime.sizing import fits_broadcast
 from strata.sources.base import ChangeWindow, Source
 
 INGESTED_AT, SOURCE_SYSTEM = "_ingested_at", "_source_system"
@@ -52,11 +50,8 @@ def extract_changed(
 def extract_children(
     source: Source, entry: Entry, window: ChangeWindow, parents: DataFrame, load_time: datetime
 ) -> DataFrame:
-    """The rows that belong to the ``parents`` found in a window. The others are ruled out before any shuffle."""
+    """The rows that belong to the ``parents`` found in a window."""
     rows = source.children_of_changed(entry.name, entry.parent.key, window)
-    parents = parents.select(entry.parent.key, *entry.parent.columns)
-    if not fits_broadcast(parents):
-        rows = narrowed(rows, parents, entry.parent.key)
     return _as_bronze(_with_parent(rows, parents, entry, "inner"), source, entry, load_time)
 
 

@@ -128,7 +128,7 @@ class DailyRevenue:
 
     def build(self, orders: DataFrame) -> None:
         """Start the summary from the orders as they were before any logged change."""
-        self._counted.replace(_contributions(orders.withColumn(CHANGE_ID, F.lit(None).cast("bigint"))))
+        self._counted.replace(_contributions(orders.withColumn(CHANGE_ID, F.lit(None).cast("bigint"))), keys=ORDERS.key)
         self._update_summary()
 
     def refresh(self, changes: DataFrame) -> None:

@@ -38,7 +38,7 @@ SOURCE_SYSTEM_WIDTH = 100
 
 @dataclass(frozen=True)
 class Fact:
-    """A silver history of a bronze table, versioned by that table's single key column and change time.
+    """A silver history of a bronze table, versioned by that table's key and change time.
 
     conform: cleans the bronze rows; it keeps the key, the change time and one row per row.
     close_deleted: end the versions of rows that bronze no longer has, at the cost of reading all of it.
@@ -142,7 +142,7 @@ def _set_aside_untimed(lake: Lake, fact: Fact) -> None:
     if new.seen == bronze.version():
         return
     if new.seen and not new.deleted:
-        still_waiting = unmatched(waiting.read(), new.rows.select(entry.key), entry.key)
+        still_waiting = unmatched(waiting.read(), new.rows, entry.key)
         rows = still_waiting.unionByName(new.rows, allowMissingColumns=True)
     else:
         rows = bronze.read()

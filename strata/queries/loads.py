@@ -214,7 +214,8 @@ def _lake_after_three_loads(spark: SparkSession, data_dir: str, *facts: silver.F
 
 
 def _silver_after_three_loads(spark: SparkSession, data_dir: str, fact: silver.Fact) -> DataFrame:
-    return _lake_after_three_loads(spark, data_dir, fact).silver(fact.name).read().drop("end_reason")
+    history = _lake_after_three_loads(spark, data_dir, fact).silver(fact.name)
+    return history.read().drop("version_no", "start_reason", "end_reason")
 
 
 def _silver_sql(table: shop.SourceTable, columns: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -14,6 +14,9 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would look for a relative path in the warehouse.
+        if not self._to_path(self.path).isAbsolute():
+            self.path = self._fs.makeQualified(self._to_path(self.path)).toString()
 
     def join(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -60,9 +63,13 @@ class OwnFolder:
         self._parent = parent
 
     def write(self, rows: DataFrame) -> None:
-        """Write the rows as Parquet. Ids and source times hardly repeat, so no time is spent on their dictionaries."""
+        self.writer(rows).save()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Writes the rows as Parquet. Ids and source times hardly repeat, so no time is spent on their dictionaries."""
         varied = (name for name, kind in rows.dtypes if name.endswith("_id") or kind == "timestamp_ntz")
-        rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in varied}).parquet(self.path)
+        plain = {f"parquet.enable.dictionary#{name}": False for name in varied}
+        return rows.write.format("parquet").options(path=self.path, **plain)
 
     def remove(self) -> None:
         self._parent._fs.delete(self._parent._to_path(self.path), True)

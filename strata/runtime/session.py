@@ -48,8 +48,8 @@ SMALL_INPUT_BYTES = Setting("spark.strata.smallInputBytes", 16 * 1024 * 1024)
 # A key with up to this many rows is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.strata.hotKeyRows", 50_000)
 
-# A table is compacted once its superseded rows come to this share of its rows; 0 favours readers.
-COMPACT_AT_PERCENT = Setting("spark.strata.compactAtPercent", 50)
+# A table gets a bucket for every so many bytes that it has when it is replaced or compacted.
+BUCKET_BYTES = Setting("spark.strata.bucketBytes", 256 * 1024 * 1024)
 
 
 def build_session(

@@ -17,6 +17,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_bytes_of(leaves.apply(i)) for i in range(leaves.size()))
 
 
+def known_bytes(rows: DataFrame) -> int | None:
+    """:func:`input_bytes`, or None if Spark does not know the size of some input."""
+    size = input_bytes(rows)
+    return size if size < rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes() else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task could handle all of the rows."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from operator import le
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,11 @@ from strata.lake.table import Table
 from strata.operators.constraints import flag_known
 from strata.operators.frames import labelled, union_all
 from strata.operators.latest import earliest_per_key
-from strata.operators.membership import narrowed, unmatched
 from strata.operators.merge import ACTION, DELETE, INSERT, UPDATE
 from strata.operators.skew import lookup
 from strata.plans.rules import PAYMENT_WINDOW
 from strata.runtime.scratch import Scratch
+from strata.runtime.session import run_together
 from strata.sources.base import Source
 from strata.sources.shop import CHANGE_ID, ORDER_ITEMS, ORDERS, PAYMENTS, SUCCESS, UPDATED_AT, USERS
 from strata.streaming.job import StreamJob
@@ -100,6 +101,9 @@ class LineEnrichment(StreamJob):
     A line whose order has not come is held back until it does. ``parent_state`` is ``known`` for an
     order of the source, ``arrived`` for one that only the log has, and ``orphan`` for a line that is
     still held back.
+
+    A ``known`` line is final. It is appended to ``enriched`` and never read by a later batch, so one that is
+    delivered twice is stored twice, and :meth:`result` gives it once. ``provisional`` has the ``arrived`` lines.
     """
 
     name = "line_enrichment"
@@ -111,44 +115,54 @@ class LineEnrichment(StreamJob):
     def __init__(self, lake: Lake, source: Source):
         super().__init__(lake, source)
         self.enriched = lake.silver("enriched_lines")
+        self.provisional = lake.silver("provisional_lines")
         self.held_back = lake.set_aside("enriched_lines")
-        self._arrived = lake.silver("arrived_orders")
+        self._first_states = lake.silver("first_order_states")
 
     def prepare(self) -> None:
         line, parent = "item_id bigint, order_id string", "user_id bigint, updated_at timestamp_ntz"
-        _create_if_missing(self.enriched, f"{line}, parent_state string, {parent}")
+        for table in (self.enriched, self.provisional):
+            _create_if_missing(table, f"{line}, {parent}")
         _create_if_missing(self.held_back, line)
-        _create_if_missing(self._arrived, f"order_id string, {parent}, change_id bigint")
+        if not self._first_states.exists():
+            known = self.source[ORDERS].select(*self._PARENT, F.lit(None).cast("bigint").alias(CHANGE_ID))
+            self._first_states.replace(known, keys=ORDERS.key)
 
     def apply(self, order_items: DataFrame, order_changes: DataFrame) -> None:
         news = self._record_first_states(order_changes).select(ORDERS.key)
         # An earlier change of an order may come after lines have taken a later one for its first.
-        provisional = self.enriched.read().where("parent_state = 'arrived'").select(*self._LINE)
-        affected = lookup(provisional.union(self.held_back.read()), news, ORDERS.key, ORDER_ITEMS.key, "left_semi")
+        unsettled = self.provisional.read().select(*self._LINE).union(self.held_back.read())
+        affected = lookup(unsettled, news, ORDERS.key, ORDER_ITEMS.key, "left_semi")
         lines = order_items.select(*self._LINE).unionByName(affected)
-        parents = narrowed(self._parents(), order_items.select(ORDERS.key).union(news), ORDERS.key)
+        parents = self._first_states.candidates(order_items.select(ORDERS.key).union(news), ORDERS.key)
+        parents = parents.select(*self._PARENT, F.isnull(CHANGE_ID).alias("is_known"))
         with Scratch() as scratch:
             tried = scratch.stage(lookup(lines.distinct(), parents, ORDERS.key, ORDER_ITEMS.key, keys_like=lines))
+            writes = (
+                partial(self.enriched.append, tried.where("is_known").drop("is_known")),
+                partial(merge_unique, self.provisional, tried.where("NOT is_known").drop("is_known"), ORDER_ITEMS.key),
+            )
+            run_together(self.lake.spark, writes)
             # Lines are released only once they are stored as enriched, so that a stop in between loses none.
-            merge_unique(self.enriched, tried.where("parent_state IS NOT NULL"), ORDER_ITEMS.key)
             self._hold_back_or_release(tried)
 
     def result(self) -> DataFrame:
+        known = labelled(self.enriched.read().distinct(), parent_state="known")
+        arrived = labelled(self.provisional.read(), parent_state="arrived")
         orphans = labelled(self.held_back.read(), parent_state="orphan")
-        return self.enriched.read().unionByName(orphans, allowMissingColumns=True)
+        lines = known.unionByName(arrived).unionByName(orphans, allowMissingColumns=True)
+        return lines.select(*self._LINE, "parent_state", USERS.key, UPDATED_AT)
 
     def _record_first_states(self, changes: DataFrame) -> DataFrame:
         """Store and return the changes that are their new order's first so far; a replay returns them again."""
         firsts = earliest_per_key(changes.select(*self._PARENT, CHANGE_ID), ORDERS.key, CHANGE_ID)
-        known = narrowed(self.source[ORDERS].select(ORDERS.key), changes, ORDERS.key)
-        of_new_orders = unmatched(firsts, known, ORDERS.key)
-        version = merge_unique(self._arrived, of_new_orders, ORDERS.key, CHANGE_ID, wins=le, keys_like=changes)
-        return self._arrived.written_since(version.number - 1, version)
+        version = merge_unique(self._first_states, firsts, ORDERS.key, CHANGE_ID, wins=le, keys_like=changes)
+        return self._first_states.written_since(version.number - 1, version)
 
     def _hold_back_or_release(self, tried: DataFrame) -> None:
         base, key = self.held_back.version(), ORDER_ITEMS.key
         lines = flag_known(tried, key, self.held_back.candidates(tried, key, base).select(key), key, "is_held")
-        moving = lines.where("is_held = (parent_state IS NOT NULL)")
+        moving = lines.where("is_held = (is_known IS NOT NULL)")
         action = F.when(F.col("is_held"), DELETE).otherwise(INSERT).alias(ACTION)
         self.held_back.apply(base, moving.select(*self._LINE, action), key)
 

@@ -41,6 +41,19 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_folders(rows):
+    """The folders whose rows pass through an exchange in the frame's plan."""
+
+    def below(node, is_shuffled):
+        if is_shuffled and node.nodeName().startswith("Scan parquet"):
+            yield node.relation().location().rootPaths().mkString(",")
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number), is_shuffled or "Exchange" in node.nodeName())
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return set(below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False))
+
+
 def largest_partition_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.to_json(F.struct("*")))).collect()]
     return max(sizes) / sum(sizes)

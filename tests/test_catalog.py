@@ -5,9 +5,10 @@ from pyspark.sql.types import StructType
 
 from strata.errors import ConfigurationError
 from strata.lake.catalog import register
+from strata.lake.histories import snapshot
 from strata.lake.statements import merge_into
 from strata.operators.frames import from_rows
-from tests.support import bag
+from tests.support import bag, day
 
 COLUMNS = "id int, value string"
 
@@ -39,3 +40,12 @@ def test_a_name_that_belongs_to_another_table_is_left_alone(spark, lake):
     with pytest.raises(ConfigurationError, match="default.taken exists"):
         register(lake.bronze("taken"), "default", "taken")
     assert spark.table("taken").count() == 3
+
+
+def test_a_history_is_a_view_of_its_two_parts(spark, lake):
+    history = lake.silver("things")
+    for number in (1, 2, 3):
+        snapshot(history, from_rows(spark, [(1, day(number))], "id int, changed timestamp_ntz"), "id", "changed")
+        register(history, "histories", "things")
+        assert spark.table("histories.things").count() == number
+    assert spark.table("histories.things_newest").first().valid_from == day(3)

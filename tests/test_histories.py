@@ -1,14 +1,14 @@
 """Stored histories: snapshots, deletions and late changes."""
 
-import re
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from strata.errors import RepeatedKeyError, SchemaError
-from strata.lake.histories import fold_in, snapshot
+from strata.lake.histories import fold_in, follow_journal, snapshot
 from strata.operators.frames import from_rows
-from strata.operators.history import first_versions, snapshot_changes, views_at
+from strata.operators.history import first_versions, views_at
 from strata.operators.history_audit import faulty_keys
 from tests.support import bag, day, plan_of
 
@@ -77,22 +77,52 @@ def test_a_vanished_key_is_closed_once_and_may_come_back(table):
     )
 
 
-def test_a_snapshot_reads_only_the_keys_and_starts_of_the_history(table):
+def test_snapshots_and_reads_of_open_versions_need_no_file_of_closed_ones(table):
     take(table, *((key, "placed", day(1)) for key in "abc"))
     take(table, ("a", "paid", day(2)))
-    rows = from_rows(table.spark, [("a", "sent", day(3))], COLUMNS)
-    plan = plan_of(snapshot_changes(table.candidates(rows, "id"), rows, "id", "changed"))
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<id:string,valid_from:timestamp_ntz,_action:string>"]
+    (closed,) = table.version().closed
+    # These files are corrupted on purpose, so that opening one fails.
+    for file in Path(table.path, closed.folder).glob("*.parquet"):
+        file.write_text("not Parquet")
+    assert take(table, ("a", "sent", day(3)), ("b", "placed", day(1)), close_missing_at=day(4)) == (1, 2)
+    assert bag(table.read().where("valid_to IS NULL").select("id", "state")) == bag([("a", "sent"), ("b", "placed")])
+    with pytest.raises(Exception, match=closed.folder):
+        table.read().collect()
+
+
+def test_closed_versions_survive_compaction(table):
+    for number in (1, 2, 3):
+        take(table, ("a", f"state {number}", day(number)), ("b", "placed", day(1)))
+    before = versions(table)
+    assert len(table.compact().closed) == 2 and len(table.compact(closed=True).closed) == 1
+    assert versions(table) == before and table.version().rows == before.total() == 4
 
 
-def test_closed_versions_count_as_written_and_survive_compaction(table):
-    take(table, *((key, "placed", day(1)) for key in "abc"))
-    take(table, ("a", "paid", day(2)))
-    before = versions(table)
-    for _ in range(2):
-        assert bag(table.written_since(1).select("state", "valid_to")) == bag([("placed", day(2)), ("paid", None)])
-        table.compact()
-    assert versions(table) == before
+def test_a_key_may_have_several_columns(table):
+    first = [("a|b", "c", day(1)), ("a", "b|c", day(1)), ("a", None, day(1))]
+    for rows in (first, [("a", "b|c", day(2))]):
+        snapshot(table, from_rows(table.spark, rows, COLUMNS), ["id", "state"], "changed")
+    assert versions(table) == bag(
+        [("a|b", "c", day(1), None, None), ("a", "b|c", day(1), day(2), "replaced"), ("a", "b|c", day(2), None, None)]
+    )
+    assert table.read().select("scd_id").distinct().count() == 3
+
+
+def test_a_journal_ends_and_resumes_a_history_and_may_be_applied_twice(table):
+    runs = [("placed", 1), (None, 1), (None, 1), ("restored", 1), ("edited", 2), (None, 1), ("ahead", 30), (None, 1)]
+    for now, (state, changed) in enumerate(runs, start=10):
+        rows = from_rows(table.spark, [("a", state, day(changed)), ("never there", None, None)], COLUMNS)
+        for _ in range(1 + now % 2):
+            follow_journal(table, rows, "id", "changed", rows.columns, rows.state.isNull(), day(now))
+    assert bag(table.read().drop("id", "changed", "scd_id")) == bag(
+        [
+            ("placed", 1, day(1), day(11), "first", "deleted"),
+            ("restored", 2, day(13), day(13), "returned", "replaced"),
+            ("edited", 3, day(13), day(15), "changed", "deleted"),
+            ("ahead", 4, day(30), day(30), "returned", "deleted"),
+        ]
+    )
+    assert table.read().select("scd_id").distinct().count() == table.version().rows == 4
 
 
 def test_a_version_id_is_the_same_in_every_session_zone(spark, large):

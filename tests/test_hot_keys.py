@@ -99,15 +99,7 @@ def test_a_whole_row_is_chosen_per_key_and_null_is_lowest(spark):
     assert bag(earliest_per_key(states, "key", "place")) == bag([(1, None, "a"), (2, None, "c")])
 
 
-def test_the_key_filter_keeps_every_match_and_little_else(cluster):
-    target, is_match = cluster.range(4_000_000), F.col("id") % 4 == 0
-    batch = cluster.range(0, 4_000_000, 4).selectExpr("int(id) AS id")
-    passed = dict(narrowed(target, batch, "id").groupBy(is_match).count().collect())
-    assert passed[True] == 1_000_000
-    assert 0 < passed[False] < 0.02 * 3_000_000
-    assert upsert(target, batch, "id").agg(F.count("*"), F.count_if(is_match)).first() == (4_000_000, 1_000_000)
-
-
-def test_a_batch_too_large_for_a_key_filter_is_not_broadcast(cluster):
+def test_only_a_batch_within_the_broadcast_limit_narrows_a_target(spark, cluster):
+    assert narrowed(spark.range(1000), spark.range(0, 1000, 4), "id").count() == 250
     target, batch = cluster.range(10**13), cluster.range(10**11)
     assert "Broadcast" not in plan_of(upsert(target, batch, "id")) + plan_of(narrowed(target, batch, "id"))

@@ -128,7 +128,7 @@ def test_a_line_is_held_back_until_its_order_comes_and_follows_an_earlier_state(
 
     def apply(**rows):
         job.apply(**{feed: from_rows(spark, rows.get(feed, []), schema) for feed, schema in job.feeds.items()})
-        return bag(job.enriched.read().select("item_id", "user_id")), job.held_back.read().count()
+        return bag(job.provisional.read().select("item_id", "user_id")), job.held_back.read().count()
 
     def change(position, user):
         return position, day(1), "new", user, None, None, None, None, None
@@ -138,6 +138,18 @@ def test_a_line_is_held_back_until_its_order_comes_and_follows_an_earlier_state(
     assert apply(order_changes=[change(3, user=30), change(9, user=90)]) == (bag([(1, 30)]), 0)
 
 
+def test_a_batch_reads_neither_the_known_lines_nor_the_source_again(spark, lake, odd_export, monkeypatch):
+    export = Export(spark, odd_export)
+    job = LineEnrichment(lake, export)
+    job.prepare()
+    with monkeypatch.context() as patched:
+        patched.setattr(job, "source", None)
+        patched.setattr(job.enriched, "_scan", None)
+        for _ in range(2):
+            job.apply(**{feed: export.read(feed) for feed in job.feeds})
+    assert bag(job.result().select("item_id", "parent_state", "updated_at")) == bag(enriched_lines())
+
+
 def test_user_states_without_a_time_are_set_aside_once(spark, lake, odd_export):
     export = Export(spark, odd_export)
     job = UserHistory(lake, export)

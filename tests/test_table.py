@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from strata.errors import ConcurrentWriteError, ConfigurationError, MissingTableError, SchemaError
 from strata.lake.derived import unseen
-from strata.lake.layout import Lake
 from strata.lake.retention import obsolete_folders
 from strata.lake.statements import merge_into
 from strata.operators.frames import from_rows
-from tests.support import bag, plan_of, session_with
+from strata.operators.merge import inserts_and_updates
+from tests.support import bag, plan_of, shuffled_folders
 
 COLUMNS = "id bigint, value string"
 TEN_ROWS = [(number, "old") for number in range(10)]
@@ -91,7 +91,7 @@ def test_a_change_worked_out_from_an_outdated_version_is_refused(filled):
     base = filled.version()
     filled.append(frame(filled, [(10, "first")]))
     with pytest.raises(ConcurrentWriteError):
-        filled.apply(base, frame(filled, [(10, "second")]), "id")
+        filled.apply(base, frame(filled, [(10, "second")]))
     assert bag(filled.read()) == bag([*TEN_ROWS, (10, "first")])
 
 
@@ -115,20 +115,31 @@ def test_compaction_keeps_rows_and_marks_and_makes_reading_a_plain_scan(filled):
     rows = bag(filled.read())
     compacted = filled.compact()
     assert bag(filled.read()) == rows
-    assert (compacted.rows, compacted.superseded_rows, compacted.marks) == (10, 0, {"note": 1})
+    assert (compacted.rows, compacted.changed_rows, compacted.marks) == (10, 0, {"note": 1})
     assert "Join" not in plan_of(filled.read())
     assert obsolete_folders(filled, keep_versions=2) == []
-    assert obsolete_folders(filled, keep_versions=1) == sorted(f"{filled.path}/{part.folder}" for part in merged.parts)
+    assert obsolete_folders(filled, keep_versions=1) == sorted({filled.folder.join(p.folder) for p in merged.parts})
 
 
-def test_a_table_compacts_itself_at_the_configured_share(spark, tmp_path):
-    table = Lake(session_with(spark, {"spark.strata.compactAtPercent": "20"}), tmp_path).bronze("things")
-    table.replace(frame(table, TEN_ROWS))
-    superseded = []
-    for number in range(3):
-        merge_into(table, frame(table, [(number, "new")]), "id", unique=True)
-        superseded.append(table.version().superseded_rows)
-    assert superseded == [1, 2, 0]
+def test_no_number_of_merges_rewrites_the_base(filled):
+    base = filled.version().base
+    for _ in range(3):
+        assert merge_into(filled, frame(filled, TEN_ROWS), "id", unique=True).version.base == base
+    assert filled.version().changed_rows == 10
+
+
+@pytest.mark.parametrize("session", ["large"], indirect=True)
+def test_neither_a_read_nor_a_merge_shuffles_what_is_stored(table):
+    table.replace(frame(table, [(number, "old") for number in range(100)]), keys="id")
+    batch = frame(table, [(3, "new"), (300, "new")])
+    for _ in range(3):
+        assert not shuffled_folders(table.read())
+        assert not shuffled_folders(inserts_and_updates(table.candidates(batch, "id"), batch, "id"))
+        merge_into(table, batch, "id")
+    assert shuffled_folders(table.read().groupBy("value").count())
+    assert bag(table.read().groupBy("id").count().select("count")) == bag([(1,)] * 101)
+    assert table.compact().buckets_by(["id"]) == 8
+    assert not table.spark.catalog.listTables(pattern="strata_*")
 
 
 def test_a_follower_sees_each_written_row_once_even_across_a_compaction(lake, filled):
@@ -149,8 +160,7 @@ def test_a_follower_sees_each_written_row_once_even_across_a_compaction(lake, fi
     assert follow() == bag(TEN_ROWS)
 
 
-def test_any_sequence_of_statements_acts_like_a_dictionary(table, monkeypatch):
-    monkeypatch.setattr("strata.lake.table.MAX_PARTS", 4)
+def test_any_sequence_of_statements_acts_like_a_dictionary(table):
     random, model = Random(3), {number: "start" for number in range(60)}
     table.replace(frame(table, model.items()))
     for step in range(12):
@@ -164,7 +174,7 @@ def test_any_sequence_of_statements_acts_like_a_dictionary(table, monkeypatch):
         model |= batch
         assert bag(table.read()) == bag(model.items())
         assert table.version().rows == len(model)
-        assert len(table.version().parts) <= 4
+        assert len(table.version().base) == len(table.version().changes) == 1
 
 
 def test_sql_sees_the_tables_by_layer_and_name(spark, lake, filled):
