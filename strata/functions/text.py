@@ -13,10 +13,22 @@ from strata.functions.logic import as_column
 # What a missing label is called once it is cleaned.
 UNKNOWN = "Unknown"
 
+# Greek letters with a subscript iota: their full capital is two letters, their simple one their title case.
+_WITH_IOTA = "".join(letter for letter in map(chr, range(0x1F80, 0x2000)) if len(letter.upper()) > len(letter.title()))
+
 
 def sentence_case(text: Column | str) -> Column:
-    """First character in upper case, all others in lower case."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    """First character in upper case, all others in lower case, by Unicode's simple mapping.
+
+    That gives one code point for one, whatever its neighbours. Spark's own mapping differs from it where
+    a capital is several letters, for a dotted capital I, and for a final sigma.
+    """
+    first, rest = F.substring(text, 1, 1), F.substr(text, F.lit(2))
+    titles = "".join(map(str.title, _WITH_IOTA))
+    capital = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(F.translate(first, _WITH_IOTA, titles))
+    for special, simple in ("İi", "Σσ"):
+        rest = F.replace(rest, F.lit(special), F.lit(simple))
+    return F.concat(capital, F.lower(rest))
 
 
 def clean_text(text: Column | str, default: str = UNKNOWN, blank_as_default: bool = False) -> Column:

@@ -20,6 +20,8 @@ HLL_LOG_REGISTERS = 14
 TRACKED_ITEMS = 1500
 # Estimated percentiles are off by at most one thousandth of their group's rows.
 PERCENTILE_ACCURACY = 1000
+# A quantile sketch of this size is as accurate, in about 100 KB.
+KLL_SIZE = 4096
 # The sketches of the scanning tasks are merged in this many groups first, so no task merges them all.
 MERGE_GROUPS = 512
 
@@ -61,12 +63,14 @@ def _partial_sketches(rows: DataFrame, columns: Sequence[str], sketch: str) -> D
 def approximate_percentiles(rows: DataFrame, groups: Keys, value: str, percents: Sequence[int]) -> DataFrame:
     """Per group and percent (``pct``), the ``row_count`` and a value of the group near that rank.
 
-    The sketch holds doubles, so a value is given to 15 significant digits.
+    The values are decimals of up to 18 digits. They are sketched as whole numbers, so no digit is lost.
     """
-    groups = as_names(groups)
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
-    sketched = rows.dropna(subset=[value]).groupBy(*groups).agg(F.count("*").alias("row_count"), estimates.alias(value))
-    return sketched.select(*groups, "row_count", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), value)))
+    groups, kind = as_names(groups), rows.schema[value].dataType
+    sketch = F.kll_sketch_agg_bigint((F.col(value) * 10**kind.scale).cast("bigint"), KLL_SIZE)
+    sketched = rows.dropna(subset=[value]).groupBy(*groups).agg(F.count("*").alias("row_count"), sketch.alias(value))
+    units = F.kll_sketch_get_quantile_bigint(value, F.lit([percent / 100 for percent in percents]))
+    estimates = F.transform(units, lambda found: (found.cast("decimal(19,0)") / 10**kind.scale).cast(kind)).alias(value)
+    return sketched.select(*groups, "row_count", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), estimates)))
 
 
 def exact_percentile(rows: DataFrame, groups: Keys, value: str, percent: int, row_key: Keys) -> DataFrame:

@@ -14,7 +14,8 @@ def union(selects: Iterable[str]) -> str:
 
 def clean(text: str) -> str:
     trimmed = f"trim(coalesce({text}, 'Unknown'), ' ')"
-    return f"(upper({trimmed}[1]) || lower({trimmed}[2:]))"
+    # DuckDB maps case simply too, except that it has a capital for the sharp s.
+    return f"(if({trimmed}[1] = 'ß', 'ß', upper({trimmed}[1])) || lower({trimmed}[2:]))"
 
 
 def folded(text: str) -> str:

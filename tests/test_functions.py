@@ -21,6 +21,12 @@ def test_cleaning_capitalises_only_the_first_character(spark):
     assert_maps(spark, text.clean_text("x"), cleaned)
 
 
+def test_case_maps_one_code_point_to_one_and_cleaning_twice_changes_nothing(spark):
+    cleaned = {"ßeta": "ßeta", "DİL": "Dil", "ΟΔΟΣ": "Οδοσ", "ﬁN": "ﬁn", "ᾳᾼ": "ᾼᾳ", "İİ": "İi", "ǆẞ": "Ǆß", "ᾲ": "ᾲ"}
+    assert_maps(spark, text.clean_text("x"), cleaned)
+    assert_maps(spark, text.clean_text(text.clean_text("x")), cleaned)
+
+
 def test_blank_text_stays_empty_unless_asked(spark):
     assert_maps(spark, text.clean_text("x"), {None: "Unknown", "": "", "  ": ""})
     assert_maps(spark, text.clean_text("x", "none", blank_as_default=True), {None: "None", "  ": "None"})
