@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from strata.functions.money import line_amount, or_zero
 from strata.functions.text import folded, is_label
 from strata.functions.times import SECONDS_PER_DAY, seconds_between, wall_time
 from strata.lake.table import Table
+from strata.operators.frames import Keys
 from strata.operators.skew import lookup
 from strata.plans.totals import distinct_lines
 from strata.runtime.scratch import Scratch
@@ -34,9 +36,14 @@ log = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 
-# The commonest traits get a coefficient each; a rarer one adds nothing to an estimate.
-MAX_TRAITS = 1000
+# The mark of a model's table that holds its assessment.
+ASSESSMENT = "assessment"
+
 REGULARISATION = 0.001
+SHIPMENT_TRAITS = ("weight_band", "province", "courier")
+FITTING_PASSES = 2
+# An effect is drawn towards 0 as if this many more rows had shown none.
+PRIOR_ROWS = 0.5
 
 
 @dataclass(frozen=True)
@@ -56,20 +63,16 @@ def estimate_shipping_costs(source: Source, estimates: Table, test_from: datetim
     with Scratch() as scratch:
         shipments = scratch.stage(_shipment_features(source, test_from))
         median_cost = shipments.where(F.col("data_role") == TRAIN).agg(F.percentile_approx("label", 0.5)).first()[0]
-        if median_cost is None:
-            cost = F.lit(None).cast("double")
-        else:
-            regression = LinearRegression(weightCol="weight", regParam=REGULARISATION, solver="normal")
-            cost = F.greatest(_fitted_formula(regression, scratch.stage(_training_cases(shipments))), F.lit(0.0))
-        columns = (SHIPPING.key, "data_role", cost.alias("estimated_cost"), F.col("label").alias("shipping_cost"))
-        stored = estimates.replace(shipments.select(*columns))
+        estimated = _with_additive_estimate(shipments, SHIPPING.key, SHIPMENT_TRAITS, scratch)
+        cost = F.when(F.col("estimate") < 0, 0.0).otherwise(F.col("estimate")).alias("estimated_cost")
+        rows = scratch.stable(estimated.select(SHIPPING.key, "data_role", cost, F.col("label").alias("shipping_cost")))
 
-    def error_of(guess: Column) -> Column:
-        return F.avg(F.abs(F.col("shipping_cost") - guess))
+        def error_of(guess: Column) -> Column:
+            return F.avg(F.abs(F.col("shipping_cost") - guess))
 
-    tested = estimates.read(stored).where(F.col("data_role") == TEST)
-    errors = tested.agg(error_of(F.col("estimated_cost")), error_of(F.lit(median_cost))).first()
-    return _reported(estimates, Assessment("mean absolute error", *errors))
+        tested = rows.where(F.col("data_role") == TEST)
+        errors = tested.agg(error_of(F.col("estimated_cost")), error_of(F.lit(median_cost))).first()
+        return _stored(estimates, rows, Assessment("mean absolute error", *errors))
 
 
 def score_cancel_risk(source: Source, scores: Table, test_from: datetime) -> Assessment:
@@ -88,13 +91,37 @@ def score_cancel_risk(source: Source, scores: Table, test_from: datetime) -> Ass
             # Nothing tells orders apart, so all get the rate seen, drawn towards a half while few were seen.
             risk = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
         columns = (ORDERS.key, "data_role", risk.alias("cancel_risk"), F.col("label").alias("cancelled"))
-        stored = scores.replace(orders.select(*columns))
+        rows = orders.select(*columns)
+
+        tested = rows.where(F.col("data_role") == TEST).groupBy("cancel_risk", "cancelled").count()
+        judge = BinaryClassificationEvaluator(rawPredictionCol="cancel_risk", labelCol="cancelled", weightCol="count")
+        area = judge.evaluate(tested) if tested.select("cancelled").distinct().count() == 2 else None
+        return _stored(scores, rows, Assessment("area under the ROC curve", area, 0.5))
+
+
+def _with_additive_estimate(rows: DataFrame, key: str, traits: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The rows with an ``estimate``: the mean training label plus an effect for the value of each trait.
+
+    Effects are fitted in turn, each as the smoothed mean of what the others leave unexplained. They stay in
+    tables that are joined back, so a trait may have any number of values. An unseen value has no effect.
+    """
+    sums = (F.count("*").alias("weight"), F.sum("label").alias("total"))
+    cases = scratch.stage(rows.where(F.col("data_role") == TRAIN).groupBy(*traits).agg(*sums))
+    mean = F.lit(cases.agg(F.sum("total") / F.sum("weight")).first()[0]).cast("double")
+    effects: dict[str, DataFrame] = {}
+
+    def estimated(plain: DataFrame, row_key: Keys) -> DataFrame:
+        joined = plain.withColumn("estimate", mean)
+        for trait, of_trait in effects.items():
+            joined = lookup(joined, of_trait, trait, row_key, keys_like=plain)
+            joined = joined.withColumn("estimate", F.col("estimate") + or_zero("effect")).drop("effect")
+        return joined
 
-    tested = scores.read(stored).where(F.col("data_role") == TEST).groupBy("cancel_risk", "cancelled").count()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_risk", labelCol="cancelled", weightCol="count")
-    has_both_outcomes = tested.select("cancelled").distinct().count() == 2
-    area = evaluator.evaluate(tested) if has_both_outcomes else None
-    return _reported(scores, Assessment("area under the ROC curve", area, 0.5))
+    unexplained = F.sum(F.col("total") - F.col("weight") * F.col("estimate")) / (F.sum("weight") + PRIOR_ROWS)
+    for trait in [*traits] * FITTING_PASSES:
+        effects.pop(trait, None)
+        effects[trait] = scratch.stage(estimated(cases, traits).groupBy(trait).agg(unexplained.alias("effect")))
+    return estimated(rows, key)
 
 
 def _shipment_features(source: Source, test_from: datetime) -> DataFrame:
@@ -104,10 +131,11 @@ def _shipment_features(source: Source, test_from: datetime) -> DataFrame:
     provinces = source[ADDRESSES].select(ADDRESSES.key, "province")
     orders = lookup(source[ORDERS], provinces, ADDRESSES.key, ORDERS.key).join(weights, ORDERS.key, "left")
     shipments = lookup(source[SHIPPING], orders, ORDERS.key, SHIPPING.key)
+    values = (_band(F.col("grams"), 3), folded("province"), folded("courier_name"))
     return shipments.select(
         SHIPPING.key,
         _data_role("fill", F.isnull("shipping_cost"), test_from),
-        _traits(courier=folded("courier_name"), province=folded("province"), weight=_band(F.col("grams"), 3)),
+        *(_trait(name, value).alias(name) for name, value in zip(SHIPMENT_TRAITS, values)),
         F.col("shipping_cost").cast("double").alias("label"),
     )
 
@@ -145,10 +173,13 @@ def _band(value: Column, bands_per_doubling: int) -> Column:
     return F.floor(F.log2(value) * bands_per_doubling)
 
 
+def _trait(name: str, value: Column) -> Column:
+    """A text such as ``courier=post``. A missing value is a trait like any other."""
+    return F.concat_ws("=", F.lit(name), value.cast("string"))
+
+
 def _traits(**values: Column) -> Column:
-    """An array of texts such as ``courier=post``. A missing value is a trait like any other."""
-    traits = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items())
-    return F.array(*traits).alias("traits")
+    return F.array(*(_trait(name, value) for name, value in values.items())).alias("traits")
 
 
 def _training_cases(features: DataFrame) -> DataFrame:
@@ -158,9 +189,12 @@ def _training_cases(features: DataFrame) -> DataFrame:
 
 
 def _fitted_formula(estimator: Estimator, cases: DataFrame) -> Column:
-    """Fit a linear model and return its weighted sum as an expression, which scores rows without building vectors."""
+    """Fit a linear model and return its weighted sum as an expression, which scores rows without building vectors.
+
+    The traits have to be bands and flags, of which there are few whatever the data.
+    """
     numbers = cases.drop("traits", "label", "weight").columns
-    encoder = CountVectorizer(inputCol="traits", outputCol="encoded", vocabSize=MAX_TRAITS, binary=True)
+    encoder = CountVectorizer(inputCol="traits", outputCol="encoded", binary=True)
     assembler = VectorAssembler(inputCols=[*numbers, "encoded"], outputCol="features")
     encoding, _, model = Pipeline(stages=[encoder, assembler, estimator]).fit(cases).stages
 
@@ -170,6 +204,8 @@ def _fitted_formula(estimator: Estimator, cases: DataFrame) -> Column:
     return F.aggregate("traits", of_numbers, lambda total, trait: total + or_zero(of_trait[trait]))
 
 
-def _reported(table: Table, assessment: Assessment) -> Assessment:
+def _stored(table: Table, rows: DataFrame, assessment: Assessment) -> Assessment:
+    """Publish the rows together with the test of the model that made them."""
+    table.replace(rows, {ASSESSMENT: asdict(assessment)})
     log.info("test of the model behind %s: %s", table.path, assessment)
     return assessment

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_label
-from strata.plans.models import estimate_shipping_costs, score_cancel_risk
+from strata.lake.layout import Lake
+from strata.plans.models import ASSESSMENT, estimate_shipping_costs, score_cancel_risk
 from strata.queries.analysis import TEST_FROM, order_cancel_risk, shipping_cost_estimate
 from strata.sources.base import Frames
 from strata.sources.export import Export
@@ -92,3 +93,17 @@ def test_outcomes_that_the_inputs_tell_apart_perfectly(spark, tmp_path):
     risks = {row.order_id: row.cancel_risk for row in scored}
     highest = risks.pop("0")
     assert all(0 <= risk < highest <= 1 for risk in risks.values())
+
+
+def test_every_one_of_very_many_provinces_gets_its_own_effect(large, tmp_path):
+    provinces, rows = 6000, {"shop_orders": [], "shipping": []}
+    rows["user_addresses"] = [dict(address_id=n, province=f"province {n}") for n in range(provinces)]
+    for n in range(3 * provinces):
+        placed = TEST_FROM if n < provinces else None
+        rows["shop_orders"].append(dict(order_id=str(n), address_id=n % provinces, order_date=placed))
+        rows["shipping"].append(dict(shipping_id=n, order_id=str(n), shipping_cost=Decimal(n % provinces)))
+    estimates = Lake(large, tmp_path / "lake").mart("estimates")
+    assessment = estimate_shipping_costs(Export(large, write_export(tmp_path, rows)), estimates, TEST_FROM)
+    assert assessment.model <= 0.6 * assessment.baseline
+    assert len(set(scores(estimates).values())) == provinces
+    assert estimates.version().marks[ASSESSMENT] == vars(assessment)
