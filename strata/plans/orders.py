@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +15,15 @@ from strata.functions.times import wall_time
 from strata.lake.statements import append_with_keys, update_where
 from strata.lake.table import Table
 from strata.lake.versions import Version
-from strata.operators.constraints import exceeds_lengths, flag_known
+from strata.operators.constraints import exceeds_lengths, flag_known, repeated_keys
+from strata.operators.frames import labelled
 from strata.plans.silver import clean_orders
-from strata.runtime.scratch import Scratch, stage
-from strata.runtime.session import run_together
+from strata.runtime.scratch import Scratch
 from strata.sources.base import Source
 from strata.sources.shop import ADDRESSES, COMPLETED, ORDERS, PENDING, UPDATED_AT, USERS
 
 log = logging.getLogger(__name__)
 
-APPENDED = "appended"
 COMPLETED_PER_RUN = 100
 
 
@@ -46,28 +44,32 @@ def complete_pending(table: Table, now: datetime, limit: int = COMPLETED_PER_RUN
     return version
 
 
-def append_checked(table: Table, refused: Table, batch: DataFrame, parents: Source) -> DataFrame:
-    """Append the batch's orders, one per id, that break no key, length or foreign-key constraint.
+def append_checked(table: Table, refused: Table, batch: DataFrame, parents: Source, batch_id: str) -> Version:
+    """Append the batch's orders that break no key, length or foreign-key constraint.
 
-    The others are written to ``refused``, in place of those of the batch before. Returns the batch
-    with each row's ``outcome``: ``appended``, or the first constraint that it breaks.
+    The others are added to ``refused``, with the ``batch_id`` and, as ``outcome``, the first constraint that
+    they break. An id that is null, or that several rows of the batch have, is refused in all of them.
+    The same batch again adds nothing to either table.
     """
     with Scratch() as scratch:
-        batch = scratch.stable(batch)
-        stored_ids = table.candidates(batch, ORDERS.key).select(ORDERS.key)
-        flagged = _flag_parents(flag_known(batch, ORDERS.key, stored_ids, ORDERS.key, "_is_stored"), parents, batch)
+        batch, key = scratch.stable(batch), ORDERS.key
+        flagged = _flag_parents(batch, parents, batch)
+        for flag, ids in (("_is_stored", table.candidates(batch, key)), ("_is_repeated", repeated_keys(batch, key))):
+            flagged = flag_known(flagged, key, ids.select(key), batch.columns, flag, keys_like=batch)
         broken = {
+            "null_key": F.isnull(key),
             "duplicate_key": F.col("_is_stored"),
+            "repeated_key": F.col("_is_repeated"),
             "too_long": exceeds_lengths(ORDERS.max_lengths),
             **_dangling_references(),
         }
-        judged = stage(flagged.select(*batch.columns, first_label(broken, otherwise=APPENDED).alias("outcome")))
-
-    # Refusals first: after a stop between the two writes, the same batch is judged alike.
-    refusals = refused.replace(judged.where(F.col("outcome") != APPENDED))
-    appended = table.append(judged.where(F.col("outcome") == APPENDED).select(*ORDERS.columns))
-    log.info("appended %d orders to %s and refused %d", appended.inserted, table.path, refusals.rows)
-    return judged
+        judged = scratch.stage(flagged.select(*batch.columns, first_label(broken).alias("outcome")))
+        # Refusals first: after a stop between the two writes, the same batch is judged alike.
+        if all(version.marks.get("batch_id") != batch_id for version in refused.versions()):
+            refused.append(labelled(judged.where("outcome IS NOT NULL"), batch_id=batch_id), {"batch_id": batch_id})
+        version = table.append(judged.where("outcome IS NULL").select(*ORDERS.columns))
+    log.info("appended %d orders of batch %s to %s", version.inserted, batch_id, table.path)
+    return version
 
 
 def assign_keys(table: Table, orders: DataFrame, batch_no: int) -> Version:
@@ -77,7 +79,11 @@ def assign_keys(table: Table, orders: DataFrame, batch_no: int) -> Version:
 
 
 def load_validated(source: Source, clean: Table, quarantine: Table) -> Validation:
-    """Divide the orders between two tables: the valid ones cleaned, the others raw with all their ``reasons``."""
+    """Divide the orders between two tables: the valid ones cleaned, the others raw with all their ``reasons``.
+
+    The clean table is published last, and names the version of the quarantine that belongs to it. So
+    :func:`read_validated` finds each order in exactly one of the two, wherever a run has stopped.
+    """
     faults = {
         "null_change_time": F.isnull(UPDATED_AT),
         "null_order_date": F.isnull("order_date"),
@@ -87,15 +93,19 @@ def load_validated(source: Source, clean: Table, quarantine: Table) -> Validatio
     flagged = _flag_parents(source[ORDERS], source, source.keys_like(ORDERS))
     with Scratch() as scratch:
         judged = scratch.stage(flagged.select(*ORDERS.columns, labels_where(faults).alias("reasons")))
-        writes = (
-            partial(clean.replace, clean_orders(judged.where("size(reasons) = 0").drop("reasons"))),
-            partial(quarantine.replace, judged.where("size(reasons) > 0")),
-        )
-        result = Validation(*(version.rows for version in run_together(clean.spark, writes)))
+        rejected = quarantine.replace(judged.where("size(reasons) > 0"))
+        valid = clean_orders(judged.where("size(reasons) = 0").drop("reasons"))
+        result = Validation(clean.replace(valid, {"quarantine": rejected.number}).rows, rejected.rows)
     log.info("validated the orders for %s: %s", clean.path, result)
     return result
 
 
+def read_validated(clean: Table, quarantine: Table) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected orders of the last :func:`load_validated` that finished."""
+    version = clean.version()
+    return clean.read(version), quarantine.read(quarantine.version(version.marks["quarantine"]))
+
+
 def _flag_parents(orders: DataFrame, parents: Source, keys_like: DataFrame) -> DataFrame:
     for parent, flag in ((USERS, "_has_user"), (ADDRESSES, "_has_address")):
         orders = flag_known(orders, parent.key, parents.known_keys(parent), ORDERS.key, flag, keys_like)

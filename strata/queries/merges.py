@@ -51,7 +51,7 @@ _UNKNOWN_ADDRESS = "address_id IS NOT NULL AND address_id NOT IN (SELECT address
 def complete_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the first hundred pending ones were completed; ``was_updated`` marks those."""
     table = Lake.temporary(spark).table("shop", ORDERS.name)
-    before = table.replace(Export(spark, data_dir)[ORDERS])
+    before = table.replace(Export(spark, data_dir)[ORDERS], keys=ORDERS.key)
     orders.complete_pending(table, COMPLETION_TIME)
     updated = table.written_since(before.number).select(ORDERS.key)
     return flag_known(table.read(), ORDERS.key, updated, ORDERS.key, "was_updated")
@@ -73,8 +73,10 @@ def append_orders_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table("shop", ORDERS.name)
     table.create(ORDERS.schema)
     table.append(export[ORDERS])
-    judged = orders.append_checked(table, lake.set_aside(ORDERS.name), export.first_changes(ORDERS), export.replayed())
-    outcomes = judged.select(ORDERS.key, CHANGE_ID, "outcome")
+    batch, refused = export.first_changes(ORDERS), lake.set_aside(ORDERS.name)
+    orders.append_checked(table, refused, batch, export.replayed(), batch_id=ORDERS.log)
+    reasons = refused.read().select(ORDERS.key, "outcome")
+    outcomes = batch.select(ORDERS.key, CHANGE_ID).join(reasons, ORDERS.key, "left").fillna("appended", "outcome")
     return flag_known(outcomes, ORDERS.key, table.read().select(ORDERS.key), ORDERS.key, "in_target")
 
 
@@ -277,8 +279,8 @@ def validated_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     export, lake = Export(spark, data_dir), Lake.temporary(spark)
     clean, quarantine = lake.silver("valid_orders"), lake.set_aside("valid_orders")
     orders.load_validated(export.replayed(), clean, quarantine)
-    accepted = clean.read().withColumn("reasons", F.array().cast("array<string>"))
-    both = accepted.unionByName(clean_orders(quarantine.read()))
+    accepted, rejected = orders.read_validated(clean, quarantine)
+    both = accepted.withColumn("reasons", F.array().cast("array<string>")).unionByName(clean_orders(rejected))
     return both.selectExpr(ORDERS.key, "size(reasons) = 0 AS accepted", "reasons", "order_status", "total_amount")
 
 
