@@ -16,6 +16,7 @@ from strata.lake.layout import Lake
 from strata.lake.statements import MergeResult, merge_into
 from strata.lake.table import Table
 from strata.lake.versions import Version
+from strata.operators.frames import as_names
 from strata.operators.merge import corrections
 from strata.plans.entries import SHOP_ENTRIES, Entry
 from strata.plans.extract import AUDIT_COLUMNS, extract_all, extract_changed, extract_children
@@ -23,7 +24,7 @@ from strata.plans.runs import MERGE, REBUILD, LoadReport, last_load_time, load_m
 from strata.runtime.scratch import Scratch
 from strata.runtime.session import run_together
 from strata.sources.base import ChangeWindow, Source
-from strata.sources.shared import SharedChanges
+from strata.sources.shared import SharedReads
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +58,12 @@ def load_bronze(
 ) -> list[LoadReport]:
     """Load the tables side by side. If one fails, the others finish, and then the error is raised."""
     dependants = Counter(entry.parent.name if entry.parent else entry.name for entry in entries)
+    joined = {table.name for entry in entries if entry.parent for table in (entry, entry.parent)}
+    for table in (*(entry for entry in entries if entry.key), *(entry.parent for entry in entries if entry.parent)):
+        source.divide_by(table.name, as_names(table.key)[0])
     with Scratch() as scratch:
-        shared = SharedChanges(source, (name for name, count in dependants.items() if count > 1), scratch)
-        loads = (partial(load_table, shared, lake, entry, interval_start, load_time) for entry in entries)
+        shared = SharedReads(source, (name for name, count in dependants.items() if count > 1), joined, scratch)
+        loads = (partial(_load, shared, lake.bronze(entry.name), entry, interval_start, load_time) for entry in entries)
         return run_together(lake.spark, loads)
 
 
@@ -67,15 +71,23 @@ def load_table(
     source: Source, lake: Lake, entry: Entry, interval_start: datetime | Lookback, load_time: datetime
 ) -> LoadReport:
     """Merge the rows changed since ``interval_start``, or rebuild the table where that cannot work."""
-    table = lake.bronze(entry.name)
+    return load_bronze(source, lake, interval_start, load_time, [entry])[0]
 
+
+def _load(
+    source: Source, table: Table, entry: Entry, interval_start: datetime | Lookback, load_time: datetime
+) -> LoadReport:
     def write() -> Version:
         reason = load_reason(table.version(), entry)
         if reason == INCREMENTAL:
             return merge_changes(source, table, entry, interval_start, load_time).version
         return rebuild(source, table, entry, load_time, reason)
 
-    return write_once(table, entry.name, load_time, write)
+    return write_once(table, entry.name, load_time, write, _start_mark(interval_start))
+
+
+def _start_mark(start: datetime | Lookback) -> str:
+    return f"{start.margin} before the newest change" if isinstance(start, Lookback) else str(naive_utc(start))
 
 
 def load_reason(stored: Version, entry: Entry) -> str:
@@ -89,6 +101,7 @@ def load_reason(stored: Version, entry: Entry) -> str:
 
 def rebuild(source: Source, table: Table, entry: Entry, load_time: datetime, reason: str = "requested") -> Version:
     """Replace the table, schema included, by all rows of the source."""
+    source = entry.source_within(source)
     entry.check(source)
     keys = entry.key if entry.change_column else ()
     return table.replace(extract_all(source, entry, load_time), load_marks(load_time, REBUILD, reason), keys)
@@ -106,6 +119,7 @@ def merge_changes(
 
     There is no upper bound, so two loads may both take a row. That does no harm.
     """
+    source = entry.source_within(source)
     entry.check(source)
     start = since.start(table, entry.change_column) if isinstance(since, Lookback) else since
     last_load = last_load_time(table.version())
@@ -117,10 +131,10 @@ def merge_changes(
             extract_changed(source, entry, load_time, start, pin=scratch.stable),
             entry.key,
             columns=columns,
-            source_keys=source.read(entry.name) if entry.track_deletes else None,
+            source_keys=source.keys(entry.name, as_names(entry.key)) if entry.track_deletes else None,
             allow_drift=entry.allow_drift,
             unique=entry.unique,
-            marks=load_marks(load_time, MERGE, INCREMENTAL),
+            marks=load_marks(load_time, MERGE, INCREMENTAL, _start_mark(since)),
         )
 
 
@@ -137,6 +151,7 @@ def repair(source: Source, table: Table, entry: Entry, load_time: datetime) -> V
     Unlike a rebuild, this writes only the rows that are missing, stale or deleted, so the others keep
     their load time and silver has only these to look at. The entry's key has to be unique.
     """
+    source = entry.source_within(source)
     entry.check(source)
     base = table.version()
     changes = corrections(table.read(base), extract_all(source, entry, load_time), entry.key, ignored=AUDIT_COLUMNS)

@@ -8,8 +8,8 @@ from datetime import date, datetime, time, timedelta
 from strata.lake.layout import Lake
 from strata.plans.bronze import Lookback, load_bronze
 from strata.plans.entries import SHOP_ENTRIES, Entry
-from strata.plans.runs import LoadReport
-from strata.plans.silver import SHOP_FACTS, Fact, load_silver
+from strata.plans.runs import LoadReport, has_taken
+from strata.plans.silver import SHOP_FACTS, Fact, Selection, load_silver
 from strata.sources.base import Source
 
 ONE_DAY = timedelta(days=1)
@@ -25,17 +25,18 @@ def run_daily_load(
     load_time: datetime,
     *,
     entries: Sequence[Entry] = SHOP_ENTRIES,
-    facts: Sequence[Fact] = SHOP_FACTS,
+    facts: Sequence[Fact | Selection] = SHOP_FACTS,
     gate: Gate | None = None,
 ) -> list[LoadReport]:
     """Load what changed since ``interval_start`` into bronze, then open the new versions in silver.
 
     Silver starts only when every bronze table is loaded and the ``gate``, if any, has let them pass.
     After a failure, call again with the same arguments: the tables that this load has finished are
-    left alone, and the others are loaded.
+    left alone, and the others are loaded. Another interval start needs a later load time.
     """
     reports = load_bronze(source, lake, interval_start, load_time, entries)
-    if gate:
+    has_passed = facts and all(has_taken(lake.silver(fact.name), load_time) for fact in facts)
+    if gate and not has_passed:
         gate(lake, load_time)
     return reports + load_silver(lake, load_time, facts)
 
@@ -47,7 +48,7 @@ def catch_up(
     last_day: date,
     *,
     entries: Sequence[Entry] = SHOP_ENTRIES,
-    facts: Sequence[Fact] = SHOP_FACTS,
+    facts: Sequence[Fact | Selection] = SHOP_FACTS,
     gate: Gate | None = None,
 ) -> dict[date, list[LoadReport]]:
     """Run the load of every midnight (UTC) in a range of days, each for the day before it.

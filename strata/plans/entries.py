@@ -8,8 +8,9 @@ from typing import Any
 
 from strata.errors import ConfigurationError
 from strata.operators.frames import Keys, as_names
+from strata.plans.selections import Statement, select
 from strata.sources import shop
-from strata.sources.base import Source
+from strata.sources.base import Frames, Source
 from strata.sources.shop import UPDATED_AT, SourceTable
 
 
@@ -34,6 +35,8 @@ class Entry:
     money_as_double: turn decimals into doubles.
     track_deletes: also remove the rows that have vanished, at the cost of reading all source keys.
     allow_drift: let a merge add columns that are new in the source, and keep those that it lost.
+    select: SQL, whole or in lines, over tables called ``source_<name>``. Its result takes the place of the
+        source table, so it may rename, cast, compute and join as it likes.
     """
 
     name: str
@@ -45,6 +48,7 @@ class Entry:
     money_as_double: bool = False
     track_deletes: bool = False
     allow_drift: bool = False
+    select: Statement | None = None
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Entry:
@@ -55,6 +59,14 @@ class Entry:
         except TypeError as error:
             raise ConfigurationError(f"{dict(settings)} is not an entry: {error}") from error
 
+    def source_within(self, source: Source) -> Source:
+        """The source that has this entry's table: the given one, or the result of ``select`` on it."""
+        if self.select is None:
+            return source
+        if self.parent:
+            raise ConfigurationError(f"{self.name} has a selection, which has to join its parent itself")
+        return Frames(source.spark, {self.name: select(self.select, source)}, tables=(), system=source.system)
+
     def check(self, source: Source) -> None:
         """Refuse the entry if the source lacks a column that it names, or differs from its declaration."""
         if self.change_column and not self.key:

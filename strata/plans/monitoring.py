@@ -171,7 +171,7 @@ def volume_anomalies(source: Source, first_day: date, last_day: date) -> DataFra
 
 
 def _expected_rows(source: Source, entry: Entry) -> DataFrame:
-    return extract_all(source, entry, load_time=EPOCH).drop(*AUDIT_COLUMNS)
+    return extract_all(entry.source_within(source), entry, load_time=EPOCH).drop(*AUDIT_COLUMNS)
 
 
 def _distinct_changes(export: Export) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +19,15 @@ from strata.functions.logic import first_label
 from strata.functions.text import clean_text
 from strata.functions.times import wall_time
 from strata.lake.layout import Lake
-from strata.lake.statements import merge_into
 from strata.operators.constraints import exceeds_lengths, repeated_keys
 from strata.operators.frames import from_rows
 from strata.plans import rules
 from strata.plans.integrity import with_parent
+from strata.plans.runs import has_taken
 from strata.plans.totals import orders_with_sums, total_outcome
+from strata.runtime.scratch import Scratch
 from strata.runtime.session import run_together
-from strata.sources.base import Source
+from strata.sources.base import Frames, Source
 from strata.sources.bronze import BronzeCopy
 from strata.sources.shop import FOREIGN_KEYS, LABEL_COLUMNS, ORDERS, SHOP_TABLES, ForeignKey, SourceTable
 
@@ -43,6 +44,13 @@ DEFAULT_LIMITS = {
     "rule": 0.15,
 }
 
+# What the checks that compare rows need of them.
+_COMPARED_COLUMNS = {
+    *(table.key for table in SHOP_TABLES),
+    *("order_date", "order_status", "total_amount", "quantity", "unit_price_at_purchase", "payment_date"),
+    *("courier_name", "tracking_number", "shipping_cost", "shipping_status"),
+}
+
 _RESULT_COLUMNS = (
     "table_name string, check_name string, category string, checked bigint, failed bigint, max_share double"
 )
@@ -63,22 +71,29 @@ class Inspection:
     rows: Callable[[], DataFrame]
     checks: Sequence[Check]
 
-    def count_failures(self) -> Sequence[int]:
-        return self.rows().agg(*(F.count_if(check.fails) for check in self.checks)).first()
+    def count(self) -> Sequence[int]:
+        """The rows, and then those that fail each check."""
+        return self.rows().agg(F.count("*"), *(F.count_if(check.fails) for check in self.checks)).first()
 
 
 def run_suite(source: Source, limits: Mapping[str, float] | None = None) -> DataFrame:
-    """One row per check: what was ``checked``, what ``failed``, the limit, and whether it ``passed``."""
-    limits = {**DEFAULT_LIMITS, **(limits or {})}
-    inspections = list(_inspections(source))
-    check_names = {f"{inspection.table.name}.{check.name}" for inspection in inspections for check in inspection.checks}
-    if unknown := limits.keys() - DEFAULT_LIMITS.keys() - check_names:
-        raise ConfigurationError(f"there is no check or category {', '.join(sorted(unknown))}")
+    """One row per check: what was ``checked``, what ``failed``, the limit, and whether it ``passed``.
 
-    row_counts = dict(zip(SHOP_TABLES, run_together(source.spark, (source[table].count for table in SHOP_TABLES))))
-    failures = run_together(source.spark, (inspection.count_failures for inspection in inspections))
+    A large table is read twice: whole for the checks of single rows, and for a narrow copy that all others share.
+    """
+    limits = {**DEFAULT_LIMITS, **(limits or {})}
+    with Scratch() as scratch:
+        copies = run_together(source.spark, (partial(scratch.stable, _narrow(source[table])) for table in SHOP_TABLES))
+        narrow = Frames(source.spark, {table.name: rows for table, rows in zip(SHOP_TABLES, copies)}, tables=())
+        inspections = [*(_row_pass(source, table) for table in SHOP_TABLES), *_inspections(narrow)]
+        names = {f"{inspection.table.name}.{check.name}" for inspection in inspections for check in inspection.checks}
+        if unknown := limits.keys() - DEFAULT_LIMITS.keys() - names:
+            raise ConfigurationError(f"there is no check or category {', '.join(sorted(unknown))}")
+        counted = run_together(source.spark, (inspection.count for inspection in inspections))
+
+    row_counts = {table: counts[0] for table, counts in zip(SHOP_TABLES, counted)}
     results = []
-    for inspection, counts in zip(inspections, failures):
+    for inspection, (_, *counts) in zip(inspections, counted):
         table = inspection.table
         for check, failed in zip(inspection.checks, counts):
             limit = limits.get(f"{table.name}.{check.name}", limits[check.category])
@@ -91,14 +106,14 @@ def run_suite(source: Source, limits: Mapping[str, float] | None = None) -> Data
 def quality_gate(lake: Lake, load_time: datetime, limits: Mapping[str, float] | None = None) -> DataFrame:
     """Run the suite on bronze and store the results under ``load_time``; raise if a limit is broken.
 
-    Given to the daily load as its gate, this keeps faulty data out of silver.
+    Given to the daily load as its gate, this keeps faulty data out of silver. Once bronze holds a later
+    load, the results no longer describe this one: they still hold back silver, but are not stored.
     """
     results = run_suite(BronzeCopy(lake), limits).select(wall_time(load_time).alias("load_time"), "*")
     stored = lake.quality(RESULTS_TABLE)
-    if stored.exists():
-        merge_into(stored, results, ["load_time", "table_name", "check_name"], unique=True)
-    else:
-        stored.replace(results)
+    if not any(has_taken(lake.bronze(table.name), load_time + timedelta.resolution) for table in SHOP_TABLES):
+        earlier = stored.read().where(F.col("load_time") != wall_time(load_time)) if stored.exists() else None
+        stored.replace(results if earlier is None else earlier.unionByName(results))
 
     if broken := results.where("NOT passed").collect():
         listed = (f"{r.table_name}.{r.check_name} ({r.failed_share:.2%}, limit {r.max_share:.2%})" for r in broken)
@@ -106,15 +121,23 @@ def quality_gate(lake: Lake, load_time: datetime, limits: Mapping[str, float] |
     return results
 
 
+def _narrow(rows: DataFrame) -> DataFrame:
+    unused = (column for column in rows.schema if column.name not in _COMPARED_COLUMNS)
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in unused})
+
+
+def _row_pass(source: Source, table: SourceTable) -> Inspection:
+    return Inspection(table, partial(source.read, table.name), list(_row_checks(table)))
+
+
 def _inspections(source: Source) -> Iterator[Inspection]:
-    """The checks, grouped so that all that need the same join share it."""
+    """The checks that compare rows, grouped so that all that need the same join share it."""
     yield Inspection(ORDERS, lambda: rules.with_payment_count(orders_with_sums(source), source), list(_sum_checks()))
     for link in FOREIGN_KEYS:
         yield Inspection(link.table, partial(with_parent, source, link), list(_parent_checks(link)))
     for table in SHOP_TABLES:
         is_repeated = Check("key", f"{table.key}_repeated", F.lit(True))
         yield Inspection(table, partial(repeated_keys, source[table], table.key), [is_repeated])
-        yield Inspection(table, partial(source.read, table.name), list(_row_checks(table)))
 
 
 def _sum_checks() -> Iterator[Check]:

@@ -52,8 +52,9 @@ class LoadReport:
         return self.inserted if self.load_mode == SNAPSHOT else self.inserted + self.updated
 
 
-def load_marks(load_time: datetime, load_mode: str, reason: str) -> Marks:
-    return {"load_time": naive_utc(load_time).isoformat(), "load_mode": load_mode, "reason": reason}
+def load_marks(load_time: datetime, load_mode: str, reason: str, start: str | None = None) -> Marks:
+    """``start`` tells from where a merge took its changes."""
+    return {"load_time": naive_utc(load_time).isoformat(), "load_mode": load_mode, "reason": reason, "start": start}
 
 
 def last_load_time(version: Version) -> datetime | None:
@@ -61,9 +62,24 @@ def last_load_time(version: Version) -> datetime | None:
     return datetime.fromisoformat(marked) if marked else None
 
 
-def write_once(table: Table, name: str, load_time: datetime, write: Callable[[], Version]) -> LoadReport:
-    """Call ``write`` unless this load has written the table before. The report is the same either way."""
+def has_taken(table: Table, load_time: datetime) -> bool:
+    """Whether this load, or a later one, has written the table."""
+    return (last_load_time(table.version()) or datetime.min) >= naive_utc(load_time)
+
+
+def write_once(
+    table: Table, name: str, load_time: datetime, write: Callable[[], Version], start: str | None = None
+) -> LoadReport:
+    """Call ``write`` unless this load has written the table before. The report is the same either way.
+
+    A load that has merged from another ``start`` is not the same load, and is refused.
+    """
     version = _version_written_by(table, naive_utc(load_time)) or write()
+    if version.marks["start"] not in (None, start):
+        raise ConfigurationError(
+            f"the load of {load_time} has merged {table.path} from {version.marks['start']}; "
+            f"to merge from {start}, give a later load time"
+        )
     mode, reason = version.marks["load_mode"], version.marks["reason"]
     report = LoadReport(name, mode, reason, version.inserted, version.updated, version.deleted, version.rows)
     log.info("load of %s into %s: %s", load_time, table.path, report)

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.errors import ConfigurationError
 from strata.functions.money import or_zero
 from strata.functions.text import clean_text, cut_to
 from strata.functions.times import utc_wall_time
@@ -21,12 +22,14 @@ from strata.lake.derived import unseen
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
 from strata.lake.versions import Version
-from strata.operators.frames import Transform
+from strata.operators.frames import Keys, Transform, as_names
 from strata.operators.membership import unmatched
 from strata.plans import entries
 from strata.plans.entries import Entry
 from strata.plans.extract import INGESTED_AT, SOURCE_SYSTEM
 from strata.plans.runs import SNAPSHOT, LoadReport, load_marks, write_once
+from strata.plans.selections import Statement, select
+from strata.runtime.scratch import Scratch
 from strata.runtime.session import run_together
 from strata.sources.shop import ORDER_ITEMS, SHIPPING, UPDATED_AT
 
@@ -50,6 +53,27 @@ class Fact:
     close_deleted: bool = False
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A silver history of what ``select`` gives: SQL, whole or in lines, over tables called ``bronze_<name>``.
+
+    The result needs one row per ``key``, and may join and aggregate. It is computed whole by every load.
+    With ``close_deleted``, the versions of keys that it no longer has are ended.
+    """
+
+    name: str
+    select: Statement
+    key: Keys
+    change_column: str
+    close_deleted: bool = False
+
+    def rows(self, lake: Lake) -> DataFrame:
+        rows, needed = select(self.select, lake=lake), [*(as_names(self.key) or ["for its key"]), self.change_column]
+        if missing := [name for name in needed if name not in rows.columns]:
+            raise ConfigurationError(f"the selection of {self.name} has no column {', '.join(missing)}")
+        return rows
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Orders with one spelling per status, and an amount of 0 where it is unknown."""
     amount = or_zero("total_amount").cast("double")
@@ -103,15 +127,16 @@ FACT_SHIPPING = Fact("fact_shipping", entries.SHIPPING, conform_shipping)
 SHOP_FACTS = (FACT_ORDERS, FACT_ORDER_ITEMS, FACT_SHIPPING)
 
 
-def load_silver(lake: Lake, load_time: datetime, facts: Iterable[Fact] = SHOP_FACTS) -> list[LoadReport]:
-    """Bring the histories up to date, each from the bronze rows that were written since it last looked.
+def load_silver(lake: Lake, load_time: datetime, facts: Iterable[Fact | Selection] = SHOP_FACTS) -> list[LoadReport]:
+    """Bring the histories up to date, each :class:`Fact` from the bronze rows written since it last looked.
 
     A row without a change time cannot be versioned. It waits in the fact's set-aside table until a
     later load gives it one.
     """
     facts = list(facts)
-    snapshots = [partial(_snapshot_fact, lake, fact, load_time) for fact in facts]
-    set_asides = [partial(_set_aside_untimed, lake, fact) for fact in facts]
+    takers = {Fact: _snapshot_fact, Selection: _snapshot_selection}
+    snapshots = [partial(takers[type(fact)], lake, fact, load_time) for fact in facts]
+    set_asides = [partial(_set_aside_untimed, lake, fact) for fact in facts if isinstance(fact, Fact)]
     return run_together(lake.spark, [*snapshots, *set_asides])[: len(snapshots)]
 
 
@@ -135,6 +160,19 @@ def _snapshot_fact(lake: Lake, fact: Fact, load_time: datetime) -> LoadReport:
     return write_once(history, fact.name, load_time, write)
 
 
+def _snapshot_selection(lake: Lake, selection: Selection, load_time: datetime) -> LoadReport:
+    history, time = lake.silver(selection.name), selection.change_column
+
+    def write() -> Version:
+        marks, now = load_marks(load_time, SNAPSHOT, "whole_table"), load_time if selection.close_deleted else None
+        with Scratch() as scratch:
+            rows = scratch.stage(selection.rows(lake))
+            lake.set_aside(selection.name).replace(rows.where(F.isnull(time)))
+            return snapshot(history, rows, selection.key, time, close_missing_at=now, marks=marks)
+
+    return write_once(history, selection.name, load_time, write)
+
+
 def _set_aside_untimed(lake: Lake, fact: Fact) -> None:
     waiting, entry = lake.set_aside(fact.name), fact.bronze
     bronze = lake.bronze(entry.name)

@@ -38,6 +38,9 @@ class Source(ABC):
     ``system`` is the name that loaded rows carry in ``_source_system``.
     """
 
+    # Whether every read is work for another system, and so should not be repeated.
+    is_remote = False
+
     def __init__(self, spark: SparkSession, tables: Iterable[SourceTable] = SHOP_TABLES, system: str = SHOP_SYSTEM):
         self.spark = spark
         self.tables = {table.name: table for table in tables}
@@ -47,6 +50,13 @@ class Source(ABC):
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
 
+    def divide_by(self, name: str, column: str) -> None:
+        """Suggest a key column by which to divide reads of a table. Files are divided without one."""
+
+    def keys(self, name: str, columns: list[str]) -> DataFrame:
+        """Only the key columns of all rows."""
+        return self.read(name).select(*columns)
+
     def __getitem__(self, table: SourceTable) -> DataFrame:
         return self.read(table.name)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType
 
 from strata.lake.layout import Lake
 from strata.sources.base import Source, as_declared
@@ -12,12 +14,21 @@ from strata.sources.shop import SHOP_TABLES, SourceTable
 
 
 class BronzeCopy(Source):
-    """A lake's bronze tables, with the columns and types that they had in the source."""
+    """A lake's bronze tables, with the columns and types that they had in the source.
+
+    Money has one digit more, since the double nearest to the largest amounts lies above them.
+    """
 
     def __init__(self, lake: Lake, tables: Iterable[SourceTable] = SHOP_TABLES):
-        super().__init__(lake.spark, tables)
+        super().__init__(lake.spark, map(_with_wider_money, tables))
         self.lake = lake
 
     def read(self, name: str) -> DataFrame:
         rows = self.lake.bronze(name).read()
         return as_declared(rows, self.tables[name]) if name in self.tables else rows
+
+
+def _with_wider_money(table: SourceTable) -> SourceTable:
+    money = {name: kind for name, kind in table.columns.items() if isinstance(kind, DecimalType)}
+    wider = {name: DecimalType(min(kind.precision + 1, 38), kind.scale) for name, kind in money.items()}
+    return replace(table, columns={**table.columns, **wider})

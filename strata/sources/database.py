@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructType
 
 from strata.errors import ConfigurationError
 from strata.functions.times import naive_utc
@@ -29,15 +29,18 @@ ALWAYS = "1 = 1"
 class Database(Source):
     """Tables of a relational database.
 
-    A table is divided into ranges of its key that hold equally many rows, found by one walk along
-    the key's index. Gaps and clusters in the keys therefore don't unbalance the read, and text keys
-    work too. The database itself picks out changed rows, and the children of changed parents.
+    The rows to read are divided into ranges of their key that hold equally many, found by one walk along
+    them; a read of changed rows walks only those. Gaps and clusters in the keys therefore don't unbalance
+    the read, and text keys work too. The database itself picks out changed rows, and the children of changed
+    parents, which are divided as their parents are.
 
     options: JDBC properties, such as ``user`` and ``password``.
     table_names: the database's name for a table, where it differs from the lake's.
-    split_columns: a never-updated integer or text column by which to divide a table that is not declared.
+    split_columns: a never-updated integer or text column by which to divide a table, in place of its key.
     """
 
+    is_remote = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -58,21 +61,29 @@ class Database(Source):
         self._options = {**JDBC_DEFAULTS, **(options or {})}
         self._table_names = dict(table_names or {})
         self._split_columns = {name: table.key for name, table in self.tables.items()} | dict(split_columns or {})
-        self._ranges: dict[str, list[str]] = {}
+        self._boundaries: dict[tuple[str, str, str], list[int | str]] = {}
+
+    def divide_by(self, name: str, column: str) -> None:
+        self._split_columns.setdefault(name, column)
 
     def read(self, name: str) -> DataFrame:
-        return self._read_where(name, ALWAYS)
+        return self._read_where(name, ALWAYS, self._key_ranges(name, self._split_columns.get(name), ALWAYS))
+
+    def changed(self, window: ChangeWindow) -> DataFrame:
+        name, is_recent = window.table, _is_recent(window)
+        rows = self._read_where(name, ALWAYS, self._key_ranges(name, self._split_columns.get(name), is_recent))
+        return rows.where(window.condition(rows.select(window.column).schema))
 
     def children_of_changed(self, name: str, key: str, parents: ChangeWindow) -> DataFrame:
-        since = f"{{ts '{naive_utc(parents.since) - ZONE_MARGIN:%Y-%m-%d} 00:00:00'}}"
-        changed_keys = f"SELECT {key} FROM {self._relation(parents.table)} WHERE {parents.column} >= {since}"
-        return self._read_where(name, f"{key} IN ({changed_keys})")
+        is_recent = _is_recent(parents)
+        is_theirs = f"{key} IN (SELECT {key} FROM {self._relation(parents.table)} WHERE {is_recent})"
+        return self._read_where(name, is_theirs, self._key_ranges(parents.table, key, is_recent))
 
     def found_schema(self, name: str) -> StructType:
         return self._scan(self._relation(name)).schema
 
-    def _read_where(self, name: str, condition: str) -> DataFrame:
-        table, predicates = self.tables.get(name), [f"{part} AND {condition}" for part in self._key_ranges(name)]
+    def _read_where(self, name: str, condition: str, key_ranges: list[str]) -> DataFrame:
+        table, predicates = self.tables.get(name), [f"{part} AND {condition}" for part in key_ranges]
         if table is None:
             return self._scan(self._relation(name), predicates)
         # A decimal column created without a scale has none that Spark could infer.
@@ -82,22 +93,29 @@ class Database(Source):
     def _relation(self, name: str) -> str:
         return self._table_names.get(name, name)
 
-    def _key_ranges(self, name: str) -> list[str]:
-        column = self._split_columns.get(name)
-        if column is None:
+    def _key_ranges(self, name: str, column: str | None, condition: str) -> list[str]:
+        """Ranges of all keys, in which the rows that meet the condition are evenly spread.
+
+        If no key ``column`` is known, the table's first is taken for it. Only numbers and texts are divided.
+        """
+        found = self._scan(self._relation(name))
+        column = column or found.columns[0]
+        if not isinstance(found.select(column).schema[0].dataType, IntegralType | DecimalType | StringType):
             return [ALWAYS]
-        if name not in self._ranges:
-            self._ranges[name] = range_predicates(column, self._boundaries(self._relation(name), column))
-        return self._ranges[name]
+        walk = (self._relation(name), column, condition)
+        if walk not in self._boundaries:
+            self._boundaries[walk] = self._walk(*walk)
+        return range_predicates(column, self._boundaries[walk])
 
-    def _boundaries(self, relation: str, column: str) -> list[int | str]:
+    def _walk(self, relation: str, column: str, condition: str) -> list[int | str]:
         """The last key of every range but the last."""
-        rows_per_range = math.ceil(self._ask(f"SELECT COUNT(*) AS answer FROM {relation}") / self.connections)
+        count = self._ask(f"SELECT COUNT(*) AS answer FROM {relation} WHERE {condition}")
+        rows_per_range = math.ceil(count / self.connections)
         boundaries: list[int | str] = []
         while rows_per_range and len(boundaries) < self.connections - 1:
             remaining = f"{column} > {_sql_literal(boundaries[-1])}" if boundaries else f"{column} IS NOT NULL"
             boundary = self._ask(
-                f"SELECT {column} FROM {relation} WHERE {remaining} "
+                f"SELECT {column} FROM {relation} WHERE {condition} AND {remaining} "
                 f"ORDER BY {column} OFFSET {rows_per_range - 1} ROWS FETCH FIRST 1 ROW ONLY"
             )
             if boundary is None:
@@ -123,6 +141,11 @@ def range_predicates(column: str, boundaries: Sequence[int | str]) -> list[str]:
     return [f"({column} <= {literals[0]} OR {column} IS NULL)", *between, f"{column} > {literals[-1]}"]
 
 
+def _is_recent(window: ChangeWindow) -> str:
+    """A condition that holds at least for the rows of the window."""
+    return f"{window.column} >= {{ts '{naive_utc(window.since) - ZONE_MARGIN:%Y-%m-%d} 00:00:00'}}"
+
+
 def _sql_literal(value: int | str) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 

@@ -1,8 +1,8 @@
-"""One reading of a table's changes, shared by all the tables of a load that depend on it."""
+"""One reading of a table, or of its changes, shared by all the tables of a load that depend on it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -12,32 +12,43 @@ from strata.runtime.scratch import Scratch
 from strata.sources.base import ChangeWindow, Source
 
 
-class SharedChanges(Source):
-    """A source that stages the changed rows of the ``shared`` tables when they are first asked for.
+class SharedReads(Source):
+    """A source that stages what a load reads more than once, when it is first asked for.
 
     That spares the source the repeated work, and an order's lines, payments and shipments get the
     same change time even if the order changes during the load.
+
+    shared: tables whose changed rows several tables need.
+    joined: tables that a rebuild joins, and so samples first. They are staged whole if the source is remote.
     """
 
-    def __init__(self, source: Source, shared: Iterable[str], scratch: Scratch):
+    def __init__(self, source: Source, shared: Iterable[str], joined: Iterable[str], scratch: Scratch):
         super().__init__(source.spark, source.tables.values(), source.system)
         self._source, self._scratch = source, scratch
-        self._locks = {name: Lock() for name in shared}
-        self._staged: dict[ChangeWindow, DataFrame] = {}
+        self._shared, self._joined = set(shared), set(joined if source.is_remote else ())
+        self._locks = {name: Lock() for name in self._shared | self._joined}
+        self._staged: dict[ChangeWindow | str, DataFrame] = {}
 
     def changed(self, window: ChangeWindow) -> DataFrame:
-        if window.table not in self._locks:
+        if window.table not in self._shared:
             return self._source.changed(window)
-        with self._locks[window.table]:
-            if window not in self._staged:
-                self._staged[window] = self._scratch.stage(self._source.changed(window))
-        return self._staged[window]
+        return self._once(window.table, window, self._source.changed)
 
     def read(self, name: str) -> DataFrame:
-        return self._source.read(name)
+        return self._once(name, name, self._source.read) if name in self._joined else self._source.read(name)
+
+    def keys(self, name: str, columns: list[str]) -> DataFrame:
+        return self._source.keys(name, columns)
 
     def children_of_changed(self, name: str, key: str, parents: ChangeWindow) -> DataFrame:
-        return self._source.children_of_changed(name, key, parents)
+        children = self._source.children_of_changed(name, key, parents)
+        return self._scratch.stage(children) if name in self._joined else children
 
     def found_schema(self, name: str) -> StructType:
         return self._source.found_schema(name)
+
+    def _once[T](self, table: str, request: T, read: Callable[[T], DataFrame]) -> DataFrame:
+        with self._locks[table]:
+            if request not in self._staged:
+                self._staged[request] = self._scratch.stage(read(request))
+        return self._staged[request]

@@ -139,6 +139,10 @@ SHIPPING = SourceTable(
     max_lengths=dict(order_id=50, courier_name=50, tracking_number=100, shipping_status=50),
 )
 
+# A later log of the orders that has deletes too. A delete holds nothing of its order but the key.
+OPERATION, DELETION = "operation", "delete"
+ORDER_JOURNAL = SourceTable("order_journal", {CHANGE_ID: ID, COMMITTED_AT: TIME, OPERATION: TEXT, **ORDERS.columns})
+
 SHOP_TABLES = (USERS, ADDRESSES, BRANDS, CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, SHIPPING)
 
 FOREIGN_KEYS = (

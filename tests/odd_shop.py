@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from strata.sources.shop import MONEY, SHOP_TABLES, TIME
+from strata.sources.shop import MONEY, ORDER_JOURNAL, ORDERS, SHOP_TABLES, TIME
 
 ROWS = dict(users=40, user_addresses=60, brands=5, categories=5, products=12, shop_orders=90, payments=120, shipping=90)
 ROWS["order_items"] = 240
@@ -31,8 +31,9 @@ TEXT = {
     "email": [*(f"user{number}@example.com" for number in range(25)), "no-at-sign", "ÄB@example.com"],
     "phone_number": [*(f"{start}80{number}" for start in ("0", "62", "+62") for number in range(12)), "0", "(0) 1-2"],
 }
-OTHER_TEXT = ["Bank Transfer", "Ñandú 🙂", 'a,"b"\nc']
+OTHER_TEXT = ["Bank Transfer", "Ñandú 🙂", 'a,"b"\nc', "ßeta", "DİL ΟΔΟΣ"]
 AMOUNTS = ["0", "-5.25", "15000", "15000", "16000", "30000", "100000", "15500.50", "9999999999999.99"]
+AMOUNTS = [*AMOUNTS * 2, "99999999999999.99", "9999999999999999.99"]
 MOMENTS = [
     *(datetime(2026, 3, 27) + timedelta(days=days) for days in range(10)),
     datetime(2024, 12, 31, 23),
@@ -82,7 +83,16 @@ def odd_rows(seed=1):
             log = [row(table, skewed(logged)) | dict(change_id=n - 5, committed_at=moment()) for n in range(LOG_ROWS)]
             log += [skewed(log) for _ in range(LOG_ROWS // 4)]
             tables[table.log] = random.sample(log, len(log))
-    return tables
+
+    def journal_row(number):
+        key, operation = skewed(keys["order_id"][::3]), random.choice(["insert", "update", "DELETE", *["delete"] * 2])
+        written = {ORDERS.key: key} if operation == "delete" else row(ORDERS, key)
+        committed = datetime(2026, 4, 4) + timedelta(days=number * 4 // LOG_ROWS + random.choice([-1, 0, 0, 0.5, 1]))
+        return written | dict(change_id=number, committed_at=committed, operation=operation)
+
+    journal = [journal_row(number) for number in range(LOG_ROWS)]
+    journal += journal[::7]
+    return tables | {ORDER_JOURNAL.name: random.sample(journal, len(journal))}
 
 
 def _keys(column, count):
@@ -94,7 +104,7 @@ def _keys(column, count):
 
 def write_export(folder, rows):
     """Write an export with the given rows; the other tables and logs are empty."""
-    schemas = {table.name: table.schema for table in SHOP_TABLES}
+    schemas = {table.name: table.schema for table in (*SHOP_TABLES, ORDER_JOURNAL)}
     schemas |= {table.log: table.log_schema for table in SHOP_TABLES if table.log}
     folder.mkdir(exist_ok=True)
     for name, schema in schemas.items():

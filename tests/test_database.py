@@ -10,9 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.errors import SchemaError
+from strata.lake.layout import Lake
+from strata.lake.table import Table
 from strata.plans import entries
-from strata.plans.bronze import load_table
+from strata.plans.bronze import load_bronze, load_table
+from strata.plans.entries import Entry
 from strata.plans.extract import AUDIT_COLUMNS, extract_changed
+from strata.plans.selections import select
 from strata.queries.loads import source_database_extract
 from strata.sources.base import ChangeWindow
 from strata.sources.database import Database
@@ -102,3 +106,40 @@ def test_an_empty_table_keeps_its_columns(spark, lake):
 def test_a_table_that_differs_from_its_declaration_is_refused(spark, lake):
     with pytest.raises(SchemaError, match="country_of_origin is missing"):
         load_table(Database(spark, URL), lake, entries.BRANDS, day(1), day(1))
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """The relation and the predicates of every scan that is planned."""
+    seen, scan = [], Database._scan
+
+    def noted(database, relation, predicates=None, **options):
+        seen.append((relation, predicates))
+        return scan(database, relation, predicates, **options)
+
+    monkeypatch.setattr(Database, "_scan", noted)
+    return seen
+
+
+def test_an_undeclared_table_is_divided_by_its_entrys_key(spark, lake, scans):
+    source = Database(spark, URL, tables=(), connections=4)
+    assert load_table(source, lake, Entry("orders", "ORDER_ID", "UPDATED_AT"), day(1), day(20)).row_count == 20
+    assert [len(predicates) for _, predicates in scans if predicates] == [4]
+
+
+def test_a_rebuild_reads_each_table_once_and_a_merge_walks_only_changed_rows(large, tmp_path, scans, monkeypatch):
+    written, replace = [], Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows, *more: written.append(rows) or replace(table, rows, *more))
+    for load_time in (day(20), day(21)):
+        scans.clear()
+        source = Database(large, URL, connections=3, table_names=TABLE_NAMES)
+        load_bronze(source, Lake(large, tmp_path), day(15), load_time, [entries.ORDERS, entries.ORDER_ITEMS])
+        assert sorted((name, len(parts)) for name, parts in scans if parts) == [("order_items", 3), ("orders", 3)]
+    assert len(written) == 2 and not any("JDBC" in plan_of(rows) for rows in written)
+    walks = [relation for relation, _ in scans if relation.startswith("(")]
+    assert len(walks) == 3 and all("FROM orders WHERE updated_at >=" in walk for walk in walks)
+
+
+def test_a_statement_can_select_from_the_database(spark):
+    statement = "SELECT count(*) AS source_rows FROM source_shop_orders"
+    assert bag(select(statement, Database(spark, URL, table_names=TABLE_NAMES))) == bag([(20,)])

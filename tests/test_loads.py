@@ -132,6 +132,16 @@ def test_a_skipped_day_is_warned_of(spark, lake, caplog):
     ]
 
 
+def test_an_earlier_start_is_refused_under_the_same_load_time_and_works_under_a_later_one(spark, lake):
+    source = shop(spark, ("a", "x", day(1)), ("missed", "x", day(3)))
+    run_daily_load(shop(spark, ("a", "x", day(1))), lake, day(1), day(2), **ORDERS_ONLY)
+    run_daily_load(source, lake, day(4), day(5), **ORDERS_ONLY)
+    with pytest.raises(ConfigurationError, match="give a later load time"):
+        run_daily_load(source, lake, day(2), day(5), **ORDERS_ONLY)
+    run_daily_load(source, lake, day(2), day(5, 1), **ORDERS_ONLY)
+    assert order_versions(lake) == bag([("a", "X", day(1), None), ("missed", "X", day(3), None)])
+
+
 def test_a_load_cannot_go_back_in_time(spark, lake):
     load_table(notes(spark, (1, "a", day(1))), lake, NOTES, day(1), day(5))
     with pytest.raises(ConfigurationError, match="would undo"):

@@ -5,12 +5,13 @@ from functools import partial
 import pytest
 
 from strata.errors import ConfigurationError, QualityError
-from strata.plans.daily import run_daily_load
-from strata.plans.quality import DEFAULT_LIMITS, RESULTS_TABLE, quality_gate, run_suite
+from strata.plans.daily import catch_up, run_daily_load
+from strata.plans.quality import DEFAULT_LIMITS, RESULTS_TABLE, Inspection, quality_gate, run_suite
 from strata.queries import amounts, profiles, quality
 from strata.sources.base import Frames
 from strata.sources.export import Export
-from tests.support import connect, day
+from tests.odd_shop import write_export
+from tests.support import bag, connect, day
 
 # For each kind of check, the table, the name of the check and the number of failures.
 FAILURES = [
@@ -68,3 +69,26 @@ def test_broken_limits_hold_back_silver_until_they_are_lifted(spark, lake, odd_e
 def test_a_sound_shop_passes(shops, shop):
     report = quality.data_quality_report(*shops[shop]).collect()
     assert report and all(row.passed and row.silver_released for row in report)
+
+
+def test_a_repeated_catch_up_leaves_earlier_results_as_they_were(spark, lake, tmp_path):
+    def source_at(midnight):
+        orders = [dict(order_id=str(number), updated_at=day(number)) for number in range(midnight.day)]
+        return Export(spark, write_export(tmp_path / str(midnight.day), {"shop_orders": orders}))
+
+    gate, results = partial(quality_gate, limits=dict.fromkeys(DEFAULT_LIMITS, 1.0)), lake.quality(RESULTS_TABLE)
+    for _ in range(2):
+        catch_up(source_at, lake, day(1).date(), day(2).date(), gate=gate)
+    gate(lake, day(1))
+    checked = results.read().where("check_name = 'fulfilment'").select("load_time", "checked")
+    assert bag(checked) == bag([(day(1), 1), (day(2), 2)])
+    assert results.version().number == 2
+
+
+def test_a_large_table_is_read_only_twice(large, empty_export, monkeypatch):
+    export, reads = Export(large, empty_export), []
+    monkeypatch.setattr(export, "read", lambda name: reads.append(name) or Export.read(export, name))
+    monkeypatch.setattr(Inspection, "count", lambda self: reads.extend(self.rows().inputFiles()) or [0])
+    run_suite(export)
+    assert reads.count("shop_orders") == 2
+    assert sum(read.endswith("shop_orders.parquet") for read in reads) == 1
