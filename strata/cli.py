@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import logging
 import sys
@@ -12,15 +13,20 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from strata.errors import StrataError
 from strata.lake import catalog
 from strata.lake.layout import Lake
 from strata.lake.retention import obsolete_folders
 from strata.plans.bronze import Lookback
+from strata.plans.configuration import Configuration
 from strata.plans.daily import ONE_DAY, catch_up, run_daily_load
-from strata.plans.entries import Entry
+from strata.plans.erasure import erase_accounts
+from strata.plans.models import ASSESSMENT
 from strata.plans.quality import quality_gate
 from strata.plans.runs import last_load_time, report_frame
+from strata.plans.selections import select, select_into
 from strata.runtime.session import build_session
 from strata.sources.database import open_source
 from strata.sources.export import Export
@@ -32,7 +38,6 @@ STREAM_JOBS = {
     job.name: job
     for job in (OrderUpsert, UserHistory, ShippingChangeLog, HourlyOrderChanges, PaymentMatch, LineEnrichment)
 }
-ROWS_SHOWN = 500
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -49,19 +54,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load(lake: Lake, options: Namespace) -> None:
     """Load bronze, then silver. After a failure, run it again with the same load time."""
-    own_tables = {"entries": list(map(Entry.from_dict, options.entries)), "facts": ()} if options.entries else {}
+    own_tables = vars(Configuration.read(options.entries)) if options.entries else {}
     declared = () if own_tables else SHOP_TABLES
     source = open_source(lake.spark, options.source, declared, options.system, **options.connection)
     start = options.lookback or options.interval_start or options.load_time - ONE_DAY
     gate = partial(quality_gate, limits=options.gate) if options.gate is not None else None
     reports = run_daily_load(source, lake, start, options.load_time, gate=gate, **own_tables)
-    report_frame(lake.spark, "load_time string", {str(options.load_time): reports}).show(ROWS_SHOWN, truncate=False)
+    _show(report_frame(lake.spark, "load_time string", {str(options.load_time): reports}))
 
 
 def replay(lake: Lake, options: Namespace) -> None:
     """Run the load of every midnight in a range of days, from an export and its change logs."""
     reports = catch_up(Export(lake.spark, options.source).replayed, lake, options.first_day, options.last_day)
-    report_frame(lake.spark, "run_date date", reports).show(ROWS_SHOWN, truncate=False)
+    _show(report_frame(lake.spark, "run_date date", reports))
 
 
 def stream(lake: Lake, options: Namespace) -> None:
@@ -71,9 +76,21 @@ def stream(lake: Lake, options: Namespace) -> None:
 
 
 def sql(lake: Lake, options: Namespace) -> None:
-    """Show the result of Spark SQL on the lake's tables, which are called <layer>_<name>."""
-    lake.create_views()
-    lake.spark.sql(options.statement).show(ROWS_SHOWN, truncate=False)
+    """Select from tables called <layer>_<name>, and store the whole result or print it as CSV."""
+    source = open_source(lake.spark, options.source, tables=(), **options.connection) if options.source else None
+    if options.into:
+        table = select_into(options.statement, source, lake, options.into)
+        print(f"{table.path}: {table.version().rows} rows")
+    else:
+        rows, printer = select(options.statement, source, lake), csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())
+
+
+def erase(lake: Lake, options: Namespace) -> None:
+    """Erase accounts from every table, and print the folders of earlier states, which you then have to delete."""
+    for folder in erase_accounts(lake, lake.spark.read.parquet(options.ids)):
+        print(folder)
 
 
 def status(lake: Lake, _options: Namespace) -> None:
@@ -82,6 +99,8 @@ def status(lake: Lake, _options: Namespace) -> None:
         version = table.version()
         sizes = f"{version.rows} rows, {version.changed_rows} changed since it was compacted"
         print(f"{layer}/{name}: version {version.number}, {sizes}, last load {last_load_time(version) or 'none'}")
+        if ASSESSMENT in version.marks:
+            print("  tested by {metric}: {model}, against {baseline} for a guess".format(**version.marks[ASSESSMENT]))
 
 
 def compact(lake: Lake, options: Namespace) -> None:
@@ -117,7 +136,7 @@ def _parser() -> ArgumentParser:
     start.add_argument("--interval-start", type=datetime.fromisoformat, help="default: a day before the load time")
     start.add_argument("--lookback", type=_hours, help="start this many hours before the newest stored change")
     tables = loading.add_mutually_exclusive_group()
-    tables.add_argument("--entries", type=_json_file, help="JSON file that lists your own tables, for bronze only")
+    tables.add_argument("--entries", help="JSON file that declares your own extracts and histories")
     tables.add_argument("--gate", type=_json_file, nargs="?", const={}, help="check quality; takes a limits file")
 
     replaying = command(replay)
@@ -132,13 +151,23 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
     streaming.add_argument("--every", help="keep running, e.g. '1 minute'; default: stop when the inbox is read")
 
-    command(sql).add_argument("statement")
+    selecting = command(sql)
+    selecting.add_argument("statement")
+    selecting.add_argument("--source", help="a jdbc: URL or an export, whose tables are then source_<name>")
+    selecting.add_argument("--connection", type=_json_file, default={}, help="JSON file of database settings")
+    selecting.add_argument("--into", help="store the result as the table marts_<name>, instead of printing it")
+
+    command(erase).add_argument("--ids", required=True, help="Parquet file or folder with a column user_id")
     command(status)
     command(register)
     command(compact).add_argument("--keep-versions", type=int, default=10)
     return parser
 
 
+def _show(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
+
+
 def _json_file(path: str) -> Any:
     return json.loads(Path(path).read_text())
 

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from strata.functions.money import TOTAL_TYPE, or_zero
 from strata.functions.text import clean_text
 from strata.functions.times import SECONDS_PER_HOUR, wall_time
+from strata.lake.histories import follow_journal
 from strata.lake.table import Table
+from strata.lake.versions import Version
 from strata.operators.history import versions_by_content, versions_by_time
+from strata.operators.latest import latest_per_key
+from strata.operators.membership import unmatched
 from strata.operators.temporal import as_of_join, daily_levels, overlap_join, state_transitions
 from strata.plans.silver import clean_orders, clean_shipments
 from strata.runtime.session import run_together
+from strata.sources.base import as_declared
 from strata.sources.export import Export
-from strata.sources.shop import CHANGE_ID, COMMITTED_AT, ORDERS, SHIPPING, UPDATED_AT
+from strata.sources.shop import CHANGE_ID, COMMITTED_AT, DELETION, OPERATION, ORDER_JOURNAL, ORDERS, SHIPPING, UPDATED_AT
 
 
 def order_versions(export: Export, *columns: str) -> DataFrame:
@@ -45,6 +50,21 @@ def backfill_order_history(export: Export, history: Table, set_aside: Table) ->
     run_together(export.spark, [partial(history.replace, versions), partial(set_aside.replace, untimed)])
 
 
+def follow_order_journal(export: Export, history: Table, since: datetime | None, now: datetime) -> Version:
+    """Bring a history of raw orders up to ``now``, through the journal's deletes and the returns of deleted orders.
+
+    Only the orders whose last journal row was committed in ``[since, now)`` are applied; without ``since``, all are.
+    """
+    journal = as_declared(export[ORDER_JOURNAL], ORDER_JOURNAL).where(F.col(COMMITTED_AT) < wall_time(now))
+    latest = latest_per_key(journal, ORDERS.key, CHANGE_ID)
+    if since is None:
+        untouched = unmatched(export.replayed()[ORDERS], latest, ORDERS.key)
+        rows = latest.unionByName(untouched, allowMissingColumns=True)
+    else:
+        rows = latest.where(F.col(COMMITTED_AT) >= wall_time(since))
+    return follow_journal(history, rows, ORDERS.key, UPDATED_AT, [*ORDERS.columns], F.col(OPERATION) == DELETION, now)
+
+
 def shipment_versions_by_content(export: Export, exported_at: datetime) -> DataFrame:
     """The cleaned history of shipments, with a version wherever the content really changed.
 

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.times import wall_time
 from strata.lake.histories import fold_in
 from strata.lake.layout import Lake
-from strata.operators.history import views_at
+from strata.lake.table import Table
+from strata.operators.frames import labelled
+from strata.operators.history import versions_by_time, views_at
 from strata.plans import monitoring, timelines
+from strata.plans.erasure import erase_accounts
 from strata.queries import sql
 from strata.queries.week import EXPORTED_AT, MIDWEEK, SHOP_OPENED, WEEK_END
+from strata.runtime.scratch import Scratch
+from strata.runtime.session import run_together
 from strata.sources.export import Export
-from strata.sources.shop import CHANGE_ID, ORDERS, SHIPPING, UPDATED_AT, USERS
+from strata.sources.shop import ADDRESSES, CHANGE_ID, ORDERS, SHIPPING, UPDATED_AT, USERS
 
 
 def order_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +117,92 @@ HISTORY_LATE_REPAIR_SQL = f"""
     WHERE effect IS NOT NULL"""
 
 
+JOURNAL_RUNS = [WEEK_END + timedelta(days=days) for days in range(5)]
+
+
+def history_key_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order history after five nightly runs over a journal in which orders are deleted and come back."""
+    export, history = Export(spark, data_dir), Lake.temporary(spark).silver("order_history")
+    for since, now in pairwise([None, *JOURNAL_RUNS]):
+        timelines.follow_order_journal(export, history, since, now)
+    versions = ("valid_from", "valid_to", "start_reason", "end_reason")
+    return history.read().select(ORDERS.key, "version_no", "order_status", "total_amount", UPDATED_AT, *versions)
+
+
+def _journal_run_sql(n: int, now: datetime) -> str:
+    """``versions<n + 1>`` from ``versions<n>``, by a run that looks at every order."""
+    states = f"""(
+        SELECT *, 1 AS stage FROM order_journal WHERE committed_at < '{now}'
+        UNION ALL BY NAME SELECT *, 0 AS stage, 'insert' AS operation FROM logged)"""
+    return f"""
+        judged{n} AS MATERIALIZED (
+            SELECT s.*, coalesce(v.version_no, 0) + 1 AS version_no,
+                CASE WHEN operation = 'delete' OR s.updated_at IS NULL THEN NULL WHEN v.order_id IS NULL THEN 'first'
+                    WHEN valid_to IS NOT NULL THEN 'returned' WHEN s.updated_at > v.updated_at THEN 'changed'
+                    END AS why,
+                CASE why WHEN 'first' THEN s.updated_at WHEN 'changed' THEN greatest(s.updated_at, valid_from)
+                    WHEN 'returned' THEN if(s.updated_at > valid_to, s.updated_at, greatest(valid_to, '{now}'))
+                    END AS starts
+            FROM {sql.first_rows(states, "order_id", "stage DESC, change_id DESC")} AS s
+            LEFT JOIN {sql.first_rows(f"versions{n}", "order_id", "version_no DESC")} AS v ON v.order_id = s.order_id),
+        versions{n + 1} AS MATERIALIZED (
+            SELECT v.* REPLACE (
+                coalesce(valid_to, if(operation = 'delete', greatest(valid_from, '{now}'), starts)) AS valid_to,
+                coalesce(end_reason, if(operation = 'delete', 'deleted', if(why = 'changed', 'replaced', NULL)))
+                    AS end_reason)
+            FROM versions{n} AS v JOIN judged{n} AS j ON j.order_id = v.order_id
+            UNION ALL
+            SELECT order_id, version_no, order_status, total_amount, updated_at, starts, NULL, why, NULL
+            FROM judged{n} WHERE why IS NOT NULL)"""
+
+
+HISTORY_KEY_RETURNS_SQL = f"""
+    WITH logged AS {sql.latest(ORDERS)},
+    versions0 AS (
+        SELECT order_id, 0 AS version_no, order_status, total_amount, updated_at, updated_at AS valid_from,
+            updated_at AS valid_to, '' AS start_reason, '' AS end_reason
+        FROM shop_orders WHERE false),
+    {",".join(_journal_run_sql(n, now) for n, now in enumerate(JOURNAL_RUNS))}
+    SELECT * FROM versions{len(JOURNAL_RUNS)}"""
+
+
+DORMANT_SINCE = datetime(2025, 4, 1)
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are left in users, addresses and order versions once the dormant accounts are erased."""
+    export, lake = Export(spark, data_dir), Lake.temporary(spark)
+    users, addresses, versions = lake.bronze(USERS.name), lake.bronze(ADDRESSES.name), lake.silver("fact_orders")
+    with Scratch() as scratch:
+        history = versions_by_time(export.states(ORDERS), ORDERS.key, UPDATED_AT, CHANGE_ID, scratch.stage)
+        loads = {users: export[USERS], addresses: export[ADDRESSES], versions: history}
+        run_together(spark, (partial(table.replace, rows) for table, rows in loads.items()))
+    erase_accounts(lake, export[USERS].where(F.col(UPDATED_AT) < wall_time(DORMANT_SINCE)))
+
+    def listed(name: str, table: Table, key: str) -> DataFrame:
+        rows = labelled(table.read(), table_name=name).withColumn("row_key", F.col(key).cast("string"))
+        wanted = ("table_name", "row_key", "valid_from", USERS.key, ADDRESSES.key)
+        return rows.select(*(column if column in rows.columns else F.lit(None).alias(column) for column in wanted))
+
+    bronze = listed(USERS.name, users, USERS.key).union(listed(ADDRESSES.name, addresses, ADDRESSES.key))
+    return bronze.union(listed("fact_orders", versions, ORDERS.key))
+
+
+ACCOUNT_ERASURE_SQL = f"""
+    WITH erased AS (SELECT user_id FROM users WHERE updated_at < '{DORMANT_SINCE}'),
+    removed AS (SELECT address_id FROM user_addresses SEMI JOIN erased USING (user_id))
+    SELECT 'users' AS table_name, user_id::VARCHAR AS row_key, NULL::TIMESTAMP AS valid_from, user_id,
+        NULL::BIGINT AS address_id
+    FROM users ANTI JOIN erased USING (user_id)
+    UNION ALL
+    SELECT 'user_addresses', address_id::VARCHAR, NULL, user_id, address_id
+    FROM user_addresses ANTI JOIN erased USING (user_id)
+    UNION ALL
+    SELECT 'fact_orders', order_id, valid_from, if(user_id IN (FROM erased), NULL, user_id),
+        if(address_id IN (FROM removed), NULL, address_id)
+    FROM {sql.versions(ORDERS)}"""
+
+
 def shipment_change_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment change with the version of its order that was valid at that moment."""
     return timelines.order_state_at_shipment_changes(Export(spark, data_dir))

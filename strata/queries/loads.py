@@ -12,6 +12,7 @@ from strata.plans import entries, marts, silver
 from strata.plans.bronze import load_table
 from strata.plans.daily import catch_up, run_daily_load
 from strata.plans.runs import report_frame
+from strata.plans.selections import select_into
 from strata.queries import sql
 from strata.queries.week import EXPORTED_AT, MIDWEEK, WEEK_END
 from strata.sources import shop
@@ -104,6 +105,30 @@ def source_database_extract(spark: SparkSession, location: str, **connection: ob
 SOURCE_DATABASE_EXTRACT_SQL = f"SELECT * FROM {sql.seen(shop.USERS, EXPORTED_AT, replay=False)}"
 
 
+PAYMENTS_WITH_ORDER_STATES = """
+    SELECT p.payment_id, p.order_id, now.order_status AS source_status, loaded.order_status AS bronze_status,
+        version.total_amount AS silver_amount, version.valid_from AS silver_valid_from
+    FROM source_payments AS p
+    LEFT JOIN source_shop_orders AS now ON now.order_id = p.order_id
+    LEFT JOIN bronze_shop_orders AS loaded ON loaded.order_id = p.order_id
+    LEFT JOIN silver_fact_orders AS version ON version.order_id = p.order_id AND version.valid_to IS NULL"""
+
+
+def sql_statement_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result of a statement that shows each payment's order in the source, in bronze and in silver."""
+    export, lake = Export(spark, data_dir), Lake.temporary(spark)
+    run_daily_load(export, lake, EXPORTED_AT, EXPORTED_AT, entries=[entries.ORDERS], facts=[silver.FACT_ORDERS])
+    return select_into(PAYMENTS_WITH_ORDER_STATES, export.replayed(), lake, "payment_order_states").read()
+
+
+SQL_STATEMENT_TO_TABLE_SQL = f"""
+    SELECT payment_id, p.order_id, s.order_status AS source_status, b.order_status AS bronze_status,
+        if(b.updated_at IS NULL, NULL, coalesce(b.total_amount, 0)::DOUBLE) AS silver_amount,
+        b.updated_at AS silver_valid_from
+    FROM payments AS p LEFT JOIN {sql.latest(shop.ORDERS)} AS s ON s.order_id = p.order_id
+    LEFT JOIN shop_orders AS b ON b.order_id = p.order_id"""
+
+
 def _bronze_after_two_loads(spark: SparkSession, data_dir: str, entry: entries.Entry) -> DataFrame:
     export, lake = Export(spark, data_dir), Lake.temporary(spark)
     load_table(export.at_start(), lake, entry, EXPORTED_AT, load_time=EXPORTED_AT)

@@ -23,7 +23,7 @@ def test_replay_then_query_and_compact(run, lake, exports):
 
     orders = lake.bronze("shop_orders").version()
     assert f"bronze/shop_orders: version 2, {orders.rows} rows" in run("status")
-    assert f"|{orders.rows}" in run("sql", "SELECT count(*) FROM bronze_shop_orders")
+    assert run("sql", "SELECT count(*) AS n FROM bronze_shop_orders") == f"n\n{orders.rows}\n"
     assert run("compact", "--keep-versions", 1).count("/bronze/shop_orders/data/") == 2
 
 
@@ -41,3 +41,10 @@ def test_own_tables_need_only_a_list_of_entries(spark, run, lake, exports, tmp_p
 def test_a_refused_load_says_why_and_fails(run, odd_export):
     complaint = run("load", "--source", odd_export, "--load-time", "2026-03-28", "--gate", status=1)
     assert "too many rows fail these checks" in complaint
+
+
+def test_a_statements_whole_result_is_stored_or_printed(spark, run, exports):
+    lines = spark.read.parquet(f"{exports}/sf0.001/order_items.parquet").count()
+    stored = run("sql", "SELECT item_id FROM source_order_items", "--source", exports / "sf0.001", "--into", "ids")
+    assert lines > 1000 and stored.endswith(f"marts/ids: {lines} rows\n")
+    assert len(run("sql", "SELECT * FROM marts_ids").splitlines()) == 1 + lines
