@@ -52,11 +52,11 @@ class Lake:
         """The rows that could not go into the table called ``name``."""
         return self.table("set_aside", name)
 
-    def tables(self) -> dict[tuple[str, str], Table]:
-        """The existing tables by layer and name."""
+    def tables(self, dropped: bool = False) -> dict[tuple[str, str], Table]:
+        """The existing tables, and if asked the ``dropped`` ones, by layer and name."""
         found = Folder(self.spark, self.root).find("*/*/versions")
         tables = {(layer, name): self.table(layer, name) for layer, name, _ in found}
-        return {place: table for place, table in tables.items() if table.exists()}
+        return {place: table for place, table in tables.items() if dropped or table.exists()}
 
     def create_views(self) -> None:
         """Offer every table, as it is now, to ``spark.sql`` as the view ``<layer>_<name>``."""
