@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, TimestampType
 from strata.functions.logic import differs, first_label
 from strata.functions.times import literal_like, utc_wall_time, wall_time
 from strata.operators.frames import Keys, Transform, as_names, named, per_label
-from strata.operators.latest import latest_per_key
 from strata.operators.merge import ACTION, INSERT, UPDATE, with_stored
 from strata.operators.ordered import following, in_order, row_number
 from strata.runtime.scratch import stage

@@ -26,7 +26,16 @@ from strata.plans.silver import clean_orders, clean_shipments
 from strata.runtime.session import run_together
 from strata.sources.base import as_declared
 from strata.sources.export import Export
-from strata.sources.shop import CHANGE_ID, COMMITTED_AT, DELETION, OPERATION, ORDER_JOURNAL, ORDERS, SHIPPING, UPDATED_AT
+from strata.sources.shop import (
+    CHANGE_ID,
+    COMMITTED_AT,
+    DELETION,
+    OPERATION,
+    ORDER_JOURNAL,
+    ORDERS,
+    SHIPPING,
+    UPDATED_AT,
+)
 
 
 def order_versions(export: Export, *columns: str) -> DataFrame:

@@ -166,10 +166,6 @@ class LineEnrichment(StreamJob):
         action = F.when(F.col("is_held"), DELETE).otherwise(INSERT).alias(ACTION)
         self.held_back.apply(base, moving.select(*self._LINE, action), key)
 
-    def _parents(self) -> DataFrame:
-        states = {"known": self.source[ORDERS], "arrived": self._arrived.read()}
-        return union_all(labelled(orders.select(*self._PARENT), parent_state=state) for state, orders in states.items())
-
 
 def _create_if_missing(table: Table, columns: str) -> None:
     if not table.exists():

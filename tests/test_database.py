@@ -129,7 +129,7 @@ def test_an_undeclared_table_is_divided_by_its_entrys_key(spark, lake, scans):
 
 def test_a_rebuild_reads_each_table_once_and_a_merge_walks_only_changed_rows(large, tmp_path, scans, monkeypatch):
     written, replace = [], Table.replace
-    monkeypatch.setattr(Table, "replace", lambda table, rows, *more: written.append(rows) or replace(table, rows, *more))
+    monkeypatch.setattr(Table, "replace", lambda *given: written.append(given[1]) or replace(*given))
     for load_time in (day(20), day(21)):
         scans.clear()
         source = Database(large, URL, connections=3, table_names=TABLE_NAMES)

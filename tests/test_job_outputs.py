@@ -88,12 +88,14 @@ def test_the_key_and_rule_of_each_offending_row_are_written(lake, shop):
 
 
 def test_a_cut_holds_whole_rows_under_one_load_time(lake, shop):
+    changed = [("in", "x", day(2)), ("early", "x", day(1)), ("at", "x", day(4))]
     export = shop(
-        shop_orders=["order_id order_status updated_at", ("in", "x", day(2)), ("early", "x", day(1)), ("at", "x", day(4))],
+        shop_orders=["order_id order_status updated_at", *changed],
         payments=["payment_id order_id payment_method", (1, "in", "card"), (2, "at", "cash")],
     )
     tables = bronze.extract_cut(export, lake, entries.ORDERS, [entries.PAYMENTS], day(2), day(4))
-    rows = [table.read().selectExpr("* EXCEPT (_ingested_at)", "_ingested_at::timestamp_ntz") for table in tables.values()]
+    columns = ("* EXCEPT (_ingested_at)", "_ingested_at::timestamp_ntz")
+    rows = [table.read().selectExpr(*columns) for table in tables.values()]
     assert bag(rows[0]) == bag([(None, "in", None, None, None, "x", day(2), "postgres_oltp", day(4))])
     assert bag(rows[1]) == bag([(1, "in", "card", None, None, day(2), "postgres_oltp", day(4))])
 

@@ -42,7 +42,8 @@ def billing(spark, *invoices):
 def load(lake, tmp_path):
     def run(source, number, extract=EXTRACT, history=HISTORY):
         (tmp_path / "load.json").write_text(json.dumps({"extracts": [extract], "histories": [history]}))
-        return run_daily_load(source, lake, day(number - 1), day(number), **vars(Configuration.read(tmp_path / "load.json")))
+        declared = Configuration.read(tmp_path / "load.json")
+        return run_daily_load(source, lake, day(number - 1), day(number), **vars(declared))
 
     return run
 
@@ -52,7 +53,8 @@ def test_one_file_takes_tables_from_source_to_silver(spark, lake, load):
     load(billing(spark, *first), 2)
     for number in (3, 3, 4):
         load(billing(spark, *first, (4, 1, 200, False, day(2))), number)
-    assert bag(lake.bronze("invoices").read().selectExpr("invoice", "euros", "day(_ingested_at)", "_source_system")) == bag(
+    invoices = lake.bronze("invoices").read()
+    assert bag(invoices.selectExpr("invoice", "euros", "day(_ingested_at)", "_source_system")) == bag(
         [(1, 5, 2, "billing"), (2, 3, 2, "billing"), (3, 1, 2, "billing"), (4, 2, 3, "billing")]
     )
     assert bag(lake.silver("balances").read().select("name", "paid", "euros", "valid_from", "valid_to")) == bag(
