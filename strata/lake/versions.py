@@ -76,7 +76,7 @@ def read_version(table: Folder, number: int) -> Version:
 
 
 def write_version(table: Folder, version: Version) -> None:
-    if not table.publish_text(_file_of(version.number), json.dumps(asdict(version))):
+    if not table.publish(_file_of(version.number), json.dumps(asdict(version)).encode()):
         raise ConcurrentWriteError(f"version {version.number} of {table.path} was written by another job")
 
 

@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""
         draft = self._to_path(self.join(f"{name}.{uuid4().hex}.draft"))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.has(name) and self._fs.rename(draft, self._to_path(self.join(name))):

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pytest
@@ -18,6 +19,8 @@ AS_IF_LARGE = {
 }
 SHOP_KINDS = ("usual", "odd", "empty")
 QUERIES_AT_ONCE = 6
+SECONDS_BETWEEN_LOSSES = 0.02
+STAGES_TO_RETRY = 20
 
 
 def session_with(spark, settings):
@@ -106,3 +109,27 @@ def comparisons_ahead(request, shops, queries):
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         yield {(case["name"], case["shop"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output while a stage is on its first attempt, until enough were retried."""
+    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    done, retried = Event(), set()
+
+    def lose():
+        while len(retried) < STAGES_TO_RETRY and not done.wait(SECONDS_BETWEEN_LOSSES):
+            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+            attempts = {stage.stageId: stage.currentAttemptId for stage in stages}
+            retried.update(stage for stage, attempt in attempts.items() if attempt)
+            if attempts and not any(attempts.values()):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+    assert retried

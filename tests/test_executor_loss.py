@@ -1,39 +1,9 @@
 """Results and row counts stay the same when shuffle output is lost, as it is with its executor."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from strata.queries import histories, loads, merges
-from tests.support import assert_equals_sql
-
-SECONDS_BETWEEN_LOSSES = 0.02
-STAGES_TO_RETRY = 20
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output while a stage is on its first attempt, until enough were retried."""
-    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
-    done, retried = Event(), set()
-
-    def lose():
-        while len(retried) < STAGES_TO_RETRY and not done.wait(SECONDS_BETWEEN_LOSSES):
-            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
-            attempts = {stage.stageId: stage.currentAttemptId for stage in stages}
-            retried.update(stage for stage, attempt in attempts.items() if attempt)
-            if attempts and not any(attempts.values()):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-    assert retried
+from tests.support import assert_equals_sql, losing_shuffle_output
 
 
 @pytest.mark.parametrize(
