@@ -91,10 +91,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> Ragged:
     return Ragged(numbers, offsets)
 
 
-def changes(values: np.ndarray) -> np.ndarray:
-    """True for the first value and for each that differs from the one before."""
+def changes(values: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """True for the first place, and wherever any of the arrays differs from the place before."""
     changed = np.ones(len(values), bool)
     changed[1:] = values[1:] != values[:-1]
+    for others in more:
+        changed[1:] |= others[1:] != others[:-1]
     return changed
 
 

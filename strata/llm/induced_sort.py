@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from strata.llm.arrays import changes, stable_order
+from strata.llm.arrays import changes, runs, stable_order
 from strata.llm.spill import Memory, PagedQueue, Spool
 
 MAX_COMMON = 254
@@ -206,38 +206,42 @@ class _Scan:
         self, queued: np.ndarray, seeds: np.ndarray, seed_commons: np.ndarray, high: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Order a page of several keys, in which suffixes also induce each other."""
-        generation, inner = np.concatenate([queued[1], seeds]), [queued[1][:0]]
-        while len(generation):
-            generation = generation[self._induces(generation)] - 1
-            generation = generation[self._keys(generation) < high]
-            inner.append(generation)
-        inner = np.concatenate(inner)
-        positions = np.concatenate([queued[1], inner, seeds])
-        keys = np.concatenate([queued[0], self._keys(inner), self._keys(seeds)])
-        order, first_inner, first_seed = stable_order(keys), queued.shape[1], len(positions) - len(seeds)
-        positions = positions[order]
-        commons = np.concatenate([queued[2], np.zeros_like(inner), seed_commons]).astype(np.uint8)[order]
-        slots = np.flatnonzero((order >= first_inner) & (order < first_seed))
-
-        # An inner suffix depends only on earlier ones, so induction is repeated until nothing changes.
-        is_parent = self._induces_below(positions, high)
-        while True:
-            parents, child_keys = self._by_child(positions, np.flatnonzero(is_parent))
-            children = positions[parents] - 1
-            if np.array_equal(positions[slots], children):
-                break
-            positions[slots], is_parent[slots] = children, self._induces_below(children, high)
+        given = np.concatenate([queued[1], seeds])
+        positions, parents = self._with_descendants(given, high)
+        keys, is_seed = self._keys(positions), np.zeros(len(positions), bool)
+        is_seed[queued.shape[1] : len(given)] = True
+        order = _by_ancestors(2 * (keys - keys.min(initial=high)) + is_seed, parents, len(given))
+        commons = np.zeros(len(positions), np.uint8)
+        commons[: len(given)] = np.concatenate([queued[2], seed_commons])
+        positions, commons = positions[order], commons[order]
         if self._limit:
-            is_seed = order >= first_seed
-            seams = np.flatnonzero(is_seed & changes(is_seed) & ~changes(keys[order]))
+            keys, is_seed, places = keys[order], is_seed[order], np.empty_like(order)
+            seams = np.flatnonzero(is_seed & changes(is_seed) & ~changes(keys))
             commons[seams] = self._level.common_prefixes(positions[seams - 1], positions[seams], self._limit)
-            while not np.array_equal(commons[slots], inherited := self._inherited(commons, parents, child_keys)):
+            places[order] = np.arange(len(order))
+            slots = np.flatnonzero(order >= len(given))
+            parents, keys = places[parents[order[slots]]], keys[slots]
+            # A common prefix depends only on earlier ones, and grows with each pass until it is right.
+            while not np.array_equal(commons[slots], inherited := self._inherited(commons, parents, keys)):
                 commons[slots] = inherited
         return positions, commons
 
+    def _with_descendants(self, given: np.ndarray, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes, followed by all that they induce below the key ``high``; and the place of each one's inducer."""
+        generations, parents, first = [given], [np.arange(len(given))], 0
+        while len(last := generations[-1]):
+            inducers = np.flatnonzero(self._induces(last))
+            inducers = inducers[self._keys(last[inducers] - 1) < high]
+            generations.append(last[inducers] - 1)
+            parents.append(first + inducers)
+            first += len(last)
+        return np.concatenate(generations), np.concatenate(parents)
+
     def _advance(self, positions: np.ndarray, commons: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
         """Pass the next suffixes in order, and queue those of their predecessors whose key is ``low`` or more."""
-        parents, keys = self._by_child(positions, np.flatnonzero(self._induces(positions)))
+        parents = np.flatnonzero(self._induces(positions))
+        by_key = np.sort(self._keys(positions[parents] - 1) << 32 | parents)
+        keys, parents = by_key >> 32, by_key & 0xFFFFFFFF
         tuples = np.stack([keys, positions[parents] - 1, self._inherited(commons, parents, keys)])
         self._queue.push(tuples[:, np.searchsorted(keys, low) :])
         if self._limit and len(positions):
@@ -261,19 +265,32 @@ class _Scan:
         shared[firsts] = np.where(earlier > 0, np.minimum(shared[firsts], before_chunk), 0)
         return np.minimum(shared, self._limit)
 
-    def _by_child(self, positions: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of inducing suffixes, in the order of their predecessors, and the keys of those."""
-        pairs = np.sort(self._keys(positions[parents] - 1) << 32 | parents)
-        return pairs & 0xFFFFFFFF, pairs >> 32
-
     def _keys(self, positions: np.ndarray) -> np.ndarray:
         return np.multiply(self._level.text[positions], self._direction, dtype=np.int64)
 
     def _induces(self, positions: np.ndarray) -> np.ndarray:
         return (positions > 0) & (self._level.rises[positions - 1] == (self._direction == _DOWN))
 
-    def _induces_below(self, positions: np.ndarray, high: int) -> np.ndarray:
-        return self._induces(positions) & (self._keys(positions - 1) < high)
+
+def _by_ancestors(keys: np.ndarray, parents: np.ndarray, roots: int) -> np.ndarray:
+    """The order by key. Under one key the first ``roots`` keep their order, and the others take that of their parents.
+
+    Ties are broken by ancestors at doubling distances, so long chains need few passes.
+    """
+    order, ancestors = stable_order(keys), parents.copy()
+    ranks, slots = np.empty_like(order), np.flatnonzero(order >= roots)
+    ranks[order] = np.arange(len(order))
+    classes = keys[order[slots]]
+    while len(slots):
+        starts, sizes = runs(classes)
+        ranks[order[slots]] = np.repeat(slots[starts], sizes)
+        slots = slots[np.repeat(sizes > 1, sizes)]
+        tied = order[slots]
+        classes = ranks[tied] << 32 | ranks[ancestors[tied]]
+        ancestors[tied] = ancestors[ancestors[tied]]
+        by_class = np.argsort(classes)
+        order[slots], classes = tied[by_class], classes[by_class]
+    return order
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ BROADCAST_PATHS = 1 << 19
 START, END = 0xFF, 0xFE
 SYMBOLS = 255
 
-_BUFFERED_COUNTS = 1 << 21
+_BUFFER_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def train(docs: DataFrame, order: int = 4) -> PpmModel:
 
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = (np.unique(_paths(block["text"], order).values, return_counts=True) for block in blocks(batches))
-        for seen in buffered((pa.record_batch(list(pair), ["path", "count"]) for pair in counts), _BUFFERED_COUNTS):
+        for seen in buffered((pa.record_batch(list(pair), ["path", "count"]) for pair in counts), _BUFFER_BYTES):
             numbers, paths = pd.factorize(seen["path"].to_numpy())
             yield paths, np.bincount(numbers, seen["count"].to_numpy()).astype(np.int64)
 

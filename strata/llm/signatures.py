@@ -14,7 +14,7 @@ from strata.llm.hashing import mix
 from strata.llm.tasks import Columns, buffered, map_groups, map_partitions
 from strata.runtime.sizing import input_bytes
 
-BUFFERED_SIGNATURES = 1 << 20
+BUFFER_BYTES = 16 << 20
 
 # Stored input of this size has about a million signatures.
 INPUT_BYTES_PER_BUCKET = 8 << 20
@@ -41,7 +41,7 @@ def shared_signatures(texts: DataFrame, sign: Signer) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "signature": signatures})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for seen in buffered(signed(batches), BUFFERED_SIGNATURES):
+        for seen in buffered(signed(batches), BUFFER_BYTES):
             yield _dealt(seen["doc_id"].to_numpy(), seen["signature"].to_numpy(), buckets)
 
     dealt = map_partitions(texts, deal, "bucket long, doc_ids array<long>, tags array<int>")

@@ -1,10 +1,11 @@
 """Exact removal of byte strings that an earlier document already has, by suffix arrays over shards of the corpus.
 
 A *window* is any ``length`` bytes of a text. Its *anchor* is its half-length substring of least hash, so
-equal windows have equal anchors, and a *segment* is the text of consecutive windows with one anchor.
+equal windows have equal anchors.
 
-1. Anchors that only one document has are set aside: no window of theirs can occur elsewhere.
-2. The other segments are dealt to shards by anchor, so equal windows meet however the corpus is split.
+1. Each anchor learns the first document that has it. If no other one does, its windows cannot repeat.
+2. The other windows go to the shard of that document, so equal windows meet however the corpus is split.
+   The windows of a shared passage have one first holder, and so travel as one *segment* of text.
 3. Each shard's suffixes are sorted. Equal windows are then neighbours with a common prefix of ``length``.
 
 Hashes decide only where bytes go; whether they are equal is decided by the bytes themselves.
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConfigurationError
-from strata.llm.arrays import Ragged, is_in, merge_intervals, offsets_of, ranges, runs
-from strata.llm.corpus import boxed, text_version, texts_of, unboxed, whole_text
+from strata.llm.arrays import Ragged, changes, merge_intervals, offsets_of, ranges, runs
+from strata.llm.corpus import TEXT_KEY, boxed, text_version, texts_of, unboxed, whole_text
+from strata.llm.expressions import let
 from strata.llm.hashing import SubstringHashes, mix
+from strata.llm.holders import Entries, bucket_count, with_first_holders
 from strata.llm.induced_sort import MAX_COMMON, sort_suffixes
-from strata.llm.signatures import is_shared, shared_signatures
 from strata.llm.spill import Memory, Spool
-from strata.llm.tasks import Columns, buffered, map_blocks, map_partitions
-from strata.runtime.sizing import is_small
+from strata.llm.tasks import Columns, blocks, buffered, map_blocks, map_partitions
 
 STRIDE_BYTES = 1 << 16
-BUFFERED_SEGMENTS = 1 << 18
-MAX_HOT_ANCHORS = 1 << 16
-SAMPLED_PER_HOT_ANCHOR = 20
-SAMPLE_SEED = 7
+BUFFER_BYTES = 16 << 20
+WINDOWS_AT_ONCE = 1 << 13
 
 # UTF-8 has no byte above 0xF4, so with all bytes raised by one, 0 and 0xFF are free.
 _END, _SEPARATOR = 0, 0xFF
@@ -47,29 +45,20 @@ class Repeats:
     """What counts as a repeat, and how the search is divided; only ``length`` affects the result.
 
     memory: what the sort of one shard, which is one shuffle partition, may use before it turns to disk.
-    hot_segments: the windows of an anchor with more segments than this are dealt out one by one.
+    hot_above: the windows of an anchor that occurs more often are dealt out one by one, by their own hashes.
     """
 
     length: int = 50
     memory: Memory = Memory()
-    hot_segments: int = 20_000
+    hot_above: int = 20_000
 
     def __post_init__(self) -> None:
         if not 2 <= self.length <= MAX_COMMON:
             raise ConfigurationError(f"the least length of a repeat must be from 2 to {MAX_COMMON} bytes")
 
 
-class _Segments(NamedTuple):
-    """Segments of a batch of texts; ``starts`` are offsets into all of its bytes."""
-
-    rows: np.ndarray
-    starts: np.ndarray
-    windows: np.ndarray
-    anchors: np.ndarray
-
-
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_bytes`` in UTF-8, the removed spans' ``starts`` and ``ends``, and the ``kept`` bytes.
+    """For each row: ``doc_id``, ``n_bytes`` in UTF-8, the removed spans' ``starts`` and ``ends``, and what is ``kept``.
 
     A byte is removed if it lies in a window that a document with a smaller id has too. Spans are maximal
     and ordered, and end exclusively. Repeats within one id stay, so repeated rows do not remove each
@@ -112,49 +101,39 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
     """The rows with ``spans`` that cover their repeated windows, in no order and overlapping."""
-    texts = texts_of(rows)
-    hot = _hot_anchors(texts, repeats)
-
-    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return ((found.rows, found.anchors) for found in _segments(Ragged.of_bytes(batch["text"]), repeats.length))
+    texts, length = texts_of(rows, text_version()), repeats.length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        segments = (found for batch in batches for found in _shared_segments(batch, repeats.length, hot))
-        for unsettled, copies in map(_settle_copies, buffered(segments, BUFFERED_SEGMENTS)):
+        segments = (found for block in blocks(batches) for found in _segments(block, length))
+        for unsettled, copies in map(_settle_copies, buffered(segments, BUFFER_BYTES)):
             yield unsettled.columns
             # Settled spans travel without their bytes, to whichever shard their id gives.
             yield *copies, pa.nulls(len(copies[0])), copies[0]
 
+    shared = with_first_holders(
+        texts,
+        lambda batch: _anchors(batch, length),
+        lambda anchors: _shared_spans(anchors, length),
+        f"{_SPANS}, first_id long, hot boolean",
+        bucket_count(texts),
+        repeats.hot_above,
+    )
     # Both joins take all columns of the same shuffle, so that Spark writes it only once.
     rows = rows.repartition("doc_id")
-    suspects = rows.join(shared_signatures(texts, sign), "doc_id")
-    suspects = suspects.withColumns({"version": text_version(), "text": whole_text()})
-    shards = map_partitions(suspects, cut, f"{_SPANS}, segment binary, anchor long").repartition("anchor")
-    spans = map_partitions(shards, lambda shard: _repeats_in_shard(shard, repeats), _SPANS)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
-    own = F.filter(F.nvl("spans", F.array()), lambda span: span["version"] == F.col("version"))
-    return rows.join(spans, "doc_id", "left").select("*", text_version()).select(*rows.columns, own.alias("spans"))
-
-
-def _hot_anchors(texts: DataFrame, repeats: Repeats) -> np.ndarray:
-    """The most frequent anchors of a sample, sorted. One that the sample misses only makes its shard larger."""
-    if is_small(texts):
-        return np.empty(0, np.uint64)
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for found in _segments(Ragged.of_bytes(batch["text"]), repeats.length):
-                yield [found.anchors.view(np.int64)]
-
-    fraction = min(1.0, SAMPLED_PER_HOT_ANCHOR / repeats.hot_segments)
-    counts = map_partitions(texts.sample(fraction, SAMPLE_SEED), anchors, "anchor long").groupBy("anchor").count()
-    hot = counts.where(F.col("count") > repeats.hot_segments * fraction).orderBy(F.desc("count")).limit(MAX_HOT_ANCHORS)
-    return np.sort(hot.toArrow()["anchor"].to_numpy().view(np.uint64))
-
-
-def _segments(texts: Ragged, length: int) -> Iterator[_Segments]:
-    """Every window of every text, a stride of bytes at a time."""
-    size = length // 2
+    suspects = _with_own(rows, shared, "inner").withColumns({"version": text_version(), "text": whole_text()})
+    shards = map_partitions(suspects, cut, f"{_SPANS}, segment binary, shard long").repartition("shard")
+    return _with_own(rows, map_partitions(shards, lambda shard: _repeats_in_shard(shard, repeats), _SPANS), "left")
+
+
+def _with_own(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
+    own = let(text_version(), lambda version: F.filter("spans", lambda span: span["version"] == version))
+    return rows.join(spans, "doc_id", how).select(*rows.columns, F.nvl(own, F.array()).alias("spans"))
+
+
+def _anchors(batch: pa.RecordBatch, length: int) -> Iterator[Entries]:
+    """Each run of windows with one anchor: its ``start`` and its number of ``windows``. A stride at a time."""
+    texts, size = Ragged.of_bytes(batch["text"]), length // 2
     for first in range(0, len(texts.values) - length + 1, STRIDE_BYTES):
         data = texts.values[first : first + STRIDE_BYTES + length - 1]
         hashes = SubstringHashes(data).of(slice(len(data) - size + 1), slice(size, None))
@@ -164,7 +143,21 @@ def _segments(texts: Ragged, length: int) -> Iterator[_Segments]:
         chosen[straddling[(straddling >= 0) & (straddling < len(chosen))]] = -1
         starts, windows = runs(chosen)
         starts, windows = starts[chosen[starts] >= 0], windows[chosen[starts] >= 0]
-        yield _Segments(texts.owner_of(first + starts), first + starts, windows, mix(hashes[chosen[starts]]))
+        rows = texts.owner_of(first + starts)
+        yield {name: batch[name].to_numpy()[rows] for name in TEXT_KEY} | {
+            "start": np.int32(first + starts - texts.offsets[rows]),
+            "windows": np.int32(windows),
+            "hash": mix(hashes[chosen[starts]]),
+        }
+
+
+def _shared_spans(anchors: Entries, length: int) -> Columns:
+    """The longest runs of windows whose anchors are shared and send them the same way."""
+    columns = ("doc_id", "version", "start", "windows", "first_id", "hot")
+    doc_ids, versions, starts, windows, first_ids, hot = (anchors[name][anchors["shared"]] for name in columns)
+    opens = changes(doc_ids, versions, first_ids, hot, starts - offsets_of(windows)[:-1])
+    ends = (starts + windows + length - 1)[np.roll(opens, -1)]
+    return doc_ids[opens], versions[opens], starts[opens], ends, first_ids[opens], hot[opens]
 
 
 def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -175,28 +168,27 @@ def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return ranks.astype(np.int32)
 
 
-def _shared_segments(batch: pa.RecordBatch, length: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The segments whose anchors are shared. Under a hot anchor, each window is its own segment and anchor."""
-    texts = Ragged.of_bytes(batch["text"])
+def _segments(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """The shared spans with their bytes and their shard. In a hot span, each window is a segment of its own."""
+    texts, spans = Ragged.of_bytes(block["text"]), block["spans"].flatten()
 
-    def cut_out(starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray | None) -> pa.RecordBatch:
-        places, rows = ranges(starts, sizes), texts.owner_of(starts)
+    def cut_out(starts: np.ndarray, ends: np.ndarray, shards: np.ndarray | None = None) -> pa.RecordBatch:
+        places, rows = ranges(starts, ends - starts), texts.owner_of(starts)
         segments = places.holding(texts.values[places.values])
-        if anchors is None:
-            anchors = mix(SubstringHashes(segments.values).of(segments.offsets[:-1], segments.offsets[1:]))
-        start = starts - texts.offsets[rows]
-        return pa.record_batch(
-            {name: batch[name].take(rows) for name in ("doc_id", "version")}
-            | {"start": start, "end": start + sizes, "segment": segments.as_binary(), "anchor": np.int64(anchors >> 32)}
-        )
-
-    for found in _segments(texts, length):
-        shared, is_hot = is_shared(batch["shared"], found.rows, found.anchors), is_in(found.anchors, hot)
-        whole, split = shared & ~is_hot, shared & is_hot
-        yield cut_out(found.starts[whole], found.windows[whole] + length - 1, found.anchors[whole])
-        if split.any():
-            windows = ranges(found.starts[split], found.windows[split]).values
-            yield cut_out(windows, np.full(len(windows), length), None)
+        if shards is None:
+            shards = SubstringHashes(segments.values).of(segments.offsets[:-1], segments.offsets[1:]).view(np.int64)
+        placed = {"start": starts - texts.offsets[rows], "end": ends - texts.offsets[rows]}
+        owners = {name: block[name].take(rows) for name in TEXT_KEY}
+        return pa.record_batch(owners | placed | {"segment": segments.as_binary(), "shard": shards})
+
+    text_starts = np.repeat(texts.offsets[:-1], block["spans"].value_lengths())
+    starts, ends = (text_starts + spans.field(name).to_numpy() for name in ("start", "end"))
+    hot = np.asarray(spans.field("hot"))
+    yield cut_out(starts[~hot], ends[~hot], spans.field("first_id").to_numpy()[~hot])
+    windows = ranges(starts[hot], (ends - starts)[hot] - length + 1).values
+    for first in range(0, len(windows), WINDOWS_AT_ONCE):
+        some = windows[first : first + WINDOWS_AT_ONCE]
+        yield cut_out(some, some + length)
 
 
 def _settle_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
@@ -211,7 +203,7 @@ def _settle_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[Columns]:
     spools = [Spool(kind, repeats.memory) for kind in (np.uint8, np.int64, np.int64, np.int32, np.int32)]
     text, offsets, *labels = spools
-    for batch in buffered(batches, BUFFERED_SEGMENTS):
+    for batch in buffered(batches, BUFFER_BYTES):
         settled = batch["segment"].is_null()
         yield batch.filter(settled).columns[:4]
         if settled.false_count:

@@ -69,16 +69,16 @@ def blocks(
             yield batch.slice(start, count)
 
 
-def buffered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches joined into larger ones, all but the last of which have at least ``rows``. None is empty."""
-    waiting, count = [], 0
-    for batch in batches:
+def buffered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined into larger ones, all but the last of which have ``min_bytes``. None is empty."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
         waiting.append(batch)
-        count += len(batch)
-        if count >= rows:
-            joined, waiting, count = pa.concat_batches(waiting), [], 0
+        size += batch.nbytes
+        if size >= min_bytes:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
             yield joined
-    if count:
+    if waiting:
         yield pa.concat_batches(waiting)
 
 

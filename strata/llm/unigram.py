@@ -20,7 +20,7 @@ from strata.runtime.scratch import stage
 
 BROADCAST_WORDS = 1 << 18
 
-_BUFFERED_WORDS = 1 << 21
+_BUFFER_BYTES = 32 << 20
 _BLOCK_BYTES = 4 << 20
 
 
@@ -38,7 +38,7 @@ def train(docs: DataFrame) -> UnigramModel:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         words = (pa.record_batch({"word": _tokens(block["text"]).values}) for block in blocks(batches))
-        return (seen["word"].value_counts().flatten() for seen in buffered(words, _BUFFERED_WORDS))
+        return (seen["word"].value_counts().flatten() for seen in buffered(words, _BUFFER_BYTES))
 
     partial = map_partitions(texts_of(docs).select("text"), count_words, "word string, count long")
     counts = stage(partial.groupBy("word").agg(F.sum("count").alias("count")))

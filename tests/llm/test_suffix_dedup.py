@@ -38,7 +38,7 @@ def test_usual_odd_and_long_rows_equal_brute_force(spark, exports):
 def test_dense_overlaps_equal_brute_force_with_hot_anchors_and_little_memory(large, length):
     pick = random.Random(length)
     rows = [(doc_id, "".join(pick.choices("aab\0é", k=pick.randrange(150)))) for doc_id in range(-40, 40)]
-    assert_exact(large, rows + ODD_ROWS, Repeats(length, Memory(1 << 16), hot_segments=25))
+    assert_exact(large, rows + ODD_ROWS, Repeats(length, Memory(1 << 16), hot_above=25))
 
 
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
