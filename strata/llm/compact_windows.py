@@ -8,12 +8,11 @@ at ``centre`` and a subtree from ``left`` to ``right`` stands for every passage
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from strata.llm.arrays import Ragged
+from strata.llm.arrays import Ragged, merge_intervals
 from strata.llm.hashing import mix
 
 # Equal tokens are ordered by a scrambled position, so that a repetitive text has a shallow tree too.
@@ -29,8 +28,9 @@ class Windows(NamedTuple):
     stops: np.ndarray
     signatures: np.ndarray
 
-    def where(self, keep: np.ndarray) -> Windows:
-        return Windows(*(column[keep] for column in self))
+    def passages(self, length: int) -> np.ndarray:
+        """How many passages of one length each window stands for. Window after window, they are all of a text's."""
+        return np.minimum(self.centres, self.stops - length) - np.maximum(self.lefts, self.centres - length + 1) + 1
 
 
 def compact_windows(tokens: Ragged, function: int, min_tokens: int) -> Windows:
@@ -50,13 +50,8 @@ def compact_windows(tokens: Ragged, function: int, min_tokens: int) -> Windows:
     return Windows(lefts, centres, stops, mix(tokens.values[centres] ^ salt))
 
 
-def agreed_starts(windows: Iterable[Windows], size: int, length: int, needed: int) -> np.ndarray:
-    """Join the windows of several hash functions: where passages of ``length`` start that lie in ``needed`` of them.
-
-    Such passages of one window start in an interval, and one sweep counts the intervals over each position.
-    """
-    steps = np.zeros(size + 1, np.int32)
-    for found in windows:
-        steps[np.maximum(found.lefts, found.centres - length + 1)] += 1
-        steps[np.minimum(found.centres, found.stops - length) + 1] -= 1
-    return np.flatnonzero(np.cumsum(steps) >= needed)
+def overlaps(starts: np.ndarray, stops: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The interval join: the maximal intervals that lie in at least ``needed`` of the given half-open ones."""
+    starts = np.sort(starts)[needed - 1 :]
+    stops = np.sort(stops)[: len(starts)]
+    return merge_intervals(starts[starts < stops], stops[starts < stops])

@@ -13,22 +13,29 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConfigurationError
-from strata.llm.arrays import Ragged, merge_intervals, ranges
-from strata.llm.compact_windows import Windows, agreed_starts, compact_windows
+from strata.llm.arrays import Ragged, changes, merge_intervals, offsets_of, ranges, stable_order
+from strata.llm.compact_windows import Windows, compact_windows, overlaps
 from strata.llm.corpus import TEXT_KEY, WORD, boxed, text_version, texts_of, unboxed, whole_text
 from strata.llm.expressions import let
 from strata.llm.hashing import LOWER_CASE, ngram_hashes, word_hashes
-from strata.llm.signatures import is_shared, shared_signatures
-from strata.llm.tasks import Columns, blocks, map_blocks
-from strata.operators.skew import with_group_stats
-from strata.runtime.scratch import stage
+from strata.llm.holders import Entries, bucket_count, with_first_holders
+from strata.llm.tasks import Columns, blocks
+
+# A place among many texts is a text's number above a position of this many bits.
+_TEXT_BITS = 32
+
+_CANDIDATES = "doc_id long, version int, start int, stop int"
+_FOUND = """
+    doc_id long, source_doc_id long, first_word int, end_word int, n_shingles long, similarity double, version int
+"""
 
 
 @dataclass(frozen=True)
@@ -73,17 +80,20 @@ def find_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame
     A-Z and the kind of white space do not matter. The first holder of a passage gets no row, and neither do
     empty, null or short texts. Repeats within one id don't count, and repeated rows are reported once.
     """
-    shingles = _candidates(docs, passages).select(*TEXT_KEY, "first", F.posexplode("shingles").alias("step", "shingle"))
-    shingles = shingles.select(*TEXT_KEY, (F.col("first") + F.col("step")).alias("word"), "shingle")
-    seen = with_group_stats(shingles, "shingle", source_doc_id=F.min("doc_id")).where("source_doc_id < doc_id")
-    return _with_sources(_verified(seen.drop("shingle").repartition(*TEXT_KEY).distinct(), passages), passages)
+    texts = texts_of(docs, text_version())
+    buckets = bucket_count(texts)
+    windows, shingles = partial(_windows, passages=passages), partial(_candidate_shingles, passages=passages)
+    candidates = with_first_holders(texts, windows, partial(_candidates, passages=passages), _CANDIDATES, buckets)
+    spans = candidates.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    suspects = texts.join(spans, TEXT_KEY)
+    return with_first_holders(suspects, shingles, partial(_verified, passages=passages), _FOUND, buckets).distinct()
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents without the words, and the white space after them, that :func:`find_passages` has ``found``."""
     spans = found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
 
-    def kept(words):
+    def kept(words: Column) -> Column:
         starts, stops = F.array_prepend("spans.end_word", 0), F.array_append("spans.first_word", F.size(words))
         return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start)))
 
@@ -92,69 +102,69 @@ def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     return unboxed(rows, F.when(F.col("spans").isNotNull(), F.array_join(let(words, kept), "")))
 
 
-def _candidates(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Maximal runs of candidate passages: the ``first`` word of each, and its ``shingles``."""
-
-    def windows_of(block: pa.RecordBatch) -> tuple[Ragged, list[Windows]]:
-        texts = Ragged.of_bytes(block["text"])
-        shingles = ngram_hashes(word_hashes(texts.holding(LOWER_CASE.take(texts.values))), passages.shingle_words)
-        return shingles, [compact_windows(shingles, number, passages.min_shingles) for number in range(passages.hashes)]
-
-    def signatures_of(shingles: Ragged, windows: list[Windows]) -> tuple[np.ndarray, np.ndarray]:
-        every = Windows(*map(np.concatenate, zip(*windows)))
-        return shingles.owner_of(every.centres), every.signatures
-
-    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        first_row = 0
-        for block in blocks([batch]):
-            rows, signatures = signatures_of(*windows_of(block))
-            order = np.argsort(rows, kind="stable")
-            yield first_row + rows[order], signatures[order]
-            first_row += len(block)
-
-    def join_windows(block: pa.RecordBatch) -> Columns:
-        shingles, windows = windows_of(block)
-        shared = is_shared(block["shared"], *signatures_of(shingles, windows))
-        windows = map(Windows.where, windows, np.split(shared, np.cumsum([len(found.centres) for found in windows])))
-        starts = agreed_starts(windows, len(shingles.values), passages.min_shingles, passages.agreeing)
-        # Passages are merged only if they overlap, as those of neighbouring texts may touch.
-        starts, lasts = merge_intervals(starts, starts + passages.min_shingles - 1)
-        rows, covered = shingles.owner_of(starts), ranges(starts, lasts - starts + 1)
-        hashes = covered.holding(shingles.values[covered.values].view(np.int64))
-        return *block.select(TEXT_KEY).take(rows).columns, starts - shingles.offsets[rows], hashes.as_lists()
-
-    texts = texts_of(docs)
-    suspects = texts.join(shared_signatures(texts, sign).where(F.size("shared") >= passages.agreeing), "doc_id")
-    schema = "doc_id long, version int, first int, shingles array<long>"
-    return stage(map_blocks(suspects.select("*", text_version()), join_windows, schema))
-
-
-def _verified(seen: DataFrame, passages: Passages) -> DataFrame:
-    """The shingles seen before that lie in a stretch with enough of them, each with its passage's ``first_word``."""
-    in_order = Window.partitionBy(*TEXT_KEY).orderBy("word")
-    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
-    word, reach = F.col("word"), F.col("reach")
-    dense_to = F.when(reach - word < passages.min_shingles, reach)
-    opens = F.coalesce(word > F.max("dense_to").over(before) + passages.shingle_words, F.lit(True))
-    return (
-        seen.withColumn("reach", F.lead(word, passages.min_shared - 1).over(in_order))
-        .withColumn("dense_to", dense_to)
-        .withColumns({"inside": word <= F.max("dense_to").over(so_far), "opens": opens})
-        .where("inside")
-        .withColumn("first_word", F.max(F.when(F.col("opens"), word)).over(so_far))
-    )
-
-
-def _with_sources(shingles: DataFrame, passages: Passages) -> DataFrame:
-    passage = Window.partitionBy(*TEXT_KEY, "first_word")
-    last, shared = F.max("last").over(passage), F.sum("n_shingles").over(passage)
-    length = last - F.col("first_word") + 1
-    return (
-        shingles.groupBy(*TEXT_KEY, "first_word", "source_doc_id")
-        .agg(F.count("*").alias("n_shingles"), F.max("word").alias("last"))
-        .withColumns({"end_word": last + passages.shingle_words, "similarity": shared / (2 * length - shared)})
-        .withColumn("rank", F.row_number().over(passage.orderBy(F.desc("n_shingles"), "source_doc_id")))
-        .where(F.col("end_word") - F.col("first_word") >= passages.min_words)
-        .where((F.col("rank") == 1) | (2 * F.col("n_shingles") >= passages.min_shingles))
-        .select("doc_id", "source_doc_id", "first_word", "end_word", "n_shingles", "similarity", "version")
-    )
+def _shingles(block: pa.RecordBatch, passages: Passages) -> Ragged:
+    texts = Ragged.of_bytes(block["text"])
+    return ngram_hashes(word_hashes(texts.holding(LOWER_CASE.take(texts.values))), passages.shingle_words)
+
+
+def _windows(batch: pa.RecordBatch, passages: Passages) -> Iterator[Entries]:
+    """Each text's windows, function after function, with how many passages of the least length they stand for."""
+    for block in blocks([batch]):
+        shingles = _shingles(block, passages)
+        trees = (compact_windows(shingles, function, passages.min_shingles) for function in range(passages.hashes))
+        windows = Windows(*map(np.concatenate, zip(*trees)))
+        rows = shingles.owner_of(windows.centres)
+        entries = {name: block[name].to_numpy()[rows] for name in TEXT_KEY} | {
+            "in_text": np.int32(shingles.lengths - passages.min_shingles + 1)[rows],
+            "in_window": np.int32(windows.passages(passages.min_shingles)),
+            "hash": windows.signatures,
+        }
+        order = stable_order(rows)
+        yield {name: values[order] for name, values in entries.items()}
+
+
+def _candidates(windows: Entries, passages: Passages) -> Columns:
+    """Maximal runs of shingles in passages that lie in shared windows of enough functions."""
+    opens, shared = changes(windows["doc_id"], windows["version"]), windows["shared"]
+    texts, before = np.cumsum(opens) - 1, offsets_of(windows["in_window"])[:-1]
+    starts = (texts << _TEXT_BITS | (before - before[opens][texts]) % windows["in_text"])[shared]
+    starts, stops = overlaps(starts, starts + windows["in_window"][shared], passages.agreeing)
+    starts, stops = merge_intervals(starts, stops + passages.min_shingles - 1)
+    return *(windows[name][opens][starts >> _TEXT_BITS] for name in TEXT_KEY), np.int32(starts), np.int32(stops)
+
+
+def _candidate_shingles(batch: pa.RecordBatch, passages: Passages) -> Iterator[Entries]:
+    for block in blocks([batch]):
+        shingles, (starts, stops) = _shingles(block, passages), map(np.asarray, block["spans"].flatten().flatten())
+        words = ranges(starts, stops - starts)
+        rows = words.spread(np.repeat(np.arange(len(block)), block["spans"].value_lengths()))
+        placed = {"word": np.int32(words.values), "hash": shingles.values[shingles.offsets[rows] + words.values]}
+        yield {name: block[name].to_numpy()[rows] for name in TEXT_KEY} | placed
+
+
+def _verified(shingles: Entries, passages: Passages) -> Columns:
+    """Passages are the unions of stretches in which enough shingles have an earlier holder."""
+    seen = {name: values[shingles["first_id"] < shingles["doc_id"]] for name, values in shingles.items()}
+    opens = changes(seen["doc_id"], seen["version"]) | (seen["word"] <= np.roll(seen["word"], 1))
+    places = np.cumsum(opens) << _TEXT_BITS | seen["word"]
+    lasts = places[passages.min_shared - 1 :]
+    dense = np.flatnonzero(lasts - places[: len(lasts)] < passages.min_shingles)
+    starts, ends = merge_intervals(places[dense], lasts[dense] + passages.shingle_words)
+    starts, ends = np.stack([starts, ends])[:, ends - starts >= passages.min_words]
+
+    lengths, firsts = ends - starts - passages.shingle_words + 1, np.searchsorted(places, starts)
+    members = ranges(firsts, np.searchsorted(places, starts + lengths) - firsts)
+    similarities = members.lengths / (2 * lengths - members.lengths)
+    found, sources, counts = _main_sources(members.holding(seen["first_id"][members.values]), passages.min_shingles / 2)
+    doc_ids, versions = (seen[name][firsts[found]] for name in TEXT_KEY)
+    return doc_ids, sources, np.int32(starts[found]), np.int32(ends[found]), counts, similarities[found], versions
+
+
+def _main_sources(holders: Ragged, enough: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, ids and counts of each row's most frequent id, and of the others that it has ``enough`` times."""
+    pairs = pa.table({"row": holders.owners, "id": holders.values}).group_by(["row", "id"], use_threads=False)
+    counted = pairs.aggregate([([], "count_all")])
+    rows, ids, counts = (counted[name].to_numpy() for name in ("row", "id", "count_all"))
+    order = np.lexsort([ids, -counts, rows])
+    listed = order[changes(rows[order]) | (counts[order] >= enough)]
+    return rows[listed], ids[listed], counts[listed]

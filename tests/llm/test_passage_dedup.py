@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.llm.arrays import Ragged, offsets_of
-from strata.llm.compact_windows import agreed_starts, compact_windows
+from strata.llm.compact_windows import compact_windows, overlaps
 from strata.llm.hashing import mix
 from strata.llm.passage_dedup import find_passages, remove_passages
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, lower_words_of, named, prose, stored_rows, words_of
@@ -27,16 +27,24 @@ def among_others(doc_id, passage):
 def test_every_long_passage_is_in_one_window_which_has_its_min_hash(rows, least):
     tokens = token_rows(rows)
     windows = compact_windows(tokens, 3, least)
-    starts = set()
+    holders = []
     for row, first in zip(rows, tokens.offsets):
         for start in range(len(row) - least + 1):
-            starts.add(first + start)
             for stop in range(start + least, len(row) + 1):
                 begins = (windows.lefts <= first + start) & (first + start <= windows.centres)
                 ends = (windows.centres < first + stop) & (first + stop <= windows.stops)
                 alone = compact_windows(token_rows([sorted(row[start:stop])]), 3, stop - start)
                 assert windows.signatures[begins & ends].tolist() == alone.signatures.tolist()
-    assert agreed_starts([windows, windows], len(tokens.values), least, 2).tolist() == sorted(starts)
+                holders += np.flatnonzero(begins & ends & (stop - start == least)).tolist()
+    assert holders == np.repeat(np.arange(len(windows.centres)), windows.passages(least)).tolist()
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9))), st.integers(1, 4))
+def test_the_interval_join_keeps_what_enough_intervals_cover(intervals, needed):
+    starts, lengths = np.array(intervals, np.int64).reshape(-1, 2).T
+    joined = [at for start, stop in zip(*overlaps(starts, starts + lengths, needed)) for at in range(start, stop)]
+    assert joined == [at for at in range(30) if sum(0 <= at - start < length for start, length in intervals) >= needed]
 
 
 def test_exact_and_edited_passages_are_found_and_short_or_loose_ones_are_not(session):
