@@ -105,7 +105,10 @@ def score(docs: DataFrame, model: PpmModel, broadcast_paths: int = BROADCAST_PAT
     rows = map_partitions(texts_of(docs, text_version()), score_frequent, schema)
     rows = stage(rows.withColumn("row_id", F.monotonically_increasing_id()))
     rare = rows.select("row_id", F.explode("rare").alias("path"))
-    rare = lookup(rare, stage(_walk(rare.select("path").distinct(), model)), "path", row_key="row_id")
+    with Scratch() as scratch:
+        costs = scratch.stage(rare.select("path").distinct().join(model.trie.select("path", "log_p"), "path", "left"))
+        costs = stage(costs.dropna().union(_walk(costs.where("log_p IS NULL"), model)))
+    rare = lookup(rare, costs, "path", row_key="row_id")
     scored = rows.join(rare.groupBy("row_id").agg(F.sum("log_p").alias("rare_log_p")), "row_id", "left")
     total = F.col("log_p") + F.nvl("rare_log_p", F.lit(0.0))
     bits = -total * math.log2(10) / F.col("n_symbols")
@@ -113,13 +116,13 @@ def score(docs: DataFrame, model: PpmModel, broadcast_paths: int = BROADCAST_PAT
 
 
 def _walk(paths: DataFrame, model: PpmModel) -> DataFrame:
-    """``log_p`` of each path: the escapes from all known contexts that lack its last byte, then that byte's chance.
+    """``log_p`` of unseen paths: the escapes from all known contexts that lack the last byte, then its chance.
 
     The few shortest contexts are asked for by most paths, which ``lookup`` spreads.
     """
     contexts = model.trie.groupBy(F.shiftright("path", 8).alias("key")).agg(F.max("log_escape").alias("value"))
     entries = model.trie.select("path", "log_p").toDF("key", "value").union(contexts.select(-F.col("key"), "value"))
-    steps = stage(paths).select("path", F.posexplode(_endings(model.order)).alias("depth", "ending"))
+    steps = paths.select("path", F.posexplode(_endings(model.order)).alias("depth", "ending"))
     steps = steps.select("path", "depth", F.explode(F.array("ending", -F.shiftright("ending", 8))).alias("key"))
     is_edge = F.col("key") > 0
     found = (
