@@ -6,8 +6,9 @@ one row per length. Spark then numbers the pieces of each length and sends each
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from strata.llm.arrays import Ragged, offsets_of, ranges
 from strata.llm.bin_plan import best_fit, fix_dominant
 from strata.llm.corpus import texts_of
 from strata.llm.tasks import Columns, map_blocks
-from strata.llm.vocabularies import ENCODING_BLOCK_BYTES, JsonTokenizer, on_executors
+from strata.llm.vocabularies import JsonTokenizer, on_executors
 from strata.operators.frames import from_rows
 from strata.runtime.scratch import stage
 
-PIECES_PER_SLICE = 4096
+# Tokenising is nearly all of the work, and a larger block repeats more of its words.
+BLOCK_BYTES = 16 << 20
 
 _PLACE = ("sequence_id", "offset", "fixed")
 _SLOTS = "length long, first_rank long, end_rank long, copies long, sequence long, first_offset long, fixed boolean"
@@ -38,7 +40,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ConfigurationError("a sequence must hold at least one token")
-    tokenizer: Callable[[], JsonTokenizer] = on_executors(docs.sparkSession, tokenizer_path, JsonTokenizer)
+    tokenizer = on_executors(docs.sparkSession, tokenizer_path, JsonTokenizer)
 
     def cut_block(block: pa.RecordBatch) -> Columns:
         tokens = tokenizer().encode(Ragged.of_bytes(block["text"]))
@@ -50,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         return pieces.spread(block["doc_id"].to_numpy()), pieces.values, ends - lengths, lengths, encoded
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_blocks(texts_of(docs), cut_block, schema, block_size=ENCODING_BLOCK_BYTES)
+    return map_blocks(texts_of(docs), cut_block, schema, block_size=BLOCK_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -104,11 +106,11 @@ def _slots(histogram: dict[int, int], capacity: int) -> Iterator[tuple]:
 
 
 def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """The rows numbered from 0 within each length. Common lengths, above all the full one, are cut into slices."""
-    slices = [(length, 1 + count // PIECES_PER_SLICE) for length, count in histogram.items()]
+    """The rows numbered from 0 within each length. No window holds much more than the root of their count."""
+    slices = [(length, math.isqrt(count)) for length, count in histogram.items()]
     slices = F.broadcast(from_rows(rows.sparkSession, slices, "length long, slices long"))
     sliced = rows.join(slices, "length").withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), "slices"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     starts = sliced.groupBy("length", "slice").count().select("length", "slice", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece"))
-    return sliced.join(starts, ["length", "slice"]).select("row", "length", (F.col("before") + within - 1).alias("rank"))
+    return sliced.join(starts, ["length", "slice"]).withColumn("rank", F.col("before") + within - 1)
