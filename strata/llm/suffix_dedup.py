@@ -9,6 +9,8 @@ equal windows have equal anchors.
 3. Each shard's suffixes are sorted. Equal windows are then neighbours with a common prefix of ``length``.
 
 Hashes decide only where bytes go; whether they are equal is decided by the bytes themselves.
+
+Rows without ``doc_id`` are left out, other columns never clash, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -126,7 +128,7 @@ def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _with_own(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct(*spans.columns[1:])).alias("spans"))
     own = let(text_version(), lambda version: F.filter("spans", lambda span: span["version"] == version))
     return rows.join(spans, "doc_id", how).select(*rows.columns, F.nvl(own, F.array()).alias("spans"))
 
@@ -201,27 +203,50 @@ def _settle_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
 
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[Columns]:
-    spools = [Spool(kind, repeats.memory) for kind in (np.uint8, np.int64, np.int64, np.int32, np.int32)]
-    text, offsets, *labels = spools
+    shard = _Shard(repeats)
     for batch in buffered(batches, BUFFER_BYTES):
         settled = batch["segment"].is_null()
         yield batch.filter(settled).columns[:4]
         if settled.false_count:
             unsettled, copies = _settle_copies(batch.drop_null())
+            shard.add(unsettled)
             yield copies
-            segments = Ragged.of_bytes(unsettled["segment"])
-            offsets.append(text.size + offsets_of(segments.lengths + 1)[:-1])
-            text.append(np.insert(segments.values + 1, segments.offsets[1:], _SEPARATOR))
-            for spool, column in zip(labels, unsettled.columns):
-                spool.append(column.to_numpy())
-    text.append([_END])
-    text, offsets, doc_ids, versions, starts = (spool.finish() for spool in spools)
-    repeated = _repeated_windows(text, offsets, doc_ids, repeats)
-    for part in repeats.memory.chunks(len(text)):
-        positions = part.start + np.flatnonzero(repeated[part])
-        owners = np.searchsorted(offsets, positions, "right") - 1
-        start = starts[owners] + positions - offsets[owners]
-        yield _chained(doc_ids[owners], versions[owners], start, start + repeats.length)
+    yield from shard.repeated_spans()
+
+
+class _Shard:
+    """The text of a shard's distinct segments, and the spans of documents that each of them stands for."""
+
+    def __init__(self, repeats: Repeats):
+        self._repeats, self._windows = repeats, 0
+        self._text = Spool(np.uint8, repeats.memory)
+        self._segments = [Spool(np.int64, repeats.memory) for _ in ("offset", "doc_id")]
+        self._spans = [Spool(np.int64, repeats.memory) for _ in ("first window", "offset", *TEXT_KEY, "start")]
+
+    def add(self, spans: pa.RecordBatch) -> None:
+        """Take spans of which those with equal segments have the same id."""
+        coded = spans["segment"].dictionary_encode()
+        segments, numbers = Ragged.of_bytes(coded.dictionary), coded.indices.to_numpy()
+        offsets, doc_ids = self._text.size + offsets_of(segments.lengths + 1)[:-1], np.empty(len(segments), np.int64)
+        doc_ids[numbers] = spans["doc_id"]
+        windows = self._windows + offsets_of(segments.lengths[numbers] - self._repeats.length + 1)
+        columns = (offsets, doc_ids, windows[:-1], offsets[numbers], *spans.columns[:3])
+        for spool, values in zip(self._segments + self._spans, columns, strict=True):
+            spool.append(values)
+        self._text.append(np.insert(segments.values + 1, segments.offsets[1:], _SEPARATOR))
+        self._windows = int(windows[-1])
+
+    def repeated_spans(self) -> Iterator[Columns]:
+        self._text.append([_END])
+        repeated = _repeated_windows(self._text.finish(), *map(Spool.finish, self._segments), self._repeats)
+        first_windows, offsets, doc_ids, versions, starts = map(Spool.finish, self._spans)
+        for part in self._repeats.memory.chunks(self._windows):
+            windows = np.arange(part.start, part.stop)
+            spans = np.searchsorted(first_windows, windows, "right") - 1
+            steps = windows - first_windows[spans]
+            is_repeated = repeated[offsets[spans] + steps]
+            spans, start = spans[is_repeated], (starts[spans] + steps)[is_repeated]
+            yield _chained(doc_ids[spans], versions[spans], start, start + self._repeats.length)
 
 
 def _repeated_windows(text: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, repeats: Repeats) -> np.ndarray:

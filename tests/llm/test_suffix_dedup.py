@@ -41,6 +41,11 @@ def test_dense_overlaps_equal_brute_force_with_hot_anchors_and_little_memory(lar
     assert_exact(large, rows + ODD_ROWS, Repeats(length, Memory(1 << 16), hot_above=25))
 
 
+def test_long_periodic_texts_equal_brute_force(spark):
+    rows = [(1, "again " * 100_000), (2, "x" + "again " * 50_000), (3, "a" * 9000), (4, "b" + "a" * 8000 + "c")]
+    assert_exact(spark, rows, Repeats())
+
+
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     text = prose(1, 30).replace("ä", "a").replace("é", "e")
     rows = [(1, text[:30]), (2, text[30:60]), (3, text[:60]), (4, text[:49]), (5, text[:50])]
