@@ -6,6 +6,8 @@
 3. Candidates are verified shingle by shingle against the candidates of all earlier documents at once.
 
 No step forms pairs of documents, so a passage that millions of them share costs no more per copy than any other.
+
+Rows without ``doc_id`` are left out, other columns never clash, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -71,11 +73,11 @@ class Passages:
 def find_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """One row for each repeated passage and each earlier document that it comes from.
 
-    A passage of ``doc_id`` and ``version`` runs from word ``first_word`` (from 0) up to ``end_word``. It is
-    a maximal union of stretches of the least length that are alike to what candidates with smaller ids hold,
-    so it may be pieced together from several; ``similarity`` is that of the whole. ``source_doc_id`` is the
-    first holder of ``n_shingles`` of its shingles. Listed are the largest source, the smallest id in a tie,
-    and all others with half the least length or more.
+    A passage of ``doc_id`` and ``version`` runs from word ``first_word`` (from 0) up to ``end_word``. It is a
+    maximal union of stretches of the least length, each of which shares with the candidates of smaller ids as
+    many shingles as two alike passages do. So it may be pieced together from several. ``similarity`` is the
+    share of all its shingles that those have, and ``source_doc_id`` is the first holder of ``n_shingles``.
+    Listed are the largest source, the smallest id in a tie, and all others with half the least length or more.
 
     A-Z and the kind of white space do not matter. The first holder of a passage gets no row, and neither do
     empty, null or short texts. Repeats within one id don't count, and repeated rows are reported once.
@@ -154,7 +156,7 @@ def _verified(shingles: Entries, passages: Passages) -> Columns:
 
     lengths, firsts = ends - starts - passages.shingle_words + 1, np.searchsorted(places, starts)
     members = ranges(firsts, np.searchsorted(places, starts + lengths) - firsts)
-    similarities = members.lengths / (2 * lengths - members.lengths)
+    similarities = members.lengths / lengths
     found, sources, counts = _main_sources(members.holding(seen["first_id"][members.values]), passages.min_shingles / 2)
     doc_ids, versions = (seen[name][firsts[found]] for name in TEXT_KEY)
     return doc_ids, sources, np.int32(starts[found]), np.int32(ends[found]), counts, similarities[found], versions

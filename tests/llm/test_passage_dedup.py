@@ -59,7 +59,7 @@ def test_exact_and_edited_passages_are_found_and_short_or_loose_ones_are_not(ses
         among_others(26, f"{prose(1, 60)} {prose(1, 60)}"),
     ]
     found = {tuple(row[:4]): row.similarity for row in find_passages(frame(session, rows)).collect()}
-    assert found == {(21, 20, 30, 130): 1, (22, 20, 30, 130): pytest.approx(91 / 101), (23, 20, 30, 80): 1}
+    assert found == {(21, 20, 30, 130): 1, (22, 20, 30, 130): pytest.approx(91 / 96), (23, 20, 30, 80): 1}
 
 
 def test_a_passage_names_all_its_large_sources(spark):
@@ -92,6 +92,7 @@ def test_usual_rows_agree_with_a_search_of_all_shingles(spark, exports):
         seen.update(shingles, passages)
     found = find_passages(frame(spark, rows)).collect()
     marked = {(row.doc_id, word) for row in found for word in range(row.first_word, row.end_word)}
+    assert min(row.similarity for row in found) >= 0.8
     assert exact and exact <= marked <= exact | near
     assert len(marked) > 0.9 * len(exact | near)
 
