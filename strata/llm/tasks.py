@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from io import BytesIO
 from pathlib import Path
-from tempfile import TemporaryDirectory
 from threading import Lock
+from uuid import uuid4
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strata.llm.arrays import runs
+from strata.runtime.files import Folder
+from strata.runtime.scratch import shared_folder
 
 BLOCK_SIZE = 1 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 _shipping = Lock()
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_blocks(
@@ -84,17 +88,20 @@ def buffered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
 
 def _prepare(rows: DataFrame, schema: StructType | str) -> pa.Schema:
     with _shipping:
-        _ship_library(rows.sparkSession.sparkContext)
+        if rows.sparkSession.sparkContext not in _supplied:
+            _ship_library(rows.sparkSession)
+            _supplied.add(rows.sparkSession.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-@cache
-def _ship_library(context: SparkContext) -> TemporaryDirectory:
-    """Let Spark hand this library to executors that lack it. The cache keeps the archive alive for late ones."""
-    package, folder = Path(__file__).parents[1], TemporaryDirectory(prefix="strata-")
-    if package.is_dir():
-        with ZipFile(Path(folder.name, "strata-sources.zip"), "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        context.addPyFile(archive.filename)
-    return folder
+def _ship_library(spark: SparkSession) -> None:
+    """Hand this library to the executors by way of the shared folder, unless it came in an archive itself."""
+    package, content = Path(__file__).parents[1], BytesIO()
+    if not package.is_dir():
+        return
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder, name = Folder(spark, shared_folder(spark)), f"strata-{uuid4().hex}.zip"
+    folder.publish(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.join(name))
