@@ -23,7 +23,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(passes, array, lambda done, power: widen(done, F.pow(2, power).cast("int")))
 
     def widen(done: Column, reach: Column) -> Column:
-        return F.transform(done, lambda value, at: F.when(at < reach, value).otherwise(combine(done[at - reach], value)))
+        return F.transform(done, lambda own, at: F.when(at < reach, own).otherwise(combine(done[at - reach], own)))
 
     return let(values, scan)
 

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import Ragged, offsets_of, runs, stable_order
 from strata.llm.corpus import TEXT_KEY
 from strata.llm.tasks import Columns, buffered, map_groups, map_partitions
-from strata.runtime.sizing import input_bytes
+from strata.runtime.sizing import known_bytes
 
 BUFFER_BYTES = 16 << 20
 
 # Stored input of this size has about a million hashes.
 INPUT_BYTES_PER_BUCKET = 8 << 20
-_UNKNOWN_SIZE = 1 << 62
 
 _QUESTIONS = """
     bucket long, buffer long, entries binary,
@@ -40,8 +39,8 @@ Entries = dict[str, np.ndarray]
 
 
 def bucket_count(texts: DataFrame) -> int:
-    size = input_bytes(texts)
-    if size >= _UNKNOWN_SIZE:
+    size = known_bytes(texts)
+    if size is None:
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return 1 + size // INPUT_BYTES_PER_BUCKET
 

@@ -227,7 +227,7 @@ class _Scan:
         return positions, commons
 
     def _with_descendants(self, given: np.ndarray, high: int) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes, followed by all that they induce below the key ``high``; and the place of each one's inducer."""
+        """The suffixes, followed by all that they induce below the key ``high``; and each one's inducer."""
         generations, parents, first = [given], [np.arange(len(given))], 0
         while len(last := generations[-1]):
             inducers = np.flatnonzero(self._induces(last))

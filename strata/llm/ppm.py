@@ -6,8 +6,10 @@ shorter context with the rest: method C of Moffat, "Implementing the PPM Data Co
 After an escape, the successors of the longer context are excluded. Below the empty context all remaining
 symbols are equally likely. Each text ends with an end symbol.
 
-The trie is a table, and stays one however large it grows. Only its most frequent paths, of which
-there is a fixed most, are broadcast; the other bytes of a text are scored exactly by a join.
+The trie is a table, and stays one however large it grows. Only a bounded number of its most
+frequent paths is broadcast; the other bytes of a text are scored exactly by a join.
+
+Rows without ``doc_id`` are left out, other columns never clash, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ class PpmModel:
 
 
 def train(docs: DataFrame, order: int = 4) -> PpmModel:
-    """Count all contexts of all whole texts. An empty or null text teaches only its end, and repeated rows count again."""
+    """Count all contexts of all texts. An empty or null text teaches only its end; repeated rows count again."""
     if not 0 <= order <= MAX_ORDER:
         raise ConfigurationError(f"the order must be from 0 to {MAX_ORDER}")
 
@@ -63,8 +65,9 @@ def train(docs: DataFrame, order: int = 4) -> PpmModel:
             yield paths, np.bincount(numbers, seen["count"].to_numpy()).astype(np.int64)
 
     total = F.sum("count").alias("count")
-    longest = map_partitions(texts_of(docs).select("text"), count_paths, "path long, count long").groupBy("path").agg(total)
-    edges = longest.select(F.explode(_endings(order)).alias("path"), "count").groupBy("path").agg(total)
+    longest = map_partitions(texts_of(docs).select("text"), count_paths, "path long, count long")
+    endings = longest.groupBy("path").agg(total).select(F.explode(_endings(order)).alias("path"), "count")
+    edges = endings.groupBy("path").agg(total)
     context = Window.partitionBy(F.shiftright("path", 8))
     weighed = {"successors": F.count("*").over(context), "weight": F.sum(F.col("count") + 1).over(context)}
     with Scratch() as scratch:

@@ -108,7 +108,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNIGRAM_SCORES_SQL = r"""
 WITH bits AS (
-    SELECT *, flatten([[(ord(digit) >> place) & 1 FOR place IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]) AS bits
+    SELECT *, flatten([[(ord(digit) >> n) & 1 FOR n IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]) AS bits
     FROM documents
 ), checked AS (
     SELECT *, xor(4294967295, list_reduce(bits, lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384), 4294967295))

@@ -2,6 +2,8 @@
 
 A rule's regular expression runs only on the documents that the trigram index names for it. A rule
 without mandatory trigrams runs on all of them.
+
+Rows without ``doc_id`` are left out, other columns never clash, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -41,7 +43,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_chars=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -105,7 +112,7 @@ def _with_secrets(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | Non
         return F.when(holds, _matches(text, rule, order)).otherwise(F.array())
 
     found = F.sort_array(F.concat(*(verified(rule, order) for order, rule in enumerate(rules))))
-    secrets = F.transform(found, lambda match: F.struct(*(match[name].alias(name) for name in ("kind", "start", "end"))))
+    secrets = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return rows.withColumn("whole", whole_text()).select("doc_id", "text", "row", secrets.alias("secrets"))
 
 

@@ -3,6 +3,8 @@
 Copies collapse into one fingerprint first. Fingerprints within ``max_distance`` agree on one of
 ``max_distance + 1`` blocks of bits, so each is filed in one shard per block and needs only that
 shard's trees. Trees are broadcast if their measured size allows it, and joined to their probes if not.
+
+Rows without ``doc_id`` are left out, other columns never clash, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -94,10 +96,8 @@ def _shard_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> Data
     """The trees of each ``shard``; a crowded one is cut into several ``part``s of about ``tree_size`` at most."""
     cuts = [bk_tree.BITS * number // (max_distance + 1) for number in range(max_distance + 2)]
     shards = max(1, math.ceil(2 * distinct.count() / tree_size))
-    keys = [
-        number * shards + F.pmod(F.xxhash64(F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low)), shards)
-        for number, (low, high) in enumerate(pairwise(cuts))
-    ]
+    blocks = (F.shiftright(F.shiftleft("fingerprint", low), bk_tree.BITS - high + low) for low, high in pairwise(cuts))
+    keys = [number * shards + F.pmod(F.xxhash64(block), shards) for number, block in enumerate(blocks)]
     filed = distinct.select(F.explode(F.array(*keys)).alias("shard"), "fingerprint")
     parts = with_group_stats(filed, "shard", size=F.count("*"))
     members = parts.groupBy("shard", F.pmod(F.hash("fingerprint"), F.ceil(F.col("size") / tree_size)).alias("part"))
@@ -122,7 +122,7 @@ def _links(trees: DataFrame, max_distance: int) -> DataFrame:
                 yield _spanning_links(probes[row], nodes[row], matches)
 
     tasks = shuffle_partitions(trees.sparkSession)
-    probes = trees.select("shard", F.explode(F.sequence(F.lit(0), "part")).alias("part"), F.col("nodes").alias("probes"))
+    probes = trees.selectExpr("shard", "explode(sequence(0, part)) AS part", "nodes AS probes")
     probes = probes.repartition(tasks, "shard", "part")
     met = probes.join(F.broadcast(trees) if fits_broadcast(trees) else trees, ["shard", "part"])
     return map_partitions(met, probe, "high long, low long").distinct()

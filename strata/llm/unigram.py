@@ -19,6 +19,7 @@ from strata.operators.skew import lookup
 from strata.runtime.scratch import stage
 
 BROADCAST_WORDS = 1 << 18
+MAX_BROADCAST_WORD_BYTES = 64
 
 _BUFFER_BYTES = 32 << 20
 _BLOCK_BYTES = 4 << 20
@@ -51,12 +52,11 @@ def score(
     """``doc_id``, ``version``, ``n_tokens``, ``n_known`` and the log10 probability ``score`` of each row.
 
     All unknown words together count as one more word of the vocabulary. An empty or null text is its end
-    alone, and repeated rows give repeated results. The ``broadcast_words`` most frequent words are looked
-    up in place and all others by a join, with the same result.
+    alone, and repeated rows give repeated results. The ``broadcast_words`` most frequent short words are
+    looked up in place and all others by a join, with the same result.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        model.counts.orderBy(F.desc("count")).limit(broadcast_words).toArrow()
-    )
+    short = model.counts.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES)
+    frequent = docs.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("count")).limit(broadcast_words).toArrow())
 
     def score_frequent(block: pa.RecordBatch) -> Columns:
         tokens, known = _tokens(block["text"]), frequent.value

@@ -31,7 +31,8 @@ def test_measures_equal_those_from_the_tokenizer_libraries(spark):
         total = counts.total() or 1
         raw = sum(n for number, n in counts.items() if pieces.is_byte(number) and not pieces.decode([number]).isspace())
         entropy = sum(n / total * math.log2(total / n) for n in counts.values())
-        expected.append((doc_id, len(text) / total, len(text) / (len(tokenizer.encode(text)) or 1), raw / total, entropy))
+        byte_tokens = len(tokenizer.encode(text)) or 1
+        expected.append((doc_id, len(text) / total, len(text) / byte_tokens, raw / total, entropy))
     found = measured(frame(spark, rows))
     found = found.select("doc_id", "chars_per_piece", "chars_per_byte_token", "fallback_share", "entropy")
     assert sorted(map(tuple, found.collect())) == [pytest.approx(row) for row in sorted(expected)]
@@ -39,8 +40,8 @@ def test_measures_equal_those_from_the_tokenizer_libraries(spark):
 
 def test_the_base_rules_at_their_edges(spark):
     repeated = "a b c d e x a b c d e"
-    rows = [(1, None), (2, "é# <\n \né# <\n \né# <\r"), (3, f"{repeated} {prose(1, 39)}"), (4, f"{repeated} {prose(1, 38)}")]
-    rows += [(5, prose(1, 10)), (6, prose(1, 9)), (7, "a " * 6)]
+    rows = [(1, None), (2, "é# <\n \né# <\n \né# <\r"), (3, f"{repeated} {prose(1, 39)}")]
+    rows += [(4, f"{repeated} {prose(1, 38)}"), (5, prose(1, 10)), (6, prose(1, 9)), (7, "a " * 6)]
     found = {row[0]: tuple(row[1:]) for row in measured(frame(spark, rows)).select(COUNTS).collect()}
     assert found[1] == (0, 0, 0, 0, 0, True)
     assert found[2] == (6, 9, 6, 1, 0, True)
@@ -49,7 +50,8 @@ def test_the_base_rules_at_their_edges(spark):
 
 def test_each_language_or_script_has_its_own_bands(session):
     # Texts from id 200 on are corrupted or mislabelled on purpose.
-    rows = [(n, prose(n, 100), "xx") for n in range(40)] + [(100 + n, in_script(prose(n, 100), "ሀ"), "yy") for n in range(40)]
+    rows = [(n, prose(n, 100), "xx") for n in range(40)]
+    rows += [(100 + n, in_script(prose(n, 100), "ሀ"), "yy") for n in range(40)]
     rows += [
         (200, in_script(prose(1, 100), "ሀ"), "xx"),
         (201, in_script(prose(1, 100), "ሀ"), None),
@@ -63,7 +65,7 @@ def test_each_language_or_script_has_its_own_bands(session):
     assert rejected.keys() == {200, 202, 203, 205}
     assert "fallback_share" in rejected[200]
     assert {"chars_per_piece", "relative_entropy"} <= {*rejected[202]} & {*rejected[203]}
-    assert {row.doc_id: row.script for row in judged if row.doc_id > 202} == {203: "Latin", 204: "Armenian", 205: "Other"}
+    assert [row.script for row in sorted(judged)[-3:]] == ["Latin", "Armenian", "Other"]
 
 
 def test_odd_rows_and_no_rows_are_judged(spark):

@@ -84,7 +84,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
 
 
 def test_usual_odd_and_long_rows_are_cut_and_packed_without_loss_or_gap(session, exports):
-    rows, (_, library), expected = [*stored_rows(exports / "sf0.001"), *ODD_ROWS, LONG_ROW], tokenizers_of(BYTE_TOKENIZER), []
+    rows, expected = [*stored_rows(exports / "sf0.001"), *ODD_ROWS, LONG_ROW], []
+    _, library = tokenizers_of(BYTE_TOKENIZER)
     for doc_id, text in named(rows):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
         for piece, end in enumerate(range((len(ids) - 1) % 128 + 1, len(ids) + 1, 128)):
@@ -102,8 +103,8 @@ def test_usual_odd_and_long_rows_are_cut_and_packed_without_loss_or_gap(session,
 
 
 def test_ties_are_placed_alike_however_rows_are_split_and_own_columns_are_carried(spark):
-    pieces = from_rows(spark, [(n, 0, 1 + n % 3) for n in range(50)], PIECES).selectExpr("*", "-1 AS rank", "-1 AS offset")
-    one, many = (pack(pieces.repartition(n), 4) for n in (1, 5))
+    pieces = from_rows(spark, [(n, 0, 1 + n % 3) for n in range(50)], PIECES)
+    one, many = (pack(pieces.selectExpr("*", "-1 AS rank", "-1 AS offset").repartition(n), 4) for n in (1, 5))
     assert bag(one) == bag(many)
     assert one.columns == ["doc_id", "piece", "length", "rank", "sequence_id", "offset", "fixed"]
 

@@ -45,7 +45,8 @@ def test_updates_follow_the_published_rule():
 
 def test_held_out_labels_are_predicted(spark, exports):
     scores = queries.quality_scores(spark, exports / "sf0.01").where("held_out")
-    pairs = bag(scores.join(spark.read.parquet(f"{exports}/sf0.01/labels.parquet"), "doc_id").select("quality", "predicted"))
+    labels = spark.read.parquet(f"{exports}/sf0.01/labels.parquet")
+    pairs = bag(scores.join(labels, "doc_id").select("quality", "predicted"))
     assert pairs[0, 0] >= 9 * pairs[0, 1] and pairs[0, 0] > 5
     assert pairs[1, 1] >= 49 * pairs[1, 0]
 

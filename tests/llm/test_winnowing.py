@@ -41,7 +41,7 @@ def test_ties_go_to_the_right(spark):
 
 
 def test_a_shared_run_of_the_guaranteed_length_is_found_where_it_lies(spark):
-    pairs = [(f"{prose(-n, 3)} {prose(n, 12)} left", f"{prose(n + 0.5, 20)} {prose(n, 12)} right") for n in range(1, 99)]
+    pairs = [(f"{prose(-n, 3)} {prose(n, 12)} x", f"{prose(n + 0.5, 20)} {prose(n, 12)} y") for n in range(1, 99)]
     rows = from_rows(spark, pairs, "a string, b string").select(winnow(F.col("a")), winnow(F.col("b")))
     for left, right in rows.collect():
         assert {b.position - a.position for a in left for b in right if a.hash == b.hash} == {17}
