@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.errors import ConfigurationError
 from strata.llm.arrays import Ragged, ranges
 from strata.llm.corpus import TEXT_KEY, text_version, texts_of
+from strata.llm.frequent import broadcast_most_frequent
 from strata.llm.tasks import Columns, blocks, buffered, map_partitions
 from strata.operators.skew import lookup
 from strata.runtime.scratch import Scratch, stage
@@ -92,8 +93,8 @@ def score(docs: DataFrame, model: PpmModel, broadcast_paths: int = BROADCAST_PAT
     A model trained on nothing gives every symbol the same chance. ``broadcast_paths`` affects only speed.
     """
     order = model.order
-    frequent = model.trie.where(F.col("path") >= _marker(order + 1)).orderBy(F.desc("count")).limit(broadcast_paths)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent.select("path", "log_p").toArrow())
+    longest = model.trie.where(F.col("path") >= _marker(order + 1)).drop("log_escape")
+    frequent = broadcast_most_frequent(longest, broadcast_paths)
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         known = pd.Index(frequent.value["path"].to_numpy())

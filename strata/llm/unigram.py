@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import Ragged, offsets_of
 from strata.llm.corpus import TEXT_KEY, text_version, texts_of
+from strata.llm.frequent import broadcast_most_frequent
 from strata.llm.hashing import IN_WORD, LOWER_CASE, word_spans
 from strata.llm.tasks import Columns, blocks, buffered, map_blocks, map_partitions
 from strata.operators.skew import lookup
@@ -56,7 +57,7 @@ def score(
     looked up in place and all others by a join, with the same result.
     """
     short = model.counts.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES)
-    frequent = docs.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("count")).limit(broadcast_words).toArrow())
+    frequent = broadcast_most_frequent(short, broadcast_words)
 
     def score_frequent(block: pa.RecordBatch) -> Columns:
         tokens, known = _tokens(block["text"]), frequent.value
