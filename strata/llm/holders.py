@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import Ragged, offsets_of, runs, stable_order
 from strata.llm.corpus import TEXT_KEY
 from strata.llm.tasks import Columns, buffered, map_groups, map_partitions
+from strata.runtime.session import shuffle_partitions
 from strata.runtime.sizing import known_bytes
 
 BUFFER_BYTES = 16 << 20
@@ -39,10 +40,11 @@ Entries = dict[str, np.ndarray]
 
 
 def bucket_count(texts: DataFrame) -> int:
+    """Enough buckets to keep the cluster busy and each of them bounded."""
     size = known_bytes(texts)
     if size is None:
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return 1 + size // INPUT_BYTES_PER_BUCKET
+    return max(size // INPUT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
 
 
 def with_first_holders(
@@ -59,7 +61,7 @@ def with_first_holders(
     gets several such yields in a row, in which the hash has given way to ``first_id``, the smallest id that has
     it, ``shared``, whether several ids do, and ``hot``, whether it occurs more than ``hot_above`` times.
 
-    The high half of a hash chooses the bucket, where only the low half, its tag, is compared. So about one hash
+    The high half of a hash chooses the bucket, where only the low half, its tag, is compared. So up to one hash
     in 4,000 is taken for another, alike for all of their holders. Equal hashes are never told apart.
     """
 
