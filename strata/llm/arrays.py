@@ -62,6 +62,11 @@ class Ragged:
     def where(self, keep: np.ndarray) -> Ragged:
         return Ragged(self.values[keep], offsets_of(self.holding(keep).sums()))
 
+    def joined(self, rows: np.ndarray, bounds: np.ndarray) -> Ragged:
+        """The given rows, with those from each of the ``bounds`` up to the next joined into one."""
+        taken = self.as_lists().take(rows)
+        return Ragged(taken.values.to_numpy(), taken.offsets.to_numpy()[bounds].astype(np.int64))
+
     def sums(self) -> np.ndarray:
         totals = np.zeros(len(self), np.result_type(self.values, np.int64))
         filled = self.lengths > 0
@@ -72,8 +77,8 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
     def as_binary(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(self.values))]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        parts = np.ascontiguousarray(self.offsets, np.int64), np.ascontiguousarray(self.values)
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, parts)])
 
     def as_strings(self) -> list[str]:
         return self.as_binary().cast(pa.large_string()).to_pylist()

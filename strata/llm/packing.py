@@ -46,7 +46,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut_block(block: pa.RecordBatch) -> Columns:
         tokens = tokenizer().encode(Ragged.of_bytes(block["text"]))
-        ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4")
+        ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<i4", copy=False)
         pieces = ranges(np.zeros(len(tokens), np.int64), tokens.lengths // capacity + 1)
         ends = pieces.spread(tokens.lengths % capacity + 1) + pieces.values * capacity
         lengths = np.minimum(ends, capacity)

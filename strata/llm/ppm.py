@@ -39,7 +39,7 @@ BROADCAST_PATHS = 1 << 19
 START, END = 0xFF, 0xFE
 SYMBOLS = 255
 
-_BUFFER_BYTES = 32 << 20
+_BUFFER_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,7 @@ class PieceModel:
         self._sizes = np.where(self.fallback_bytes >= 0, 1, np.int32([len(piece.encode()) for piece in pieces]))
         self._by_word = (
             model.trainer_spec.model_type == TrainerSpec.BPE
+            and model.trainer_spec.byte_fallback
             and " " in pieces
             and not any(re.search("[^ ] ", piece) for piece in pieces)
         )
@@ -48,12 +49,13 @@ class PieceModel:
         self._segmenter = SentencePieceProcessor(model_proto=plain.SerializeToString())
 
     def encode(self, texts: Ragged) -> Ragged:
-        return self._segment(self._normaliser.apply(texts).texts)[0]
+        return self._segment(self._normaliser.apply(texts).texts)
 
     def encode_with_spans(self, texts: Ragged) -> tuple[Ragged, Ragged, Ragged]:
         """The ids of each text, and the byte offsets in it at which they start and end."""
         aligned = self._normaliser.apply(texts)
-        ids, sizes = self._segment(aligned.texts)
+        ids = self._segment(aligned.texts)
+        sizes = self._sizes_of(ids.values, aligned.texts)
         starts = aligned.origins[np.cumsum(sizes) - sizes]
         ends, filled = np.roll(starts, -1), ids.lengths > 0
         ends[ids.offsets[1:][filled] - 1] = aligned.ends[filled]
@@ -65,18 +67,20 @@ class PieceModel:
         ids = ids.holding(np.where(in_vocabulary, ids.values, self._decoder.unk_id()))
         return [self._decoder.decode(ids[row].tolist()) or "" for row in range(len(ids))]
 
-    def _segment(self, normalised: Ragged) -> tuple[Ragged, np.ndarray]:
+    def _segment(self, normalised: Ragged) -> Ragged:
         if self._by_word:
-            return encode_by_word(normalised, self._segment_each)
+            return encode_by_word(normalised, self._segment_each, self._sizes)
         return self._segment_each(normalised.as_strings())
 
-    def _segment_each(self, texts: list[str]) -> tuple[Ragged, np.ndarray]:
-        ids = id_rows([self._segmenter.encode(text) for text in texts])
-        if self._segmenter.unk_id() not in ids.values:
-            return ids, self._sizes[ids.values]
+    def _segment_each(self, texts: list[str]) -> Ragged:
+        return id_rows(map(self._segmenter.encode, texts))
+
+    def _sizes_of(self, ids: np.ndarray, normalised: Ragged) -> np.ndarray:
+        if self._segmenter.unk_id() not in ids:
+            return self._sizes[ids]
         # The unknown id stands for any number of bytes, which only its surface shows.
-        surfaces = (piece for text in texts for piece in self._segmenter.encode_as_pieces(text))
-        return ids, np.int32([len(piece.replace(SPACE_MARK, " ").encode()) for piece in surfaces])
+        surfaces = (piece for text in normalised.as_strings() for piece in self._segmenter.encode_as_pieces(text))
+        return np.int32([len(piece.replace(SPACE_MARK, " ").encode()) for piece in surfaces])
 
 
 def encode(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:

@@ -46,12 +46,14 @@ _SPANS = "doc_id long, version int, start int, end int"
 class Repeats:
     """What counts as a repeat, and how the search is divided; only ``length`` affects the result.
 
-    memory: what the sort of one shard, which is one shuffle partition, may use before it turns to disk.
+    memory: what the sort of one shard may use before it turns to disk.
+    shard_bytes: a shard takes no further first holder once it is this large.
     hot_above: the windows of an anchor that occurs more often are dealt out one by one, by their own hashes.
     """
 
     length: int = 50
     memory: Memory = Memory()
+    shard_bytes: int = 2 << 20
     hot_above: int = 20_000
 
     def __post_init__(self) -> None:
@@ -123,8 +125,9 @@ def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
     # Both joins take all columns of the same shuffle, so that Spark writes it only once.
     rows = rows.repartition("doc_id")
     suspects = _with_own(rows, shared, "inner").withColumns({"version": text_version(), "text": whole_text()})
-    shards = map_partitions(suspects, cut, f"{_SPANS}, segment binary, shard long").repartition("shard")
-    return _with_own(rows, map_partitions(shards, lambda shard: _repeats_in_shard(shard, repeats), _SPANS), "left")
+    segments = map_partitions(suspects, cut, f"{_SPANS}, segment binary, route long")
+    routed = segments.repartition("route").sortWithinPartitions("route")
+    return _with_own(rows, map_partitions(routed, lambda batches: _repeats_in_shards(batches, repeats), _SPANS), "left")
 
 
 def _with_own(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
@@ -171,17 +174,17 @@ def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _segments(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """The shared spans with their bytes and their shard. In a hot span, each window is a segment of its own."""
+    """The shared spans with their bytes and their route. In a hot span, each window is a segment of its own."""
     texts, spans = Ragged.of_bytes(block["text"]), block["spans"].flatten()
 
-    def cut_out(starts: np.ndarray, ends: np.ndarray, shards: np.ndarray | None = None) -> pa.RecordBatch:
+    def cut_out(starts: np.ndarray, ends: np.ndarray, routes: np.ndarray | None = None) -> pa.RecordBatch:
         places, rows = ranges(starts, ends - starts), texts.owner_of(starts)
         segments = places.holding(texts.values[places.values])
-        if shards is None:
-            shards = SubstringHashes(segments.values).of(segments.offsets[:-1], segments.offsets[1:]).view(np.int64)
+        if routes is None:
+            routes = SubstringHashes(segments.values).of(segments.offsets[:-1], segments.offsets[1:]).view(np.int64)
         placed = {"start": starts - texts.offsets[rows], "end": ends - texts.offsets[rows]}
         owners = {name: block[name].take(rows) for name in TEXT_KEY}
-        return pa.record_batch(owners | placed | {"segment": segments.as_binary(), "shard": shards})
+        return pa.record_batch(owners | placed | {"segment": segments.as_binary(), "route": routes})
 
     text_starts = np.repeat(texts.offsets[:-1], block["spans"].value_lengths())
     starts, ends = (text_starts + spans.field(name).to_numpy() for name in ("start", "end"))
@@ -202,15 +205,23 @@ def _settle_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
     return segments.filter(~later), _chained(*(column.to_numpy()[later] for column in segments.columns[:4]))
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[Columns]:
-    shard = _Shard(repeats)
-    for batch in buffered(batches, BUFFER_BYTES):
-        settled = batch["segment"].is_null()
-        yield batch.filter(settled).columns[:4]
-        if settled.false_count:
-            unsettled, copies = _settle_copies(batch.drop_null())
-            shard.add(unsettled)
-            yield copies
+def _repeats_in_shards(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[Columns]:
+    """Segments come ordered by ``route``. A shard ends with the route that fills it, however large that one is."""
+    shard, last_route = _Shard(repeats), 0
+    for batch in blocks(batches, "segment"):
+        yield batch.filter(batch["segment"].is_null()).columns[:4]
+        if not len(batch := batch.drop_null()):
+            continue
+        unsettled, copies = _settle_copies(batch)
+        yield copies
+        routes, first = unsettled["route"].to_numpy(), 0
+        if shard.size >= repeats.shard_bytes and routes[-1] != last_route:
+            first = np.searchsorted(routes, last_route, "right")
+            shard.add(unsettled[:first])
+            yield from shard.repeated_spans()
+            shard = _Shard(repeats)
+        shard.add(unsettled[first:])
+        last_route = routes[-1]
     yield from shard.repeated_spans()
 
 
@@ -223,6 +234,10 @@ class _Shard:
         self._segments = [Spool(np.int64, repeats.memory) for _ in ("offset", "doc_id")]
         self._spans = [Spool(np.int64, repeats.memory) for _ in ("first window", "offset", *TEXT_KEY, "start")]
 
+    @property
+    def size(self) -> int:
+        return self._text.size
+
     def add(self, spans: pa.RecordBatch) -> None:
         """Take spans of which those with equal segments have the same id."""
         coded = spans["segment"].dictionary_encode()

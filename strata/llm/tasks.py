@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strata.llm.arrays import runs
+from strata.llm.arrays import offsets_of, runs
 from strata.runtime.files import Folder
 from strata.runtime.scratch import shared_folder
 
 BLOCK_SIZE = 1 << 20
 
+# Spark's own batches of 64 MB are held several times over, off the heap and in Python.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 _shipping = Lock()
@@ -46,7 +49,12 @@ def map_partitions(
 ) -> DataFrame:
     """All the columns that ``function`` yields while it reads the batches of a partition."""
     layout = _prepare(rows, schema)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(list(made), layout) for made in function(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(list(made), layout) for made in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -56,6 +64,7 @@ def map_groups(
     layout = _prepare(rows, schema)
 
     def apply(group):
+        _release_memory()
         return pa.table(list(function(pa.concat_batches(group.to_batches()))), schema=layout)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
@@ -65,11 +74,11 @@ def blocks(
     batches: Iterable[pa.RecordBatch], sized_by: str = "text", block_size: int = BLOCK_SIZE
 ) -> Iterator[pa.RecordBatch]:
     """Slices with about ``block_size`` bytes, or list entries, in the column ``sized_by``. No row is cut."""
-    for batch in batches:
+    for batch in buffered(batches, block_size):
         column = batch[sized_by]
         sizes = column.value_lengths() if pa.types.is_list(column.type) else pc.binary_length(column)
-        sizes = sizes.fill_null(0).to_numpy()
-        for start, count in zip(*runs((np.cumsum(sizes, dtype=np.int64) - sizes) // block_size)):
+        offsets = offsets_of(sizes.fill_null(0).to_numpy())
+        for start, count in zip(*runs(offsets[:-1] * round(offsets[-1] / block_size) // (offsets[-1] + 1))):
             yield batch.slice(start, count)
 
 
@@ -87,13 +96,22 @@ def buffered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
 
 
 def _prepare(rows: DataFrame, schema: StructType | str) -> pa.Schema:
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     with _shipping:
-        if rows.sparkSession.sparkContext not in _supplied:
-            _ship_library(rows.sparkSession)
-            _supplied.add(rows.sparkSession.sparkContext)
+        if spark.sparkContext not in _supplied:
+            _ship_library(spark)
+            _supplied.add(spark.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep what the task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Hand this library to the executors by way of the shared folder, unless it came in an archive itself."""
     package, content = Path(__file__).parents[1], BytesIO()

@@ -22,8 +22,8 @@ from strata.runtime.scratch import stage
 BROADCAST_WORDS = 1 << 18
 MAX_BROADCAST_WORD_BYTES = 64
 
-_BUFFER_BYTES = 32 << 20
-_BLOCK_BYTES = 4 << 20
+_BUFFER_BYTES = 16 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -94,4 +94,4 @@ def _tokens(column: pa.Array) -> pa.ListArray:
     starts, ends = word_spans(texts)
     lengths = np.insert(ends - starts.values, starts.offsets[1:], 0)
     words = Ragged(LOWER_CASE.take(texts.values[IN_WORD.take(texts.values)]), offsets_of(lengths))
-    return pa.ListArray.from_arrays(starts.offsets + np.arange(len(texts) + 1), words.as_binary())
+    return pa.ListArray.from_arrays(starts.offsets + np.arange(len(texts) + 1), words.as_binary().cast(pa.binary()))

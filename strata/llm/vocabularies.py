@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -61,16 +61,12 @@ class JsonTokenizer:
     def encode(self, texts: Ragged) -> Ragged:
         if self._sizes is None:
             return self._encode_each(texts.as_strings())
-        return encode_by_word(texts, self._encode_sized)[0]
+        return encode_by_word(texts, self._encode_each, self._sizes)
 
     def _encode_each(self, texts: list[str]) -> Ragged:
         # One text per call keeps the library on the task's own core.
         encode = self._tokenizer.encode_batch_fast
-        return id_rows([encode([text], add_special_tokens=False)[0].ids for text in texts])
-
-    def _encode_sized(self, texts: list[str]) -> tuple[Ragged, np.ndarray]:
-        ids = self._encode_each(texts)
-        return ids, self._sizes[ids.values]
+        return id_rows(encode([text], add_special_tokens=False)[0].ids for text in texts)
 
 
 def _token_sizes(spec: dict) -> np.ndarray | None:
@@ -90,36 +86,38 @@ def _token_sizes(spec: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
-def id_rows(rows: list[list[int]]) -> Ragged:
-    return Ragged(np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(np.fromiter(map(len, rows), np.int64)))
+def id_rows(rows: Iterable[list[int]]) -> Ragged:
+    ids, offsets = array("i"), [0]
+    for row in rows:
+        ids.fromlist(row)
+        offsets.append(len(ids))
+    return Ragged(np.asarray(ids), np.array(offsets))
 
 
-def encode_by_word(
-    texts: Ragged, encode: Callable[[list[str]], tuple[Ragged, np.ndarray]]
-) -> tuple[Ragged, np.ndarray]:
-    """What ``encode`` gives for the texts: their ids, and the number of bytes behind each id.
+def encode_by_word(texts: Ragged, encode: Callable[[list[str]], Ragged], sizes: np.ndarray) -> Ragged:
+    """The ids that ``encode`` gives for the texts; ``sizes`` has the number of bytes behind each id.
 
     This is exact for a tokenizer that never joins a space to the visible character before it.
     """
-    cuts = _word_ends(texts.values)
-    cuts[texts.offsets] = True
-    words = Ragged(texts.values, np.flatnonzero(cuts))
-    coded = words.as_binary().dictionary_encode()
-    distinct, numbers = Ragged.of_bytes(coded.dictionary), coded.indices.to_numpy()
-
+    distinct, words = _distinct_words(texts)
     same_call = _word_ends(distinct.values)[distinct.offsets]
     same_call[::WORDS_PER_CALL] = False
-    ids, sizes = encode(Ragged(distinct.values, distinct.offsets[~same_call]).as_strings())
+    ids = encode(Ragged(distinct.values, distinct.offsets[~same_call]).as_strings()).values
+    return Ragged(ids, np.searchsorted(offsets_of(sizes[ids]), distinct.offsets)).joined(words.values, words.offsets)
 
-    first_tokens = np.searchsorted(offsets_of(sizes), distinct.offsets)
-    tokens = ranges(first_tokens[numbers], np.diff(first_tokens)[numbers])
-    offsets = tokens.offsets[np.searchsorted(words.offsets, texts.offsets)]
-    return Ragged(ids.values[tokens.values], offsets), sizes[tokens.values]
+
+def _distinct_words(texts: Ragged) -> tuple[Ragged, Ragged]:
+    """The distinct words, each with the spaces before it, and every text as their numbers."""
+    cuts = _word_ends(texts.values)
+    cuts[texts.offsets] = True
+    starts = np.flatnonzero(cuts)
+    coded = Ragged(texts.values, starts).as_binary().dictionary_encode()
+    return Ragged.of_bytes(coded.dictionary), Ragged(coded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether a space follows what is surely a visible character."""
     ends = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[1:] == SPACE)
-    ends[spaces + 1] = ~_MAY_END_BLANK[data[spaces]]
+    ends[1:][spaces] = ~_MAY_END_BLANK[data[spaces]]
     return ends

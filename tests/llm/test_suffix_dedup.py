@@ -6,7 +6,7 @@ import pytest
 from strata.llm.spill import Memory
 from strata.llm.suffix_dedup import Repeats, find_repeats, remove_repeats
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, named, prose, stored_rows
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, session_with
 
 PASSAGE = "0123456789" * 5
 
@@ -41,6 +41,12 @@ def test_dense_overlaps_equal_brute_force_with_hot_anchors_and_little_memory(lar
     assert_exact(large, rows + ODD_ROWS, Repeats(length, Memory(1 << 16), hot_above=25))
 
 
+def test_a_partition_is_cut_into_shards_only_between_routes(spark):
+    texts = [prose(number, 12_000) for number in range(14)]
+    rows = [*enumerate(texts), *((100 + number, text[number + 30 : -30]) for number, text in enumerate(texts))]
+    assert_exact(session_with(spark, {"spark.sql.shuffle.partitions": "1"}), rows, Repeats(shard_bytes=1))
+
+
 def test_long_periodic_texts_equal_brute_force(spark):
     rows = [(1, "again " * 100_000), (2, "x" + "again " * 50_000), (3, "a" * 9000), (4, "b" + "a" * 8000 + "c")]
     assert_exact(spark, rows, Repeats())
