@@ -32,7 +32,7 @@ INPUT_BYTES_PER_BUCKET = 8 << 20
 
 _QUESTIONS = """
     bucket long, buffer long, entries binary,
-    tags array<int>, first_ids array<long>, shared array<boolean>, counts array<int>
+    tags array<{tag}>, first_ids array<long>, shared array<boolean>, counts array<int>
 """
 _ANSWERS = "bucket long, buffer long, entries binary, first_ids array<long>, hot array<boolean>"
 
@@ -54,6 +54,7 @@ def with_first_holders(
     schema: str,
     buckets: int,
     hot_above: float = np.inf,
+    exact: bool = False,
 ) -> DataFrame:
     """What ``conclude`` makes of the texts' entries, once each knows who else has its hash.
 
@@ -61,28 +62,29 @@ def with_first_holders(
     gets several such yields in a row, in which the hash has given way to ``first_id``, the smallest id that has
     it, ``shared``, whether several ids do, and ``hot``, whether it occurs more than ``hot_above`` times.
 
-    The high half of a hash chooses the bucket, where only the low half, its tag, is compared. So up to one hash
-    in 4,000 is taken for another, alike for all of their holders. Equal hashes are never told apart.
+    The high half of a hash chooses the bucket. Unless the search is ``exact``, only the low half is sent as its
+    tag, so up to one hash in 4,000 is taken for another, alike for all of their holders.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         entries = (pa.record_batch(found) for batch in batches for found in entries_of(batch))
         for number, buffer in enumerate(buffered(entries, BUFFER_BYTES), TaskContext.get().partitionId() << 32):
-            yield from _questions(buffer, number, buckets)
+            yield from _questions(buffer, number, buckets, np.int64 if exact else np.int32)
 
     # Sorted, so that a retried task fills its buffers exactly as the lost one did.
-    questions = map_partitions(texts.sortWithinPartitions(*TEXT_KEY), ask, _QUESTIONS)
+    ordered = texts.sortWithinPartitions(*TEXT_KEY)
+    questions = map_partitions(ordered, ask, _QUESTIONS.format(tag="long" if exact else "int"))
     answers = map_groups(questions, ["bucket"], partial(_answers, hot_above=hot_above), _ANSWERS)
     return map_groups(answers, ["buffer"], lambda rows: conclude(_answered(rows)), schema)
 
 
-def _questions(entries: pa.RecordBatch, buffer: int, buckets: int) -> Iterator[Columns]:
+def _questions(entries: pa.RecordBatch, buffer: int, buckets: int, tag: type) -> Iterator[Columns]:
     """A row for each bucket, and one with the packed entries, which goes to a bucket of its own."""
     numbers, hashes = pd.factorize(entries["hash"].to_numpy())
     targets = ((hashes >> 32) % buckets).astype(np.int32)
     order = stable_order(targets)
     starts, counts = runs(targets[order])
-    asked = (hashes.astype(np.int32), *_holders(numbers, entries["doc_id"].to_numpy()), np.bincount(numbers))
+    asked = (hashes.astype(tag), *_holders(numbers, entries["doc_id"].to_numpy()), np.bincount(numbers))
     lists = (Ragged(values[order], offsets_of(counts)).as_lists() for values in asked)
     yield targets[order[starts]], np.full(len(starts), buffer), pa.nulls(len(starts)), *lists
 

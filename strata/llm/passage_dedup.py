@@ -87,8 +87,8 @@ def find_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame
     windows, shingles = partial(_windows, passages=passages), partial(_candidate_shingles, passages=passages)
     candidates = with_first_holders(texts, windows, partial(_candidates, passages=passages), _CANDIDATES, buckets)
     spans = candidates.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    suspects = texts.join(spans, TEXT_KEY)
-    return with_first_holders(suspects, shingles, partial(_verified, passages=passages), _FOUND, buckets).distinct()
+    suspects, verify = texts.join(spans, TEXT_KEY), partial(_verified, passages=passages)
+    return with_first_holders(suspects, shingles, verify, _FOUND, buckets, exact=True).distinct()
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -46,5 +46,15 @@ def test_answers_still_meet_their_questions_when_shuffle_output_is_lost(large):
 
 def test_a_hash_that_all_documents_have_is_asked_about_once_per_buffer():
     entries = pa.record_batch({"doc_id": np.arange(10_000), "hash": np.full(10_000, 7, np.uint64)})
-    questions, _ = holders._questions(entries, buffer=0, buckets=9)
+    questions, _ = holders._questions(entries, buffer=0, buckets=9, tag=np.int32)
     assert [lists.to_pylist() for lists in questions[3:]] == [[[7]], [[0]], [[True]], [[10_000]]]
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_only_an_exact_search_tells_hashes_with_one_low_half_apart(spark, exact):
+    def entries_of(batch):
+        yield {"doc_id": batch["doc_id"], "hash": np.uint64(batch["doc_id"]) << 40}
+
+    texts = texts_of(frame(spark, [(1, ""), (2, "")]), text_version())
+    found = holders.with_first_holders(texts, entries_of, lambda all_: [all_["shared"]], "it boolean", 1, exact=exact)
+    assert bag(found) == bag([(not exact,)] * 2)
