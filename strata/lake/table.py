@@ -76,8 +76,8 @@ class Table:
     def candidates(self, batch: DataFrame, keys: Keys, version: Version | None = None) -> DataFrame:
         """The changeable rows that have a key of the batch, and perhaps others; the rest is not shuffled."""
         version, keys = version or self.version(), as_names(keys)
-        base = self._scan(version, version.base)
-        base = matched(base, batch, keys) if version.buckets_by(keys) else narrowed(base, batch, keys)
+        base, buckets = self._scan(version, version.base), version.buckets_by(keys)
+        base = matched(base, batch, keys, buckets) if buckets else narrowed(base, batch, keys)
         return _with_changes(base, self._actions(version, version.changes), version.keys)
 
     def written_since(self, number: int, version: Version | None = None) -> DataFrame:

@@ -12,9 +12,12 @@ from strata.runtime.sizing import fits_broadcast, input_bytes, is_small
 WORTH_NARROWING = 3
 
 
-def matched(rows: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose key is in the batch, however often."""
-    return _join_on_keys(rows, batch.select(*as_names(keys)).distinct(), keys, "left_semi")
+def matched(rows: DataFrame, batch: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """The rows of a bucketed table whose key is in the batch.
+
+    The keys are dealt to the buckets explicitly, or Spark would shuffle whichever side has fewer partitions.
+    """
+    return _join_on_keys(rows, batch.select(*keys).distinct().repartition(buckets, *keys), keys, "left_semi")
 
 
 def unmatched(rows: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from strata.errors import ConcurrentWriteError, ConfigurationError, MissingTableError, SchemaError
 from strata.lake.derived import unseen
+from strata.lake.layout import Lake
 from strata.lake.retention import obsolete_folders
 from strata.lake.statements import merge_into
+from strata.lake.table import Table
 from strata.operators.frames import from_rows
 from strata.operators.merge import inserts_and_updates
-from tests.support import bag, plan_of, shuffled_folders
+from tests.support import AS_IF_LARGE, bag, plan_of, session_with, shuffled_folders
 
 COLUMNS = "id bigint, value string"
 TEN_ROWS = [(number, "old") for number in range(10)]
@@ -128,9 +130,11 @@ def test_no_number_of_merges_rewrites_the_base(filled):
     assert filled.version().changed_rows == 10
 
 
-@pytest.mark.parametrize("session", ["large"], indirect=True)
-def test_neither_a_read_nor_a_merge_shuffles_what_is_stored(table):
+@pytest.mark.parametrize("partitions", [3, 8, 20])
+def test_neither_a_read_nor_a_merge_shuffles_what_is_stored(large, tmp_path, partitions):
+    table = Lake(large, tmp_path).bronze("things")
     table.replace(frame(table, [(number, "old") for number in range(100)]), keys="id")
+    table = Table(session_with(large, AS_IF_LARGE | {"spark.sql.shuffle.partitions": partitions}), table.path)
     batch = frame(table, [(3, "new"), (300, "new")])
     for _ in range(3):
         assert not shuffled_folders(table.read())
@@ -138,7 +142,7 @@ def test_neither_a_read_nor_a_merge_shuffles_what_is_stored(table):
         merge_into(table, batch, "id")
     assert shuffled_folders(table.read().groupBy("value").count())
     assert bag(table.read().groupBy("id").count().select("count")) == bag([(1,)] * 101)
-    assert table.compact().buckets_by(["id"]) == 8
+    assert table.compact().buckets_by(["id"]) == partitions
     assert not table.spark.catalog.listTables(pattern="strata_*")
 
 
