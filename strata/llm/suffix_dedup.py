@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,6 @@ from strata.llm.tasks import Columns, blocks, buffered, map_blocks, map_partitio
 
 STRIDE_BYTES = 1 << 16
 BUFFER_BYTES = 16 << 20
-WINDOWS_AT_ONCE = 1 << 13
 
 # UTF-8 has no byte above 0xF4, so with all bytes raised by one, 0 and 0xFF are free.
 _END, _SEPARATOR = 0, 0xFF
@@ -108,17 +108,13 @@ def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
     texts, length = texts_of(rows, text_version()), repeats.length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        segments = (found for block in blocks(batches) for found in _segments(block, length))
-        for unsettled, copies in map(_settle_copies, buffered(segments, BUFFER_BYTES)):
-            yield unsettled.columns
-            # Settled spans travel without their bytes, to whichever shard their id gives.
-            yield *copies, pa.nulls(len(copies[0])), copies[0]
+        return _routed(map(_segments, blocks(batches)), length)
 
     shared = with_first_holders(
         texts,
         lambda batch: _anchors(batch, length),
         lambda anchors: _shared_spans(anchors, length),
-        f"{_SPANS}, first_id long, hot boolean",
+        f"{_SPANS}, route long",
         bucket_count(texts),
         repeats.hot_above,
     )
@@ -157,12 +153,12 @@ def _anchors(batch: pa.RecordBatch, length: int) -> Iterator[Entries]:
 
 
 def _shared_spans(anchors: Entries, length: int) -> Columns:
-    """The longest runs of windows whose anchors are shared and send them the same way."""
+    """The longest runs of windows whose anchors are shared and have one route: their first holder, or none if hot."""
     columns = ("doc_id", "version", "start", "windows", "first_id", "hot")
     doc_ids, versions, starts, windows, first_ids, hot = (anchors[name][anchors["shared"]] for name in columns)
     opens = changes(doc_ids, versions, first_ids, hot, starts - offsets_of(windows)[:-1])
     ends = (starts + windows + length - 1)[np.roll(opens, -1)]
-    return doc_ids[opens], versions[opens], starts[opens], ends, first_ids[opens], hot[opens]
+    return doc_ids[opens], versions[opens], starts[opens], ends, pa.array(first_ids[opens], mask=hot[opens])
 
 
 def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -173,27 +169,37 @@ def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return ranks.astype(np.int32)
 
 
-def _segments(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """The shared spans with their bytes and their route. In a hot span, each window is a segment of its own."""
-    texts, spans = Ragged.of_bytes(block["text"]), block["spans"].flatten()
-
-    def cut_out(starts: np.ndarray, ends: np.ndarray, routes: np.ndarray | None = None) -> pa.RecordBatch:
-        places, rows = ranges(starts, ends - starts), texts.owner_of(starts)
-        segments = places.holding(texts.values[places.values])
-        if routes is None:
-            routes = SubstringHashes(segments.values).of(segments.offsets[:-1], segments.offsets[1:]).view(np.int64)
-        placed = {"start": starts - texts.offsets[rows], "end": ends - texts.offsets[rows]}
-        owners = {name: block[name].take(rows) for name in TEXT_KEY}
-        return pa.record_batch(owners | placed | {"segment": segments.as_binary(), "route": routes})
-
-    text_starts = np.repeat(texts.offsets[:-1], block["spans"].value_lengths())
-    starts, ends = (text_starts + spans.field(name).to_numpy() for name in ("start", "end"))
-    hot = np.asarray(spans.field("hot"))
-    yield cut_out(starts[~hot], ends[~hot], spans.field("first_id").to_numpy()[~hot])
-    windows = ranges(starts[hot], (ends - starts)[hot] - length + 1).values
-    for first in range(0, len(windows), WINDOWS_AT_ONCE):
-        some = windows[first : first + WINDOWS_AT_ONCE]
-        yield cut_out(some, some + length)
+def _routed(segments: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
+    """Settle what can be settled before the shuffle, and cut the remaining hot segments into windows."""
+    for unsettled, copies in map(_settle_copies, buffered(segments, BUFFER_BYTES)):
+        # Settled spans travel without their bytes, to whichever partition their id gives.
+        yield *copies, pa.nulls(len(copies[0])), copies[0]
+        yield unsettled.drop_null().columns
+        yield from _routed(_windows(unsettled.filter(unsettled["route"].is_null()), length), length)
+
+
+def _segments(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The shared spans of a block of texts, with their bytes."""
+    texts, (_, starts, ends, routes) = Ragged.of_bytes(block["text"]), block["spans"].flatten().flatten()
+    rows = np.repeat(np.arange(len(texts)), block["spans"].value_lengths())
+    places = ranges(texts.offsets[rows] + starts, np.subtract(ends, starts))
+    cut_out = {"start": starts, "end": ends, "segment": places.holding(texts.values[places.values]).as_binary()}
+    return pa.record_batch({name: block[name].take(rows) for name in TEXT_KEY} | cut_out | {"route": routes})
+
+
+def _windows(segments: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the segments as a segment of its own, routed by its hash."""
+    texts = Ragged.of_bytes(segments["segment"])
+    for first in range(0, len(texts.values) - length + 1, STRIDE_BYTES):
+        data = texts.values[first : first + STRIDE_BYTES + length - 1]
+        places = np.arange(len(data) - length + 1)
+        rows = texts.owner_of(first + places)
+        places, rows = np.stack([places, rows])[:, first + places + length <= texts.offsets[rows + 1]]
+        starts = segments["start"].to_numpy()[rows] + first + places - texts.offsets[rows]
+        windows = Ragged(sliding_window_view(data, length)[places].ravel(), np.arange(len(places) + 1) * length)
+        routes = SubstringHashes(data).of(places, places + length).view(np.int64)
+        cut_out = {"start": starts, "end": starts + length, "segment": windows.as_binary(), "route": routes}
+        yield pa.record_batch({name: segments[name].take(rows) for name in TEXT_KEY} | cut_out)
 
 
 def _settle_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
