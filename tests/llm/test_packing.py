@@ -16,7 +16,7 @@ from strata.llm.queries import BYTE_TOKENIZER
 from strata.llm.vocabularies import JsonTokenizer, tokenizer_file
 from strata.operators.frames import from_rows
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, named, stored_rows
-from tests.support import bag
+from tests.support import bag, losing_shuffle_output
 
 CAPACITY = 30
 SIZES = st.lists(st.integers(1, CAPACITY) | st.integers(6, 16), max_size=11)
@@ -109,6 +109,13 @@ def test_ties_are_placed_alike_however_rows_are_split_and_own_columns_are_carrie
     assert one.columns == ["doc_id", "piece", "length", "rank", "sequence_id", "offset", "fixed"]
 
 
+def test_no_slot_is_given_twice_when_shuffle_output_is_lost(large):
+    pieces = from_rows(large, [(n, 0, 1 + n % 3) for n in range(300)], PIECES)
+    expected = bag(pack(pieces, 4))
+    with losing_shuffle_output(large):
+        assert bag(pack(pieces, 4)) == expected
+
+
 def test_no_documents_and_unusable_lengths(spark):
     assert pack(cut_into_pieces(frame(spark, []), tokenizer_file(BYTE_TOKENIZER), 8, 2), 8).isEmpty()
     with pytest.raises(ConfigurationError, match="3 pieces"):

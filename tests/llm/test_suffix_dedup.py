@@ -6,7 +6,7 @@ import pytest
 from strata.llm.spill import Memory
 from strata.llm.suffix_dedup import Repeats, find_repeats, remove_repeats
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, named, prose, stored_rows
-from tests.support import bag, plan_of, session_with
+from tests.support import bag, losing_shuffle_output, plan_of, session_with
 
 PASSAGE = "0123456789" * 5
 
@@ -52,6 +52,11 @@ def test_long_periodic_texts_equal_brute_force(spark):
     assert_exact(spark, rows, Repeats())
 
 
+def test_lost_shuffle_output_is_made_again_with_the_same_result(large):
+    with losing_shuffle_output(large):
+        assert_exact(large, ODD_ROWS, Repeats())
+
+
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     text = prose(1, 30).replace("ä", "a").replace("é", "e")
     rows = [(1, text[:30]), (2, text[30:60]), (3, text[:60]), (4, text[:49]), (5, text[:50])]
