@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash, with BK-trees to find the fingerprints that differ in few bits.
 
 Copies collapse into one fingerprint first. Fingerprints within ``max_distance`` agree on one of
-``max_distance + 1`` blocks of bits, so each is filed in one shard per block and needs only that
-shard's trees. Trees are broadcast if their measured size allows it, and joined to their probes if not.
+``max_distance + 1`` blocks of bits, so each is filed in one *cell* per block. A crowded cell is divided in
+the same way by the bits in which its members still differ. Cells are gathered into shards, and a fingerprint
+searches only its shards' trees. These are broadcast if their measured size allows it, and joined if not.
 
 Rows without ``doc_id`` are left out, other columns never clash, and no documents give no rows.
 """
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from strata.llm.corpus import TEXT_KEY, boxed, lower_words, text_version, texts_
 from strata.llm.expressions import let
 from strata.llm.tasks import Columns, map_blocks, map_partitions
 from strata.operators.components import connected_stars
+from strata.operators.frames import union_all
 from strata.operators.skew import lookup, with_group_stats
 from strata.runtime.scratch import Scratch, stage
 from strata.runtime.session import shuffle_partitions
@@ -34,6 +35,7 @@ TREE_SIZE = 4096
 
 _HASHES_PER_BLOCK = 1 << 18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
+_SINGLE_BITS = (np.int64(1) << np.arange(bk_tree.BITS)).tolist()
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -43,6 +45,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     with fewer words is one shingle. A bit is set if it is in over half of their XXH64 hashes (seed 42), so a
     tie gives 0. An empty, blank or null text has the fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ConfigurationError("a shingle needs at least one word")
 
     def shingle_hashes(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
@@ -63,12 +67,17 @@ def near_duplicates(
     Fingerprints are linked if they differ in at most ``max_distance`` bits; 0 is linked like any other.
     Repeated rows give repeated results. ``tree_size`` bounds a task's memory and does not affect the result.
     """
-    if shingle_words < 1 or not 0 <= max_distance < bk_tree.BITS:
-        raise ConfigurationError("shingles need a word, and the distance must be from 0 to 63 bits")
-    rows = stage(fingerprints(docs, shingle_words))
+    return with_components(fingerprints(docs, shingle_words), max_distance, tree_size)
+
+
+def with_components(prints: DataFrame, max_distance: int = 2, tree_size: int = TREE_SIZE) -> DataFrame:
+    """:func:`near_duplicates` for :func:`fingerprints` that were made before, such as those of several crawls."""
+    if not 0 <= max_distance < bk_tree.BITS or tree_size < 1:
+        raise ConfigurationError("the distance must be from 0 to 63 bits, and a tree needs a node")
+    rows = stage(prints)
     with Scratch() as scratch:
         distinct = scratch.stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        trees = scratch.stage(_shard_trees(distinct, max_distance, tree_size))
+        trees = scratch.stage(_shard_trees(_cells(distinct, max_distance + 1, tree_size, scratch), tree_size))
         roots = connected_stars(_links(trees, max_distance)).toDF("fingerprint", "root")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         components = with_group_stats(rooted, "root", keys_like=roots, component_id=F.min("first_id"))
@@ -92,13 +101,47 @@ def _majority_bits(hashes: Ragged) -> np.ndarray:
     return np.packbits(2 * votes > hashes.lengths[:, None], axis=1).view(np.int64).ravel()
 
 
-def _shard_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
-    """The trees of each ``shard``; a crowded one is cut into several ``part``s of about ``tree_size`` at most."""
-    cuts = [bk_tree.BITS * number // (max_distance + 1) for number in range(max_distance + 2)]
-    shards = max(1, math.ceil(2 * distinct.count() / tree_size))
-    blocks = (F.shiftright(F.shiftleft("fingerprint", low), bk_tree.BITS - high + low) for low, high in pairwise(cuts))
-    keys = [number * shards + F.pmod(F.xxhash64(block), shards) for number, block in enumerate(blocks)]
-    filed = distinct.select(F.explode(F.array(*keys)).alias("shard"), "fingerprint")
+def _cells(distinct: DataFrame, blocks: int, tree_size: int, scratch: Scratch) -> DataFrame:
+    """Each ``fingerprint`` in several ``cell``s; two that differ in fewer than ``blocks`` bits share at least one.
+
+    A member searches half of its cell's trees on average, so a cell is divided once those outnumber the blocks,
+    unless the blocks would have too few values to thin it out. Each pass leaves fewer bits that differ.
+    """
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    is_crowded = (F.col("size") > 2 * blocks * tree_size) & (F.bit_count("varying") > blocks * math.log2(blocks))
+    all_bits = F.lit([sum(_SINGLE_BITS[number::blocks]) for number in range(blocks)]).cast("array<long>")
+    filed, settled = _filed(distinct.withColumns({"cell": F.lit(0), "masks": all_bits})), []
+    while True:
+        crowded = filed.groupBy("cell").agg(F.count("*").alias("size"), varying).where(is_crowded)
+        crowded = scratch.stage(crowded.select("cell", _dealt(F.col("varying"), blocks).alias("masks")))
+        if crowded.isEmpty():
+            return union_all([*settled, filed])
+        marked = scratch.stage(lookup(filed, crowded, "cell", row_key="fingerprint"))
+        settled.append(marked.where("masks IS NULL").drop("masks"))
+        filed = _filed(marked)
+
+
+def _filed(members: DataFrame) -> DataFrame:
+    """Each member in one new cell for each of its ``masks``, with those that agree with it under that mask."""
+    cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
+    return members.withColumn("mask", F.explode("masks")).select(cell, "fingerprint")
+
+
+def _dealt(bits: Column, blocks: int) -> Column:
+    """Masks that take the set bits in turn."""
+    each = F.filter(F.lit(_SINGLE_BITS), lambda bit: bit.bitwiseAND(bits) != 0)
+
+    def mask(number: Column) -> Column:
+        own = F.filter(each, lambda _, at: at % blocks == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda taken, bit: taken.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(blocks))), mask)
+
+
+def _shard_trees(cells: DataFrame, tree_size: int) -> DataFrame:
+    """The trees of each ``shard``; a large one is cut into several ``part``s of about ``tree_size`` at most."""
+    shards = max(1, math.ceil(2 * cells.count() / tree_size))
+    filed = cells.select(F.pmod("cell", F.lit(shards)).alias("shard"), "fingerprint")
     parts = with_group_stats(filed, "shard", size=F.count("*"))
     members = parts.groupBy("shard", F.pmod(F.hash("fingerprint"), F.ceil(F.col("size") / tree_size)).alias("part"))
 
@@ -108,7 +151,7 @@ def _shard_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> Data
         return *block.columns, nodes.holding(parents).as_lists()
 
     schema = "shard long, part long, nodes array<long>, parents array<int>"
-    return map_blocks(members.agg(F.collect_list("fingerprint").alias("nodes")), grow, schema, sized_by="nodes")
+    return map_blocks(members.agg(F.collect_set("fingerprint").alias("nodes")), grow, schema, sized_by="nodes")
 
 
 def _links(trees: DataFrame, max_distance: int) -> DataFrame:

@@ -5,7 +5,9 @@ import pytest
 import xxhash
 
 from strata.llm import bk_tree
-from strata.llm.simhash import keep_one_of_each, near_duplicates
+from strata.llm.simhash import _cells, keep_one_of_each, near_duplicates, with_components
+from strata.operators.frames import from_rows
+from strata.runtime.scratch import Scratch
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, lower_words_of, named, prose, stored_rows
 from tests.support import bag
 
@@ -18,7 +20,10 @@ def simhash(text):
 
 
 def by_brute_force(rows, max_distance):
-    prints = [(doc_id, simhash(text)) for doc_id, text in sorted(named(rows))]
+    return components_of([(doc_id, simhash(text)) for doc_id, text in sorted(named(rows))], max_distance)
+
+
+def components_of(prints, max_distance):
     components = {}
     for doc_id, start in prints:
         reached = [] if start in components else [start]
@@ -68,6 +73,36 @@ def test_chains_and_hot_groups_are_joined_across_many_small_trees(large, max_dis
     assert found_in(frame(large, rows), max_distance=max_distance, tree_size=8) == by_brute_force(rows, max_distance)
 
 
+def crowd(count):
+    """Made-up fingerprints that agree on 40 bits. Every other one is one to four bits from an earlier one."""
+    pick, prints = random.Random(2), []
+    free = [63, *pick.sample([bit for bit in range(63) if bit % 3 != 1], 23)]
+    for doc_id in range(count):
+        start, flips = (pick.choice(prints)[1], pick.randint(1, 4)) if doc_id % 2 else (0, pick.randint(8, 16))
+        prints.append((doc_id, start ^ sum(1 << bit for bit in pick.sample(free, flips))))
+    return prints
+
+
+def stored(session, prints):
+    signed = [(doc_id, (value + 2**63) % 2**64 - 2**63) for doc_id, value in prints]
+    return from_rows(session, signed, "doc_id long, fingerprint long")
+
+
+@pytest.mark.parametrize(("max_distance", "tree_size"), [(2, 16), (3, 2)])
+def test_dividing_crowded_cells_loses_no_link(spark, max_distance, tree_size):
+    prints = crowd(1200)
+    found = with_components(stored(spark, prints), max_distance, tree_size).collect()
+    assert bag((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == components_of(prints, max_distance)
+
+
+def test_no_cell_needs_more_than_a_few_trees_when_all_fingerprints_share_a_block(large):
+    with Scratch() as scratch:
+        cells = _cells(stored(large, crowd(3000)).select("fingerprint").distinct(), 3, 4, scratch)
+        sizes = [size for _, size in cells.groupBy("cell").count().collect()]
+    assert max(sizes) <= 6 * 4
+    assert sum(sizes) < 10 * 3000
+
+
 def test_one_row_of_each_component_stays(spark):
     gone = {None, 2, 3, 8, 2**63 - 1}
     expected = [row for row in dict.fromkeys(ODD_ROWS) if row[0] not in gone]
