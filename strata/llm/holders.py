@@ -32,11 +32,12 @@ INPUT_BYTES_PER_BUCKET = 8 << 20
 
 _QUESTIONS = """
     bucket long, buffer long, entries binary,
-    tags array<{tag}>, first_ids array<long>, shared array<boolean>, counts array<int>
+    tags array<{tag}>, first_ids array<long>, shared array<boolean>, counts array<int>, slots array<tinyint>
 """
-_ANSWERS = "bucket long, buffer long, entries binary, first_ids array<long>, hot array<boolean>"
+_ANSWERS = "bucket long, buffer long, entries binary, first_ids array<long>, lanes array<tinyint>"
 
 Entries = dict[str, np.ndarray]
+Lanes = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def bucket_count(texts: DataFrame) -> int:
@@ -53,14 +54,17 @@ def with_first_holders(
     conclude: Callable[[Entries], Columns],
     schema: str,
     buckets: int,
-    hot_above: float = np.inf,
+    lanes_of: Lanes | None = None,
     exact: bool = False,
 ) -> DataFrame:
     """What ``conclude`` makes of the texts' entries, once each knows who else has its hash.
 
     ``entries_of`` yields arrays of ``doc_id``, a 64-bit ``hash`` and any 32-bit or 64-bit integers. ``conclude``
     gets several such yields in a row, in which the hash has given way to ``first_id``, the smallest id that has
-    it, ``shared``, whether several ids do, and ``hot``, whether it occurs more than ``hot_above`` times.
+    it, and ``shared``, whether several ids do.
+
+    With ``lanes_of``, entries also need an 8-bit ``slot``. It gives way to the 8-bit ``lane`` that this function
+    makes of how often the hash occurs and of its least slot in its first holder, so equal hashes have equal lanes.
 
     The high half of a hash chooses the bucket. Unless the search is ``exact``, only the low half is sent as its
     tag, so up to one hash in 4,000 is taken for another, alike for all of their holders.
@@ -74,7 +78,7 @@ def with_first_holders(
     # Sorted, so that a retried task fills its buffers exactly as the lost one did.
     ordered = texts.sortWithinPartitions(*TEXT_KEY)
     questions = map_partitions(ordered, ask, _QUESTIONS.format(tag="long" if exact else "int"))
-    answers = map_groups(questions, ["bucket"], partial(_answers, hot_above=hot_above), _ANSWERS)
+    answers = map_groups(questions, ["bucket"], partial(_answers, lanes_of=lanes_of), _ANSWERS)
     return map_groups(answers, ["buffer"], lambda rows: conclude(_answered(rows)), schema)
 
 
@@ -84,9 +88,14 @@ def _questions(entries: pa.RecordBatch, buffer: int, buckets: int, tag: type) ->
     targets = ((hashes >> 32) % buckets).astype(np.int32)
     order = stable_order(targets)
     starts, counts = runs(targets[order])
-    asked = (hashes.astype(tag), *_holders(numbers, entries["doc_id"].to_numpy()), np.bincount(numbers))
-    lists = (Ragged(values[order], offsets_of(counts)).as_lists() for values in asked)
-    yield targets[order[starts]], np.full(len(starts), buffer), pa.nulls(len(starts)), *lists
+    doc_ids, nothing, for_lanes = entries["doc_id"].to_numpy(), pa.nulls(len(starts)), (None, None)
+    first_ids, shared = _holders(numbers, doc_ids)
+    if "slot" in entries.column_names:
+        for_lanes = np.bincount(numbers), _first_slots(numbers, doc_ids, first_ids, entries["slot"].to_numpy())
+        entries = entries.drop_columns("slot")
+    asked, offsets = (hashes.astype(tag), first_ids, shared, *for_lanes), offsets_of(counts)
+    lists = (nothing if values is None else Ragged(values[order], offsets).as_lists() for values in asked)
+    yield targets[order[starts]], np.full(len(starts), buffer), nothing, *lists
 
     first_places, _ = runs(np.maximum.accumulate(numbers))
     kept = pa.table(entries.drop_columns("hash")).append_column("bucket", [targets[numbers]])
@@ -96,17 +105,20 @@ def _questions(entries: pa.RecordBatch, buffer: int, buckets: int, tag: type) ->
     yield [-1 - buffer], [buffer], [packed.getvalue().to_pybytes()], *[[None]] * len(asked)
 
 
-def _answers(questions: pa.RecordBatch, hot_above: float) -> Columns:
-    """For each question, the first holder if there are several, and whether the hash is hot."""
+def _answers(questions: pa.RecordBatch, lanes_of: Lanes | None) -> Columns:
+    """For each question, the first holder if there are several, and the hash's lane."""
     if questions["entries"][0].is_valid:
         return *questions.columns[:3], [None], [None]
-    tags, doc_ids, known_shared, counts = (np.asarray(column.flatten()) for column in questions.columns[3:])
+    tags, doc_ids, known_shared, counts, slots = (np.asarray(column.flatten()) for column in questions.columns[3:])
     numbers, _ = pd.factorize(tags)
     first_ids, shared = _holders(numbers, doc_ids)
     shared[numbers[known_shared]] = True
-    answers = pa.array(first_ids[numbers], mask=~shared[numbers]), (np.bincount(numbers, counts) > hot_above)[numbers]
-    offsets = Ragged.of_lists(questions["tags"]).offsets
-    return *questions.columns[:3], *(pa.ListArray.from_arrays(offsets, values) for values in answers)
+    asked, lanes = Ragged.of_lists(questions["tags"]), pa.nulls(len(questions))
+    if lanes_of:
+        of_hashes = lanes_of(np.bincount(numbers, counts), _first_slots(numbers, doc_ids, first_ids, slots))
+        lanes = asked.holding(np.int8(of_hashes)[numbers]).as_lists()
+    holders = pa.ListArray.from_arrays(asked.offsets, pa.array(first_ids[numbers], mask=~shared[numbers]))
+    return *questions.columns[:3], holders, lanes
 
 
 def _answered(rows: pa.RecordBatch) -> Entries:
@@ -118,8 +130,10 @@ def _answered(rows: pa.RecordBatch) -> Entries:
     questions = np.zeros(len(table), np.int64)
     questions[asked[stable_order(targets[asked])]] = np.arange(len(asked))
     questions = questions[np.arange(len(table)) - since_first]
-    first_ids, hot = (rows[name].flatten().take(questions) for name in ("first_ids", "hot"))
-    found = {"first_id": first_ids.fill_null(pa.array(entries["doc_id"])), "shared": first_ids.is_valid(), "hot": hot}
+    first_ids = rows["first_ids"].flatten().take(questions)
+    found = {"first_id": first_ids.fill_null(pa.array(entries["doc_id"])), "shared": first_ids.is_valid()}
+    if len(lanes := rows["lanes"].flatten()):
+        found["lane"] = lanes.take(questions)
     return entries | {name: np.asarray(values) for name, values in found.items()}
 
 
@@ -130,3 +144,10 @@ def _holders(numbers: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.n
     shared = np.zeros(len(first_ids), bool)
     shared[numbers[doc_ids != first_ids[numbers]]] = True
     return first_ids, shared
+
+
+def _first_slots(numbers: np.ndarray, doc_ids: np.ndarray, first_ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """For each number from 0, the least slot that comes with it and with its smallest id."""
+    least, is_first = np.full(len(first_ids), slots.max()), doc_ids == first_ids[numbers]
+    np.minimum.at(least, numbers[is_first], slots[is_first])
+    return least

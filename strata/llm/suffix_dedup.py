@@ -6,6 +6,7 @@ equal windows have equal anchors.
 1. Each anchor learns the first document that has it. If no other one does, its windows cannot repeat.
 2. The other windows go to the shard of that document, so equal windows meet however the corpus is split.
    The windows of a shared passage have one first holder, and so travel as one *segment* of text.
+   A text that is copied often is divided into *lanes* with a shard each: the more copies, the narrower.
 3. Each shard's suffixes are sorted. Equal windows are then neighbours with a common prefix of ``length``.
 
 Hashes decide only where bytes go; whether they are equal is decided by the bytes themselves.
@@ -37,6 +38,10 @@ from strata.llm.tasks import Columns, blocks, buffered, map_blocks, map_partitio
 STRIDE_BYTES = 1 << 16
 BUFFER_BYTES = 16 << 20
 
+# A text's bytes are dealt to these slots in turn, so many at a time. A lane is a run of slots.
+SLOTS, SLOT_BYTES = 128, 128
+_NO_LANE = -1
+
 # UTF-8 has no byte above 0xF4, so with all bytes raised by one, 0 and 0xFF are free.
 _END, _SEPARATOR = 0, 0xFF
 _SPANS = "doc_id long, version int, start int, end int"
@@ -47,7 +52,7 @@ class Repeats:
     """What counts as a repeat, and how the search is divided; only ``length`` affects the result.
 
     memory: what the sort of one shard may use before it turns to disk.
-    shard_bytes: a shard takes no further first holder once it is this large.
+    shard_bytes: a shard takes no further lane once it is this large, and a lane is narrowed to about this size.
     hot_above: the windows of an anchor that occurs more often are dealt out one by one, by their own hashes.
     """
 
@@ -60,6 +65,11 @@ class Repeats:
         if not 2 <= self.length <= MAX_COMMON:
             raise ConfigurationError(f"the least length of a repeat must be from 2 to {MAX_COMMON} bytes")
 
+    def lanes(self, counts: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """For anchors that occur so often, and first in these slots, the slots at which their lanes begin."""
+        widths = 1 << np.log2(np.clip(self.shard_bytes / (counts * SLOT_BYTES), 1, SLOTS)).astype(np.int64)
+        return np.where(counts > self.hot_above, _NO_LANE, slots & -widths)
+
 
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes`` in UTF-8, the removed spans' ``starts`` and ``ends``, and what is ``kept``.
@@ -116,7 +126,7 @@ def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
         lambda anchors: _shared_spans(anchors, length),
         f"{_SPANS}, route long",
         bucket_count(texts),
-        repeats.hot_above,
+        repeats.lanes,
     )
     # Both joins take all columns of the same shuffle, so that Spark writes it only once.
     rows = rows.repartition("doc_id")
@@ -145,20 +155,23 @@ def _anchors(batch: pa.RecordBatch, length: int) -> Iterator[Entries]:
         starts, windows = runs(chosen)
         starts, windows = starts[chosen[starts] >= 0], windows[chosen[starts] >= 0]
         rows = texts.owner_of(first + starts)
+        places = np.int32(first + starts - texts.offsets[rows])
         yield {name: batch[name].to_numpy()[rows] for name in TEXT_KEY} | {
-            "start": np.int32(first + starts - texts.offsets[rows]),
+            "start": places,
+            "slot": np.int8(places // SLOT_BYTES % SLOTS),
             "windows": np.int32(windows),
             "hash": mix(hashes[chosen[starts]]),
         }
 
 
 def _shared_spans(anchors: Entries, length: int) -> Columns:
-    """The longest runs of windows whose anchors are shared and have one route: their first holder, or none if hot."""
-    columns = ("doc_id", "version", "start", "windows", "first_id", "hot")
-    doc_ids, versions, starts, windows, first_ids, hot = (anchors[name][anchors["shared"]] for name in columns)
-    opens = changes(doc_ids, versions, first_ids, hot, starts - offsets_of(windows)[:-1])
+    """The longest runs of windows with shared anchors and one route: their first holder's lane, or none if hot."""
+    columns = ("doc_id", "version", "start", "windows", "first_id", "lane")
+    doc_ids, versions, starts, windows, first_ids, lanes = (anchors[name][anchors["shared"]] for name in columns)
+    opens = changes(doc_ids, versions, first_ids, lanes, starts - offsets_of(windows)[:-1])
     ends = (starts + windows + length - 1)[np.roll(opens, -1)]
-    return doc_ids[opens], versions[opens], starts[opens], ends, pa.array(first_ids[opens], mask=hot[opens])
+    routes = pa.array(first_ids[opens] * SLOTS + lanes[opens], mask=lanes[opens] == _NO_LANE)
+    return doc_ids[opens], versions[opens], starts[opens], ends, routes
 
 
 def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:

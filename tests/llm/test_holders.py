@@ -19,19 +19,25 @@ def words_with_holders(docs, buckets):
     def entries_of(batch):
         words = word_hashes(Ragged.of_bytes(batch["text"]))
         places = np.arange(len(words.values)) - words.spread(words.offsets[:-1])
-        yield {"doc_id": words.spread(batch["doc_id"].to_numpy()), "place": places, "hash": words.values}
+        doc_ids = words.spread(batch["doc_id"].to_numpy())
+        yield {"doc_id": doc_ids, "place": places, "slot": np.int8(places % 100), "hash": words.values}
 
-    schema = "doc_id long, place long, first_id long, shared boolean, hot boolean"
+    def lanes_of(counts, slots):
+        return np.where(counts > HOT_ABOVE, -1, slots)
+
+    schema = "doc_id long, place long, first_id long, shared boolean, lane tinyint"
     texts = texts_of(docs, text_version())
-    return holders.with_first_holders(texts, entries_of, dict.values, schema, buckets, HOT_ABOVE)
+    return holders.with_first_holders(texts, entries_of, dict.values, schema, buckets, lanes_of)
 
 
 def by_brute_force(rows):
     words = [(doc_id, place, word) for doc_id, text in named(rows) for place, word in enumerate(words_of(text))]
-    ids, counts = defaultdict(set), Counter(word for *_, word in words)
-    for doc_id, _, word in words:
+    ids, slots, counts = defaultdict(set), defaultdict(list), Counter(word for *_, word in words)
+    for doc_id, place, word in words:
         ids[word].add(doc_id)
-    return bag((*place, min(ids[word]), len(ids[word]) > 1, counts[word] > HOT_ABOVE) for *place, word in words)
+        slots[word].append((doc_id, place % 100))
+    lanes = {word: -1 if count > HOT_ABOVE else min(slots[word])[1] for word, count in counts.items()}
+    return bag((*place, min(ids[word]), len(ids[word]) > 1, lanes[word]) for *place, word in words)
 
 
 @pytest.mark.parametrize(("partitions", "buckets"), [(1, 1), (7, 40)])
@@ -45,9 +51,10 @@ def test_answers_still_meet_their_questions_when_shuffle_output_is_lost(large):
 
 
 def test_a_hash_that_all_documents_have_is_asked_about_once_per_buffer():
-    entries = pa.record_batch({"doc_id": np.arange(10_000), "hash": np.full(10_000, 7, np.uint64)})
+    slots = np.int8((np.arange(10_000) + 5) % 9)
+    entries = pa.record_batch({"doc_id": np.arange(10_000), "slot": slots, "hash": np.full(10_000, 7, np.uint64)})
     questions, _ = holders._questions(entries, buffer=0, buckets=9, tag=np.int32)
-    assert [lists.to_pylist() for lists in questions[3:]] == [[[7]], [[0]], [[True]], [[10_000]]]
+    assert [lists.to_pylist() for lists in questions[3:]] == [[[7]], [[0]], [[True]], [[10_000]], [[5]]]
 
 
 @pytest.mark.parametrize("exact", [False, True])

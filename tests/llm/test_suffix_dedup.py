@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from strata.llm.spill import Memory
-from strata.llm.suffix_dedup import Repeats, find_repeats, remove_repeats
+from strata.llm.suffix_dedup import SLOT_BYTES, SLOTS, Repeats, find_repeats, remove_repeats
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, named, prose, stored_rows
 from tests.support import bag, losing_shuffle_output, plan_of, session_with
 
@@ -47,6 +48,22 @@ def test_a_partition_is_cut_into_shards_only_between_routes(spark):
     assert_exact(session_with(spark, {"spark.sql.shuffle.partitions": "1"}), rows, Repeats(shard_bytes=1))
 
 
+@pytest.mark.parametrize("copies", [2, 128, 129, 1000, 16_000])
+def test_a_lane_is_as_wide_as_a_shard_can_take_from_all_copies(copies):
+    repeats = Repeats()
+    widest = np.bincount(repeats.lanes(np.full(SLOTS, copies), np.arange(SLOTS, dtype=np.int8))).max()
+    assert copies * widest * SLOT_BYTES <= repeats.shard_bytes
+    assert widest == SLOTS or 2 * copies * widest * SLOT_BYTES > repeats.shard_bytes
+
+
+def test_near_copies_that_are_spread_over_lanes_equal_brute_force(large):
+    pick, text, rows = random.Random(3), prose(3, 3000), []
+    for doc_id in [2**63 - 1, -(2**63), *pick.sample(range(1000), 32)]:
+        at = pick.randrange(len(text))
+        rows.append((doc_id, prose(doc_id, pick.randrange(60)) + text[:at] + text[at + pick.randrange(900) :]))
+    assert_exact(large, rows, Repeats(shard_bytes=32 * 4 * SLOT_BYTES))
+
+
 def test_long_periodic_texts_equal_brute_force(spark):
     rows = [(1, "again " * 100_000), (2, "x" + "again " * 50_000), (3, "a" * 9000), (4, "b" + "a" * 8000 + "c")]
     assert_exact(spark, rows, Repeats())
