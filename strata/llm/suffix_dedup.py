@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConfigurationError
-from strata.llm.arrays import Ragged, changes, merge_intervals, offsets_of, ranges, runs
+from strata.llm.arrays import Ragged, changes, merge_intervals, offsets_of, ranges, runs, stable_order
 from strata.llm.corpus import TEXT_KEY, boxed, text_version, texts_of, unboxed, whole_text
 from strata.llm.expressions import let
 from strata.llm.hashing import SubstringHashes, mix
@@ -201,7 +201,10 @@ def _segments(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _windows(segments: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the segments as a segment of its own, routed by its hash."""
+    """Each window of the segments as a segment of its own, routed by its hash.
+
+    Where a window overlaps itself, as in a ruled line, it is sent once, and its span covers the whole run.
+    """
     texts = Ragged.of_bytes(segments["segment"])
     for first in range(0, len(texts.values) - length + 1, STRIDE_BYTES):
         data = texts.values[first : first + STRIDE_BYTES + length - 1]
@@ -211,8 +214,18 @@ def _windows(segments: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         starts = segments["start"].to_numpy()[rows] + first + places - texts.offsets[rows]
         windows = Ragged(sliding_window_view(data, length)[places].ravel(), np.arange(len(places) + 1) * length)
         routes = SubstringHashes(data).of(places, places + length).view(np.int64)
-        cut_out = {"start": starts, "end": starts + length, "segment": windows.as_binary(), "route": routes}
-        yield pa.record_batch({name: segments[name].take(rows) for name in TEXT_KEY} | cut_out)
+        ends = _run_ends(windows.as_binary().dictionary_encode().indices.to_numpy(), rows, starts, length)
+        cut_out = {"start": starts, "end": ends, "segment": windows.as_binary(), "route": routes}
+        yield pa.record_batch({name: segments[name].take(rows) for name in TEXT_KEY} | cut_out).filter(ends > 0)
+
+
+def _run_ends(numbers: np.ndarray, rows: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For the first of equally numbered windows that touch within a row, where the last one ends; 0 for the others."""
+    order, ends = stable_order(numbers), np.zeros_like(starts)
+    opens = changes(numbers[order], rows[order])
+    opens[1:] |= np.diff(starts[order]) > length
+    ends[order[opens]] = starts[order[np.roll(opens, -1)]] + length
+    return ends
 
 
 def _settle_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
@@ -251,7 +264,7 @@ class _Shard:
         self._repeats, self._windows = repeats, 0
         self._text = Spool(np.uint8, repeats.memory)
         self._segments = [Spool(np.int64, repeats.memory) for _ in ("offset", "doc_id")]
-        self._spans = [Spool(np.int64, repeats.memory) for _ in ("first window", "offset", *TEXT_KEY, "start")]
+        self._spans = [Spool(np.int64, repeats.memory) for _ in ("first window", "offset", "reach", *TEXT_KEY, "start")]
 
     @property
     def size(self) -> int:
@@ -264,7 +277,8 @@ class _Shard:
         offsets, doc_ids = self._text.size + offsets_of(segments.lengths + 1)[:-1], np.empty(len(segments), np.int64)
         doc_ids[numbers] = spans["doc_id"]
         windows = self._windows + offsets_of(segments.lengths[numbers] - self._repeats.length + 1)
-        columns = (offsets, doc_ids, windows[:-1], offsets[numbers], *spans.columns[:3])
+        reaches = np.subtract(spans["end"], spans["start"]) - np.diff(windows) + 1
+        columns = (offsets, doc_ids, windows[:-1], offsets[numbers], reaches, *spans.columns[:3])
         for spool, values in zip(self._segments + self._spans, columns, strict=True):
             spool.append(values)
         self._text.append(np.insert(segments.values + 1, segments.offsets[1:], _SEPARATOR))
@@ -273,14 +287,14 @@ class _Shard:
     def repeated_spans(self) -> Iterator[Columns]:
         self._text.append([_END])
         repeated = _repeated_windows(self._text.finish(), *map(Spool.finish, self._segments), self._repeats)
-        first_windows, offsets, doc_ids, versions, starts = map(Spool.finish, self._spans)
+        first_windows, offsets, reaches, doc_ids, versions, starts = map(Spool.finish, self._spans)
         for part in self._repeats.memory.chunks(self._windows):
             windows = np.arange(part.start, part.stop)
             spans = np.searchsorted(first_windows, windows, "right") - 1
             steps = windows - first_windows[spans]
             is_repeated = repeated[offsets[spans] + steps]
             spans, start = spans[is_repeated], (starts[spans] + steps)[is_repeated]
-            yield _chained(doc_ids[spans], versions[spans], start, start + self._repeats.length)
+            yield _chained(doc_ids[spans], versions[spans], start, start + reaches[spans])
 
 
 def _repeated_windows(text: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, repeats: Repeats) -> np.ndarray:

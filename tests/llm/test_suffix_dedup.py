@@ -2,10 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm.spill import Memory
-from strata.llm.suffix_dedup import SLOT_BYTES, SLOTS, Repeats, find_repeats, remove_repeats
+from strata.llm.suffix_dedup import SLOT_BYTES, SLOTS, Repeats, _windows, find_repeats, remove_repeats
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, frame, named, prose, stored_rows
 from tests.support import bag, losing_shuffle_output, plan_of, session_with
 
@@ -69,6 +70,23 @@ def test_long_periodic_texts_equal_brute_force(spark):
     assert_exact(spark, rows, Repeats())
 
 
+def test_a_hot_window_that_overlaps_itself_is_sent_once():
+    hot = pa.record_batch({"doc_id": [1], "version": [0], "start": [7], "segment": [b"=-" * 20_000]})
+    sent = pa.concat_batches(list(_windows(hot, 50))).to_pydict()
+    assert (sent["start"], sent["end"], sent["segment"]) == ([7, 8], [40_007, 40_006], [b"=-" * 25, b"-=" * 25])
+
+
+def test_runs_of_hot_windows_lose_only_the_phases_that_came_before(large):
+    pick = random.Random(4)
+
+    def run():
+        period = "".join(pick.choices("abc", k=pick.choice([1, 2, 3, 5, 8, 9])))
+        return (period * 40)[: pick.choice([8, 8, 9, 10, 17, 39])]
+
+    rows = [(doc_id // 2, "|".join(run() for _ in range(3))) for doc_id in range(300)]
+    assert_exact(large, rows, Repeats(length=8, hot_above=0))
+
+
 def test_lost_shuffle_output_is_made_again_with_the_same_result(large):
     with losing_shuffle_output(large):
         assert_exact(large, ODD_ROWS, Repeats())
