@@ -3,7 +3,8 @@
 1. Each text's word shingles are summarised by compact windows, under each of several hash functions.
 2. Windows whose min-hash another document has too are joined across the functions. Passages on
    which enough functions agree are candidates.
-3. Candidates are verified shingle by shingle against the candidates of all earlier documents at once.
+3. Texts with a candidate are looked up whole, shingle by shingle, in all earlier such texts at once.
+   Stretches of every length are then verified by their Jaccard similarity.
 
 No step forms pairs of documents, so a passage that millions of them share costs no more per copy than any other.
 
@@ -12,9 +13,9 @@ Rows without ``doc_id`` are left out, other columns never clash, and no document
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConfigurationError
-from strata.llm.arrays import Ragged, changes, merge_intervals, offsets_of, ranges, stable_order
+from strata.llm.arrays import Ragged, changes, merge_intervals, offsets_of, ranges, runs, stable_order
 from strata.llm.compact_windows import Windows, compact_windows, overlaps
 from strata.llm.corpus import TEXT_KEY, WORD, boxed, text_version, texts_of, unboxed, whole_text
 from strata.llm.expressions import let
@@ -34,9 +35,10 @@ from strata.llm.tasks import Columns, blocks
 # A place among many texts is a text's number above a position of this many bits.
 _TEXT_BITS = 32
 
-_CANDIDATES = "doc_id long, version int, start int, stop int"
+_CANDIDATES = "doc_id long, version int"
 _FOUND = """
-    doc_id long, source_doc_id long, first_word int, end_word int, n_shingles long, similarity double, version int
+    doc_id long, source_doc_id long, first_word int, end_word int, n_shingles long, similarity double, version int,
+    copied array<struct<first_word: int, end_word: int>>
 """
 
 
@@ -45,7 +47,8 @@ class Passages:
     """Passages of ``min_words`` or more, alike if their shingles have a Jaccard ``similarity`` this high.
 
     A candidate needs the same min-hash under ``agreeing`` of the ``hashes`` functions. By default an exact
-    repeat is always a candidate, and one of the least length and similarity 998 times in 1000.
+    repeat is always a candidate, and one of the least length and similarity 998 times in 1000. A longer one
+    is found if any part of it is a candidate.
     """
 
     min_words: int = 50
@@ -64,19 +67,18 @@ class Passages:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
-    @property
-    def min_shared(self) -> int:
-        """The shingles that two passages of the least length have in common if they are alike."""
-        return math.ceil(round(2 * self.min_shingles * self.similarity / (1 + self.similarity), 9))
-
 
 def find_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """One row for each repeated passage and each earlier document that it comes from.
 
     A passage of ``doc_id`` and ``version`` runs from word ``first_word`` (from 0) up to ``end_word``. It is a
-    maximal union of stretches of the least length, each of which shares with the candidates of smaller ids as
-    many shingles as two alike passages do. So it may be pieced together from several. ``similarity`` is the
-    share of all its shingles that those have, and ``source_doc_id`` is the first holder of ``n_shingles``.
+    maximal union of stretches of ``min_words`` or more that begin and end with a shingle seen in a smaller id
+    and are alike, over their whole length, to what was seen. So it may be pieced together from several texts,
+    of those that have a candidate. Unseen words count as replacing as many others, unless one first holder
+    has the shingles on both sides and fewer words between them.
+
+    ``similarity`` is the share of all its shingles that were seen, and ``source_doc_id`` is the first holder
+    of ``n_shingles``. ``copied`` has the spans of their words, with any edits shorter than a shingle.
     Listed are the largest source, the smallest id in a tie, and all others with half the least length or more.
 
     A-Z and the kind of white space do not matter. The first holder of a passage gets no row, and neither do
@@ -84,16 +86,19 @@ def find_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame
     """
     texts = texts_of(docs, text_version())
     buckets = bucket_count(texts)
-    windows, shingles = partial(_windows, passages=passages), partial(_candidate_shingles, passages=passages)
+    windows, shingles = partial(_windows, passages=passages), partial(_placed_shingles, passages=passages)
     candidates = with_first_holders(texts, windows, partial(_candidates, passages=passages), _CANDIDATES, buckets)
-    spans = candidates.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    suspects, verify = texts.join(spans, TEXT_KEY), partial(_verified, passages=passages)
-    return with_first_holders(suspects, shingles, verify, _FOUND, buckets, exact=True).distinct()
+    suspects, verify = texts.join(candidates, TEXT_KEY, "semi"), partial(_verified, passages=passages)
+    return with_first_holders(suspects, shingles, verify, _FOUND, buckets, _source_places, exact=True).distinct()
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents without the words, and the white space after them, that :func:`find_passages` has ``found``."""
-    spans = found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
+    """The documents without the words, and the white space after them, that :func:`find_passages` has ``found``.
+
+    New text within a passage stays if it is as long as a shingle, since no earlier document would preserve it.
+    """
+    copied = found.select(*TEXT_KEY, F.explode("copied").alias("span"))
+    spans = copied.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
     def kept(words: Column) -> Column:
         starts, stops = F.array_prepend("spans.end_word", 0), F.array_append("spans.first_word", F.size(words))
@@ -126,47 +131,86 @@ def _windows(batch: pa.RecordBatch, passages: Passages) -> Iterator[Entries]:
 
 
 def _candidates(windows: Entries, passages: Passages) -> Columns:
-    """Maximal runs of shingles in passages that lie in shared windows of enough functions."""
+    """The texts with a passage that lies in shared windows of enough functions."""
     opens, shared = changes(windows["doc_id"], windows["version"]), windows["shared"]
     texts, before = np.cumsum(opens) - 1, offsets_of(windows["in_window"])[:-1]
     starts = (texts << _TEXT_BITS | (before - before[opens][texts]) % windows["in_text"])[shared]
-    starts, stops = overlaps(starts, starts + windows["in_window"][shared], passages.agreeing)
-    starts, stops = merge_intervals(starts, stops + passages.min_shingles - 1)
-    return *(windows[name][opens][starts >> _TEXT_BITS] for name in TEXT_KEY), np.int32(starts), np.int32(stops)
+    starts, _ = overlaps(starts, starts + windows["in_window"][shared], passages.agreeing)
+    return [windows[name][opens][np.unique(starts >> _TEXT_BITS)] for name in TEXT_KEY]
 
 
-def _candidate_shingles(batch: pa.RecordBatch, passages: Passages) -> Iterator[Entries]:
+def _placed_shingles(batch: pa.RecordBatch, passages: Passages) -> Iterator[Entries]:
     for block in blocks([batch]):
-        shingles, (starts, stops) = _shingles(block, passages), map(np.asarray, block["spans"].flatten().flatten())
-        words = ranges(starts, stops - starts)
-        rows = words.spread(np.repeat(np.arange(len(block)), block["spans"].value_lengths()))
-        placed = {"word": np.int32(words.values), "hash": shingles.values[shingles.offsets[rows] + words.values]}
-        yield {name: block[name].to_numpy()[rows] for name in TEXT_KEY} | placed
+        shingles = _shingles(block, passages)
+        words = np.int32(np.arange(len(shingles.values)) - shingles.spread(shingles.offsets[:-1]))
+        placed = {"word": words, "slot": words.astype(np.int8), "hash": shingles.values}
+        yield {name: shingles.spread(block[name].to_numpy()) for name in TEXT_KEY} | placed
+
+
+def _source_places(counts: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """A repeated shingle's lane is its place in its first holder, modulo 256. The zeros of the others compress."""
+    return np.where(counts > 1, slots, 0)
 
 
 def _verified(shingles: Entries, passages: Passages) -> Columns:
-    """Passages are the unions of stretches in which enough shingles have an earlier holder."""
+    """The passages among the shingles that have an earlier holder, source by source."""
     seen = {name: values[shingles["first_id"] < shingles["doc_id"]] for name, values in shingles.items()}
     opens = changes(seen["doc_id"], seen["version"]) | (seen["word"] <= np.roll(seen["word"], 1))
     places = np.cumsum(opens) << _TEXT_BITS | seen["word"]
-    lasts = places[passages.min_shared - 1 :]
-    dense = np.flatnonzero(lasts - places[: len(lasts)] < passages.min_shingles)
-    starts, ends = merge_intervals(places[dense], lasts[dense] + passages.shingle_words)
-    starts, ends = np.stack([starts, ends])[:, ends - starts >= passages.min_words]
+    starts, ends = _alike_stretches(places, _unshared_before(seen), passages)
 
     lengths, firsts = ends - starts - passages.shingle_words + 1, np.searchsorted(places, starts)
     members = ranges(firsts, np.searchsorted(places, starts + lengths) - firsts)
-    similarities = members.lengths / lengths
-    found, sources, counts = _main_sources(members.holding(seen["first_id"][members.values]), passages.min_shingles / 2)
+    shares = members.lengths / lengths
+    holders = members.holding(seen["first_id"][members.values])
+    found, sources, counts, copied = _sources(holders, places[members.values], passages)
     doc_ids, versions = (seen[name][firsts[found]] for name in TEXT_KEY)
-    return doc_ids, sources, np.int32(starts[found]), np.int32(ends[found]), counts, similarities[found], versions
+    return doc_ids, sources, np.int32(starts[found]), np.int32(ends[found]), counts, shares[found], versions, copied
+
 
+def _unshared_before(seen: Entries) -> np.ndarray:
+    """How many shingles lie between each seen one and the one before, in the text and in its source together."""
+    in_text = np.int64(seen["word"] - np.roll(seen["word"], 1) - 1)
+    # Wrapping around can only shorten a distance, so it loses no passage.
+    in_source = (seen["lane"] - np.roll(seen["lane"], 1) - 1).astype(np.uint8)
+    return in_text + np.where(changes(seen["first_id"]), in_text, np.minimum(in_text, in_source))
 
-def _main_sources(holders: Ragged, enough: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, ids and counts of each row's most frequent id, and of the others that it has ``enough`` times."""
-    pairs = pa.table({"row": holders.owners, "id": holders.values}).group_by(["row", "id"], use_threads=False)
-    counted = pairs.aggregate([([], "count_all")])
-    rows, ids, counts = (counted[name].to_numpy() for name in ("row", "id", "count_all"))
+
+def _alike_stretches(places: np.ndarray, unshared: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all stretches from one of the ``places`` to another that are long and similar enough, united.
+
+    A similarity of p / q is reached if q - p for each shared shingle makes up for p for each unshared one.
+    So the longest stretch from a place ends where the running balance is, for the last time, no lower than before it.
+    """
+    cost, whole = Fraction(passages.similarity).limit_denominator().as_integer_ratio()
+    gain = whole - cost
+    # Passing into the next text costs more than all shingles gain.
+    balances = np.cumsum(gain - np.where(changes(places >> _TEXT_BITS), gain * len(places) + 1, cost * unshared))
+    best_ahead = np.maximum.accumulate(balances[::-1])[::-1]
+    ends = places[np.searchsorted(-best_ahead, gain - balances, "right") - 1] + passages.shingle_words
+    long_enough = ends - places >= passages.min_words
+    return merge_intervals(places[long_enough], ends[long_enough])
+
+
+def _sources(holders: Ragged, places: np.ndarray, passages: Passages) -> Columns:
+    """For each passage and source: the passage's number, the id, how many shingles it holds, and their words."""
+    rows, ids, width = holders.owners, holders.values, passages.shingle_words
+    apart = changes(rows) | (places - np.roll(places, 1) >= 2 * width)
+    ends = np.where(np.roll(apart, -1), places + width, np.roll(places, -1))
+    firsts, counts = runs(np.cumsum(apart | changes(ids)))
+    listed = _main_sources(holders, passages.min_shingles / 2)[firsts]
+    order = np.lexsort([listed, rows[firsts]])
+    firsts, counts, listed = firsts[order], counts[order], listed[order]
+    groups = np.flatnonzero(changes(rows[firsts], listed))
+    pieces = Ragged(counts * (listed == ids[firsts]), np.append(groups, len(firsts)))
+    bounds = np.int32(places[firsts]), np.int32(ends[firsts + counts - 1])
+    spans = pa.StructArray.from_arrays(bounds, ["first_word", "end_word"])
+    return rows[firsts[groups]], listed[groups], pieces.sums(), pieces.holding(spans).as_lists()
+
+
+def _main_sources(holders: Ragged, enough: float) -> np.ndarray:
+    """Each id that its row has ``enough`` times, and the row's most frequent id in place of the others."""
+    pairs = np.stack([holders.owners, holders.values])
+    (rows, ids), numbers, counts = np.unique(pairs, axis=1, return_inverse=True, return_counts=True)
     order = np.lexsort([ids, -counts, rows])
-    listed = order[changes(rows[order]) | (counts[order] >= enough)]
-    return rows[listed], ids[listed], counts[listed]
+    return np.where(counts >= enough, ids, ids[order[changes(rows[order])]][rows])[numbers]

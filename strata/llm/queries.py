@@ -44,7 +44,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 50 or more words that nearly repeat earlier documents, and where they come from."""
-    return passage_dedup.find_passages(read_table(spark, data_dir, "documents")).drop("version")
+    return passage_dedup.find_passages(read_table(spark, data_dir, "documents")).drop("version", "copied")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,6 @@
+from itertools import accumulate, pairwise, product
+from operator import or_
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -22,6 +25,48 @@ def among_others(doc_id, passage):
     return doc_id, f"{prose(doc_id, 29)} {doc_id} {passage} {doc_id} {prose(-doc_id - 0.5, 30)}"
 
 
+def shingles_of(words):
+    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+
+def alike_words(text, source):
+    """The words in stretches with shared ends whose Jaccard similarity to any stretch of the source is 0.8 or more."""
+    ours, theirs = (shingles_of(lower_words_of(one)) for one in (text, source))
+    bits, shared = {shingle: 1 << at for at, shingle in enumerate({*ours, *theirs})}, set(ours) & set(theirs)
+
+    def stretches(shingles, least):
+        for start in (at for at, shingle in enumerate(shingles) if shingle in shared):
+            for last, held in enumerate(accumulate(map(bits.get, shingles[start:]), or_), start):
+                if shingles[last] in shared and last - start + 1 >= least:
+                    yield range(start, last + 5), held
+
+    partners, alike = [held for _, held in stretches(theirs, 1)], set()
+    for words, held in stretches(ours, 46):
+        if any(5 * (held & other).bit_count() >= 4 * (held | other).bit_count() for other in partners):
+            alike.update(words)
+    return alike
+
+
+def words_alike_to_earlier_rows(rows):
+    """Ids and words of the stretches, of any length from 50 words, that are alike to what all rows before have."""
+    holders, alike = {}, set()
+    for doc_id, text in rows:
+        shingles = list(enumerate(shingles_of(lower_words_of(text))))
+        seen, unshared = [(at, *holders[shingle]) for at, shingle in shingles if shingle in holders], [0]
+        for (at, holder, there), (next_at, next_holder, next_there) in pairwise(seen):
+            gap = next_at - at - 1
+            unshared.append(gap + (min(gap, (next_there - there - 1) % 256) if holder == next_holder else gap))
+        places, unshared = np.array([at for at, _, _ in seen]), np.cumsum(unshared)
+        for first, start in enumerate(places):
+            similar = np.arange(1, len(seen) - first + 1) >= 4 * (unshared[first:] - unshared[first])
+            if (end := places[first:][similar].max() + 5) - start >= 50:
+                alike.add((doc_id, start, end))
+        for at, shingle in shingles:
+            holders.setdefault(shingle, (doc_id, at))
+    longest = {(doc_id, end): start for doc_id, start, end in sorted(alike, reverse=True)}
+    return {(doc_id, word) for (doc_id, end), start in longest.items() for word in range(start, end)}
+
+
 @settings(deadline=None, max_examples=100, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=14), min_size=1, max_size=3), st.integers(1, 6))
 def test_every_long_passage_is_in_one_window_which_has_its_min_hash(rows, least):
@@ -62,6 +107,35 @@ def test_exact_and_edited_passages_are_found_and_short_or_loose_ones_are_not(ses
     assert found == {(21, 20, 30, 130): 1, (22, 20, 30, 130): pytest.approx(91 / 96), (23, 20, 30, 80): 1}
 
 
+def test_edits_of_several_words_agree_with_a_comparison_of_all_stretches(spark):
+    edits = [(2, 2), (3, 3), (0, 2), (0, 3), (1, 3), (0, 12), (12, 12)]
+    rows, expected = [], set()
+    for number, (length, (dropped, added), alone) in enumerate(product(range(60, 101, 10), edits, [True, False])):
+        words, at = words_of(prose(f"source {number}", length)), length // 2 - 1
+        edited = [*words[:at], *words_of(prose(f"edit {number}", added)), *words[at + dropped :]]
+        pair = [(2 * number, " ".join(words)), (2 * number + 1, " ".join(edited))]
+        source, copy = pair if alone else [among_others(*row) for row in pair]
+        rows += [source, copy]
+        expected |= {(copy[0], source[0], word) for word in alike_words(copy[1], source[1])}
+    found = find_passages(frame(spark, rows)).collect()
+    assert expected and {(*row[:2], word) for row in found for word in range(*row[2:4])} == expected
+
+
+def test_a_long_passage_reaches_across_a_long_gap_whose_words_are_not_removed(spark):
+    head, tail, new = prose("head", 900), prose("tail", 8), prose("new", 90)
+    source = (1, f"{head} {prose('old', 90)} {tail}")
+    docs = frame(spark, [source, (2, f"{head} {new} {tail}")])
+    found = find_passages(docs)
+    assert bag(found.select(COLUMNS)) == bag([(2, 1, 0, 998)])
+    assert bag(remove_passages(docs, found)) == bag(frame(spark, [source, (2, f"{new} ")]))
+
+
+def test_short_edits_are_removed_with_their_passage(spark):
+    words = words_of(PASSAGE)
+    docs = frame(spark, [(1, PASSAGE), (2, " ".join([*words[:49], "two", "edits", *words[51:]]))])
+    assert bag(remove_passages(docs, find_passages(docs))) == bag(frame(spark, [(1, PASSAGE), (2, "")]))
+
+
 def test_a_passage_names_all_its_large_sources(spark):
     rows = [(1, prose(1, 60)), (2, prose(2, 60)), (3, f"{prose(1, 60)} {prose(2, 60)}")]
     assert bag(find_passages(frame(spark, rows)).select(COLUMNS)) == bag([(3, 1, 0, 120), (3, 2, 0, 120)])
@@ -93,8 +167,10 @@ def test_usual_rows_agree_with_a_search_of_all_shingles(spark, exports):
     found = find_passages(frame(spark, rows)).collect()
     marked = {(row.doc_id, word) for row in found for word in range(row.first_word, row.end_word)}
     assert min(row.similarity for row in found) >= 0.8
-    assert exact and exact <= marked <= exact | near
-    assert len(marked) > 0.9 * len(exact | near)
+    alike = words_alike_to_earlier_rows(rows)
+    assert exact and exact <= marked <= alike
+    assert len(marked & (exact | near)) > 0.9 * len(exact | near)
+    assert len(marked) > 0.9 * len(alike)
 
 
 def test_removal_cuts_the_later_copies_only(spark):
