@@ -79,7 +79,8 @@ def find_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame
 
     ``similarity`` is the share of all its shingles that were seen, and ``source_doc_id`` is the first holder
     of ``n_shingles``. ``copied`` has the spans of their words, with any edits shorter than a shingle.
-    Listed are the largest source, the smallest id in a tie, and all others with half the least length or more.
+    Every first holder is listed, so a passage has at most as many rows as shingles. They all have the same
+    ``similarity``, which describes the passage and not the pair of documents.
 
     A-Z and the kind of white space do not matter. The first holder of a passage gets no row, and neither do
     empty, null or short texts. Repeats within one id don't count, and repeated rows are reported once.
@@ -198,19 +199,10 @@ def _sources(holders: Ragged, places: np.ndarray, passages: Passages) -> Columns
     apart = changes(rows) | (places - np.roll(places, 1) >= 2 * width)
     ends = np.where(np.roll(apart, -1), places + width, np.roll(places, -1))
     firsts, counts = runs(np.cumsum(apart | changes(ids)))
-    listed = _main_sources(holders, passages.min_shingles / 2)[firsts]
-    order = np.lexsort([listed, rows[firsts]])
-    firsts, counts, listed = firsts[order], counts[order], listed[order]
-    groups = np.flatnonzero(changes(rows[firsts], listed))
-    pieces = Ragged(counts * (listed == ids[firsts]), np.append(groups, len(firsts)))
+    order = np.lexsort([ids[firsts], rows[firsts]])
+    firsts, counts = firsts[order], counts[order]
+    groups = np.flatnonzero(changes(rows[firsts], ids[firsts]))
+    pieces = Ragged(counts, np.append(groups, len(firsts)))
     bounds = np.int32(places[firsts]), np.int32(ends[firsts + counts - 1])
     spans = pa.StructArray.from_arrays(bounds, ["first_word", "end_word"])
-    return rows[firsts[groups]], listed[groups], pieces.sums(), pieces.holding(spans).as_lists()
-
-
-def _main_sources(holders: Ragged, enough: float) -> np.ndarray:
-    """Each id that its row has ``enough`` times, and the row's most frequent id in place of the others."""
-    pairs = np.stack([holders.owners, holders.values])
-    (rows, ids), numbers, counts = np.unique(pairs, axis=1, return_inverse=True, return_counts=True)
-    order = np.lexsort([ids, -counts, rows])
-    return np.where(counts >= enough, ids, ids[order[changes(rows[order])]][rows])[numbers]
+    return rows[firsts[groups]], ids[firsts[groups]], pieces.sums(), pieces.holding(spans).as_lists()

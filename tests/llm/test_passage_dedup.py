@@ -141,6 +141,19 @@ def test_a_passage_names_all_its_large_sources(spark):
     assert bag(find_passages(frame(spark, rows)).select(COLUMNS)) == bag([(3, 1, 0, 120), (3, 2, 0, 120)])
 
 
+def test_a_copy_of_an_edited_copy_names_the_editor_too(spark):
+    words = words_of(PASSAGE)[:60]
+    edited = " ".join("edited" if at in (20, 40) else word for at, word in enumerate(words))
+    found = find_passages(frame(spark, [(1, " ".join(words)), (2, edited), (3, edited)]))
+    assert bag(found.select(*COLUMNS, "n_shingles")) == bag([(3, 1, 0, 60, 46), (3, 2, 0, 60, 10)])
+
+
+def test_the_first_holder_of_a_single_shingle_is_named(spark):
+    found = find_passages(frame(spark, [(1, PASSAGE), (2, f"{PASSAGE} more"), (3, f"{PASSAGE} more")]))
+    expected = [(2, 1, 0, 100, 96), (3, 1, 0, 101, 96), (3, 2, 0, 101, 1)]
+    assert bag(found.select(*COLUMNS, "n_shingles")) == bag(expected)
+
+
 def test_a_passage_in_most_documents_gives_one_row_per_copy(large):
     found = find_passages(frame(large, [among_others(doc_id, PASSAGE) for doc_id in range(1, 301)]))
     assert bag(found.select(COLUMNS)) == bag((doc_id, 1, 30, 130) for doc_id in range(2, 301))
