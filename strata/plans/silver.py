@@ -155,6 +155,8 @@ def _snapshot_fact(lake: Lake, fact: Fact, load_time: datetime) -> LoadReport:
             close_missing_at=load_time if fact.close_deleted else None,
             unique=entry.unique,
             marks={**new.marks, **load_marks(load_time, SNAPSHOT, reason)},
+            is_stored=True,
+            min_buckets=bronze.version().buckets_by(as_names(entry.key)),
         )
 
     return write_once(history, fact.name, load_time, write)
@@ -168,7 +170,7 @@ def _snapshot_selection(lake: Lake, selection: Selection, load_time: datetime) -
         with Scratch() as scratch:
             rows = scratch.stage(selection.rows(lake))
             lake.set_aside(selection.name).replace(rows.where(F.isnull(time)))
-            return snapshot(history, rows, selection.key, time, close_missing_at=now, marks=marks)
+            return snapshot(history, rows, selection.key, time, close_missing_at=now, marks=marks, is_stored=True)
 
     return write_once(history, selection.name, load_time, write)
 
