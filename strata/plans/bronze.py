@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import as_wall_time, naive_utc
 from strata.lake.layout import Lake
+from strata.lake.parts import buckets_for
 from strata.lake.statements import MergeResult, merge_into
 from strata.lake.table import Table
 from strata.lake.versions import Version
 from strata.operators.frames import as_names
 from strata.operators.merge import corrections
 from strata.plans.entries import SHOP_ENTRIES, Entry
-from strata.plans.extract import AUDIT_COLUMNS, extract_all, extract_changed, extract_children
+from strata.plans.extract import AUDIT_COLUMNS, borrowed, extract_all, extract_changed, extract_children
 from strata.plans.runs import MERGE, REBUILD, LoadReport, last_load_time, load_marks, write_once
 from strata.runtime.scratch import Scratch
-from strata.runtime.session import run_together
+from strata.runtime.session import MIN_FILE_BYTES, run_together
+from strata.runtime.sizing import fits_broadcast, known_bytes
 from strata.sources.base import ChangeWindow, Source
 from strata.sources.shared import SharedReads
 
@@ -100,11 +102,27 @@ def load_reason(stored: Version, entry: Entry) -> str:
 
 
 def rebuild(source: Source, table: Table, entry: Entry, load_time: datetime, reason: str = "requested") -> Version:
-    """Replace the table, schema included, by all rows of the source."""
+    """Replace the table, schema included, by all rows of the source.
+
+    Rows that were shuffled to meet their parents are not shuffled again: each task of that join writes
+    a file for every bucket, unless those files would be too small.
+    """
     source = entry.source_within(source)
     entry.check(source)
     keys = entry.key if entry.change_column else ()
-    return table.replace(extract_all(source, entry, load_time), load_marks(load_time, REBUILD, reason), keys)
+    tasks = _join_tasks(source, entry)
+    rows = extract_all(source, entry, load_time, tasks)
+    buckets = buckets_for(rows) if tasks else 0
+    fills_files = buckets and (known_bytes(rows) or 0) >= tasks * buckets * MIN_FILE_BYTES.of(table.spark)
+    return table.replace(rows, load_marks(load_time, REBUILD, reason), keys, buckets if fills_files else 0)
+
+
+def _join_tasks(source: Source, entry: Entry) -> int:
+    """So many that none sorts more than a bucket's worth of the table or its parent; 0 if neither is shuffled."""
+    if not entry.parent:
+        return 0
+    parents = borrowed(source.read(entry.parent.name), entry)
+    return 0 if fits_broadcast(parents) else max(buckets_for(source.read(entry.name)), buckets_for(parents))
 
 
 def merge_changes(

@@ -19,11 +19,14 @@ INGESTED_AT, SOURCE_SYSTEM = "_ingested_at", "_source_system"
 AUDIT_COLUMNS = (INGESTED_AT, SOURCE_SYSTEM)
 
 
-def extract_all(source: Source, entry: Entry, load_time: datetime) -> DataFrame:
-    """Every row of the table. One whose parent is missing has null in the borrowed columns."""
+def extract_all(source: Source, entry: Entry, load_time: datetime, tasks: int = 0) -> DataFrame:
+    """Every row of the table. One whose parent is missing has null in the borrowed columns.
+
+    tasks: the partitions in which to join parents that are too many to broadcast; by default the session decides.
+    """
     rows = source.read(entry.name)
     if entry.parent:
-        rows = _with_parent(rows, source.read(entry.parent.name), entry, "left")
+        rows = _with_parent(rows, source.read(entry.parent.name), entry, "left", tasks)
     return _as_bronze(rows, source, entry, load_time)
 
 
@@ -43,7 +46,7 @@ def extract_changed(
         changed = source.changed(ChangeWindow(entry.name, entry.change_column, since, before))
         return _as_bronze(changed, source, entry, load_time)
     window = ChangeWindow(entry.parent.name, entry.change_column, since, before)
-    parents = pin(source.changed(window).select(entry.parent.key, *entry.parent.columns))
+    parents = pin(borrowed(source.changed(window), entry))
     return extract_children(source, entry, window, parents, load_time)
 
 
@@ -55,10 +58,14 @@ def extract_children(
     return _as_bronze(_with_parent(rows, parents, entry, "inner"), source, entry, load_time)
 
 
-def _with_parent(rows: DataFrame, parents: DataFrame, entry: Entry, how: str) -> DataFrame:
+def borrowed(parents: DataFrame, entry: Entry) -> DataFrame:
+    """The key of the parents, and the columns that the entry takes from them."""
+    return parents.select(entry.parent.key, *entry.parent.columns)
+
+
+def _with_parent(rows: DataFrame, parents: DataFrame, entry: Entry, how: str, tasks: int = 0) -> DataFrame:
     own = rows.select(*entry.columns) if entry.columns else rows
-    borrowed = parents.select(entry.parent.key, *entry.parent.columns)
-    return lookup(own, borrowed, entry.parent.key, entry.key or own.columns, how)
+    return lookup(own, borrowed(parents, entry), entry.parent.key, entry.key or own.columns, how, tasks=tasks)
 
 
 def _as_bronze(rows: DataFrame, source: Source, entry: Entry, load_time: datetime) -> DataFrame:

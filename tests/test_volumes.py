@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
+from strata.plans.bronze import load_table
+from strata.plans.entries import Entry, Parent
 from strata.runtime.files import OwnFolder
 from strata.runtime.scratch import stage
-from tests.support import bag
+from strata.sources.base import Frames
+from tests.support import AS_IF_LARGE, bag, day, session_with, shuffled_folders
+
+LINES = Entry("lines", "id", "changed", Parent("heads", "head", ["changed"]), unique=True)
 
 
 @pytest.fixture
@@ -62,3 +67,29 @@ def test_a_filter_can_skip_into_the_middle_of_a_stored_page(spark, lake, kind):
     table, wanted = lake.bronze("things"), "id IN (45001, 45003, 89999)"
     table.replace(rows)
     assert bag(table.read().where(wanted)) == bag(rows.where(wanted))
+
+
+def heads_and_lines(session, head_of_line="id DIV 2"):
+    """A source of 2000 lines and 1000 heads, of which every tenth changed on 2 March and the others on the 1st."""
+    changed = "make_timestamp_ntz(2026, 3, if(id % 10 = 0, 2, 1), 0, 0, 0) AS changed"
+    heads = session.range(1000, numPartitions=2).selectExpr("id AS head", changed)
+    lines = session.range(2000, numPartitions=2).selectExpr("id", f"{head_of_line} AS head")
+    return Frames(session, {"heads": stage(heads), "lines": stage(lines)}, tables=())
+
+
+@pytest.mark.parametrize(
+    ("head_of_line", "file_bytes", "times"),
+    [("id DIV 2", 1, 1), ("if(id < 900, 0, id DIV 2)", 1, 1), ("id DIV 2", 10**6, 2)],
+    ids=["even", "hot parent", "files too small"],
+)
+def test_a_rebuild_shuffles_children_again_only_to_avoid_small_files(
+    spark, tmp_path, writes, head_of_line, file_bytes, times
+):
+    session = session_with(spark, AS_IF_LARGE | {"spark.strata.minFileBytes": file_bytes})
+    source, lake = heads_and_lines(session, head_of_line), Lake(session, tmp_path)
+    load_table(source, lake, LINES, day(1), day(2))
+    assert sum("id" in columns for columns, _ in shuffles(writes[-1][1])) == times
+    assert load_table(source, lake, LINES, day(2), day(3)).inserted == 0
+    stored = lake.bronze("lines").read()
+    assert not shuffled_folders(stored)
+    assert bag(stored.select("head", "id", "changed")) == bag(source.read("lines").join(source.read("heads"), "head"))
