@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.frames import Keys, as_names
-from strata.operators.skew import lookup, with_group_stats
+from strata.operators.skew import aggregated_by, lookup, with_group_stats
 
 
 def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """The keys without nulls that more than one row has, with their ``row_count``."""
     keys = as_names(keys)
-    return rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+    def repeated(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+    return aggregated_by(rows.dropna(subset=keys), keys, repeated)
 
 
 def orphans(children: DataFrame, column: str, parent_keys: DataFrame, row_key: Keys) -> DataFrame:

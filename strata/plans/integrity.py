@@ -44,7 +44,7 @@ def repeated_values(export: Export) -> DataFrame:
         values = repeated.select(F.col(column).cast("string").alias("key_value"), "row_count")
         return labelled(values, table_name=table, column_name=column)
 
-    return union_all(of_column(table, column) for table, column in UNIQUE_COLUMNS)
+    return union_all(run_together(export.spark, (partial(of_column, *column) for column in UNIQUE_COLUMNS)))
 
 
 def with_parent(source: Source, link: ForeignKey) -> DataFrame:

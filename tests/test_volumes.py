@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
+from strata.operators.constraints import repeated_keys
 from strata.plans.bronze import load_table
 from strata.plans.entries import Entry, Parent
 from strata.runtime.files import OwnFolder
@@ -93,3 +94,17 @@ def test_a_rebuild_shuffles_children_again_only_to_avoid_small_files(
     stored = lake.bronze("lines").read()
     assert not shuffled_folders(stored)
     assert bag(stored.select("head", "id", "changed")) == bag(source.read("lines").join(source.read("heads"), "head"))
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    """A session in which 100 rows of a range are enough for a task, and 200 for a bucket."""
+    return session_with(spark, AS_IF_LARGE | {"spark.strata.taskBytes": 800, "spark.strata.bucketBytes": 1600})
+
+
+@pytest.mark.parametrize("count", [1200, 3600])
+def test_keys_are_counted_in_more_tasks_as_they_grow(small_tasks, count):
+    key = "CASE WHEN id < 400 THEN 0 WHEN id > 500 THEN greatest(id, 502) END AS key"
+    repeated = repeated_keys(small_tasks.range(count).selectExpr(key), "key")
+    assert max(partitions for _, partitions in shuffles(repeated)) == count // 100
+    assert bag(repeated) == bag([(0, 400), (502, 2)])
