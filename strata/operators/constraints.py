@@ -13,14 +13,18 @@ from strata.operators.frames import Keys, as_names
 from strata.operators.skew import aggregated_by, lookup, with_group_stats
 
 
-def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
-    """The keys without nulls that more than one row has, with their ``row_count``."""
+def repeated_keys(rows: DataFrame, keys: Keys, is_bucketed: bool = False) -> DataFrame:
+    """The keys without nulls that more than one row has, with their ``row_count``.
+
+    is_bucketed: the rows lie in buckets by these keys, and are counted there.
+    """
     keys = as_names(keys)
 
     def repeated(some: DataFrame) -> DataFrame:
         return some.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
-    return aggregated_by(rows.dropna(subset=keys), keys, repeated)
+    keyed = rows.dropna(subset=keys)
+    return repeated(keyed) if is_bucketed else aggregated_by(keyed, keys, repeated)
 
 
 def orphans(children: DataFrame, column: str, parent_keys: DataFrame, row_key: Keys) -> DataFrame:

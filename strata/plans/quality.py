@@ -80,12 +80,15 @@ def run_suite(source: Source, limits: Mapping[str, float] | None = None) -> Data
     """One row per check: what was ``checked``, what ``failed``, the limit, and whether it ``passed``.
 
     A large table is read twice: whole for the checks of single rows, and for a narrow copy that all others share.
+    Bucketed tables are not copied: read where they lie, they need no shuffle to be grouped or joined by their key.
     """
     limits = {**DEFAULT_LIMITS, **(limits or {})}
     with Scratch() as scratch:
-        copies = run_together(source.spark, (partial(scratch.stable, _narrow(source[table])) for table in SHOP_TABLES))
+        copies = [_narrow(source[table]) for table in SHOP_TABLES]
+        if not source.is_bucketed:
+            copies = run_together(source.spark, (partial(scratch.stable, rows) for rows in copies))
         narrow = Frames(source.spark, {table.name: rows for table, rows in zip(SHOP_TABLES, copies)}, tables=())
-        inspections = [*(_row_pass(source, table) for table in SHOP_TABLES), *_inspections(narrow)]
+        inspections = [*(_row_pass(source, table) for table in SHOP_TABLES), *_inspections(narrow, source.is_bucketed)]
         names = {f"{inspection.table.name}.{check.name}" for inspection in inspections for check in inspection.checks}
         if unknown := limits.keys() - DEFAULT_LIMITS.keys() - names:
             raise ConfigurationError(f"there is no check or category {', '.join(sorted(unknown))}")
@@ -130,14 +133,14 @@ def _row_pass(source: Source, table: SourceTable) -> Inspection:
     return Inspection(table, partial(source.read, table.name), list(_row_checks(table)))
 
 
-def _inspections(source: Source) -> Iterator[Inspection]:
+def _inspections(source: Source, is_bucketed: bool) -> Iterator[Inspection]:
     """The checks that compare rows, grouped so that all that need the same join share it."""
     yield Inspection(ORDERS, lambda: rules.with_payment_count(orders_with_sums(source), source), list(_sum_checks()))
     for link in FOREIGN_KEYS:
         yield Inspection(link.table, partial(with_parent, source, link), list(_parent_checks(link)))
     for table in SHOP_TABLES:
         is_repeated = Check("key", f"{table.key}_repeated", F.lit(True))
-        yield Inspection(table, partial(repeated_keys, source[table], table.key), [is_repeated])
+        yield Inspection(table, partial(repeated_keys, source[table], table.key, is_bucketed), [is_repeated])
 
 
 def _sum_checks() -> Iterator[Check]:

@@ -19,6 +19,8 @@ class BronzeCopy(Source):
     Money has one digit more, since the double nearest to the largest amounts lies above them.
     """
 
+    is_bucketed = True
+
     def __init__(self, lake: Lake, tables: Iterable[SourceTable] = SHOP_TABLES):
         super().__init__(lake.spark, map(_with_wider_money, tables))
         self.lake = lake

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
 from strata.operators.constraints import repeated_keys
-from strata.plans.bronze import load_table
+from strata.plans.bronze import load_bronze, load_table
 from strata.plans.entries import Entry, Parent
+from strata.plans.quality import Inspection, run_suite
 from strata.runtime.files import OwnFolder
 from strata.runtime.scratch import stage
 from strata.sources.base import Frames
+from strata.sources.bronze import BronzeCopy
+from strata.sources.export import Export
+from strata.sources.shop import SHOP_TABLES
+from tests.odd_shop import write_export
 from tests.support import AS_IF_LARGE, bag, day, session_with, shuffled_folders
 
 LINES = Entry("lines", "id", "changed", Parent("heads", "head", ["changed"]), unique=True)
@@ -108,3 +113,25 @@ def test_keys_are_counted_in_more_tasks_as_they_grow(small_tasks, count):
     repeated = repeated_keys(small_tasks.range(count).selectExpr(key), "key")
     assert max(partitions for _, partitions in shuffles(repeated)) == count // 100
     assert bag(repeated) == bag([(0, 400), (502, 2)])
+
+
+def test_bronze_is_checked_in_its_buckets_without_a_copy(large, tmp_path, writes, monkeypatch):
+    lake, count, shuffled = Lake(large, tmp_path), Inspection.count, {}
+
+    def recorded(inspection):
+        shuffled[inspection.checks[0].name] = shuffled_folders(inspection.rows())
+        return count(inspection)
+
+    rows = {
+        table.name: [{table.key: n} | ({"order_id": str(n)} if "order_id" in table.columns else {}) for n in range(3)]
+        for table in SHOP_TABLES
+    }
+    load_bronze(Export(large, write_export(tmp_path / "export", rows)), lake, day(28), day(28))
+    writes.clear()
+    monkeypatch.setattr(Inspection, "count", recorded)
+    results = run_suite(BronzeCopy(lake))
+    assert not writes
+    of_catalogue = {"brand_id_repeated", "category_id_repeated", "product_id_repeated"}
+    assert {name for name, folders in shuffled.items() if folders and name.endswith("_repeated")} == of_catalogue
+    assert not any("shop_orders" in folder for folder in shuffled["order_id_dangling"])
+    assert bag(results.where("check_name LIKE '%repeated'").select("failed")) == bag([(0,)] * 9)
