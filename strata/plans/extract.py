@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from strata.functions.times import instant
 from strata.operators.frames import Transform
+from strata.operators.membership import thinned
 from strata.operators.skew import lookup
 from strata.plans.entries import Entry
 from strata.runtime.scratch import stable
@@ -53,8 +55,9 @@ def extract_changed(
 def extract_children(
     source: Source, entry: Entry, window: ChangeWindow, parents: DataFrame, load_time: datetime
 ) -> DataFrame:
-    """The rows that belong to the ``parents`` found in a window."""
-    rows = source.children_of_changed(entry.name, entry.parent.key, window)
+    """The rows that belong to the ``parents`` found in a window. Most others are dropped before any shuffle."""
+    thin = partial(thinned, batch=parents, key=entry.parent.key)
+    rows = source.children_of_changed(entry.name, entry.parent.key, window, thin)
     return _as_bronze(_with_parent(rows, parents, entry, "inner"), source, entry, load_time)
 
 

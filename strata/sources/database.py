@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType, StructType
 
 from strata.errors import ConfigurationError
 from strata.functions.times import naive_utc
+from strata.operators.frames import Transform
 from strata.sources.base import ChangeWindow, Source, as_declared
 from strata.sources.export import Export
 from strata.sources.shop import SHOP_SYSTEM, SHOP_TABLES, SourceTable
@@ -74,7 +75,9 @@ class Database(Source):
         rows = self._read_where(name, ALWAYS, self._key_ranges(name, self._split_columns.get(name), is_recent))
         return rows.where(window.condition(rows.select(window.column).schema))
 
-    def children_of_changed(self, name: str, key: str, parents: ChangeWindow) -> DataFrame:
+    def children_of_changed(
+        self, name: str, key: str, parents: ChangeWindow, thin: Transform | None = None
+    ) -> DataFrame:
         is_recent = _is_recent(parents)
         is_theirs = f"{key} IN (SELECT {key} FROM {self._relation(parents.table)} WHERE {is_recent})"
         return self._read_where(name, is_theirs, self._key_ranges(parents.table, key, is_recent))

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from strata.operators.frames import Transform
 from strata.runtime.scratch import Scratch
 from strata.sources.base import ChangeWindow, Source
 
@@ -40,8 +41,10 @@ class SharedReads(Source):
     def keys(self, name: str, columns: list[str]) -> DataFrame:
         return self._source.keys(name, columns)
 
-    def children_of_changed(self, name: str, key: str, parents: ChangeWindow) -> DataFrame:
-        children = self._source.children_of_changed(name, key, parents)
+    def children_of_changed(
+        self, name: str, key: str, parents: ChangeWindow, thin: Transform | None = None
+    ) -> DataFrame:
+        children = self._source.children_of_changed(name, key, parents, thin)
         return self._scratch.stage(children) if name in self._joined else children
 
     def found_schema(self, name: str) -> StructType:

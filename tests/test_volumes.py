@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
 from strata.operators.constraints import repeated_keys
+from strata.operators.membership import thinned
+from strata.plans import entries, extract
 from strata.plans.bronze import load_bronze, load_table
 from strata.plans.entries import Entry, Parent
 from strata.plans.quality import Inspection, run_suite
@@ -135,3 +137,25 @@ def test_bronze_is_checked_in_its_buckets_without_a_copy(large, tmp_path, writes
     assert {name for name, folders in shuffled.items() if folders and name.endswith("_repeated")} == of_catalogue
     assert not any("shop_orders" in folder for folder in shuffled["order_id_dangling"])
     assert bag(results.where("check_name LIKE '%repeated'").select("failed")) == bag([(0,)] * 9)
+
+
+def test_most_children_of_unchanged_parents_never_reach_the_join(large, monkeypatch):
+    joined, lookup = [], extract.lookup
+    monkeypatch.setattr(extract, "lookup", lambda *given, **named: joined.append(given[0]) or lookup(*given, **named))
+    changed = extract.extract_changed(heads_and_lines(large), LINES, day(3), since=day(2))
+    assert bag(changed.select("id")) == bag((number,) for number in range(2000) if number // 2 % 10 == 0)
+    assert joined[0].count() < 300
+
+
+def test_thinning_keeps_keys_that_are_equal_across_types(large):
+    rows = large.range(5).selectExpr("concat('0', id) AS id")
+    assert thinned(rows, large.range(2), "id").join(large.range(2), "id").count() == 2
+
+
+def test_a_child_that_moves_counts_for_its_new_parent(large, tmp_path):
+    orders = [dict(order_id="old", updated_at=day(1)), dict(order_id="new", updated_at=day(2))]
+    shipments = [dict(shipping_id=n, order_id=order) for n, order in enumerate(["old", "new", "new", "old"])]
+    moves = [dict(change_id=n, committed_at=day(2), shipping_id=n, order_id=to) for n, to in enumerate(["new", "old"])]
+    export = Export(large, write_export(tmp_path, dict(shop_orders=orders, shipping=shipments, shipping_changes=moves)))
+    changed = extract.extract_changed(export.replayed(), entries.SHIPPING, day(3), since=day(2))
+    assert bag(changed.select("shipping_id", "order_id")) == bag([(0, "new"), (2, "new")])
