@@ -1,4 +1,4 @@
-"""Exact profiles of a table's columns. Each reads the table once and aggregates before it shuffles."""
+"""Exact profiles of a table's columns. Frequent values are aggregated before they are shuffled."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.logic import differs, first_label
 from strata.functions.text import clean_text, cut_to, sentence_case
+from strata.operators.skew import aggregated_by
 
 
 def long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,26 +63,37 @@ def dirt_counts(values: DataFrame) -> DataFrame:
 
 
 def narrowing_losses(values: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Per ``column_no``, an index into ``widths``, what cutting each ``value`` would shorten and make collide."""
+    """Per ``column_no``, an index into ``widths``, what cutting each ``value`` would shorten and make collide.
+
+    If there is a column ``count``, each row stands for that many. Values that are cut alike meet in one
+    shuffle, which serves both the count of whole values and that of cut ones.
+    """
     length, width = F.length("value"), F.lit(list(widths))[F.col("column_no")]
-    by_cut = (
-        values.where("value IS NOT NULL")
-        .groupBy("column_no", "value")
-        .count()
-        # A value shorter than its width collides with none, so all those are counted in one group.
-        .groupBy("column_no", F.when(length >= width, cut_to("value", width)).alias("cut"))
-        .agg(
+    weight = F.col("count") if "count" in values.columns else F.lit(1)
+    same_start, same_value = ["column_no", "start"], ["column_no", "start", "value"]
+
+    def per_value(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*same_value).agg(F.sum(weight).alias("count"))
+
+    def per_start(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(*same_start).agg(
             F.max(length).alias("longest"),
             _rows_where(length > width).alias("rows_cut"),
             F.count("*").alias("whole_values"),
         )
+
+    by_cut = aggregated_by(
+        values.where("value IS NOT NULL").withColumn("start", cut_to("value", width)),
+        same_start,
+        lambda rows: per_start(per_value(rows)),
+        of_hot=lambda rows: per_start(aggregated_by(rows, same_value, per_value)),
     )
     return by_cut.groupBy("column_no").agg(
         F.max("longest").alias("max_length"),
         F.sum("rows_cut").alias("rows_cut"),
         F.sum("whole_values").alias("distinct_values"),
-        F.expr("sum(if(cut IS NULL, whole_values, 1))").alias("distinct_after_cut"),
-        F.expr("sum(if(cut IS NOT NULL AND whole_values > 1, whole_values, 0))").alias("colliding_values"),
+        F.count("*").alias("distinct_after_cut"),
+        F.expr("sum(if(whole_values > 1, whole_values, 0))").alias("colliding_values"),
     )
 
 

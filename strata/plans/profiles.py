@@ -13,6 +13,7 @@ from strata.functions.times import month_of
 from strata.operators import profile, sketches
 from strata.operators.frames import from_rows, labelled, union_all
 from strata.plans.silver import LABEL_WIDTH, TRACKING_NUMBER_WIDTH
+from strata.runtime.scratch import stage
 from strata.sources.base import Source
 from strata.sources.shop import LABEL_COLUMNS, ORDER_ITEMS, ORDERS, PAYMENTS, SHIPPING, UPDATED_AT, USERS, SourceTable
 
@@ -90,18 +91,19 @@ def dirty_labels(source: Source) -> DataFrame:
 def narrowing(source: Source, widths: Mapping[SourceTable, Mapping[str, int]] = DECLARED_WIDTHS) -> DataFrame:
     """For each column, how many values its width would cut, and how many would then collide."""
     columns = [(table.name, name, width) for table in widths for name, width in widths[table].items()]
-
-    def values_of(table: SourceTable) -> DataFrame:
-        labels = LABEL_COLUMNS.get(table.name, ())
-        texts = {
-            number: clean_text(name) if name in labels else F.col(name).cast("string")
-            for number, (table_name, name, _) in enumerate(columns)
-            if table_name == table.name
-        }
-        values = (F.struct(F.lit(number).alias("column_no"), text.alias("value")) for number, text in texts.items())
-        return source[table].select(F.inline(F.array(*values)))
-
-    losses = profile.narrowing_losses(union_all(map(values_of, widths)), [width for _, _, width in columns])
+    rows = {table: source[table].select(*widths[table]) for table in widths if widths[table]}
+    if source.is_remote:
+        # Columns are read one by one, which would cost a database a scan for each.
+        rows = {table: stage(audited) for table, audited in rows.items()}
+
+    def values_of(table: SourceTable, name: str) -> DataFrame:
+        number = F.lit(columns.index((table.name, name, widths[table][name]))).alias("column_no")
+        if name in LABEL_COLUMNS.get(table.name, ()):
+            return rows[table].groupBy(name).count().select(number, clean_text(name).alias("value"), "count")
+        return rows[table].select(number, F.col(name).cast("string").alias("value"), F.lit(1).alias("count"))
+
+    values = union_all(values_of(table, name) for table in widths for name in widths[table])
+    losses = profile.narrowing_losses(values, [width for _, _, width in columns])
     numbered = [(number, *column) for number, column in enumerate(columns)]
     declared = from_rows(source.spark, numbered, "column_no int, table_name string, column_name string, width int")
     counts = ["rows_cut", "distinct_values", "distinct_after_cut", "colliding_values"]

@@ -11,6 +11,7 @@ from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
 from strata.operators.constraints import repeated_keys
 from strata.operators.membership import thinned
+from strata.operators.profile import narrowing_losses
 from strata.plans import entries, extract
 from strata.plans.bronze import load_bronze, load_table
 from strata.plans.entries import Entry, Parent
@@ -159,3 +160,11 @@ def test_a_child_that_moves_counts_for_its_new_parent(large, tmp_path):
     export = Export(large, write_export(tmp_path, dict(shop_orders=orders, shipping=shipments, shipping_changes=moves)))
     changed = extract.extract_changed(export.replayed(), entries.SHIPPING, day(3), since=day(2))
     assert bag(changed.select("shipping_id", "order_id")) == bag([(0, "new"), (2, "new")])
+
+
+@pytest.mark.parametrize("count", [1200, 3600])
+def test_cut_values_are_counted_in_more_tasks_as_they_grow(small_tasks, count):
+    value = "CASE WHEN id < 300 THEN 'same text' WHEN id < 600 THEN concat('same', id) ELSE string(id) END AS value"
+    losses = narrowing_losses(small_tasks.range(count).selectExpr("0 AS column_no", value), [4])
+    assert max(partitions for _, partitions in shuffles(losses)) == count // 100
+    assert bag(losses) == bag([(0, 9, 600, count - 299, count - 599, 301)])
