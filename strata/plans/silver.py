@@ -6,6 +6,7 @@ Descriptive text is cut to the width of its column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,6 +22,7 @@ from strata.functions.times import utc_wall_time
 from strata.lake.derived import unseen
 from strata.lake.histories import snapshot
 from strata.lake.layout import Lake
+from strata.lake.parts import MAX_BUCKETS
 from strata.lake.versions import Version
 from strata.operators.frames import Keys, Transform, as_names
 from strata.operators.membership import unmatched
@@ -30,7 +32,7 @@ from strata.plans.extract import INGESTED_AT, SOURCE_SYSTEM
 from strata.plans.runs import SNAPSHOT, LoadReport, load_marks, write_once
 from strata.plans.selections import Statement, select
 from strata.runtime.scratch import Scratch
-from strata.runtime.session import run_together
+from strata.runtime.session import SELECTION_BUCKET_ROWS, run_together
 from strata.sources.shop import ORDER_ITEMS, SHIPPING, UPDATED_AT
 
 # Widths of silver's text columns, in characters.
@@ -170,11 +172,25 @@ def _snapshot_selection(lake: Lake, selection: Selection, load_time: datetime) -
         with Scratch() as scratch:
             rows = scratch.stage(selection.rows(lake))
             lake.set_aside(selection.name).replace(rows.where(F.isnull(time)))
-            return snapshot(history, rows, selection.key, time, close_missing_at=now, marks=marks, is_stored=True)
+            return snapshot(
+                history,
+                rows,
+                selection.key,
+                time,
+                close_missing_at=now,
+                marks=marks,
+                is_stored=True,
+                min_buckets=0 if history.exists() else _buckets_by_count(rows),
+            )
 
     return write_once(history, selection.name, load_time, write)
 
 
+def _buckets_by_count(rows: DataFrame) -> int:
+    wanted = math.ceil(rows.count() / SELECTION_BUCKET_ROWS.of(rows.sparkSession))
+    return min(wanted, MAX_BUCKETS) if wanted > 1 else 0
+
+
 def _set_aside_untimed(lake: Lake, fact: Fact) -> None:
     waiting, entry = lake.set_aside(fact.name), fact.bronze
     bronze = lake.bronze(entry.name)

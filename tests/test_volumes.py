@@ -14,8 +14,10 @@ from strata.operators.membership import thinned
 from strata.operators.profile import narrowing_losses
 from strata.plans import entries, extract
 from strata.plans.bronze import load_bronze, load_table
+from strata.plans.daily import run_daily_load
 from strata.plans.entries import Entry, Parent
 from strata.plans.quality import Inspection, run_suite
+from strata.plans.silver import Selection
 from strata.runtime.files import OwnFolder
 from strata.runtime.scratch import stage
 from strata.sources.base import Frames
@@ -168,3 +170,15 @@ def test_cut_values_are_counted_in_more_tasks_as_they_grow(small_tasks, count):
     losses = narrowing_losses(small_tasks.range(count).selectExpr("0 AS column_no", value), [4])
     assert max(partitions for _, partitions in shuffles(losses)) == count // 100
     assert bag(losses) == bag([(0, 9, 600, count - 299, count - 599, 301)])
+
+
+@pytest.mark.parametrize("count", [1000, 2000])
+def test_declared_tables_get_more_buckets_as_they_grow(spark, tmp_path, count):
+    session = session_with(spark, {"spark.strata.bucketBytes": 800, "spark.strata.selectionBucketRows": 50})
+    source, lake = Frames(session, {"things": session.range(count)}, tables=()), Lake(session, tmp_path)
+    entry = Entry("things", "id", "at", select="SELECT id, TIMESTAMP_NTZ '2026-03-01' AS at FROM source_things")
+    history = Selection("counts", "SELECT id, count(*) AS n, max(at) AS at FROM bronze_things GROUP BY id", "id", "at")
+    run_daily_load(source, lake, day(1), day(2), entries=[entry], facts=[history])
+    assert lake.bronze("things").version().buckets_by(["id"]) == count // 100
+    assert lake.silver("counts").version().buckets_by(["id"]) >= count // 50
+    assert bag(lake.silver("counts").read().select("id", "n")) == bag((number, 1) for number in range(count))
